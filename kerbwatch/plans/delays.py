@@ -1,0 +1,110 @@
+"""Reports on arrivals, delays and headways."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbwatch.operators import arrivals, punctuality, runs, sketches, travel_times
+from kerbwatch.plans.views import Views, WholeLogViews
+
+
+def first_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each trip was first seen at each stop on each local day."""
+    return Views.of_folder(spark, data_dir).first_arrivals
+
+
+def timetabled_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First arrivals beside their timetable rows, before implausible delays are removed."""
+    views = Views.of_folder(spark, data_dir)
+    return arrivals.against_timetable(views.first_arrivals, views.network("stop_times"))
+
+
+def arrival_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plausible arrival with its delay, its headway and its stop's delay spread."""
+    return arrivals.arrival_performance(Views.of_folder(spark, data_dir).scored_arrivals)
+
+
+def rejected_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observed arrivals that on-time scoring leaves out, and why."""
+    views = Views.of_folder(spark, data_dir)
+    return arrivals.rejected_arrivals(views.first_arrivals, views.network("stop_times"))
+
+
+def overnight_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The after-midnight arrivals that belong to the previous day's timetable."""
+    views = Views.of_folder(spark, data_dir)
+    return arrivals.overnight_arrivals(views.first_arrivals, views.network("stop_times"))
+
+
+def stop_delay_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stop's daily delay baseline and the threshold for an anomalous delay."""
+    return arrivals.daily_thresholds(Views.of_folder(spark, data_dir).scored_arrivals)
+
+
+def anomalous_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arrivals with an extreme delay for their stop and day."""
+    return arrivals.anomalous_delays(Views.of_folder(spark, data_dir).scored_arrivals)
+
+
+def approx_stop_delay_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate delay quartiles per stop over the whole log."""
+    return sketches.stop_delay_quartiles(WholeLogViews.of_folder(spark, data_dir).scored_arrivals)
+
+
+def stop_level_otp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Early, on-time and late arrivals at each stop of each route."""
+    views = Views.of_folder(spark, data_dir)
+    return punctuality.by_stop(views.scored_arrivals, views.network("stops"))
+
+
+def otp_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time rate and delay percentiles per route and day, route, day and for the network."""
+    return punctuality.rollup(Views.of_folder(spark, data_dir).scored_arrivals)
+
+
+def route_otp_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each route's on-time rate is improving on the three hours before."""
+    return punctuality.route_trend(Views.of_folder(spark, data_dir).scored_arrivals)
+
+
+def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly vehicles arrive at each stop, and the wait that this means for riders."""
+    return punctuality.headway_regularity(Views.of_folder(spark, data_dir).scored_arrivals)
+
+
+def bus_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles of one route that reach a stop within two minutes of each other."""
+    return runs.bunching(Views.of_folder(spark, data_dir).visits)
+
+
+def trip_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled against actual times along every run, with the delay gained on each hop."""
+    return runs.timeline(Views.of_folder(spark, data_dir).visits)
+
+
+def stop_to_stop_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed running time and delay gained between stops."""
+    return runs.hop_times(trip_timeline(spark, data_dir))
+
+
+def interpolated_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated delays at the stops that a vehicle passed between two fetches."""
+    views = Views.of_folder(spark, data_dir)
+    return runs.interpolate_skipped(views.visits, views.network("stop_times"))
+
+
+def live_arrival_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected arrival times at the remaining stops of the trips now under way."""
+    views = Views.of_folder(spark, data_dir)
+    return runs.live_estimates(views.scored_arrivals, views.network("stop_times"), views.as_of)
+
+
+def delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much delay a vehicle takes from one trip into its next."""
+    views = Views.of_folder(spark, data_dir)
+    return runs.delay_carryover(views.visits, runs.run_vehicles(views.tracked))
+
+
+def hub_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest observed riding time from any interchange to each stop."""
+    views = Views.of_folder(spark, data_dir)
+    hops = runs.hop_times(runs.timeline(views.visits))
+    return travel_times.minutes_from_hubs(travel_times.hubs(views.scored_arrivals), hops)

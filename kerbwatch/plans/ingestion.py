@@ -1,0 +1,89 @@
+"""Reports on the vehicle feed and the ping log, and runs of the jobs that load it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbwatch.operators import feed, health, pings
+from kerbwatch.plans import jobs
+from kerbwatch.plans.views import Views
+from kerbwatch.rules import DEFAULT_RULES
+from kerbwatch.sources.inputs import DataFolder
+from kerbwatch.sources.warehouse import Warehouse
+
+
+def flatten_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested vehicle-position frames as flat ping rows."""
+    return feed.flatten_frames(DataFolder(spark, data_dir).read("feed_frames"))
+
+
+def decode_feed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived binary responses as flat ping rows; undecodable ones are set aside."""
+    payloads = DataFolder(spark, data_dir).read("feed_payloads")
+    return jobs.decode_archive(Warehouse.fresh(spark), payloads)
+
+
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed and empty fetches and the age of reports, per feed and hour."""
+    return feed.feed_latency(DataFolder(spark, data_dir).read("feed_frames"))
+
+
+def late_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frames that landed out of order, and whether they were too old for the log."""
+    return feed.late_frames(DataFolder(spark, data_dir).read("feed_frames"))
+
+
+def clean_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole log without the pings that lack usable coordinates."""
+    return pings.located(DataFolder(spark, data_dir).read("pings"))
+
+
+def recent_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed, located pings of the rolling window, whether or not they are on a trip."""
+    views = Views.of_folder(spark, data_dir)
+    return pings.typed(pings.located(views.log.where(pings.in_window(views.as_of))))
+
+
+def tracked_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recent pings that belong to a trip: the common input of all models."""
+    return Views.of_folder(spark, data_dir).tracked
+
+
+def ping_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route, how many pings reach the models and which filter removes the rest."""
+    views = Views.of_folder(spark, data_dir)
+    return pings.funnel(views.log, views.as_of)
+
+
+def ingest_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which nothing reached the log."""
+    return health.outages(DataFolder(spark, data_dir).read("pings"))
+
+
+def realtime_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log after the fetched frames are appended and expired rows purged."""
+    folder = DataFolder(spark, data_dir)
+    warehouse = Warehouse.fresh(spark, pings=folder.read("pings"))
+    jobs.ingest_frames(warehouse, folder.read("feed_frames"))
+    return warehouse.ping_log().pings()
+
+
+def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log after its gaps are filled from archived responses."""
+    folder = DataFolder(spark, data_dir)
+    warehouse = Warehouse.fresh(spark, pings=folder.read("pings"))
+    jobs.backfill_log(warehouse, folder.read("feed_payloads"))
+    return warehouse.ping_log().pings("backfilled")
+
+
+def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge the stored log, and count per date what went and what stayed."""
+    log = Warehouse.fresh(spark, pings=DataFolder(spark, data_dir).read("pings")).ping_log()
+    before = log.pings()
+    log.purge(DEFAULT_RULES.window)
+    return pings.purge_report(before, log.pings())
+
+
+def ping_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log after it is rewritten with one report per vehicle and fetch."""
+    log = Warehouse.fresh(spark, pings=DataFolder(spark, data_dir).read("pings")).ping_log()
+    log.compact()
+    return log.pings("copies")

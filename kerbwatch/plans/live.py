@@ -1,0 +1,71 @@
+"""Runs of the streaming jobs over what a data folder holds now, each into a new warehouse."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbwatch.sources.inputs import DataFolder
+from kerbwatch.sources.warehouse import Warehouse
+from kerbwatch.streaming.catalog import STREAM_JOBS
+
+
+def _drain(job: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    return STREAM_JOBS[job](DataFolder(spark, data_dir), Warehouse.fresh(spark)).drain()
+
+
+def stream_ping_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ping log that arriving frames build, each frame exactly once."""
+    return _drain("frame_ingest", spark, data_dir)
+
+
+def stream_ping_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ping stream without its exact repeats."""
+    return _drain("ping_dedup", spark, data_dir)
+
+
+def stream_minute_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live volume and reporting vehicles per minute."""
+    return _drain("minute_health", spark, data_dir)
+
+
+def stream_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly result table, kept current with the other two over a sliding log."""
+    return _drain("mart_refresh", spark, data_dir)
+
+
+def stream_first_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first time each trip was seen at each stop, corrected by late pings."""
+    return _drain("first_arrivals", spark, data_dir)
+
+
+def stream_hourly_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live arrival counts, on-time counts and median delay per route and hour."""
+    return _drain("hourly_delays", spark, data_dir)
+
+
+def stream_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live time between successive vehicles at each stop."""
+    return _drain("headways", spark, data_dir)
+
+
+def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming arrivals that are late and extreme for their stop."""
+    return _drain("delay_alerts", spark, data_dir)
+
+
+def stream_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vehicle's latest position, for the live map."""
+    return _drain("vehicle_positions", spark, data_dir)
+
+
+def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's stretches of continuous reporting."""
+    return _drain("vehicle_sessions", spark, data_dir)
+
+
+def stream_route_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean speed and crawling pings per route over sliding 15-minute windows."""
+    return _drain("route_speeds", spark, data_dir)
+
+
+def stream_bottleneck_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming reports of vehicles that crawl where traffic usually flows."""
+    return _drain("bottleneck_alerts", spark, data_dir)

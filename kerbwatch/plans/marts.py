@@ -1,0 +1,91 @@
+"""The three result tables, their tests, and runs of the jobs that publish them."""
+
+from datetime import timedelta
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbwatch.operators import quality
+from kerbwatch.plans import jobs
+from kerbwatch.plans.views import MartViews, folder_network
+from kerbwatch.sources.inputs import DataFolder
+from kerbwatch.sources.warehouse import Warehouse
+
+# The column that says how much input went into each result table.
+_VOLUMES = {
+    "otp_hourly": "total_arrivals",
+    "corridor_performance": "total_tracked_pings",
+    "ingestion_health": "records_ingested",
+}
+
+
+def otp_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time performance per route and hour, with anomalies, median delay and congestion."""
+    table = MartViews.of_folder(spark, data_dir).otp_hourly()
+    return jobs.publish_mart(Warehouse.fresh(spark), "otp_hourly", table)
+
+
+def corridor_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bottleneck rate, typical and worst-case speed per corridor, with its line for a map."""
+    table = MartViews.of_folder(spark, data_dir).corridor_performance()
+    return jobs.publish_mart(Warehouse.fresh(spark), "corridor_performance", table)
+
+
+def ingestion_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, reporting vehicles and gaps per minute of the rolling window."""
+    table = MartViews.of_folder(spark, data_dir).ingestion_health()
+    return jobs.publish_mart(Warehouse.fresh(spark), "ingestion_health", table)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failures of every data test on the congestion view and the three result tables."""
+    views = MartViews.of_folder(spark, data_dir)
+    return quality.run_checks(views.marts() | {"congestion_analysis": views.scored_pings})
+
+
+def marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and test the three result tables, and give each one's size and failed checks."""
+    warehouse = Warehouse.fresh(spark)
+    jobs.refresh_marts(warehouse, MartViews.of_folder(spark, data_dir))
+    marts = warehouse.marts()
+    sizes = (
+        marts.read(name).agg(
+            F.lit(name).alias("mart"),
+            F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum(volume)).alias("total"),
+        )
+        for name, volume in _VOLUMES.items()
+    )
+    failures = (
+        marts.read("quality_report")
+        .groupBy(F.col("model").alias("mart"))
+        .agg(F.count_if(~F.col("passed")).alias("failed_checks"))
+    )
+    return reduce(DataFrame.unionByName, sizes).join(failures, "mart")
+
+
+def realtime_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored hourly table after the every-minute run: ingest, purge, rebuild and test."""
+    folder = DataFolder(spark, data_dir)
+    warehouse = Warehouse.fresh(spark, pings=folder.read("pings"))
+    jobs.realtime_cycle(warehouse, folder.read("feed_frames"), folder_network(folder))
+    return warehouse.marts().read("otp_hourly")
+
+
+def full_weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored corridor table after the weekly run: reload the network, rebuild and test."""
+    folder = DataFolder(spark, data_dir)
+    warehouse = Warehouse.fresh(spark)
+    jobs.weekly_refresh(warehouse, folder.read("schedule_lines"), folder.read("pings"))
+    return warehouse.marts().read("corridor_performance")
+
+
+def otp_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored hourly history after yesterday's daily run and today's."""
+    warehouse = Warehouse.fresh(spark)
+    today = MartViews.of_folder(spark, data_dir)
+    if today.as_of is not None:
+        jobs.record_history(warehouse, today.at(today.as_of - timedelta(days=1)))
+    jobs.record_history(warehouse, today)
+    return jobs.otp_history(warehouse).read()

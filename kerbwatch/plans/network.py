@@ -1,0 +1,71 @@
+"""Reports on the published timetable, and a run of the job that loads it."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbwatch.operators import shapes, simplify, timetable, timetable_text
+from kerbwatch.plans import jobs
+from kerbwatch.sources.inputs import DataFolder
+from kerbwatch.sources.warehouse import Warehouse
+
+
+def static_network_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the timetable files, and list the rows of all five stored tables by ``table_name``."""
+    warehouse = Warehouse.fresh(spark)
+    jobs.load_network(warehouse, DataFolder(spark, data_dir).read("schedule_lines"))
+    network = warehouse.network()
+    tables = (
+        network.read(name).select(F.lit(name).alias("table_name"), "*")
+        for name in timetable_text.LAYOUTS
+    )
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def schedule_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine and list the timetable lines that cannot be loaded, with the reason."""
+    parsed = timetable_text.parse_lines(DataFolder(spark, data_dir).read("schedule_lines"))
+    quarantine = Warehouse.fresh(spark).quarantine()
+    quarantine.publish(schedule_lines=timetable_text.rejected_lines(parsed))
+    return quarantine.read("schedule_lines")
+
+
+def schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that the coming reload adds, removes or retimes."""
+    folder = DataFolder(spark, data_dir)
+    parsed = timetable_text.parse_lines(folder.read("schedule_lines"))
+    coming = timetable_text.network_tables(parsed)["stop_times"]
+    return timetable.trip_changes(folder.read("stop_times"), coming)
+
+
+def network_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that point to nothing and repeated keys, which silently drop or multiply result rows."""
+    folder = DataFolder(spark, data_dir)
+    names = ("pings", "routes", "stops", "trips", "stop_times", "shape_points")
+    return timetable.integrity_problems(**{name: folder.read(name) for name in names})
+
+
+def scheduled_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timetable's clock texts as seconds since the start of the service day."""
+    return timetable.timed_calls(DataFolder(spark, data_dir).read("stop_times"))
+
+
+def named_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed routes that pings can name."""
+    return timetable.named_routes(DataFolder(spark, data_dir).read("routes"))
+
+
+def trip_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct shapes and directions of each trip."""
+    return timetable.trip_paths(DataFolder(spark, data_dir).read("trips"))
+
+
+def shape_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shape as one line in well-known text."""
+    return shapes.shape_lines(DataFolder(spark, data_dir).read("shape_points"))
+
+
+def simplified_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shape's line with only the points that a map needs to be right within ten metres."""
+    return simplify.simplify_shapes(DataFolder(spark, data_dir).read("shape_points"))

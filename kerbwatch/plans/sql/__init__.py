@@ -1,0 +1,63 @@
+"""What each report computes, stated in plain DuckDB SQL. The tests compare Spark with it.
+
+A file holds one ``SELECT`` over the input tables. It may select from other files too, which its
+opening comments name: ``-- uses: a, b`` as they are, and ``-- let c = a(pings=b)`` with another
+result standing in for one of their inputs.
+"""
+
+import re
+from importlib.resources import files
+
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_LET = re.compile(r"^-- let (\w+) = (\w+)\((\w+)=(\w+)\)$", re.MULTILINE)
+
+_WHOLE_LOG = {"tracked_pings": "all_tracked_pings"}
+_NEW_NETWORK = {name: f"loaded_{name}" for name in ("routes", "trips", "stop_times", "shape_points")}
+
+# Reports that are stated by a file of another name, with the inputs that they replace.
+_VARIANTS = {
+    "realtime_cycle": ("otp_hourly", {"pings": "realtime_ingest"}),
+    "full_weekly_refresh": ("corridor_performance", _NEW_NETWORK),
+    "stream_ping_ingest": ("located_reports", {}),
+    "stream_ping_dedup": ("distinct_pings", {}),
+    "stream_minute_health": ("minute_volume", _WHOLE_LOG),
+    "stream_mart_refresh": ("otp_hourly", {}),
+    "stream_first_arrivals": ("arrival_times", _WHOLE_LOG),
+    "stream_hourly_delays": ("hourly_delays", _WHOLE_LOG),
+    "stream_headways": ("headways", _WHOLE_LOG),
+    "stream_delay_alerts": ("delay_alerts", {}),
+    "stream_vehicle_positions": ("vehicle_positions", {}),
+    "stream_vehicle_sessions": ("vehicle_sessions", {}),
+    "stream_route_speeds": ("route_speeds", {}),
+    "stream_bottleneck_alerts": ("bottleneck_alerts", {}),
+}
+
+
+def report_sql(report: str) -> str | None:
+    """The complete query for a report, or None if its result cannot be stated exactly."""
+    name, stand_ins = _VARIANTS.get(report, (report, {}))
+    return statement(name, **stand_ins) if _file(name).is_file() else None
+
+
+def statement(name: str, /, **stand_ins: str) -> str:
+    """The query in a file with all it uses. Each keyword replaces an input by another file."""
+    bodies = {replaced: statement(other) for replaced, other in stand_ins.items()}
+
+    def include(file: str) -> None:
+        if file in bodies:
+            return
+        text = _file(file).read_text(encoding="utf-8")
+        for listed in _USES.findall(text):
+            for used in listed.split(", "):
+                include(used)
+        for alias, used, replaced, other in _LET.findall(text):
+            bodies[alias] = statement(used, **{replaced: other})
+        bodies[file] = text
+
+    include(name)
+    definitions = ",\n".join(f"{file} AS (\n{body})" for file, body in bodies.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}\n"
+
+
+def _file(name: str):
+    return files(__name__) / f"{name}.sql"

@@ -1,0 +1,2 @@
+-- uses: first_arrivals
+SELECT * EXCLUDE (ping_count) FROM first_arrivals

@@ -1,0 +1,3 @@
+SELECT *
+FROM pings
+WHERE latitude <> 0 AND longitude <> 0 AND NOT isnan(latitude) AND NOT isnan(longitude)

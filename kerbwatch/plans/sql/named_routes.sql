@@ -1,0 +1 @@
+SELECT * FROM routes WHERE route_id <> ''

@@ -1,0 +1,2 @@
+-- let reports = all_tracked_pings(pings=flatten_feed)
+SELECT * FROM reports

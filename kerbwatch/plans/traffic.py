@@ -1,0 +1,75 @@
+"""Reports on speeds and bottlenecks."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbwatch.operators import congestion, hotspots, pings, sketches, stop_zones
+from kerbwatch.plans.views import MartViews, Views
+from kerbwatch.sources.inputs import DataFolder
+from kerbwatch.sources.warehouse import Warehouse
+
+
+def routed_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked pings with their trip's shape and direction and their route's names."""
+    return MartViews.of_folder(spark, data_dir).directed_pings
+
+
+def segment_speed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The speed baseline of every road segment, stored for other jobs to score against."""
+    baselines = congestion.segment_baselines(Views.of_folder(spark, data_dir).directed_pings)
+    marts = Warehouse.fresh(spark).marts()
+    marts.publish(segment_speed_stats=baselines)
+    return marts.read("segment_speed_stats")
+
+
+def congestion_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ping's speed scored against its segment's baseline, with bottlenecks flagged."""
+    return congestion.analysis_view(MartViews.of_folder(spark, data_dir).scored_pings)
+
+
+def congestion_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bottleneck counts per route and hour."""
+    return congestion.hourly_congestion(Views.of_folder(spark, data_dir).scored_pings)
+
+
+def daily_congestion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network-wide congestion through each local day, with the peak hour marked."""
+    return congestion.daily_trend(Views.of_folder(spark, data_dir).scored_pings)
+
+
+def worst_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty corridors where vehicles crawl most often."""
+    return congestion.worst_corridors(MartViews.of_folder(spark, data_dir).corridor_performance())
+
+
+def persistent_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Road segments where vehicles crawl on more than one day."""
+    views = Views.of_folder(spark, data_dir)
+    return congestion.persistent_bottlenecks(views.scored_pings, views.baselines)
+
+
+def bottleneck_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive bottleneck pings of a vehicle joined into episodes."""
+    return congestion.bottleneck_episodes(Views.of_folder(spark, data_dir).scored_pings)
+
+
+def bottleneck_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bottleneck counts on a map grid, across routes."""
+    return hotspots.heatmap(Views.of_folder(spark, data_dir).scored_pings)
+
+
+def bottleneck_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring congested map cells merged into hotspot zones."""
+    return hotspots.zones(hotspots.hot_cells(bottleneck_heatmap(spark, data_dir)))
+
+
+def stop_zone_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How slow vehicles are around each stop, with pings assigned by position."""
+    views = Views.of_folder(spark, data_dir)
+    return stop_zones.zone_congestion(views.tracked, views.network("stops"))
+
+
+def approx_corridor_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate typical and worst-case speed per corridor over the whole log."""
+    folder = DataFolder(spark, data_dir)
+    directed = congestion.with_paths(pings.tracked(folder.read("pings")), folder.read("trips"))
+    return sketches.corridor_speeds(directed)

@@ -1,0 +1,90 @@
+"""Reports on the fleet: where vehicles are, how they move and which trips they serve."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbwatch.operators import (
+    fleet,
+    map_matching,
+    movement,
+    paths,
+    service_delivery,
+    sketches,
+    trip_matching,
+)
+from kerbwatch.operators.arrivals import first_arrivals, score_arrivals
+from kerbwatch.operators.pings import latest_fetch, tracked
+from kerbwatch.plans import jobs
+from kerbwatch.plans.views import Views
+from kerbwatch.sources.inputs import DataFolder
+from kerbwatch.sources.warehouse import Warehouse
+
+
+def system_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's headline figures in one row."""
+    views = Views.of_folder(spark, data_dir).prepared()
+    return fleet.headline_figures(
+        views.tracked, views.scored_pings, views.scored_arrivals, views.as_of
+    )
+
+
+def fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each vehicle was last seen, how late it was and whether it still reports."""
+    views = Views.of_folder(spark, data_dir)
+    return fleet.fleet_status(
+        views.tracked, views.scored_arrivals, views.network("routes"), views.as_of
+    )
+
+
+def approx_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct vehicles by route, hour and day, from stored summaries that outlive the log."""
+    warehouse = Warehouse.fresh(spark)
+    jobs.record_vehicle_sketches(warehouse, DataFolder(spark, data_dir).read("pings"))
+    return sketches.active_vehicles(jobs.vehicle_sketches(warehouse).read())
+
+
+def missed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timetabled trips that never appeared in the feed, per route and day."""
+    read = DataFolder(spark, data_dir).read
+    log = read("pings")
+    planned = service_delivery.planned_runs(
+        read("trips"), read("stop_times"), read("calendar_dates"), latest_fetch(log)
+    )
+    return service_delivery.missed_trips(planned, log)
+
+
+def gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Physically impossible changes of position."""
+    return movement.jumps(movement.steps(DataFolder(spark, data_dir).read("pings")))
+
+
+def vehicle_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance driven and time in operation per vehicle and day."""
+    return movement.daily_distance(movement.steps(DataFolder(spark, data_dir).read("pings")))
+
+
+def off_route_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pings more than 100 metres from the path of their trip."""
+    read = DataFolder(spark, data_dir).read
+    recent = Views.of_folder(spark, data_dir).tracked
+    return paths.off_route_pings(recent, read("trips"), read("shape_points"))
+
+
+def map_matched_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When vehicles truly passed each stop, from their positions along the trip's shape."""
+    folder = DataFolder(spark, data_dir)
+    names = ("pings", "stops", "trips", "stop_times", "shape_points")
+    return map_matching.matched_arrivals(**{name: folder.read(name) for name in names})
+
+
+def unknown_trip_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timetabled trip that a vehicle with an unknown or wrong trip id was really running."""
+    folder = DataFolder(spark, data_dir)
+    names = ("pings", "stops", "trips", "stop_times", "calendar_dates")
+    return trip_matching.match_doubtful_traces(**{name: folder.read(name) for name in names})
+
+
+def recovered_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arrivals of mislabelled vehicles, scored against the trip that they really ran."""
+    read = DataFolder(spark, data_dir).read
+    relabelled = trip_matching.relabel_pings(read("pings"), unknown_trip_matching(spark, data_dir))
+    return score_arrivals(first_arrivals(tracked(relabelled)), read("stop_times"))

@@ -1,0 +1,70 @@
+"""Folder operations on whatever file system Spark is set up for (local, HDFS, object store)."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path in a Hadoop file system."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._here = self._hadoop_path(self.path)
+        self._files = self._here.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def child(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in this folder that match a glob; none if the folder is missing."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of :meth:`names`, without fetching all the others."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if len(matches) else None
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._here)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_file(self, name: str, text: str) -> None:
+        """Add a file to this folder that appears whole or not at all.
+
+        Raises:
+            FileExistsError: The name is taken.
+        """
+        target = self._hadoop_path(self._here, name)
+        pending = self._hadoop_path(self._here, f"_pending-{uuid4().hex}")
+        stream = self._files.create(pending, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._files.exists(target) or not self._files.rename(pending, target):
+            self._files.delete(pending, False)
+            raise FileExistsError(f"{self.path}/{name}")
+
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or []
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder that goes away on :meth:`discard` or when Spark exits."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/kerbwatch-scratch-{uuid4().hex}")
+        self._files.mkdirs(self._here)
+        self._files.deleteOnExit(self._here)
+
+    def discard(self) -> None:
+        self._files.cancelDeleteOnExit(self._here)
+        self._files.delete(self._here, True)

@@ -1,0 +1,111 @@
+"""Read vehicle reports out of a GTFS-Realtime message in protocol-buffer wire format.
+
+Spark's ``from_protobuf`` needs an extra jar and a compiled descriptor. The eight fields that the
+ping log keeps are few enough to pick out directly.
+"""
+
+import struct
+from collections.abc import Iterator
+
+_VARINT, _FIXED64, _BYTES, _GROUP_START, _GROUP_END, _FIXED32 = range(6)
+_INT_MAX = 2**31 - 1
+
+# Field numbers of the public GTFS-Realtime schema. A dict is a nested message; a pair is the
+# wire type of a value and the ping column that it fills.
+_FEED_HEADER, _FEED_ENTITY = 1, 2
+_ENTITY_VEHICLE, _ENTITY_ALERT = 4, 5
+_VEHICLE_POSITION = {
+    1: {1: (_BYTES, "trip_id"), 5: (_BYTES, "route_id")},
+    2: {
+        1: (_FIXED32, "latitude"),
+        2: (_FIXED32, "longitude"),
+        3: (_FIXED32, "bearing"),
+        5: (_FIXED32, "speed"),
+    },
+    3: (_VARINT, "current_stop_sequence"),
+    8: {1: (_BYTES, "vehicle_id")},
+}
+
+_READERS = {
+    _BYTES: bytes.decode,
+    _FIXED32: lambda raw: struct.unpack("<f", raw)[0],
+    _VARINT: lambda number: number if number <= _INT_MAX else None,
+}
+
+
+def read_reports(payload: bytes | None) -> list[dict] | None:
+    """One dict of the set fields per vehicle report; None if the payload is absent or malformed."""
+    if payload is None:
+        return None
+    reports = []
+    try:
+        for entity in _submessages(payload, _FEED_ENTITY, checked=_FEED_HEADER):
+            # The format merges a message that occurs twice, later values winning.
+            if pieces := _submessages(entity, _ENTITY_VEHICLE, checked=_ENTITY_ALERT):
+                reports.append(dict(v for p in pieces for v in _values(p, _VEHICLE_POSITION)))
+    except ValueError:
+        return None
+    return reports
+
+
+def _submessages(message: bytes, wanted: int, checked: int) -> list[bytes]:
+    """The messages in field ``wanted``. Those in field ``checked`` need only be well formed."""
+    found = []
+    for number, kind, raw in _fields(message):
+        if (number, kind) == (wanted, _BYTES):
+            found.append(raw)
+        elif (number, kind) == (checked, _BYTES):
+            list(_fields(raw))
+    return found
+
+
+def _values(message: bytes, layout: dict) -> Iterator[tuple[str, object]]:
+    for number, kind, raw in _fields(message):
+        expected = layout.get(number)
+        if isinstance(expected, dict):
+            if kind == _BYTES:
+                yield from _values(raw, expected)
+        elif expected and expected[0] == kind:
+            yield expected[1], _READERS[kind](raw)
+
+
+def _fields(message: bytes) -> Iterator[tuple[int, int, int | bytes]]:
+    """The number, wire type and raw value of each field. Obsolete groups are stepped over."""
+    at, open_groups = 0, []
+    while at < len(message):
+        tag, at = _varint(message, at)
+        number, kind = divmod(tag, 8)
+        if not 0 < number < 2**29 or kind > _FIXED32:
+            raise ValueError("invalid tag")
+        if kind == _GROUP_START:
+            open_groups.append(number)
+        elif kind == _GROUP_END:
+            if not open_groups or open_groups.pop() != number:
+                raise ValueError("end of a group that is not open")
+        else:
+            raw, at = _raw_value(message, at, kind)
+            if not open_groups:
+                yield number, kind, raw
+    if open_groups:
+        raise ValueError("cut inside a group")
+
+
+def _raw_value(message: bytes, at: int, kind: int) -> tuple[int | bytes, int]:
+    if kind == _VARINT:
+        return _varint(message, at)
+    if kind == _BYTES:
+        length, at = _varint(message, at)
+    else:
+        length = 8 if kind == _FIXED64 else 4
+    if at + length > len(message):
+        raise ValueError("cut inside a value")
+    return message[at : at + length], at + length
+
+
+def _varint(message: bytes, at: int) -> tuple[int, int]:
+    number = 0
+    for index, byte in enumerate(message[at : at + 10]):
+        number |= (byte & 0x7F) << (7 * index)
+        if byte < 0x80:
+            return number, at + index + 1
+    raise ValueError("unterminated number")
