@@ -1,7 +1,8 @@
 """Instants, local wall clocks and timetable clock times.
 
-An instant is a ``timestamp_ntz`` that holds UTC. The session time zone must be UTC too; see
-:func:`kerbwatch.session.use_utc`.
+An instant is a ``timestamp_ntz`` that holds UTC. Many of Spark's date functions would first read
+it in the session's time zone. These work on seconds since 1970 instead, which is faster and gives
+the same results in any session.
 """
 
 from datetime import datetime, timedelta
@@ -9,10 +10,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbwatch.functions.columns import as_column
+
 # H:MM:SS or HH:MM:SS. Hours run past 23 for trips that continue after midnight.
 CLOCK_PATTERN = r"\A[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]\z"
 
-_CLOCK_CHANGE_SECONDS = 3600
+_EPOCH = datetime(1970, 1, 1)
+_SECONDS = {"minute": 60, "hour": 3600, "day": 86_400}
 
 
 def instant(moment: datetime | None) -> Column:
@@ -20,39 +24,45 @@ def instant(moment: datetime | None) -> Column:
     return F.lit(moment.isoformat() if moment else None).cast("timestamp_ntz")
 
 
-def start_of(unit: str, time: Column | str) -> Column:
-    """The start of the UTC minute, hour or day that holds ``time``."""
-    return F.date_trunc(unit, time).cast("timestamp_ntz")
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The instant that many whole seconds after the start of 1970."""
+    return instant(_EPOCH) + seconds.cast("interval second")
 
 
 def epoch_micros(time: Column | str) -> Column:
     """Microseconds since 1970."""
-    return F.unix_micros(F.to_timestamp(time))
+    return _micros_between(instant(_EPOCH), time)
+
+
+def start_of(unit: str, time: Column | str) -> Column:
+    """The start of the UTC ``minute``, ``hour`` or ``day`` that holds ``time``."""
+    seconds = F.unix_timestamp(time)
+    return from_epoch_seconds(seconds - F.pmod(seconds, _SECONDS[unit]))
+
+
+def slot_number(time: Column | str, length: timedelta) -> Column:
+    """Number consecutive slots of ``length``, which turns a time range into equi-join keys."""
+    return F.floor(F.unix_timestamp(time) / length.total_seconds())
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in seconds, with fractions."""
-    return (epoch_micros(end) - epoch_micros(start)) / 1e6
+    return _micros_between(start, end) / 1e6
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in minutes, with fractions."""
-    return (epoch_micros(end) - epoch_micros(start)) / 60e6
-
-
-def slot_number(time: Column | str, length: timedelta) -> Column:
-    """Number consecutive slots of ``length``, which turns a time range into equi-join keys."""
-    return F.floor(epoch_micros(time) / (length // timedelta(microseconds=1)))
+    return _micros_between(start, end) / 60e6
 
 
 def local_date(time: Column | str, zone: str) -> Column:
     """The calendar date in ``zone`` at an instant."""
-    return F.from_utc_timestamp(time, zone).cast("date")
+    return F.date_from_unix_date(F.floor(_wall_clock(time, zone) / _SECONDS["day"]).cast("int"))
 
 
 def local_hour(time: Column | str, zone: str) -> Column:
     """The clock hour, 0 to 23, in ``zone`` at an instant."""
-    return F.hour(F.from_utc_timestamp(time, zone))
+    return (F.pmod(_wall_clock(time, zone), _SECONDS["day"]) / _SECONDS["hour"]).cast("int")
 
 
 def clock_seconds(text: Column | str) -> Column:
@@ -71,9 +81,19 @@ def scheduled_instant(date: Column | str, seconds: str, zone: str) -> Column:
     earlier of two repeated times, so the time is also approached from the hour after it and the
     later answer wins.
     """
-    wall_clock = F.unix_date(date).cast("long") * 86400 + F.col(seconds)
+    wall_clock = F.unix_date(date).cast("long") * _SECONDS["day"] + F.col(seconds)
     readings = (
         F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall_clock + ahead), zone)) - ahead
-        for ahead in (0, _CLOCK_CHANGE_SECONDS)
+        for ahead in (0, _SECONDS["hour"])
     )
-    return F.timestamp_seconds(F.greatest(*readings)).cast("timestamp_ntz")
+    return from_epoch_seconds(F.greatest(*readings))
+
+
+def _wall_clock(time: Column | str, zone: str) -> Column:
+    """What the clock in ``zone`` shows at an instant, in seconds since it showed 1970."""
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(F.unix_timestamp(time)), zone))
+
+
+def _micros_between(start: Column | str, end: Column | str) -> Column:
+    elapsed = as_column(end) - as_column(start)
+    return F.call_function("div", elapsed, F.lit(timedelta(microseconds=1)))

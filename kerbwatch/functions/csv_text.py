@@ -18,11 +18,20 @@ _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
+def without_line_end(line: str) -> Column:
+    """A line column without one trailing carriage return."""
+    return F.expr(rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})")
+
+
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line; null if its quoting is broken."""
+    """The fields of a line, for :func:`field_at` to read; null if its quoting is broken."""
     contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT), 2)
-    unescaped = F.transform(contents, lambda text: F.replace(text, F.lit('""'), F.lit('"')))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WHOLE_LINE), unescaped)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WHOLE_LINE), contents)
+
+
+def field_at(fields: Column | str, index: Column | str) -> Column:
+    """The text of one field, with doubled quotes undone; null if it is empty or absent."""
+    return F.nullif(F.replace(F.get(fields, index), F.lit('""'), F.lit('"')), F.lit(""))
 
 
 def read_integer(text: Column) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbwatch.functions.numbers import clipped
+
 EARTH_RADIUS_M = 6_371_000.0
 METRES_PER_DEGREE = 111_195.0
 
@@ -50,5 +52,5 @@ def nearest_on_piece(x: Column, y: Column, dx: Column, dy: Column) -> tuple[Colu
     The piece runs from (``x``, ``y``) to (``x + dx``, ``y + dy``) and may have no length.
     """
     projected = F.try_divide(-(x * dx + y * dy), dx * dx + dy * dy)
-    fraction = F.least(F.greatest(projected, F.lit(0.0)), F.lit(1.0))
+    fraction = clipped(projected, 0.0, 1.0)
     return fraction, F.sqrt((x + fraction * dx) ** 2 + (y + fraction * dy) ** 2)

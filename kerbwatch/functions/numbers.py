@@ -14,6 +14,11 @@ def finite_or_null(name: str) -> Column:
     return F.when(is_finite(name), F.col(name))
 
 
+def clipped(value: Column, low: Column | float, high: Column | float) -> Column:
+    """``value`` moved into the range from ``low`` to ``high``. Null becomes ``low``."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def percentage(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` to two decimals, halves away from zero; null if ``whole`` is 0."""
     return F.round(F.try_divide(part * 100.0, whole), 2)
@@ -25,8 +30,3 @@ def to_hundredths(value: Column | str) -> Column:
     Floating-point noise is removed first, so that 0.024999999999999998 counts as the half it is.
     """
     return F.round(F.round(value, 10), 2)
-
-
-def nulls_last(name: str) -> tuple[Column, Column]:
-    """Two struct fields that order a column with nulls last; structs put them first."""
-    return F.isnull(name).alias(f"{name}_is_null"), F.col(name)

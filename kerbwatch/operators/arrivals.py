@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import local_date, minutes_between, scheduled_instant
+from kerbwatch.functions.columns import computed_once
 from kerbwatch.operators.timetable import timed_calls
 from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.scale.joins import join_groups
 from kerbwatch.scale.percentiles import summarise
+from kerbwatch.scale.scratch import stage
 from kerbwatch.scale.sequences import in_order
 
 ARRIVAL = ("trip_id", "route_id", "stop_sequence", "service_date")
@@ -31,6 +33,14 @@ def first_arrivals(tracked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     ).agg(F.min("ping_timestamp").alias(ACTUAL), F.count("*").alias("ping_count"))
 
 
+def arrivals_behind(
+    chosen: DataFrame, tracked: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The first arrivals at just those stops of those trips that the ``chosen`` pings report."""
+    call = ["trip_id", "route_id", "current_stop_sequence"]
+    return first_arrivals(tracked.join(stage(chosen.select(*call).distinct()), call), rules)
+
+
 def is_plausible(rules: Rules = DEFAULT_RULES) -> Column:
     return F.col("delay_minutes").between(*rules.plausible_minutes)
 
@@ -43,9 +53,10 @@ def _pair_with_calls(
     arrivals: DataFrame, stop_times: DataFrame, timetable_date: str, how: str, rules: Rules
 ) -> DataFrame:
     calls = timed_calls(stop_times).withColumn("is_scheduled", F.lit(True))
+    scheduled = scheduled_instant(timetable_date, "arrival_seconds", rules.zone)
     return (
         arrivals.join(calls, ["trip_id", "stop_sequence"], how)
-        .withColumn(SCHEDULED, scheduled_instant(timetable_date, "arrival_seconds", rules.zone))
+        .withColumn(SCHEDULED, computed_once(scheduled))
         .withColumn("delay_minutes", minutes_between(SCHEDULED, ACTUAL))
     )
 
@@ -86,7 +97,7 @@ def rejected_arrivals(
 def overnight_arrivals(
     arrivals: DataFrame, stop_times: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Arrivals after midnight, scored against the timetable of the day on which their trip began."""
+    """Arrivals after midnight, scored against the timetable of the day their trip began."""
     dated = arrivals.withColumn("operating_date", F.date_sub("service_date", 1))
     return (
         _pair_with_calls(dated, stop_times, "operating_date", "inner", rules)
@@ -156,19 +167,13 @@ def daily_thresholds(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return days.join(spreads, "stop_id").withColumn("threshold_minutes", outlier_threshold(rules))
 
 
-def with_anomaly_flags(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add ``threshold_minutes`` and ``is_anomalous``; both are null where the stop is unknown."""
-    stop_day = ["stop_id", "service_date"]
-    thresholds = daily_thresholds(scored, rules).select(*stop_day, "threshold_minutes")
-    judged = join_groups(scored, thresholds, stop_day, "left")
-    return judged.withColumn("is_anomalous", F.expr("delay_minutes > threshold_minutes"))
-
-
 def anomalous_delays(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The arrivals whose delay is extreme for their stop and day."""
+    stop_day = ["stop_id", "service_date"]
+    thresholds = daily_thresholds(scored, rules).select(*stop_day, "threshold_minutes")
     return (
-        with_anomaly_flags(scored, rules)
-        .where("is_anomalous")
+        join_groups(scored, thresholds, stop_day)
+        .where("delay_minutes > threshold_minutes")
         .select(
             "trip_id",
             "route_id",

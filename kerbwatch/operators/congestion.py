@@ -11,6 +11,7 @@ from kerbwatch.operators.timetable import named_routes, trip_paths
 from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.scale.joins import join_groups
 from kerbwatch.scale.percentiles import summarise
+from kerbwatch.scale.scratch import stage_if_large
 from kerbwatch.scale.sequences import in_order
 
 SEGMENT = ("route_id", "direction_id", "current_stop_sequence")
@@ -64,16 +65,19 @@ def score_pings(
              THEN round((vehicle_speed_mps - segment_avg_speed_mps) / segment_stddev_speed, 9)
              ELSE 0D END
     """)
-    is_bottleneck = is_crawling(rules) & (F.col("speed_z_score") < rules.crawl_z_score)
+    # With the speed test on the outside, a filter on the flag reaches the scan of the pings.
+    is_unusual = F.coalesce(F.col("speed_z_score") < rules.crawl_z_score, F.lit(False))
     return (
         join_groups(directed, usual, SEGMENT, "left")
         .withColumn("speed_z_score", z_score)
-        .withColumn("is_congestion_bottleneck", F.coalesce(is_bottleneck, F.lit(False)))
+        .withColumn("is_congestion_bottleneck", is_crawling(rules) & is_unusual)
     )
 
 
 def is_crawling(rules: Rules = DEFAULT_RULES) -> Column:
-    return F.col("vehicle_speed_mps") <= rules.crawl_speed_mps
+    """Whether a ping has a speed and it is a crawl. Never null."""
+    speed = F.col("vehicle_speed_mps")
+    return speed.isNotNull() & (speed <= rules.crawl_speed_mps)
 
 
 def analysis_view(scored: DataFrame) -> DataFrame:
@@ -106,17 +110,17 @@ def hourly_congestion(scored: DataFrame) -> DataFrame:
 
 def daily_trend(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Network-wide congestion per local date and clock hour, with each date's peak marked."""
-    by_clock = scored.withColumns(
-        {
-            "service_date": local_date("ping_timestamp", rules.zone),
-            "local_hour": local_hour("ping_timestamp", rules.zone),
-        }
+    by_clock = scored.select(
+        local_date("ping_timestamp", rules.zone).alias("service_date"),
+        local_hour("ping_timestamp", rules.zone).alias("local_hour"),
+        "vehicle_speed_mps",
+        "is_congestion_bottleneck",
     )
     worst_first = Window.partitionBy("service_date").orderBy(
         F.desc("congestion_rate"), "local_hour"
     )
     return summarise(
-        by_clock,
+        stage_if_large(by_clock),
         ["service_date", "local_hour"],
         *bottleneck_counts("total_pings", "bottleneck_pings", "congestion_rate"),
         median_speed_mps=("vehicle_speed_mps", 0.5),
@@ -169,13 +173,15 @@ def persistent_bottlenecks(
     scored: DataFrame, baselines: DataFrame, rules: Rules = DEFAULT_RULES, min_days: int = 2
 ) -> DataFrame:
     """Segments with bottlenecks on several local dates: how often, when and where."""
-    flagged = scored.where(f"is_congestion_bottleneck AND {UNDER_WAY}")
+    flagged = scored.where(f"is_congestion_bottleneck AND {UNDER_WAY}").select(
+        *SEGMENT, "ping_timestamp", "vehicle_lat", "vehicle_lon"
+    )
     # The sets hold one entry per hour or date of the window, however many pings there are.
     dates = F.collect_set(local_date("ping_timestamp", rules.zone))
     hours = F.collect_set(start_of("hour", "ping_timestamp"))
     busiest_hour = F.mode(local_hour("ping_timestamp", rules.zone), deterministic=True)
     recurring = summarise(
-        flagged,
+        stage_if_large(flagged),
         SEGMENT,
         F.count("*").alias("bottleneck_pings"),
         F.size(dates).cast("long").alias("days_affected"),
@@ -188,25 +194,36 @@ def persistent_bottlenecks(
     return join_groups(totals, recurring, SEGMENT)
 
 
-def bottleneck_episodes(scored: DataFrame, max_gap: timedelta = timedelta(minutes=5)) -> DataFrame:
-    """Unbroken series of at least two flagged observations of one vehicle on one trip."""
+def bottleneck_episodes(
+    tracked: DataFrame, scored: DataFrame, max_gap: timedelta = timedelta(minutes=5)
+) -> DataFrame:
+    """Unbroken series of at least two flagged observations of one vehicle on one trip.
+
+    Only the flagged pings are taken from ``scored``. Those that can end an episode come from
+    ``tracked``, which spares most rows the joins behind a score.
+    """
     journey = ["vehicle_id", "trip_id"]
-    flagged_stop = F.when(F.col("is_congestion_bottleneck"), F.col("current_stop_sequence"))
-    observations = (
-        scored.where("vehicle_id != ''")
+    flagged = (
+        scored.where("is_congestion_bottleneck")
         .groupBy(*journey, "ping_timestamp")
         .agg(
-            F.bool_or("is_congestion_bottleneck").alias("flagged"),
-            F.min(flagged_stop).alias("min_stop"),
-            F.max(flagged_stop).alias("max_stop"),
+            F.min("current_stop_sequence").alias("min_stop"),
+            F.max("current_stop_sequence").alias("max_stop"),
         )
     )
-    continues = F.col("was_flagged") & (F.col("ping_timestamp") <= F.col("last_seen") + max_gap)
+    observations = (
+        stage_if_large(flagged)
+        .unionByName(tracked.select(*journey, "ping_timestamp"), allowMissingColumns=True)
+        .where("vehicle_id != ''")
+        .withColumn("is_clear", F.isnull("min_stop"))
+    )
+    continues = ~F.col("was_clear") & (F.col("ping_timestamp") <= F.col("last_seen") + max_gap)
     return (
-        in_order(observations, journey, ["ping_timestamp"])
-        .previous(was_flagged="flagged", last_seen="ping_timestamp")
+        in_order(observations, journey, ["ping_timestamp", "is_clear"])
+        .first_of_each("ping_timestamp")
+        .previous(was_clear="is_clear", last_seen="ping_timestamp")
         .running_max("started_at", F.when(continues, None).otherwise(F.col("ping_timestamp")))
-        .rows.where("flagged")
+        .rows.where("NOT is_clear")
         .groupBy(*journey, "started_at")
         .agg(
             F.max("ping_timestamp").alias("ended_at"),

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import seconds_between, start_of
+from kerbwatch.functions.feed_wire import read_reports
 from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.scale.percentiles import summarise
+from kerbwatch.scale.scratch import stage_if_large
 from kerbwatch.scale.sequences import in_order
-from kerbwatch.sources.wire import read_reports
 
 _SUCCEEDED = "status_code = 200"
 _REPORTS = "filter(entity.vehicle, report -> report IS NOT NULL)"
@@ -38,9 +39,10 @@ def flatten_frames(frames: DataFrame) -> DataFrame:
 
 def frame_reports(frames: DataFrame) -> DataFrame:
     """Like :func:`flatten_frames`, but stateless: copies stay, with each report's ``position``."""
+    reports = F.posexplode("entity.vehicle").alias("position", "report")
     return (
         frames.where(_SUCCEEDED)
-        .select("frame_id", "fetch_time", F.posexplode("entity.vehicle").alias("position", "report"))
+        .select("frame_id", "fetch_time", reports)
         .where("report IS NOT NULL")
         .selectExpr(
             "frame_id",
@@ -56,7 +58,7 @@ def frame_reports(frames: DataFrame) -> DataFrame:
 
 
 def decode_payloads(payloads: DataFrame) -> DataFrame:
-    """Each successful fetch once, with its ``reports``, or else with its undecodable ``payload``."""
+    """Each successful fetch once, with its ``reports``, or else its undecodable ``payload``."""
     fields = _DECODED_REPORT.items()
     arrow_type = pa.list_(pa.struct([(name, arrow) for name, (_, arrow) in fields]))
     spark_fields = ", ".join(f"{name}: {spark}" for name, (spark, _) in fields)
@@ -86,7 +88,7 @@ def undecodable_payloads(decoded: DataFrame) -> DataFrame:
 
 
 def feed_latency(frames: DataFrame, stale_after: timedelta = timedelta(minutes=2)) -> DataFrame:
-    """Per feed and hour: failed and empty fetches, and the age of reports when they were fetched."""
+    """Per feed and hour: failed and empty fetches, and the age of reports when fetched."""
     # A frame's first row, which is a placeholder if it has no reports, stands for the frame.
     rows = (
         frames.withColumn("failed", ~F.expr(_SUCCEEDED))
@@ -104,7 +106,7 @@ def feed_latency(frames: DataFrame, stale_after: timedelta = timedelta(minutes=2
         .withColumn("age", seconds_between("measured_at", "fetch_time"))
     )
     return summarise(
-        rows,
+        stage_if_large(rows),
         ["feed_id", "fetch_hour"],
         F.expr("count_if(position IS NULL OR position = 0) AS frames"),
         F.expr("count_if(failed) AS failed_frames"),
@@ -127,7 +129,7 @@ def feed_latency(frames: DataFrame, stale_after: timedelta = timedelta(minutes=2
 
 
 def late_frames(frames: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Frames that landed after a newer one of their feed, and whether the log would still take them."""
+    """Frames that landed after a newer one of their feed, and whether they had expired."""
     landed = frames.selectExpr(
         "frame_id",
         "feed_id",
@@ -137,7 +139,7 @@ def late_frames(frames: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ).distinct()
     # Frames that land together sort by fetch time, so none of them makes another one late.
     return (
-        in_order(landed, ["feed_id"], ["received_time", "fetch_time"])
+        in_order(stage_if_large(landed), ["feed_id"], ["received_time", "fetch_time"])
         .running_max("newest_fetch", F.col("fetch_time"))
         .rows.where("newest_fetch > fetch_time")
         .withColumn("seconds_behind", seconds_between("fetch_time", "newest_fetch"))

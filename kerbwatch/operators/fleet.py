@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import epoch_micros, instant, local_date
+from kerbwatch.functions.columns import nulls_last
 from kerbwatch.functions.geo import is_on_earth
-from kerbwatch.functions.numbers import nulls_last
-from kerbwatch.operators.arrivals import ARRIVAL, with_anomaly_flags
+from kerbwatch.operators.arrivals import ARRIVAL, anomalous_delays, arrivals_behind, score_arrivals
 from kerbwatch.operators.punctuality import arrival_counts, on_time_rate
 from kerbwatch.rules import DEFAULT_RULES, Rules
+from kerbwatch.scale.scratch import stage
 
 ACTIVE_WITHIN = timedelta(minutes=5)
 
@@ -37,17 +38,21 @@ def _is_recent(as_of: datetime | None) -> Column:
 
 def fleet_status(
     tracked: DataFrame,
-    scored_arrivals: DataFrame,
+    stop_times: DataFrame,
     routes: DataFrame,
     as_of: datetime | None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Where each vehicle was last seen, how late it was there and whether it still reports."""
     whereabouts = ("trip_id", "route_id", "current_stop_sequence", "vehicle_lat", "vehicle_lon")
-    delays = scored_arrivals.groupBy(*ARRIVAL).agg(F.min("delay_minutes").alias("delay_minutes"))
+    latest = stage(latest_per_vehicle(tracked, "ping_timestamp", *whereabouts))
+    delays = (
+        score_arrivals(arrivals_behind(latest, tracked, rules), stop_times, rules)
+        .groupBy(*ARRIVAL)
+        .agg(F.min("delay_minutes").alias("delay_minutes"))
+    )
     return (
-        latest_per_vehicle(tracked, "ping_timestamp", *whereabouts)
-        .withColumn("stop_sequence", F.col("current_stop_sequence"))
+        latest.withColumn("stop_sequence", F.col("current_stop_sequence"))
         .withColumn("service_date", local_date("ping_timestamp", rules.zone))
         .join(delays, list(ARRIVAL), "left")
         .join(routes, "route_id", "left")
@@ -85,10 +90,9 @@ def headline_figures(
             F.avg(F.when(mappable, F.col("vehicle_lat"))).alias("mean_lat"),
             F.avg(F.when(mappable, F.col("vehicle_lon"))).alias("mean_lon"),
         ),
-        scored_pings.agg(F.count_if("is_congestion_bottleneck").alias("bottleneck_pings")),
-        with_anomaly_flags(scored_arrivals, rules).agg(
-            *arrival_counts(rules), F.count_if("is_anomalous").alias("anomalous_delay_count")
-        ),
+        scored_pings.where("is_congestion_bottleneck").selectExpr("count(*) AS bottleneck_pings"),
+        scored_arrivals.agg(*arrival_counts(rules)),
+        anomalous_delays(scored_arrivals, rules).selectExpr("count(*) AS anomalous_delay_count"),
     ]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), summaries)
     return (

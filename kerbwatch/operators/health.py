@@ -2,36 +2,27 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import minutes_between, seconds_between, start_of
 from kerbwatch.rules import DEFAULT_RULES, Rules
-from kerbwatch.scale.sequences import in_order
 
 _MINUTE = "ingestion_minute"
 
 
-def vehicle_minutes(tracked: DataFrame) -> DataFrame:
-    """Per minute and vehicle, its number of ``pings`` and the ``latest``."""
-    return tracked.groupBy(start_of("minute", "ping_timestamp").alias(_MINUTE), "vehicle_id").agg(
-        F.count("*").alias("pings"), F.max("ping_timestamp").alias("latest")
-    )
-
-
-def minute_volume(tallies: DataFrame) -> DataFrame:
-    """Volume and reporting vehicles per minute, from any number of :func:`vehicle_minutes`."""
-    return tallies.groupBy(_MINUTE).agg(
-        F.sum("pings").alias("records_ingested"),
+def minute_volume(tracked: DataFrame) -> DataFrame:
+    """The pings, the exact number of vehicles and the latest ping of each minute."""
+    return tracked.groupBy(start_of("minute", "ping_timestamp").alias(_MINUTE)).agg(
+        F.count("*").alias("records_ingested"),
         F.count_distinct("vehicle_id").alias("active_reporting_vehicles"),
-        F.max("latest").alias("latest_ping_in_minute"),
+        F.max("ping_timestamp").alias("latest_ping_in_minute"),
     )
 
 
-def _with_previous_minute(minutes: DataFrame, **columns: str) -> DataFrame:
-    """Look back along the whole timeline. It has one row per minute, whatever the fleet's size."""
-    timeline = minutes.withColumn("timeline", F.lit(0))
-    return in_order(timeline, ["timeline"], [_MINUTE]).previous(**columns).rows.drop("timeline")
+def _of_previous_minute(column: str) -> Column:
+    """Look back along the timeline. It has at most 1,440 rows a day, whatever the fleet's size."""
+    return F.lag(column).over(Window.orderBy(_MINUTE))
 
 
 def ingestion_health(tracked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -39,28 +30,24 @@ def ingestion_health(tracked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
     The table holds the time of the latest ping rather than its age, which would go stale.
     """
+    gap = seconds_between(_of_previous_minute(_MINUTE), _MINUTE)
     return (
-        _with_previous_minute(minute_volume(vehicle_minutes(tracked)), before=_MINUTE)
-        .withColumn("seconds_since_last_ingest", seconds_between("before", _MINUTE).try_cast("int"))
+        minute_volume(tracked)
+        .withColumn("seconds_since_last_ingest", gap.try_cast("int"))
         .withColumn("dbt_run_expected", F.minute(_MINUTE) == rules.refresh_minute)
-        .drop("before")
     )
 
 
 def outages(pings: DataFrame) -> DataFrame:
     """The stretches of whole minutes without a ping, and the fleet's size on either side."""
     live = pings.groupBy(start_of("minute", "fetch_time").alias(_MINUTE)).agg(
-        F.expr("count(DISTINCT nullif(vehicle_id, '')) AS vehicles_after")
-    )
-    start = F.col("before") + timedelta(minutes=1)
-    return (
-        _with_previous_minute(live, before=_MINUTE, vehicles_before="vehicles_after")
-        .where(F.col(_MINUTE) > start)
-        .select(
-            start.alias("outage_start"),
-            F.col(_MINUTE).alias("resumed_at"),
-            minutes_between(start, _MINUTE).cast("long").alias("missing_minutes"),
-            "vehicles_before",
-            "vehicles_after",
-        )
+        F.expr("count(DISTINCT nullif(vehicle_id, '')) AS vehicles")
     )
+    start = _of_previous_minute(_MINUTE) + timedelta(minutes=1)
+    return live.select(
+        start.alias("outage_start"),
+        F.col(_MINUTE).alias("resumed_at"),
+        minutes_between(start, _MINUTE).cast("long").alias("missing_minutes"),
+        _of_previous_minute("vehicles").alias("vehicles_before"),
+        F.col("vehicles").alias("vehicles_after"),
+    ).where("missing_minutes > 0")

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import seconds_between
 from kerbwatch.operators.arrivals import SCHEDULED
-from kerbwatch.operators.paths import path_pieces, piece_grid, project_nearby
-from kerbwatch.operators.timetable import trip_paths
+from kerbwatch.operators.paths import cell_sizes, path_pieces, piece_grid, project_nearby
 from kerbwatch.operators.traces import TRACE, placed_calls, trace_fixes, with_nearest_schedule
 from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.scale.joins import join_groups
@@ -45,8 +44,10 @@ def matched_arrivals(
     ``bracket_seconds`` is the time between the two positions behind an estimate, and so bounds
     its error. Nothing is estimated beyond the ends of a trace.
     """
-    grid = stage(piece_grid(path_pieces(shape_points), radius_m))
-    shapes = trip_paths(trips).select("trip_id", "shape_id").distinct()
+    pieces = stage(path_pieces(shape_points))
+    sizes = cell_sizes(pieces)
+    grid = stage(piece_grid(pieces, sizes, radius_m))
+    shapes = trips.select("trip_id", "shape_id").distinct().join(sizes, "shape_id")
 
     fixes = join_groups(trace_fixes(pings), shapes, ["trip_id"])
     matched = stage(_place_in_order(fixes, TRACE, "fix_number", grid, radius_m))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import local_date, seconds_between
+from kerbwatch.functions.columns import computed_once
 from kerbwatch.functions.geo import great_circle_m, is_on_earth
 from kerbwatch.operators.pings import located
 from kerbwatch.rules import DEFAULT_RULES, Rules
@@ -22,22 +23,22 @@ def steps(pings: DataFrame) -> DataFrame:
     positions = (
         located(pings.where("vehicle_id != ''"))
         .where(is_on_earth("latitude", "longitude"))
-        .groupBy("vehicle_id", F.col("fetch_time").alias("to_time"))
-        .agg(F.min(F.struct("latitude", "longitude")).alias("here"))
+        .selectExpr("vehicle_id", "fetch_time AS to_time", "latitude", "longitude")
     )
-    distance = great_circle_m("last.latitude", "last.longitude", "here.latitude", "here.longitude")
+    distance = great_circle_m("from_lat", "from_lon", "latitude", "longitude")
     return (
-        in_order(positions, ["vehicle_id"], ["to_time"])
-        .previous(from_time="to_time", last="here")
+        in_order(positions, ["vehicle_id"], ["to_time", "latitude", "longitude"])
+        .first_of_each("to_time")
+        .previous(from_time="to_time", from_lat="latitude", from_lon="longitude")
         .rows.where("from_time IS NOT NULL")
         .select(
             "vehicle_id",
             "from_time",
             "to_time",
-            distance.alias("distance_m"),
+            computed_once(distance).alias("distance_m"),
             seconds_between("from_time", "to_time").alias("seconds"),
         )
-        .withColumn("implied_speed_mps", F.expr("distance_m / seconds"))
+        .withColumn("implied_speed_mps", F.expr("try_divide(distance_m, seconds)"))
     )
 
 

@@ -1,8 +1,9 @@
 """Measure positions against the straight pieces that route shapes are made of.
 
-Positions are rows with ``shape_id``, ``lat`` and ``lon``. Distances are taken in a flat plane
-centred on the position. No position is ever compared with all pieces of its shape: a grid finds
-the pieces close by, and a tree of bounding boxes finds the nearest one at any distance.
+Positions are rows with ``lat``, ``lon``, a ``shape_id`` and that shape's ``cell_degrees``.
+Distances are taken in a flat plane centred on the position. A position is not compared with all
+pieces of its shape: a grid finds the pieces close by, and a tree of bounding boxes finds the
+nearest one at any distance.
 """
 
 from collections.abc import Sequence
@@ -22,13 +23,13 @@ from kerbwatch.scale.joins import join_groups
 from kerbwatch.scale.scratch import stage
 from kerbwatch.scale.sequences import in_order
 
-_CELL_DEGREES = 0.002
+_SMALLEST_CELL_DEGREES = 0.002
 _GRID_MAX_LATITUDE = 89.0
 _TREE_FANOUT = 32
 
 
 def path_pieces(shape_points: DataFrame) -> DataFrame:
-    """Each shape's pieces: number, ends (``lat0`` to ``lon1``), length and distance from the start."""
+    """Each shape's pieces: number, ends (``lat0`` to ``lon1``), ``length_m`` and ``start_m``."""
     points = usable_points(shape_points).groupBy("shape_id", *POINT_ORDER).count()
     length = great_circle_m("lat0", "lon0", "shape_pt_lat", "shape_pt_lon")
     return (
@@ -52,7 +53,16 @@ def path_pieces(shape_points: DataFrame) -> DataFrame:
     )
 
 
-def piece_grid(pieces: DataFrame, radius_m: float) -> DataFrame:
+def cell_sizes(pieces: DataFrame) -> DataFrame:
+    """The ``cell_degrees`` of each shape's grid: no smaller than its average piece.
+
+    A grid therefore holds a few rows per piece, however far apart a shape's points lie.
+    """
+    size = F.greatest(F.avg(F.when(_lies_on_earth(), _extent())), F.lit(_SMALLEST_CELL_DEGREES))
+    return stage(pieces.groupBy("shape_id").agg(size.alias("cell_degrees")))
+
+
+def piece_grid(pieces: DataFrame, sizes: DataFrame, radius_m: float) -> DataFrame:
     """Each piece under every grid ``cell`` that has a point within ``radius_m`` of it.
 
     A piece is walked in steps of one cell, so a long diagonal does not fill its bounding box.
@@ -65,12 +75,11 @@ def piece_grid(pieces: DataFrame, radius_m: float) -> DataFrame:
         return F.explode(F.sequence(_cell_index(low), _cell_index(high)))
 
     polemost = F.least(F.greatest(F.abs("lat0"), F.abs("lat1")) + margin, F.lit(_GRID_MAX_LATITUDE))
-    extent = F.expr("greatest(abs(lat1 - lat0), abs(lon1 - lon0))")
     return (
-        pieces.where(is_on_earth("lat0", "lon0") & is_on_earth("lat1", "lon1"))
+        join_groups(pieces.where(_lies_on_earth()), sizes, ["shape_id"])
         .withColumns(
             {
-                "steps": _cell_index(extent) + 1,
+                "steps": _cell_index(_extent()) + 1,
                 "north": F.lit(margin),
                 "east": margin / F.cos(F.radians(polemost)),
             }
@@ -125,8 +134,8 @@ def off_route_pings(
 ) -> DataFrame:
     """The distinct pings that are farther than ``tolerance_m`` from every path of their trip."""
     pieces = stage(path_pieces(shape_points))
-    paths = trips.select("trip_id", "shape_id").distinct()
-    paths = paths.join(pieces.select("shape_id").distinct(), "shape_id")
+    sizes = cell_sizes(pieces)
+    paths = trips.select("trip_id", "shape_id").distinct().join(sizes, "shape_id")
     path_counts = paths.groupBy("trip_id").agg(F.count("*").alias("paths"))
 
     ping = ["vehicle_id", "ping_timestamp", "trip_id", "lat", "lon"]
@@ -136,7 +145,7 @@ def off_route_pings(
         .select(*ping)
     )
     positions = join_groups(on_earth, join_groups(paths, path_counts, ["trip_id"]), ["trip_id"])
-    strays = _not_near(positions, piece_grid(pieces, tolerance_m), tolerance_m)
+    strays = _not_near(positions, piece_grid(pieces, sizes, tolerance_m), tolerance_m)
     return (
         distance_to_shape(strays, pieces)
         .groupBy(*ping, "paths")
@@ -147,8 +156,16 @@ def off_route_pings(
     )
 
 
+def _lies_on_earth() -> Column:
+    return is_on_earth("lat0", "lon0") & is_on_earth("lat1", "lon1")
+
+
+def _extent() -> Column:
+    return F.expr("greatest(abs(lat1 - lat0), abs(lon1 - lon0))")
+
+
 def _cell_index(degrees: Column) -> Column:
-    return F.floor(degrees / _CELL_DEGREES)
+    return F.floor(degrees / F.col("cell_degrees"))
 
 
 def _cell(row: Column, col: Column) -> Column:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import instant
+from kerbwatch.functions.columns import nulls_last
 from kerbwatch.functions.geo import has_position
-from kerbwatch.functions.numbers import finite_or_null, nulls_last, percentage
+from kerbwatch.functions.numbers import finite_or_null, percentage
 from kerbwatch.rules import DEFAULT_RULES, Rules
 
 # The order in which conflicting reports of one vehicle and fetch are compared.

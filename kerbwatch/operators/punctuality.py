@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import slot_number, start_of
 from kerbwatch.functions.numbers import percentage, to_hundredths
-from kerbwatch.operators.arrivals import ACTUAL, is_on_time, with_anomaly_flags, with_headways
+from kerbwatch.operators.arrivals import ACTUAL, anomalous_delays, is_on_time, with_headways
 from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.scale.percentiles import summarise
 
@@ -34,28 +34,23 @@ def _with_hour(scored: DataFrame) -> DataFrame:
 def hourly_performance(
     scored: DataFrame, congestion: DataFrame, routes: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Punctuality per route and UTC hour, beside the same hour's rate from hourly ``congestion``."""
-    hours = summarise(
-        _with_hour(with_anomaly_flags(scored, rules)),
-        ["performance_hour", "service_date", "route_id"],
-        *arrival_counts(rules),
-        F.count_if("is_anomalous").alias("anomalous_delay_count"),
-        median_delay=_MEDIAN_DELAY,
-    )
+    """Punctuality per route and UTC hour, beside that hour's rate from hourly ``congestion``."""
+    keys = ["performance_hour", "service_date", "route_id"]
+    hours = summarise(_with_hour(scored), keys, *arrival_counts(rules), median_delay=_MEDIAN_DELAY)
+    anomalies = _with_hour(anomalous_delays(scored, rules)).groupBy(*keys).count()
     # One name per route, so that a route listed twice cannot double an hour.
     names = routes.groupBy("route_id").agg(F.min("route_short_name").alias("route_short_name"))
     rates = congestion.withColumnRenamed("congestion_hour", "performance_hour")
     return (
-        hours.join(rates, ["performance_hour", "route_id"], "left")
+        hours.join(anomalies, keys, "left")
+        .join(rates, ["performance_hour", "route_id"], "left")
         .join(names, "route_id", "left")
         .select(
-            "performance_hour",
-            "service_date",
-            "route_id",
+            *keys,
             "route_short_name",
             "total_arrivals",
             "on_time_arrivals",
-            "anomalous_delay_count",
+            F.zeroifnull("count").alias("anomalous_delay_count"),
             to_hundredths("median_delay").alias("median_delay_minutes"),
             on_time_rate(),
             "congestion_rate",

@@ -77,7 +77,8 @@ def run_checks(
             if isinstance(check, Unique):
                 repeats = F.count(F.when(F.col("count") > 1, F.col(check.column)))
                 values = rows.groupBy(check.column).count()
-                reports.append(_report(model, values, F.zeroifnull(F.sum("count")), {check: repeats}))
+                row_count = F.zeroifnull(F.sum("count"))
+                reports.append(_report(model, values, row_count, {check: repeats}))
     return reduce(DataFrame.unionByName, reports).withColumn("passed", F.col("failures") == 0)
 
 

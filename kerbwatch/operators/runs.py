@@ -6,34 +6,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import instant, local_date, minutes_between, scheduled_instant
-from kerbwatch.functions.numbers import nulls_last
-from kerbwatch.operators.arrivals import ACTUAL, ARRIVAL_ORDER, SCHEDULED, STOP_SERVICE
+from kerbwatch.functions.columns import computed_once, nulls_last
+from kerbwatch.functions.numbers import clipped
+from kerbwatch.operators.arrivals import (
+    ACTUAL,
+    ARRIVAL_ORDER,
+    SCHEDULED,
+    STOP_SERVICE,
+    arrivals_behind,
+    score_arrivals,
+)
 from kerbwatch.operators.timetable import timed_calls
 from kerbwatch.rules import DEFAULT_RULES, Rules
-from kerbwatch.scale.joins import join_groups
 from kerbwatch.scale.percentiles import summarise
-from kerbwatch.scale.sequences import in_order
+from kerbwatch.scale.scratch import stage, stage_if_large
+from kerbwatch.scale.sequences import Sequences, in_order
 
 RUN = ("trip_id", "route_id", "service_date")
 VISIT = (*RUN, "stop_sequence")
 
 
-def _one_call_per_visit(rows: DataFrame, *carried: str) -> DataFrame:
-    """Where the timetable lists a stop sequence twice, keep the earliest time and smallest stop."""
-    preferred = F.min(F.struct(SCHEDULED, *nulls_last("stop_id"), *carried))
-    kept = (f"call.{name}" for name in ("stop_id", SCHEDULED, *carried))
-    return rows.groupBy(*VISIT).agg(preferred.alias("call")).select(*VISIT, *kept)
+def _along_runs(scored: DataFrame) -> Sequences:
+    """Each run's visits in stop order.
+
+    Where the timetable lists a stop sequence twice, the earliest time and smallest stop count.
+    """
+    ranked = scored.withColumn("has_no_stop", F.isnull("stop_id"))
+    order = ["stop_sequence", SCHEDULED, "has_no_stop", "stop_id"]
+    return in_order(ranked, RUN, order).first_of_each("stop_sequence")
 
 
 def visits(scored: DataFrame) -> DataFrame:
     """Scored arrivals, one per run and stop sequence."""
-    return _one_call_per_visit(scored, ACTUAL, "delay_minutes")
+    return _along_runs(scored).rows.select(*scored.columns)
 
 
-def timeline(visited: DataFrame) -> DataFrame:
+def timeline(scored: DataFrame) -> DataFrame:
     """Number each run's visits, and add the time taken and delay gained since the one before."""
     return (
-        in_order(visited, RUN, ["stop_sequence"])
+        _along_runs(scored)
         .previous(previous_stop_id="stop_id", left_at=ACTUAL, delay_before="delay_minutes")
         .numbered("stop_order")
         .rows.select(
@@ -52,9 +63,15 @@ def timeline(visited: DataFrame) -> DataFrame:
 
 def hop_times(run_timeline: DataFrame) -> DataFrame:
     """Typical running time and delay gained between consecutively observed stops of a route."""
-    hops = run_timeline.where("stop_id != previous_stop_id AND run_minutes > 0")
+    hops = run_timeline.where("stop_id != previous_stop_id AND run_minutes > 0").selectExpr(
+        "route_id",
+        "previous_stop_id AS from_stop_id",
+        "stop_id AS to_stop_id",
+        "run_minutes",
+        "delay_gain_minutes",
+    )
     return summarise(
-        hops.withColumnsRenamed({"previous_stop_id": "from_stop_id", "stop_id": "to_stop_id"}),
+        stage_if_large(hops),
         ["route_id", "from_stop_id", "to_stop_id"],
         F.count("*").alias("hops"),
         median_run_minutes=("run_minutes", 0.5),
@@ -63,9 +80,9 @@ def hop_times(run_timeline: DataFrame) -> DataFrame:
     )
 
 
-def bunching(visited: DataFrame, within: timedelta = timedelta(minutes=2)) -> DataFrame:
+def bunching(scored: DataFrame, within: timedelta = timedelta(minutes=2)) -> DataFrame:
     """Vehicles that reach a stop hard on the heels of another trip of their route."""
-    at_stops = visited.where("stop_id IS NOT NULL AND route_id != ''")
+    at_stops = stage_if_large(visits(scored).where("stop_id IS NOT NULL AND route_id != ''"))
     return (
         in_order(at_stops, STOP_SERVICE, ARRIVAL_ORDER)
         .previous(leader_trip_id="trip_id", leader_actual=ACTUAL, leader_scheduled=SCHEDULED)
@@ -83,71 +100,86 @@ def bunching(visited: DataFrame, within: timedelta = timedelta(minutes=2)) -> Da
     )
 
 
-def _timetabled_visits(
-    runs: DataFrame, stop_times: DataFrame, wanted: str, rules: Rules, *carried: str
-) -> DataFrame:
-    """The visits that the timetable plans for ``runs``, as far as the condition ``wanted`` holds."""
-    calls = timed_calls(stop_times).drop("departure_seconds")
+def _with_planned_visits(runs: DataFrame, stop_times: DataFrame, rules: Rules) -> DataFrame:
+    """Each row of ``runs`` with every visit that the timetable plans for its trip on its date.
+
+    Repeated calls are settled per trip and date first, so they never multiply with the runs.
+    """
+    trip_day = ["trip_id", "service_date"]
+    calls = (
+        timed_calls(stop_times)
+        .withColumn("arrival_seconds", computed_once(F.col("arrival_seconds")))
+        .where("arrival_seconds IS NOT NULL")
+    )
+    scheduled = scheduled_instant("service_date", "arrival_seconds", rules.zone).alias(SCHEDULED)
     planned = (
-        runs.join(calls, "trip_id")
-        .where(f"{wanted} AND arrival_seconds IS NOT NULL")
-        .withColumn(SCHEDULED, scheduled_instant("service_date", "arrival_seconds", rules.zone))
+        calls.join(runs.select(*trip_day).distinct(), "trip_id")
+        .groupBy(*trip_day, "stop_sequence")
+        .agg(F.min(F.struct(scheduled, *nulls_last("stop_id"))).alias("call"))
+        .select(*trip_day, "stop_sequence", "call.stop_id", f"call.{SCHEDULED}")
     )
-    return _one_call_per_visit(planned, *carried)
+    return runs.join(planned, trip_day)
 
 
 def interpolate_skipped(
-    visited: DataFrame, stop_times: DataFrame, rules: Rules = DEFAULT_RULES
+    scored: DataFrame, stop_times: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Estimate the delay at stops passed between two fetches, in proportion to scheduled time."""
-    seen = visited.withColumn(
-        "seen", F.expr(f"struct(stop_sequence, {SCHEDULED} AS due, delay_minutes AS delay)")
+    visit = F.expr(f"struct(stop_sequence, {SCHEDULED} AS due, delay_minutes AS delay)")
+    gaps = stage(
+        _along_runs(scored.withColumn("after", visit))
+        .previous(before="after")
+        .rows.where("after.stop_sequence > before.stop_sequence + 1L")
+        .selectExpr(*RUN, "before.stop_sequence", "struct(before, after) AS gap")
     )
-    hops = (
-        in_order(seen, RUN, ["stop_sequence"])
-        .previous(before="seen")
-        .rows.where("before IS NOT NULL")
-        .selectExpr(*RUN, "before.stop_sequence", "struct(before, seen AS after) AS hop")
+    extents = gaps.groupBy(*RUN).agg(
+        F.min("stop_sequence").alias("first"), F.max("gap.after.stop_sequence").alias("last")
     )
-    extents = visited.groupBy(*RUN).agg(
-        F.min("stop_sequence").alias("first_seen"), F.max("stop_sequence").alias("last_seen")
+    planned = stage_if_large(
+        _with_planned_visits(extents, stop_times, rules)
+        .where("stop_sequence > first AND stop_sequence < last")
+        .select(*VISIT, "stop_id", SCHEDULED)
     )
-    inside = "stop_sequence > first_seen AND stop_sequence < last_seen"
-    planned = _timetabled_visits(extents, stop_times, inside, rules)
 
-    # Each planned stop takes the hop that began last before it. A range join would compare it
-    # with every hop of its run.
+    # Each planned stop takes the gap that began last before it. A range join would compare it
+    # with every gap of its run.
     skipped = (
-        in_order(planned.unionByName(hops, allowMissingColumns=True), RUN, ["stop_sequence"])
-        .running_max("around", F.col("hop"))
+        in_order(planned.unionByName(gaps, allowMissingColumns=True), RUN, ["stop_sequence"])
+        .running_max("around", F.col("gap"))
         .rows.select(*planned.columns, "around.*")
         .where("stop_sequence > before.stop_sequence AND stop_sequence < after.stop_sequence")
     )
     span = minutes_between("before.due", "after.due")
-    elapsed = F.least(F.greatest(minutes_between("before.due", SCHEDULED), F.lit(0.0)), span)
+    elapsed = clipped(minutes_between("before.due", SCHEDULED), 0.0, span)
     fraction = F.when(span > 0, elapsed / span).otherwise(0.0)
     estimate = F.col("before.delay") + fraction * F.expr("after.delay - before.delay")
     return skipped.select(*planned.columns, estimate.alias("estimated_delay_minutes"))
 
 
 def live_estimates(
-    scored: DataFrame,
+    tracked: DataFrame,
     stop_times: DataFrame,
     as_of: datetime | None,
     rules: Rules = DEFAULT_RULES,
     seen_within: timedelta = timedelta(minutes=10),
 ) -> DataFrame:
     """Carry the current delay of each run that is under way forward to its remaining stops."""
-    recent = visits(scored.where(F.col(ACTUAL) >= instant(as_of) - seen_within))
-    latest = F.max(F.struct(ACTUAL, "stop_sequence", SCHEDULED, "delay_minutes"))
-    under_way = recent.groupBy(*RUN).agg(latest.alias("latest"))
-    ahead = "stop_sequence > latest.stop_sequence"
-    return _timetabled_visits(under_way, stop_times, ahead, rules, "latest").selectExpr(
-        *VISIT,
-        "stop_id",
-        SCHEDULED,
-        "latest.delay_minutes AS current_delay_minutes",
-        f"{SCHEDULED} + (latest.{ACTUAL} - latest.{SCHEDULED}) AS estimated_arrival_timestamp",
+    since = instant(as_of) - seen_within
+    reached = arrivals_behind(tracked.where(F.col("ping_timestamp") >= since), tracked, rules)
+    recent = score_arrivals(reached.where(F.col(ACTUAL) >= since), stop_times, rules)
+    # Of several calls for one visit, the earliest is the one with the greatest delay.
+    latest = F.max(F.struct(ACTUAL, "stop_sequence", "delay_minutes", SCHEDULED))
+    under_way = stage(recent.groupBy(*RUN).agg(latest.alias("latest")))
+    return (
+        _with_planned_visits(under_way, stop_times, rules)
+        .where("stop_sequence > latest.stop_sequence")
+        .selectExpr(
+            *VISIT,
+            "stop_id",
+            SCHEDULED,
+            "latest.delay_minutes AS current_delay_minutes",
+            f"{SCHEDULED} + (latest.{ACTUAL} - latest.{SCHEDULED}) AS estimated_arrival_timestamp",
+        )
     )
 
 
@@ -164,17 +196,19 @@ def run_vehicles(tracked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def delay_carryover(
-    visited: DataFrame, vehicles: DataFrame, max_layover_minutes: float = 60.0
+    scored: DataFrame, vehicles: DataFrame, max_layover_minutes: float = 60.0
 ) -> DataFrame:
     """Each run's first and last delay, beside the delay its vehicle ended the previous run with."""
     visit = F.expr(f"struct(stop_sequence, {ACTUAL} AS time, delay_minutes AS delay)")
     runs = (
-        visited.groupBy(*RUN)
+        visits(scored)
+        .groupBy(*RUN)
         .agg(F.min(visit).alias("first"), F.max(visit).alias("last"))
         .withColumn("started_at", F.col("first.time"))
     )
+    driven = stage_if_large(runs.join(vehicles, list(RUN)))
     return (
-        in_order(join_groups(runs, vehicles, RUN), ["vehicle_id"], ["started_at", *RUN])
+        in_order(driven, ["vehicle_id"], ["started_at", *RUN])
         .previous(previous_trip_id="trip_id", previous_end="last")
         .rows.withColumn("layover_minutes", minutes_between("previous_end.time", "started_at"))
         .where(F.col("layover_minutes").between(0.0, max_layover_minutes))

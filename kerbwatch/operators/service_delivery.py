@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import instant, local_date, scheduled_instant, slot_number
@@ -22,7 +22,7 @@ def runs_around(
     end: Column,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The planned runs of every service date that can reach into the period between two instants."""
+    """The planned runs of every service date that can reach in between two instants."""
     first = local_date(start - _LONGEST_CLOCK, rules.zone)
     last = local_date(end, rules.zone)
     days = service_days(calendar_dates).where(F.col("service_date").between(first, last))

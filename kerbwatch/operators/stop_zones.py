@@ -13,7 +13,7 @@ _CUBE = ["cube_x", "cube_y", "cube_z"]
 
 
 def stops_within(positions: DataFrame, stops: DataFrame, radius_m: float) -> DataFrame:
-    """Pair rows that have ``lat`` and ``lon`` with each ``stop_id`` in reach and its ``distance_m``.
+    """Pair rows that have ``lat`` and ``lon`` with each ``stop_id`` in reach, at ``distance_m``.
 
     Space is cut into cubes as wide as a stop's zone. A stop is listed in the cubes that its zone
     touches, eight at most, and a position looks only in its own.

@@ -10,7 +10,7 @@ from kerbwatch.functions.clock import clock_seconds
 
 
 def timed_calls(stop_times: DataFrame) -> DataFrame:
-    """Each ``stop_times`` row with its clock texts as seconds since the start of the service day."""
+    """Each ``stop_times`` row with its clock texts as seconds into the service day."""
     return stop_times.select(
         "trip_id",
         "stop_id",

@@ -1,5 +1,10 @@
-"""Turn the lines of GTFS timetable files into typed network tables."""
+"""Turn the lines of GTFS timetable files into typed network tables.
 
+Every file comes down to a few texts, at most one integer and at most one position. All lines are
+read into those common slots in a single pass, and get their table's column names afterwards.
+"""
+
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -7,129 +12,155 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.csv_text import read_decimal, read_integer, split_fields
+from kerbwatch.functions.columns import computed_once
+from kerbwatch.functions.csv_text import (
+    field_at,
+    read_decimal,
+    read_integer,
+    split_fields,
+    without_line_end,
+)
 from kerbwatch.operators.shapes import shape_lines
 
+_TEXT_SLOTS = ("id", "text1", "text2", "text3")
+_NUMBER_SLOTS = {"whole": read_integer, "lat": read_decimal, "lon": read_decimal}
+_SLOTS = (*_TEXT_SLOTS, *_NUMBER_SLOTS)
+
+_FILE = ["package_id", "file_name"]
+_LINE = [*_FILE, "line_no"]
+
 
 @dataclass(frozen=True)
 class FileLayout:
-    """The columns that are loaded from one kind of file, and those a line cannot do without."""
+    """The column that fills each slot in one kind of file, and the slots that a line must fill."""
 
-    columns: tuple[str, ...]
-    required: tuple[str, ...]
+    columns: Mapping[str, str]
+    required: tuple[str, ...] = ("id",)
 
 
-_SHAPE_COLUMNS = ("shape_id", "shape_pt_sequence", "shape_pt_lat", "shape_pt_lon")
-
 LAYOUTS = {
-    "stops": FileLayout(("stop_id", "stop_name", "stop_lat", "stop_lon"), ("stop_id",)),
+    "stops": FileLayout(
+        {"id": "stop_id", "text1": "stop_name", "lat": "stop_lat", "lon": "stop_lon"}
+    ),
     "routes": FileLayout(
-        ("route_id", "route_short_name", "route_long_name", "route_type"), ("route_id",)
+        {
+            "id": "route_id",
+            "text1": "route_short_name",
+            "text2": "route_long_name",
+            "whole": "route_type",
+        }
+    ),
+    "trips": FileLayout(
+        {"id": "trip_id", "text1": "route_id", "text2": "shape_id", "whole": "direction_id"}
     ),
-    "trips": FileLayout(("trip_id", "route_id", "shape_id", "direction_id"), ("trip_id",)),
     "stop_times": FileLayout(
-        ("trip_id", "arrival_time", "departure_time", "stop_id", "stop_sequence"),
-        ("trip_id", "stop_sequence"),
+        {
+            "id": "trip_id",
+            "text1": "arrival_time",
+            "text2": "departure_time",
+            "text3": "stop_id",
+            "whole": "stop_sequence",
+        },
+        required=("id", "whole"),
+    ),
+    "shapes": FileLayout(
+        {
+            "id": "shape_id",
+            "whole": "shape_pt_sequence",
+            "lat": "shape_pt_lat",
+            "lon": "shape_pt_lon",
+        },
+        required=("id", "whole", "lat", "lon"),
     ),
-    "shapes": FileLayout(_SHAPE_COLUMNS, _SHAPE_COLUMNS),
-}
-
-# Every other column is text.
-_NUMBER_READERS = {
-    "route_type": read_integer,
-    "direction_id": read_integer,
-    "stop_sequence": read_integer,
-    "shape_pt_sequence": read_integer,
-    "stop_lat": read_decimal,
-    "stop_lon": read_decimal,
-    "shape_pt_lat": read_decimal,
-    "shape_pt_lon": read_decimal,
 }
 
-_COLUMNS = tuple(dict.fromkeys(name for layout in LAYOUTS.values() for name in layout.columns))
-_FILE = ["package_id", "file_name"]
-
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """One row per data line of the five network files, typed or with the ``reason`` it is not.
+    """One row per data line of the five network files: its slots, or the ``reason`` to reject it.
 
     Each line is matched to its own file's header by a join, so column order may differ between
-    packages and one large file is still parsed by many tasks. Columns of other files are null,
-    and ``line_text`` is kept for rejected lines only.
+    packages and one large file is still parsed by many tasks. Only rejected lines keep their text.
     """
-    content = F.expr(r"left(line_text, length(line_text) - int(endswith(line_text, '\r')))")
-    ours = lines.where(F.col("file_name").isin([f"{table}.txt" for table in LAYOUTS]))
-    ours = ours.withColumn("content", content)
-    texts = (
-        ours.where(r"line_no > 1 AND line_text NOT IN ('', '\r')")
-        .withColumn("fields", split_fields(F.col("content")))
-        .join(_headers(ours), _FILE, "left")
-        .selectExpr(
-            *_FILE,
-            "line_no",
-            "line_text",
-            "coalesce(array_size(fields) = field_count, false) AS fits_header",
-            *(f"nullif(get(fields, {name}_index), '') AS {name}" for name in _COLUMNS),
-        )
+    ours = lines.where(F.col("file_name").isin([_file_of(table) for table in LAYOUTS]))
+    texts = F.struct(
+        F.expr("coalesce(array_size(fields) = field_count, false) AS fits_header"),
+        *(field_at("fields", f"{slot}_index").alias(slot) for slot in _SLOTS),
+    )
+    numbers = F.struct(
+        *(read(F.col(f"texts.{slot}")).alias(slot) for slot, read in _NUMBER_SLOTS.items())
     )
-    numbers = {f"{name}_value": read(F.col(name)) for name, read in _NUMBER_READERS.items()}
     return (
-        texts.withColumns(numbers)
+        ours.where(r"line_no > 1 AND line_text NOT IN ('', '\r')")
+        .join(_headers(ours), _FILE, "left")
+        .withColumn("fields", computed_once(split_fields(without_line_end("line_text"))))
+        .withColumn("texts", computed_once(texts))
+        .withColumn("numbers", computed_once(numbers))
         .withColumn("reason", _reason())
-        .selectExpr(
-            *_FILE,
-            "line_no",
+        .select(
+            *_LINE,
             "reason",
-            "IF(reason IS NULL, NULL, line_text) AS line_text",
-            *(f"{_typed(name)} AS {name}" for name in _COLUMNS),
+            F.expr("IF(reason IS NULL, NULL, line_text) AS line_text"),
+            *(f"texts.{slot}" for slot in _TEXT_SLOTS),
+            "numbers.*",
         )
     )
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that cannot be loaded."""
-    return parsed.where("reason IS NOT NULL").select(*_FILE, "line_no", "reason", "line_text")
+    return parsed.where("reason IS NOT NULL").select(*_LINE, "reason", "line_text")
+
+
+def accepted_rows(parsed: DataFrame, table: str) -> DataFrame:
+    """The readable lines of one kind of file, under its own column names."""
+    columns = (F.col(slot).alias(name) for slot, name in LAYOUTS[table].columns.items())
+    accepted = parsed.where(F.isnull("reason") & (F.col("file_name") == _file_of(table)))
+    return accepted.select(*columns)
 
 
 def network_tables(parsed: DataFrame) -> dict[str, DataFrame]:
     """The five network tables by name. Shape points are assembled into lines."""
-    accepted = parsed.where("reason IS NULL")
-    tables = {
-        table: accepted.where(F.col("file_name") == f"{table}.txt").select(*layout.columns)
-        for table, layout in LAYOUTS.items()
-    }
+    tables = {table: accepted_rows(parsed, table) for table in LAYOUTS}
     return tables | {"shapes": shape_lines(tables["shapes"]).drop("point_count")}
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Per file, its ``field_count`` and the index of each column that is loaded from it."""
-    header = F.nullif(F.regexp_replace("content", r"\A\x{FEFF}", ""), F.lit(""))
+def _file_of(table: str) -> str:
+    return f"{table}.txt"
 
-    def index(name: str) -> Column:
-        files = [f"{table}.txt" for table, layout in LAYOUTS.items() if name in layout.columns]
-        position = F.expr(f"int(array_position(names, '{name}')) - 1")
-        return F.when(F.col("file_name").isin(files), position).alias(f"{name}_index")
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """Per file, its ``field_count`` and the index of the field that fills each slot."""
+    header = F.regexp_replace(without_line_end("line_text"), r"\A\x{FEFF}", "")
+
+    def index(slot: str) -> Column:
+        names = (
+            F.when(F.col("file_name") == _file_of(table), layout.columns[slot])
+            for table, layout in LAYOUTS.items()
+            if slot in layout.columns
+        )
+        position = F.array_position("names", F.coalesce(*names))
+        return (position.cast("int") - 1).alias(f"{slot}_index")
 
     return (
-        lines.where("line_no = 1")
+        lines.where((F.col("line_no") == 1) & (header != ""))
         .withColumn("names", split_fields(header))
-        .select(*_FILE, F.array_size("names").alias("field_count"), *map(index, _COLUMNS))
+        .select(*_FILE, F.array_size("names").alias("field_count"), *map(index, _SLOTS))
     )
 
 
-def _typed(name: str) -> str:
-    return f"{name}_value" if name in _NUMBER_READERS else name
+def _reason() -> Column:
+    def is_filled(slot: str) -> Column:
+        text = F.col(f"texts.{slot}")
+        return text.isNotNull() & ((F.trim(text) if slot in _NUMBER_SLOTS else text) != "")
 
+    def is_required(slot: str) -> Column:
+        files = [_file_of(table) for table, layout in LAYOUTS.items() if slot in layout.required]
+        return F.col("file_name").isin(files)
 
-def _reason() -> Column:
-    unreadable = (F.expr(f"trim({name}) != '' AND {name}_value IS NULL") for name in _NUMBER_READERS)
-    missing = (
-        F.expr(f"file_name = '{table}.txt' AND {_typed(name)} IS NULL")
-        for table, layout in LAYOUTS.items()
-        for name in layout.required
-    )
+    unreadable = (is_filled(slot) & F.isnull(f"numbers.{slot}") for slot in _NUMBER_SLOTS)
+    missing = (~is_filled(slot) & is_required(slot) for slot in _SLOTS)
     return (
-        F.when(~F.col("fits_header"), "bad_fields")
+        F.when(~F.col("texts.fits_header"), "bad_fields")
         .when(reduce(or_, unreadable), "bad_number")
         .when(reduce(or_, missing), "missing_value")
     )

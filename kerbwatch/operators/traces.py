@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import local_date, minutes_between, scheduled_instant
+from kerbwatch.functions.columns import nulls_last
 from kerbwatch.functions.geo import has_position, is_on_earth
-from kerbwatch.functions.numbers import nulls_last
 from kerbwatch.operators.arrivals import SCHEDULED
 from kerbwatch.operators.pings import located
 from kerbwatch.operators.timetable import timed_calls
@@ -23,29 +23,22 @@ def trace_fixes(pings: DataFrame, max_silence: timedelta = timedelta(hours=1)) -
     A position that merely repeats the one before comes from a frozen receiver or a standing
     vehicle and is left out. ``fix_number`` rises with time within a trace.
     """
-    journey = ["vehicle_id", "trip_id"]
+    journey, fix = ["vehicle_id", "trip_id"], ["fetch_time", "lat", "lon", "stop_sequence"]
     fixes = (
         located(pings.where("vehicle_id != '' AND trip_id != ''"))
-        .where(is_on_earth("latitude", "longitude"))
-        .groupBy(*journey, "fetch_time")
-        .agg(F.min(F.struct("latitude", "longitude", "current_stop_sequence")).alias("fix"))
+        .select(*journey, "fetch_time", "latitude", "longitude", "current_stop_sequence")
+        .toDF(*journey, *fix)
+        .where(is_on_earth("lat", "lon"))
     )
     continues = F.col("fetch_time") <= F.col("last_time") + max_silence
-    stands_still = F.expr("fix.latitude = last_fix.latitude AND fix.longitude = last_fix.longitude")
     return (
-        in_order(fixes, journey, ["fetch_time"])
-        .previous(last_time="fetch_time", last_fix="fix")
-        .running_max("trace_start", F.when(continues, None).otherwise(F.col("fetch_time")))
+        in_order(fixes, journey, fix)
+        .first_of_each("fetch_time")
+        .previous(last_time="fetch_time", last_lat="lat", last_lon="lon")
         .numbered("fix_number")
-        .rows.where((F.col("fetch_time") == F.col("trace_start")) | ~stands_still)
-        .selectExpr(
-            *TRACE,
-            "fix_number",
-            "fetch_time",
-            "fix.latitude AS lat",
-            "fix.longitude AS lon",
-            "fix.current_stop_sequence AS stop_sequence",
-        )
+        .running_max("trace_start", F.when(continues, None).otherwise(F.col("fetch_time")))
+        .rows.where("fetch_time = trace_start OR lat != last_lat OR lon != last_lon")
+        .select(*TRACE, "fix_number", *fix)
     )
 
 

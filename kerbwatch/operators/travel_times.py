@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.scale.concurrent import side_by_side
-from kerbwatch.scale.crowding import crowded_groups, group_limit
+from kerbwatch.scale.crowding import crowded_groups
 from kerbwatch.scale.joins import join_groups
 from kerbwatch.scale.scratch import stage
+from kerbwatch.scale.sizes import group_limit
 
-_BLOCK = ["route_id", "route_share"]
+# Routes within this many changes of one another tend to land in one block.
+_REGION_RADIUS = 4
 _REACHED = pa.schema([("stop_id", pa.string()), ("minutes", pa.float64())])
 
 
@@ -30,22 +32,23 @@ def hubs(scored: DataFrame, min_routes: int = 4) -> DataFrame:
 def minutes_from_hubs(hub_stops: DataFrame, hops: DataFrame) -> DataFrame:
     """The least total ``median_run_minutes`` from any hub to each stop that can be reached.
 
-    In each pass, every route that starts a hop at a newly improved stop is ridden to its end
-    inside one task. So the number of passes follows the changes of route on the best paths,
-    rather than their many stops, and the loop runs until nothing improves.
+    The links are cut into blocks of neighbouring routes. In each pass, every block that leaves
+    from a newly improved stop is searched to its end inside one task. So the number of passes
+    follows the block borders that the best paths cross, rather than their many stops. The loop
+    runs until nothing improves.
     """
     start = hub_stops.selectExpr("stop_id", "true AS is_hub", "0D AS best", "true AS improved")
-    links, known = side_by_side(
-        hops.sparkSession, lambda: _in_blocks(hops), lambda: stage(start)
-    )
+    links, known = side_by_side(hops.sparkSession, lambda: _in_blocks(hops), lambda: stage(start))
     while not (frontier := known.where("improved")).isEmpty():
-        boardings = links.select(*_BLOCK, "from_stop_id").join(
+        boardings = links.select("block", "from_stop_id").join(
             frontier.selectExpr("stop_id AS from_stop_id", "best"), "from_stop_id"
         )
-        rides = links.join(boardings, _BLOCK, "left_semi").unionByName(
-            boardings, allowMissingColumns=True
+        reached = (
+            links.join(boardings.select("block").distinct(), "block")
+            .unionByName(boardings, allowMissingColumns=True)
+            .groupBy("block")
+            .applyInArrow(_ride, "stop_id string, minutes double")
         )
-        reached = rides.groupBy(*_BLOCK).applyInArrow(_ride, "stop_id string, minutes double")
         known = stage(
             known.unionByName(reached, allowMissingColumns=True)
             .groupBy("stop_id")
@@ -59,19 +62,43 @@ def minutes_from_hubs(hub_stops: DataFrame, hops: DataFrame) -> DataFrame:
 
 
 def _in_blocks(hops: DataFrame) -> DataFrame:
-    """The links, one block per route. A route too large for a task is dealt into shares."""
-    links = stage(hops.select("route_id", "from_stop_id", "to_stop_id", "median_run_minutes"))
-    crowded = crowded_groups(links, ["route_id"])
-    if crowded is None:
-        return links.withColumn("route_share", F.lit(0))
-    shares = F.ceil(F.col("group_rows") / group_limit(hops.sparkSession))
-    share = F.zeroifnull(F.pmod(F.xxhash64("from_stop_id", "to_stop_id"), shares))
-    sized = join_groups(links, crowded, ["route_id"], "left")
-    return sized.withColumn("route_share", share).drop("group_rows")
+    """The links by ``block``. A crowded region is dealt out by route, a crowded route by link."""
+    ends = ["from_stop_id", "to_stop_id"]
+    links = stage(hops.select(F.xxhash64("route_id").alias("route"), *ends, "median_run_minutes"))
+    links = stage(join_groups(links, _regions(links), ["route"]))
+    for dealt_by in (["route"], ends):
+        crowded = crowded_groups(links, ["block"])
+        if crowded is None:
+            break
+        shares = F.ceil(F.col("group_rows") / group_limit(hops.sparkSession))
+        block = F.xxhash64("block", F.pmod(F.xxhash64(*dealt_by), shares))
+        sized = join_groups(links, crowded, ["block"], "left")
+        links = stage(sized.withColumn("block", block).drop("group_rows"))
+    return links.drop("route")
+
+
+def _regions(links: DataFrame) -> DataFrame:
+    """Each ``route`` with the smallest route number around it, as its ``block``.
+
+    The routes of a stop are tied to the smallest of them rather than to each other, so that a
+    busy stop adds one tie per route.
+    """
+    calls = links.selectExpr("route", "explode(array(from_stop_id, to_stop_id)) AS stop")
+    anchors = calls.groupBy("stop").agg(F.min("route").alias("anchor"))
+    ties = stage(
+        join_groups(calls, anchors, ["stop"])
+        .selectExpr("stack(3, route, route, route, anchor, anchor, route) AS (route, neighbour)")
+        .distinct()
+    )
+    regions = ties.groupBy("route").agg(F.min("neighbour").alias("block"))
+    for _ in range(_REGION_RADIUS - 1):
+        around = join_groups(ties, regions.withColumnRenamed("route", "neighbour"), ["neighbour"])
+        regions = around.groupBy("route").agg(F.min("block").alias("block"))
+    return regions
 
 
 def _ride(block: pa.Table) -> pa.Table:
-    """Dijkstra's algorithm over one block's links, from its boarding rows at their ``best`` times."""
+    """Dijkstra's algorithm over a block's links, from its boarding rows at their ``best`` times."""
     onward, queue, reached = defaultdict(list), [], {}
     for row in block.to_pylist():
         if row["best"] is None:

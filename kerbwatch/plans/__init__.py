@@ -1,6 +1 @@
-"""Whole jobs and reports, wired together from the operators.
-
-:mod:`~kerbwatch.plans.jobs` holds the jobs that maintain a warehouse. Every public function of
-the other modules, apart from :mod:`~kerbwatch.plans.views`, is a report: it takes a session and a
-data folder and returns a DataFrame.
-"""
+"""The operators wired together: shared views of the data, and the jobs that keep a warehouse."""

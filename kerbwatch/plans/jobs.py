@@ -95,12 +95,12 @@ def refresh_marts(warehouse: Warehouse, views: MartViews) -> None:
     """
     marts = warehouse.marts()
     with scratch_scope(warehouse.spark):
-        views = views.at(views.as_of)
+        views = views.copy()
         tables = views.marts()
         _, view_report = side_by_side(
             warehouse.spark,
             lambda: marts.publish(**tables),
-            lambda: stage(quality.run_checks({"congestion_analysis": views.scored_pings})),
+            lambda: stage(quality.run_checks({"congestion_analysis": views.shared_pings})),
         )
         table_report = quality.run_checks({name: marts.read(name) for name in tables})
         marts.publish(quality_report=view_report.unionByName(table_report))
@@ -149,7 +149,7 @@ def record_history(warehouse: Warehouse, views: MartViews) -> None:
     as_of = instant(views.as_of)
     with scratch_scope(warehouse.spark):
         complete = (
-            views.at(views.as_of)
+            views.copy()
             .otp_hourly()
             .where(F.col("performance_hour") >= as_of - views.rules.window)
             .withColumn("computed_as_of", as_of)

@@ -1,0 +1,40 @@
+"""The jobs that fit the learned models and keep them in a warehouse."""
+
+from pyspark.sql import DataFrame
+
+from kerbwatch.models import bottleneck_risk, delay_forecast
+from kerbwatch.models.regression import Fitted
+from kerbwatch.operators import runs
+from kerbwatch.plans.views import Views
+from kerbwatch.scale.scratch import scratch_scope, stage, stage_if_large
+from kerbwatch.sources.warehouse import Warehouse
+
+
+def delay_examples(views: Views) -> DataFrame:
+    """The staged examples for the delay forecast."""
+    run_timeline = stage_if_large(runs.timeline(views.scored_arrivals))
+    return stage(delay_forecast.forecast_examples(run_timeline, views.rules))
+
+
+def train_delay_forecast(warehouse: Warehouse, examples: DataFrame) -> Fitted:
+    """Replace the stored delay model with one fitted on some of the :func:`delay_examples`."""
+    stored = warehouse.model("delay_forecast")
+    with scratch_scope(warehouse.spark):
+        stored.publish(**delay_forecast.DESIGN.fit(examples))
+    return stored.read
+
+
+def train_bottleneck_risk(warehouse: Warehouse, views: Views) -> Fitted:
+    """Replace the stored risk model with one fitted on the pings of ``views``."""
+    stored = warehouse.model("bottleneck_risk")
+    with scratch_scope(warehouse.spark):
+        examples = bottleneck_risk.risk_examples(views.copy().scored_pings, views.rules)
+        stored.publish(**bottleneck_risk.DESIGN.fit(stage(examples)))
+    return stored.read
+
+
+def train_models(warehouse: Warehouse, views: Views) -> None:
+    """Fit and store both models on everything that ``views`` holds."""
+    with scratch_scope(warehouse.spark):
+        train_delay_forecast(warehouse, delay_examples(views.copy()))
+    train_bottleneck_risk(warehouse, views)

@@ -6,13 +6,14 @@ from datetime import datetime
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kerbwatch.operators import arrivals, congestion, health, pings, punctuality, runs
+from kerbwatch.operators import arrivals, congestion, health, pings, punctuality
 from kerbwatch.operators.shapes import shape_lines
 from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.scale.concurrent import side_by_side
-from kerbwatch.scale.scratch import stage
+from kerbwatch.scale.scratch import stage, stage_if_large
 from kerbwatch.sources.inputs import DataFolder
 
 Network = Callable[[str], DataFrame]
@@ -47,6 +48,14 @@ class Views:
         log = folder.read("pings")
         return cls(log, folder_network(folder), pings.latest_fetch(log), rules)
 
+    def copy(self) -> Self:
+        """The same views, not yet built. A job that discards what it stages works on a copy."""
+        return replace(self)
+
+    def before(self, moment: Column) -> Self:
+        """The same window, without the pings fetched at or after an instant."""
+        return replace(self, log=self.log.where(F.col("fetch_time") < moment))
+
     def at(self, as_of: datetime | None) -> Self:
         """The same inputs through a window that ends at another time."""
         return replace(self, as_of=as_of)
@@ -76,14 +85,9 @@ class Views:
         stop_times = self.network("stop_times")
         return stage(arrivals.score_arrivals(self.first_arrivals, stop_times, self.rules))
 
-    @cached_property
-    def visits(self) -> DataFrame:
-        return runs.visits(self.scored_arrivals)
-
     def prepared(self) -> Self:
         """Build both staged views at the same time, for results that need the two."""
-        shared = self.tracked
-        side_by_side(shared.sparkSession, lambda: self.baselines, lambda: self.scored_arrivals)
+        side_by_side(self.log.sparkSession, lambda: self.baselines, lambda: self.scored_arrivals)
         return self
 
 
@@ -103,22 +107,31 @@ class MartViews(Views):
         directed = congestion.with_paths(self.tracked, self.network("trips"))
         return congestion.with_route_names(directed, self.network("routes"))
 
+    @cached_property
+    def shared_pings(self) -> DataFrame:
+        """What tables and checks need of the scored pings, so that their joins run only once."""
+        needed = ("ping_timestamp", "vehicle_id", "vehicle_speed_mps", "is_congestion_bottleneck")
+        return stage_if_large(self.scored_pings.select(*congestion.CORRIDOR, *needed))
+
     def otp_hourly(self) -> DataFrame:
-        self.prepared()
-        rates = congestion.hourly_congestion(self.scored_pings)
-        routes = self.network("routes")
-        return punctuality.hourly_performance(self.scored_arrivals, rates, routes, self.rules)
+        return self._hourly_table(self.prepared().scored_pings)
 
     def corridor_performance(self) -> DataFrame:
-        return congestion.corridor_performance(self.scored_pings, self.network("shapes"))
+        return congestion.corridor_performance(self.shared_pings, self.network("shapes"))
 
     def ingestion_health(self) -> DataFrame:
         return health.ingestion_health(self.tracked, self.rules)
 
     def marts(self) -> dict[str, DataFrame]:
         """All three result tables by name."""
+        side_by_side(self.log.sparkSession, lambda: self.shared_pings, lambda: self.scored_arrivals)
         return {
-            "otp_hourly": self.otp_hourly(),
+            "otp_hourly": self._hourly_table(self.shared_pings),
             "corridor_performance": self.corridor_performance(),
             "ingestion_health": self.ingestion_health(),
         }
+
+    def _hourly_table(self, scored_pings: DataFrame) -> DataFrame:
+        rates = congestion.hourly_congestion(scored_pings)
+        routes = self.network("routes")
+        return punctuality.hourly_performance(self.scored_arrivals, rates, routes, self.rules)

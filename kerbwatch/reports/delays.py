@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatch.operators import arrivals, punctuality, runs, sketches, travel_times
-from kerbwatch.plans.views import Views, WholeLogViews
+from kerbwatch.operators.pings import tracked
+from kerbwatch.plans.views import Views
+from kerbwatch.sources.inputs import DataFolder
 
 
 def first_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,9 @@ def anomalous_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_stop_delay_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate delay quartiles per stop over the whole log."""
-    return sketches.stop_delay_quartiles(WholeLogViews.of_folder(spark, data_dir).scored_arrivals)
+    read = DataFolder(spark, data_dir).read
+    seen = arrivals.first_arrivals(tracked(read("pings")))
+    return sketches.stop_delay_quartiles(arrivals.score_arrivals(seen, read("stop_times")))
 
 
 def stop_level_otp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +76,12 @@ def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bus_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles of one route that reach a stop within two minutes of each other."""
-    return runs.bunching(Views.of_folder(spark, data_dir).visits)
+    return runs.bunching(Views.of_folder(spark, data_dir).scored_arrivals)
 
 
 def trip_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled against actual times along every run, with the delay gained on each hop."""
-    return runs.timeline(Views.of_folder(spark, data_dir).visits)
+    return runs.timeline(Views.of_folder(spark, data_dir).scored_arrivals)
 
 
 def stop_to_stop_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,23 +92,23 @@ def stop_to_stop_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def interpolated_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated delays at the stops that a vehicle passed between two fetches."""
     views = Views.of_folder(spark, data_dir)
-    return runs.interpolate_skipped(views.visits, views.network("stop_times"))
+    return runs.interpolate_skipped(views.scored_arrivals, views.network("stop_times"))
 
 
 def live_arrival_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected arrival times at the remaining stops of the trips now under way."""
     views = Views.of_folder(spark, data_dir)
-    return runs.live_estimates(views.scored_arrivals, views.network("stop_times"), views.as_of)
+    return runs.live_estimates(views.tracked, views.network("stop_times"), views.as_of)
 
 
 def delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much delay a vehicle takes from one trip into its next."""
     views = Views.of_folder(spark, data_dir)
-    return runs.delay_carryover(views.visits, runs.run_vehicles(views.tracked))
+    return runs.delay_carryover(views.scored_arrivals, runs.run_vehicles(views.tracked))
 
 
 def hub_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest observed riding time from any interchange to each stop."""
     views = Views.of_folder(spark, data_dir)
-    hops = runs.hop_times(runs.timeline(views.visits))
+    hops = runs.hop_times(runs.timeline(views.scored_arrivals))
     return travel_times.minutes_from_hubs(travel_times.hubs(views.scored_arrivals), hops)

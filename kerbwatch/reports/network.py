@@ -35,7 +35,7 @@ def schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that the coming reload adds, removes or retimes."""
     folder = DataFolder(spark, data_dir)
     parsed = timetable_text.parse_lines(folder.read("schedule_lines"))
-    coming = timetable_text.network_tables(parsed)["stop_times"]
+    coming = timetable_text.accepted_rows(parsed, "stop_times")
     return timetable.trip_changes(folder.read("stop_times"), coming)
 
 

@@ -1,3 +1,4 @@
+-- let tracked_pings = all_tracked_pings
 -- uses: arrival_performance
 SELECT *,
        (epoch_us(actual_arrival_timestamp) - epoch_us(lag(actual_arrival_timestamp) OVER w)) / 6e7

@@ -49,7 +49,8 @@ def persistent_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bottleneck_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive bottleneck pings of a vehicle joined into episodes."""
-    return congestion.bottleneck_episodes(Views.of_folder(spark, data_dir).scored_pings)
+    views = Views.of_folder(spark, data_dir)
+    return congestion.bottleneck_episodes(views.tracked, views.scored_pings)
 
 
 def bottleneck_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:

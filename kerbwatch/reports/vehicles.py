@@ -31,7 +31,7 @@ def fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each vehicle was last seen, how late it was and whether it still reports."""
     views = Views.of_folder(spark, data_dir)
     return fleet.fleet_status(
-        views.tracked, views.scored_arrivals, views.network("routes"), views.as_of
+        views.tracked, views.network("stop_times"), views.network("routes"), views.as_of
     )
 
 

@@ -2,44 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.scale.scratch import stage
-
-GROUP_LIMIT_SETTING = "spark.kerbwatch.maxRowsPerGroup"
-DEFAULT_GROUP_LIMIT = 500_000
+from kerbwatch.scale.sizes import group_limit, is_small
 
 _BROADCAST_KEYS = 10_000
-_STORED_BYTES_PER_ROW = 24
-
-
-def group_limit(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is given."""
-    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+# A group at the limit is met this often while sizes are estimated, which gets it right to 7%.
+_SIGHTINGS_AT_LIMIT = 200
 
 
 def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys and ``group_rows`` of the groups above the limit, or None if there are none.
+    """The keys and estimated ``group_rows`` of the groups above the limit; None if there are none.
 
-    This runs one count with map-side aggregation, unless the files behind ``rows`` are so small
-    that all of them together are work for one task. The answer only ever selects a method:
-    callers return the same rows either way.
+    Sizes are estimated from a sample of the keys, as Spark does for a range partitioning. The
+    answer only selects a method: either way callers process every row and return the same result.
+    ``rows`` is read once more for this, so it should be a scan or a staged frame.
     """
+    if is_small(rows):
+        return None
     spark = rows.sparkSession
     limit = group_limit(spark)
-    if _source_bytes(rows) <= limit * _STORED_BYTES_PER_ROW:
-        return None
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
-    crowded = sizes.where(F.col("group_rows") > limit)
+    share = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
+    crowded = (
+        rows.select(*keys)
+        .sample(share, seed=0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / share).alias("group_rows"))
+        .where(F.col("group_rows") > limit)
+    )
     first_few = crowded.limit(_BROADCAST_KEYS + 1).toArrow()
     if first_few.num_rows == 0:
         return None
     if first_few.num_rows <= _BROADCAST_KEYS:
         return F.broadcast(spark.createDataFrame(first_few, crowded.schema))
     return stage(crowded)
-
-
-def _source_bytes(rows: DataFrame) -> int:
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(i).computeStats().sizeInBytes() for i in range(sources.size()))

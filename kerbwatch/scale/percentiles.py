@@ -1,9 +1,9 @@
 """Exact, linearly interpolated percentiles per group, for groups of any size.
 
-A group within the limit of :mod:`kerbwatch.scale.crowding` is sorted as one small array. A
-crowded group is never gathered. A histogram of it shows which narrow range of values holds each
-wanted rank. Every value outside those ranges is then moved to the edge of one, which leaves the
-values at the wanted ranks unchanged and only few distinct values for Spark's ``percentile``.
+An ordinary group is sorted as one small array. A crowded group is never gathered. A histogram of
+it shows which narrow band of values holds a wanted rank, and is refined while that band is still
+crowded. Every value outside the band is then moved to its edge. That leaves the values at the
+wanted ranks unchanged, and only few distinct values for Spark's ``percentile`` to hold.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,16 +11,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbwatch.functions.numbers import clipped
 from kerbwatch.scale.crowding import crowded_groups
 from kerbwatch.scale.joins import join_groups
 from kerbwatch.scale.scratch import stage
+from kerbwatch.scale.sizes import group_limit
 
 Percentile = tuple[str, float]
-"""The name of a double column and a fraction from 0 to 1."""
-
-# Histogram bands are even on a logarithmic scale, so outliers do not widen them. For delays
-# they are 4 ms wide at zero and under half a second at two hours.
-_BANDS_PER_LOG_UNIT = 16_384
+"""The name of a column of finite doubles, and a fraction from 0 to 1."""
+
+_BANDS = 1024
+# The first bands are even on a logarithmic scale, so outliers do not widen them.
+_FIRST_BAND = f"sign(_value) * rint(log1p(abs(_value)) * {_BANDS})"
+_FINER_BAND = f"""
+    CASE WHEN _value < _low THEN -1
+         WHEN _value > _high THEN {_BANDS} + 1
+         WHEN _low = _high THEN 0
+         ELSE floor((_value - _low) / (_high - _low) * {_BANDS}) END
+"""
 
 
 def summarise(
@@ -28,7 +36,8 @@ def summarise(
 ) -> DataFrame:
     """``rows.groupBy(keys).agg(*aggregates)`` with one more column per named percentile.
 
-    Nulls are ignored, and a group without values has null percentiles.
+    Nulls are ignored, and a group without values has null percentiles. Large ``rows`` are read
+    more than once, so they should be a scan or a staged frame.
 
     Example:
         ``summarise(arrivals, ["stop_id"], F.count("*").alias("n"), median=("delay", 0.5))``
@@ -43,29 +52,25 @@ def summarise(
     )
 
 
-def _measured_columns(percentiles: Mapping[str, Percentile]) -> list[str]:
-    return sorted({column for column, _ in percentiles.values()})
-
-
 def _by_sorting(
     rows: DataFrame,
     keys: Sequence[str],
     aggregates: Sequence[Column],
     percentiles: Mapping[str, Percentile],
 ) -> DataFrame:
-    arrays = {column: f"_sorted_{column}" for column in _measured_columns(percentiles)}
+    arrays = {column: f"_sorted_{column}" for column, _ in percentiles.values()}
     grouped = rows.groupBy(*keys).agg(
         *aggregates,
         *(F.sort_array(F.collect_list(column)).alias(array) for column, array in arrays.items()),
     )
     results = {
-        name: _interpolate(F.col(arrays[column]), fraction)
+        name: _interpolate(arrays[column], fraction)
         for name, (column, fraction) in percentiles.items()
     }
     return grouped.withColumns(results).drop(*arrays.values())
 
 
-def _interpolate(values: Column, fraction: float) -> Column:
+def _interpolate(values: str, fraction: float) -> Column:
     """The percentile of a sorted array, in the same arithmetic as Spark's ``percentile``."""
     position = (F.size(values) - 1) * fraction
     below, above = F.floor(position).cast("int"), F.ceil(position).cast("int")
@@ -79,39 +84,59 @@ def _by_narrowing(
     aggregates: Sequence[Column],
     percentiles: Mapping[str, Percentile],
 ) -> DataFrame:
-    bracketed = rows
-    for column in _measured_columns(percentiles):
-        fractions = {name: wanted[1] for name, wanted in percentiles.items() if wanted[0] == column}
-        brackets = stage(_brackets(rows, keys, column, fractions))
-        bracketed = join_groups(bracketed, brackets, keys, "left")
-
     def narrowed(name: str, column: str, fraction: float) -> Column:
-        clamped = F.least(F.greatest(column, f"_low_{name}"), f"_high_{name}")
-        return F.percentile(F.when(F.isnotnull(column), clamped), fraction).alias(name)
+        moved = clipped(F.col(column), F.col(f"_edges.{name}._low"), F.col(f"_edges.{name}._next"))
+        return F.percentile(F.when(F.isnotnull(column), moved), fraction).alias(name)
 
-    return bracketed.groupBy(*keys).agg(
-        *aggregates, *(narrowed(name, *wanted) for name, wanted in percentiles.items())
+    edges = (
+        _narrow_bands(rows, keys, percentiles)
+        .groupBy(*keys)
+        .agg(F.expr("map_from_entries(collect_list((_name, (_low, _next)))) AS _edges"))
+    )
+    return (
+        join_groups(rows, edges, keys, "left")
+        .groupBy(*keys)
+        .agg(*aggregates, *(narrowed(name, *wanted) for name, wanted in percentiles.items()))
     )
 
 
-def _brackets(
-    rows: DataFrame, keys: Sequence[str], column: str, fractions: Mapping[str, float]
+def _narrow_bands(
+    rows: DataFrame, keys: Sequence[str], percentiles: Mapping[str, Percentile]
 ) -> DataFrame:
-    """Per group, the range of the histogram bands that each percentile is taken from."""
-    band = F.signum(column) * F.rint(F.log1p(F.abs(column)) * _BANDS_PER_LOG_UNIT)
-    group = Window.partitionBy(*keys)
-    histogram = (
-        rows.where(F.isnotnull(column))
-        .groupBy(*keys, band.alias("_band"))
-        .agg(F.count("*").alias("_rows"), F.min(column).alias("_low"), F.max(column).alias("_high"))
-        .withColumn("_through", F.sum("_rows").over(group.orderBy("_band")))
-        .withColumn("_total", F.sum("_rows").over(group))
+    """Per group and percentile, a band that holds its rank and has few rows or only one value."""
+    listed = ", ".join(f"'{name}', {p}D, {column}" for name, (column, p) in percentiles.items())
+    values = rows.selectExpr(
+        *keys, f"stack({len(percentiles)}, {listed}) AS (_name, _fraction, _value)"
+    ).where("_value IS NOT NULL")
+    search = [*keys, "_name", "_fraction"]
+    too_wide = f"_rows > {group_limit(rows.sparkSession)} AND _low < _high"
+    bands = stage(_band_of_rank(values, search, _FIRST_BAND))
+    while not bands.where(too_wide).isEmpty():
+        bands = stage(_band_of_rank(join_groups(values, bands, search), search, _FINER_BAND))
+    return bands
+
+
+def _band_of_rank(values: DataFrame, search: Sequence[str], band: str) -> DataFrame:
+    """The band with the lower of the two values that a percentile lies between.
+
+    The upper one is in the same band or else is ``_next``, the first value after it.
+    """
+    group = Window.partitionBy(*search)
+    ascending = group.orderBy("_band")
+    return (
+        values.groupBy(*search, F.expr(band).alias("_band"))
+        .agg(
+            F.count("*").alias("_rows"),
+            F.min("_value").alias("_low"),
+            F.max("_value").alias("_high"),
+        )
+        .withColumns(
+            {
+                "_rank": F.floor((F.sum("_rows").over(group) - 1) * F.col("_fraction")),
+                "_through": F.sum("_rows").over(ascending),
+                "_next": F.coalesce(F.lead("_low").over(ascending), "_high"),
+            }
+        )
+        .where("_through - _rows <= _rank AND _rank < _through")
+        .select(*search, "_rows", "_low", "_high", "_next")
     )
-    first_rank, last_rank = F.expr("_through - _rows"), F.expr("_through - 1")
-    edges = []
-    for name, fraction in fractions.items():
-        position = (F.col("_total") - 1) * fraction
-        needed = (first_rank <= F.ceil(position)) & (last_rank >= F.floor(position))
-        edges.append(F.min(F.when(needed, F.col("_low"))).alias(f"_low_{name}"))
-        edges.append(F.max(F.when(needed, F.col("_high"))).alias(f"_high_{name}"))
-    return histogram.groupBy(*keys).agg(*edges)

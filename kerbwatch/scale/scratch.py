@@ -14,7 +14,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatch.sources.filesystem import TemporaryFolder
+from kerbwatch.filesystem import TemporaryFolder
+from kerbwatch.scale.sizes import is_small
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -47,6 +48,11 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def stage_if_large(frame: DataFrame) -> DataFrame:
+    """Stage a frame that is read several times, unless computing it again costs less."""
+    return frame if is_small(frame) else stage(frame)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Discard whatever is staged in the block, for jobs whose results are stored elsewhere."""

@@ -14,9 +14,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbwatch.scale.crowding import crowded_groups, group_limit
+from kerbwatch.scale.crowding import crowded_groups
 from kerbwatch.scale.joins import join_groups
 from kerbwatch.scale.scratch import stage
+from kerbwatch.scale.sizes import group_limit
 
 _SLICE = "_slice"
 
@@ -24,6 +25,8 @@ _SLICE = "_slice"
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
     """Arrange ``rows`` in groups by ``keys``, each ascending by ``order``.
 
+    Large ``rows`` are read more than once, so they should be a scan or a staged frame.
+
     Example:
         ``in_order(pings, ["vehicle_id"], ["fetch_time"]).previous(last_seen="fetch_time").rows``
     """
@@ -71,6 +74,11 @@ class Sequences:
         )
         return replace(self, frame=frame.select("*", "_previous.*").drop("_previous"))
 
+    def first_of_each(self, column: str) -> Sequences:
+        """Of consecutive rows that are equal in ``column``, which has no nulls, keep the first."""
+        compared = self.previous(_repeated=column).frame
+        return replace(self, frame=compared.where(f"NOT {column} <=> _repeated").drop("_repeated"))
+
     def running_max(self, name: str, value: Column) -> Sequences:
         """Add the greatest non-null ``value`` up to and including each row."""
         return self._running(name, value, F.max, F.greatest)

@@ -16,16 +16,6 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Set the session time zone to UTC, the one setting that results depend on.
-
-    Every timestamp in the library is a ``timestamp_ntz`` that holds UTC, and Spark's date
-    functions read those in the session's zone.
-    """
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return spark
-
-
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -33,4 +23,4 @@ def build_session(
     builder = SparkSession.builder.appName("kerbwatch")
     if master:
         builder = builder.master(master)
-    return use_utc(builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate())
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatch.session import use_utc
 from kerbwatch.sources.schemas import INPUT_TABLES
 
 
@@ -10,7 +9,7 @@ class DataFolder:
     """A folder in which table ``name`` is the Parquet file or folder ``name.parquet``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = use_utc(spark)
+        self.spark = spark
         self.path = str(path).rstrip("/")
 
     def read(self, name: str) -> DataFrame:

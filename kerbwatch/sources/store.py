@@ -19,10 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbwatch.filesystem import Location
 from kerbwatch.scale.concurrent import side_by_side
 from kerbwatch.scale.joins import join_groups
 from kerbwatch.scale.scratch import stage
-from kerbwatch.sources.filesystem import Location
+
+_HOUR_FORMAT = "%Y%m%d%H"
 
 Progress = tuple[str, int]
 """A writer's name and how far it has come, such as a stream and its batch number."""
@@ -117,18 +119,20 @@ class TableSet(Store):
 
 
 def by_hour(time: str) -> Column:
-    """Partition by the UTC hour of a timestamp column. The names sort in time order."""
-    return F.date_format(time, "yyyy-MM-dd-HH")
+    """Partition by the UTC hour of a timestamp column, as yyyyMMddHH. Names sort in time order."""
+    date = F.to_date(time)
+    digits = ((F.year(date) * 100 + F.month(date)) * 100 + F.day(date)).cast("long") * 100
+    return F.lpad((digits + F.hour(time)).cast("string"), 10, "0")
 
 
 def hour_name(moment: datetime) -> str:
     """The name of the :func:`by_hour` partition that holds an instant."""
-    return moment.isoformat(sep="-", timespec="hours")
+    return moment.strftime(_HOUR_FORMAT).zfill(10)
 
 
 def shift_hour(name: str, hours: int) -> str:
     """The name of the :func:`by_hour` partition that many hours later."""
-    return hour_name(datetime.fromisoformat(name) + timedelta(hours=hours))
+    return hour_name(datetime.strptime(name, _HOUR_FORMAT) + timedelta(hours=hours))
 
 
 def by_day(time: str) -> Column:

@@ -6,21 +6,20 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from kerbwatch.filesystem import Location
 from kerbwatch.scale.scratch import shared_folder
-from kerbwatch.session import use_utc
-from kerbwatch.sources.filesystem import Location
 from kerbwatch.sources.ping_log import PingLog
 from kerbwatch.sources.store import PartitionedTable, Store, TableSet
 
 
 class Warehouse:
-    """A shared folder with ``tables``, saved ``models`` and the checkpoints of ``streams``.
+    """A shared folder with ``tables`` and the checkpoints of ``streams``.
 
     Each accessor opens the newest state of its table.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = use_utc(spark)
+        self.spark = spark
         self.path = str(path).rstrip("/")
 
     @classmethod
@@ -36,15 +35,19 @@ class Warehouse:
 
     def network(self) -> TableSet:
         """``stops``, ``routes``, ``trips``, ``stop_times`` and ``shapes``."""
-        return TableSet(self.spark, self._table_path("network"))
+        return self.table_set("network")
 
     def marts(self) -> TableSet:
         """The result tables that dashboards read."""
-        return TableSet(self.spark, self._table_path("marts"))
+        return self.table_set("marts")
 
     def quarantine(self) -> TableSet:
         """Timetable lines that the latest load could not read."""
-        return TableSet(self.spark, self._table_path("quarantine"))
+        return self.table_set("quarantine")
+
+    def model(self, name: str) -> TableSet:
+        """The tables of a fitted model."""
+        return self.table_set(f"{name}_model")
 
     def table_set(self, name: str) -> TableSet:
         return TableSet(self.spark, self._table_path(name))
@@ -52,9 +55,6 @@ class Warehouse:
     def table(self, name: str, partitioning: Column) -> PartitionedTable:
         return PartitionedTable(self.spark, self._table_path(name), partitioning)
 
-    def model_folder(self, name: str) -> str:
-        return f"{self.path}/models/{name}"
-
     def stream_checkpoint(self, name: str) -> str:
         return f"{self.path}/streams/{name}"
 

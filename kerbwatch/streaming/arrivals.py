@@ -145,7 +145,7 @@ def _hours_around(table: PartitionedTable, hours: Sequence[str]) -> list[str]:
 
 
 def _record_earliest(table: PartitionedTable, sighted: DataFrame) -> None:
-    """Store the arrivals that are new or earlier than the stored ones. Repeating this is harmless."""
+    """Store the arrivals that are new or earlier than the stored ones. A repeat is harmless."""
     sighted = sighted.select(*ARRIVAL, ACTUAL)
     if not table.partitions:
         table.append(sighted)

@@ -39,12 +39,12 @@ def ping_dedup(pings: DataFrame, warehouse: Warehouse) -> StreamJob:
 
 def minute_health(pings: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep the volume and the exact number of reporting vehicles of every minute."""
-    tallies = partial(warehouse.table, "vehicle_minutes", by_hour("ingestion_minute"))
+    sightings = partial(warehouse.table, "vehicle_sightings", by_hour("ping_timestamp"))
     minutes = partial(warehouse.table, "minute_health", by_hour("ingestion_minute"))
 
     def handle(batch: DataFrame, progress: Progress) -> None:
-        tallies().append(health.vehicle_minutes(batch), progress)
-        catch_up(minutes(), tallies(), health.minute_volume)
+        sightings().append(batch, progress)
+        catch_up(minutes(), sightings(), health.minute_volume)
 
     stream = tracked(pings).select("ping_timestamp", "vehicle_id")
     return StreamJob("minute_health", warehouse, stream, handle, lambda: minutes().read())

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbwatch.functions.clock import epoch_micros, from_epoch_seconds
 from kerbwatch.operators import congestion, feed
 from kerbwatch.operators.pings import tracked
 from kerbwatch.rules import DEFAULT_RULES, Rules
@@ -28,7 +29,7 @@ def route_speeds(
     speeds = (
         tracked(pings)
         .where("vehicle_speed_mps IS NOT NULL")
-        .withColumn("event_time", F.to_timestamp("ping_timestamp"))
+        .withColumn("event_time", F.timestamp_micros(epoch_micros("ping_timestamp")))
     )
     if max_lateness:
         speeds = speeds.withWatermark("event_time", max_lateness)
@@ -39,7 +40,7 @@ def route_speeds(
             F.avg("vehicle_speed_mps").alias("avg_speed_mps"),
             F.count_if(congestion.is_crawling(rules)).alias("slow_pings"),
         )
-        .withColumn("window", F.col("window.start").cast("timestamp_ntz"))
+        .withColumn("window", from_epoch_seconds(F.unix_seconds("window.start")))
         .withColumnRenamed("window", "window_start")
     )
 
