@@ -36,22 +36,21 @@ class Location:
         finally:
             stream.close()
 
-    def create_file(self, name: str, text: str) -> None:
-        """Add a file to this folder that appears whole or not at all.
+    def create(self, text: str) -> None:
+        """Make this a new file, which appears whole or not at all.
 
         Raises:
             FileExistsError: The name is taken.
         """
-        target = self._hadoop_path(self._here, name)
-        pending = self._hadoop_path(self._here, f"_pending-{uuid4().hex}")
+        pending = self._hadoop_path(self._here.getParent(), f"_pending-{uuid4().hex}")
         stream = self._files.create(pending, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(pending, target):
+        if self._files.exists(self._here) or not self._files.rename(pending, self._here):
             self._files.delete(pending, False)
-            raise FileExistsError(f"{self.path}/{name}")
+            raise FileExistsError(self.path)
 
     def _matches(self, pattern: str):
         return self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or []

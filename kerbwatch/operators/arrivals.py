@@ -144,6 +144,14 @@ def outlier_threshold(rules: Rules = DEFAULT_RULES) -> Column:
     return F.col("p75_delay_minutes") + F.col("stop_delay_iqr") * rules.anomaly_iqr_factor
 
 
+def exceeds_threshold() -> Column:
+    """Whether ``delay_minutes`` is strictly above ``threshold_minutes``.
+
+    The margin is far below a microsecond. It keeps rounding noise from deciding an exact tie.
+    """
+    return F.col("delay_minutes") > F.col("threshold_minutes") + 1e-11
+
+
 def arrival_performance(scored: DataFrame) -> DataFrame:
     """Scored arrivals with their headway and their stop's delay spread, 0 for an unknown stop."""
     spreads = stop_quartiles(scored).select("stop_id", "stop_delay_iqr")
@@ -173,7 +181,7 @@ def anomalous_delays(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     thresholds = daily_thresholds(scored, rules).select(*stop_day, "threshold_minutes")
     return (
         join_groups(scored, thresholds, stop_day)
-        .where("delay_minutes > threshold_minutes")
+        .where(exceeds_threshold())
         .select(
             "trip_id",
             "route_id",

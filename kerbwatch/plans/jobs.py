@@ -21,8 +21,21 @@ def load_network(warehouse: Warehouse, lines: DataFrame) -> None:
     """Replace the five network tables together, and quarantine the lines that cannot be read."""
     with scratch_scope(warehouse.spark):
         parsed = stage(timetable_text.parse_lines(lines))
-        warehouse.quarantine().publish(schedule_lines=timetable_text.rejected_lines(parsed))
-        warehouse.network().publish(**timetable_text.network_tables(parsed))
+        rejected = timetable_text.rejected_lines(parsed)
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.quarantine().publish(schedule_lines=rejected),
+            lambda: warehouse.network().publish(**timetable_text.network_tables(parsed)),
+        )
+
+
+def import_log(warehouse: Warehouse, log: DataFrame) -> None:
+    """Start the ping log with existing pings. A log that has been written to is left alone."""
+    stored = warehouse.ping_log()
+    if stored.is_new:
+        stored.add(log)
+    else:
+        logger.warning("The ping log has been started already; nothing was imported.")
 
 
 def ingest_frames(warehouse: Warehouse, frames: DataFrame, rules: Rules = DEFAULT_RULES) -> None:

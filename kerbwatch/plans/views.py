@@ -60,9 +60,13 @@ class Views:
         """The same inputs through a window that ends at another time."""
         return replace(self, as_of=as_of)
 
+    @property
+    def recent(self) -> DataFrame:
+        return self.log.where(pings.in_window(self.as_of, self.rules))
+
     @cached_property
     def tracked(self) -> DataFrame:
-        return pings.tracked(self.log.where(pings.in_window(self.as_of, self.rules)))
+        return pings.tracked(self.recent)
 
     @cached_property
     def directed_pings(self) -> DataFrame:
@@ -94,9 +98,9 @@ class Views:
 class WholeLogViews(Views):
     """Views of every ping in the log, however old."""
 
-    @cached_property
-    def tracked(self) -> DataFrame:
-        return pings.tracked(self.log)
+    @property
+    def recent(self) -> DataFrame:
+        return self.log
 
 
 class MartViews(Views):
@@ -110,8 +114,15 @@ class MartViews(Views):
     @cached_property
     def shared_pings(self) -> DataFrame:
         """What tables and checks need of the scored pings, so that their joins run only once."""
-        needed = ("ping_timestamp", "vehicle_id", "vehicle_speed_mps", "is_congestion_bottleneck")
-        return stage_if_large(self.scored_pings.select(*congestion.CORRIDOR, *needed))
+        needed = self.scored_pings.select(
+            *congestion.CORRIDOR,
+            "current_stop_sequence",
+            "ping_timestamp",
+            "vehicle_id",
+            "vehicle_speed_mps",
+            "is_congestion_bottleneck",
+        )
+        return stage_if_large(needed)
 
     def otp_hourly(self) -> DataFrame:
         return self._hourly_table(self.prepared().scored_pings)

@@ -38,8 +38,7 @@ def clean_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, located pings of the rolling window, whether or not they are on a trip."""
-    views = Views.of_folder(spark, data_dir)
-    return pings.typed(pings.located(views.log.where(pings.in_window(views.as_of))))
+    return pings.typed(pings.located(Views.of_folder(spark, data_dir).recent))
 
 
 def tracked_pings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbwatch.rules import DEFAULT_RULES
 from kerbwatch.sources.inputs import DataFolder
 from kerbwatch.sources.warehouse import Warehouse
 from kerbwatch.streaming.catalog import STREAM_JOBS
 
 
 def _drain(job: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    return STREAM_JOBS[job](DataFolder(spark, data_dir), Warehouse.fresh(spark)).drain()
+    folder = DataFolder(spark, data_dir)
+    return STREAM_JOBS[job](folder, Warehouse.fresh(spark), DEFAULT_RULES).drain()
 
 
 def stream_ping_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ping log that arriving frames build, each frame exactly once."""
-    return _drain("frame_ingest", spark, data_dir)
+    return _drain("ping_ingest", spark, data_dir)
 
 
 def stream_ping_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,4 +11,4 @@ JOIN (
     HAVING count(*) >= 5
 ) USING (stop_id)
 GROUP BY ALL
-HAVING min(incoming.delay_minutes) > greatest(5, threshold_minutes)
+HAVING min(incoming.delay_minutes) > greatest(5, threshold_minutes + 1e-11)

@@ -1,4 +1,4 @@
-"""Spark session settings."""
+"""Spark session settings. They affect speed only: results are the same in any session."""
 
 from collections.abc import Mapping
 
@@ -11,6 +11,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Most collected groups are a few dozen numbers; the default of 128 groups forces a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
+    # A job that runs every minute reuses its compiled code only if the cache holds all of it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Isolation gives each stream its own class loader, which compiles everything again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A few days of hourly folders are listed faster directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

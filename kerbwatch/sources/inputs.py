@@ -1,24 +1,52 @@
-"""Read the input tables of a data folder, as batches or as streams."""
+"""Read the input tables, as batches or as streams."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kerbwatch.functions.clock import from_epoch_seconds
 from kerbwatch.sources.schemas import INPUT_TABLES
 
+# A stream works off a long backlog in steps of this size, each of which survives a stop.
+FILES_PER_BATCH = 10_000
+
+
+def read_table(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFrame:
+    """Parquet files or folders, read with the declared schema of the input table ``name``."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(*paths)
+
+
+def read_responses(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Downloaded GTFS-Realtime files in the form of the ``feed_payloads`` table.
+
+    A file's folder names its feed, and the second in which it was written is its fetch time.
+    """
+    files = spark.read.format("binaryFile").load(list(paths))
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("fetch_id"),
+        F.element_at(F.split("path", "/"), -2).alias("feed_id"),
+        from_epoch_seconds(F.unix_seconds("modificationTime")).alias("fetch_time"),
+        F.lit(200).alias("status_code"),
+        F.col("content").alias("payload"),
+    )
+
 
+@dataclass(frozen=True)
 class DataFolder:
     """A folder in which table ``name`` is the Parquet file or folder ``name.parquet``."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = str(path).rstrip("/")
+    spark: SparkSession
+    path: str
+    files_per_batch: int = FILES_PER_BATCH
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.path}/{name}.parquet")
+        return read_table(self.spark, name, [f"{self.path}/{name}.parquet"])
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """The table's files as a stream, including those that land later."""
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # The file source takes a plain path for a folder, but a glob for a single file too.
-        return reader.parquet(f"{self.path}/{{{name}.parquet}}")
+        # The file source takes a plain path for a folder only, but a glob for a single file too.
+        glob = f"{self.path}/{{{name}.parquet}}"
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(glob)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import instant
 from kerbwatch.operators.pings import latest_fetch, one_report_per_fetch
+from kerbwatch.sources.inputs import read_table
 from kerbwatch.sources.schemas import PING_COLUMNS
 from kerbwatch.sources.store import PartitionedTable, Progress, by_hour, hour_name
 
@@ -23,7 +24,8 @@ class PingLog(PartitionedTable):
 
     def pings(self, *provenance: str) -> DataFrame:
         """The logged pings, with any of ``frame_id``, ``backfilled`` and ``copies``."""
-        return self.read().select(*PING_COLUMNS, *provenance)
+        rows = _as_log_rows(read_table(self.spark, "pings", [])) if self.is_new else self.read()
+        return rows.select(*PING_COLUMNS, *provenance)
 
     def latest_fetch(self) -> datetime | None:
         return latest_fetch(self.read(self.partitions[-1:])) if self.partitions else None

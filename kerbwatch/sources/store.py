@@ -9,6 +9,7 @@ have dropped out are listed by ``unused_folders`` for the storage's own lifecycl
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
@@ -24,7 +25,11 @@ from kerbwatch.scale.concurrent import side_by_side
 from kerbwatch.scale.joins import join_groups
 from kerbwatch.scale.scratch import stage
 
+logger = logging.getLogger(__name__)
+
 _HOUR_FORMAT = "%Y%m%d%H"
+# Keeps the listing for the newest commit short after years of a commit every minute.
+_COMMITS_PER_FOLDER = 1000
 
 Progress = tuple[str, int]
 """A writer's name and how far it has come, such as a stream and its batch number."""
@@ -51,8 +56,12 @@ class Store:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._commits = Location(spark, f"{self.path}/commits")
-        newest = self._commits.last_name("*.json")
-        self.commit = self._commit_at(int(newest.removesuffix(".json")) if newest else 0)
+        self.commit = self._commit_at(self._newest_version())
+
+    @property
+    def is_new(self) -> bool:
+        """Whether nothing has been committed yet."""
+        return self.commit.version == 0
 
     def unused_folders(self) -> list[str]:
         """Data folders that this state does not read: replaced, purged, or never committed."""
@@ -64,10 +73,17 @@ class Store:
     def _written(self, write: str) -> list[str]:
         return Location(self.spark, f"{self.path}/data/{write}").names("[!_.]*")
 
+    def _newest_version(self) -> int:
+        for folder in reversed(self._commits.names()):
+            if newest := self._commits.child(folder).last_name("*.json"):
+                return int(newest.removesuffix(".json"))
+        return 0
+
+    def _commit_file(self, version: int) -> Location:
+        return self._commits.child(f"{version // _COMMITS_PER_FOLDER:09d}/{version:012d}.json")
+
     def _commit_at(self, version: int) -> Commit:
-        if version == 0:
-            return Commit()
-        return Commit(**json.loads(self._commits.child(f"{version:012d}.json").read_text()))
+        return Commit(**json.loads(self._commit_file(version).read_text())) if version else Commit()
 
     def _advance(
         self,
@@ -81,12 +97,13 @@ class Store:
             self.commit.schemas | {name: schema.jsonValue() for name, schema in schemas.items()},
             self.commit.progress | dict([progress] if progress else []),
         )
-        self._commits.create_file(f"{commit.version:012d}.json", json.dumps(asdict(commit)))
+        self._commit_file(commit.version).create(json.dumps(asdict(commit)))
         self.commit = commit
+        logger.info("Committed version %d of %s.", commit.version, self.path)
 
     def _scan(self, schema_name: str, folders: Sequence[str]) -> DataFrame:
         if schema_name not in self.commit.schemas:
-            raise FileNotFoundError(f"No {schema_name} have been stored in {self.path} yet.")
+            raise FileNotFoundError(f"{self.path} holds no '{schema_name}' yet.")
         reader = self.spark.read.schema(StructType.fromJson(self.commit.schemas[schema_name]))
         paths = [f"{self.path}/data/{folder}" for folder in folders]
         return reader.option("recursiveFileLookup", True).parquet(*paths)
@@ -188,7 +205,7 @@ class PartitionedTable(Store):
         for folder in self._written(write):
             name = folder.removeprefix("part=")
             parts[name] = [*parts.get(name, []), f"{write}/{folder}"]
-        if parts != self.commit.parts or progress or self.commit.version == 0:
+        if parts != self.commit.parts or progress or self.is_new:
             self._advance(parts, {"rows": rows.schema}, progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:

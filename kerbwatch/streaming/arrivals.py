@@ -103,7 +103,7 @@ def delay_alerts(
         )
         return (
             delays.join(thresholds, "stop_id")
-            .where(F.col("delay_minutes") > F.greatest("threshold_minutes", F.lit(late_above)))
+            .where(arrivals.exceeds_threshold() & (F.col("delay_minutes") > late_above))
             .select(*delays.columns, "threshold_minutes")
         )
 

@@ -6,66 +6,70 @@ from pyspark.sql import DataFrame
 
 from kerbwatch.operators.congestion import segment_baselines
 from kerbwatch.plans.views import Views, folder_network
+from kerbwatch.rules import Rules
 from kerbwatch.scale.scratch import scratch_scope
 from kerbwatch.sources.inputs import DataFolder
 from kerbwatch.sources.warehouse import Warehouse
 from kerbwatch.streaming import arrivals, ingestion, speeds, vehicles
 from kerbwatch.streaming.batches import StreamJob
 
-Wiring = Callable[[DataFolder, Warehouse], StreamJob]
+Wiring = Callable[[DataFolder, Warehouse, Rules], StreamJob]
 
 
 def _reading(job: Callable[..., StreamJob], streamed: str, *static: str) -> Wiring:
-    return lambda folder, warehouse: job(
-        folder.stream(streamed), *map(folder.read, static), warehouse
+    return lambda folder, warehouse, rules: job(
+        folder.stream(streamed), *map(folder.read, static), warehouse, rules=rules
     )
 
 
-def _fixed_baseline(
-    name: str, build: Callable[[Views], DataFrame], folder: DataFolder, warehouse: Warehouse
-) -> DataFrame:
-    """A table built from the pings on the first start only, so that restarts judge alike."""
+def _without_rules(job: Callable[[DataFrame, Warehouse], StreamJob], streamed: str) -> Wiring:
+    return lambda folder, warehouse, _: job(folder.stream(streamed), warehouse)
+
+
+def _fixed_baseline(warehouse: Warehouse, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A table that is built on the first start only, so that restarts judge alike."""
     stored = warehouse.table_set(name)
     if name not in stored:
-        with scratch_scope(folder.spark):
-            stored.publish(**{name: build(Views.of_folder(folder.spark, folder.path))})
+        with scratch_scope(warehouse.spark):
+            stored.publish(**{name: build()})
     return stored.read(name)
 
 
-def _mart_refresh(folder: DataFolder, warehouse: Warehouse) -> StreamJob:
-    return ingestion.mart_refresh(folder.stream("pings"), warehouse, folder_network(folder))
+def _mart_refresh(folder: DataFolder, warehouse: Warehouse, rules: Rules) -> StreamJob:
+    return ingestion.mart_refresh(folder.stream("pings"), warehouse, folder_network(folder), rules)
 
 
-def _bottleneck_alerts(folder: DataFolder, warehouse: Warehouse) -> StreamJob:
-    baselines = _fixed_baseline(
-        "speed_baselines", lambda views: segment_baselines(views.directed_pings), folder, warehouse
-    )
+def _bottleneck_alerts(folder: DataFolder, warehouse: Warehouse, rules: Rules) -> StreamJob:
+    def build() -> DataFrame:
+        return segment_baselines(Views.of_folder(folder.spark, folder.path, rules).directed_pings)
+
+    baselines = _fixed_baseline(warehouse, "speed_baselines", build)
     frames = folder.stream("feed_frames")
-    return speeds.bottleneck_alerts(frames, folder.read("trips"), baselines, warehouse)
+    return speeds.bottleneck_alerts(frames, folder.read("trips"), baselines, warehouse, rules)
 
 
-def _delay_alerts(folder: DataFolder, warehouse: Warehouse) -> StreamJob:
-    thresholds = _fixed_baseline(
-        "delay_thresholds",
-        lambda views: arrivals.alert_thresholds(views.scored_arrivals),
-        folder,
-        warehouse,
-    )
+def _delay_alerts(folder: DataFolder, warehouse: Warehouse, rules: Rules) -> StreamJob:
+    def build() -> DataFrame:
+        views = Views.of_folder(folder.spark, folder.path, rules)
+        return arrivals.alert_thresholds(views.scored_arrivals, rules)
+
+    thresholds = _fixed_baseline(warehouse, "delay_thresholds", build)
     frames = folder.stream("feed_frames")
-    return arrivals.delay_alerts(frames, folder.read("stop_times"), thresholds, warehouse)
+    return arrivals.delay_alerts(frames, folder.read("stop_times"), thresholds, warehouse, rules)
 
 
 STREAM_JOBS: dict[str, Wiring] = {
-    "frame_ingest": _reading(ingestion.frame_ingest, "feed_frames"),
-    "ping_dedup": _reading(ingestion.ping_dedup, "pings"),
-    "minute_health": _reading(ingestion.minute_health, "pings"),
+    "realtime_cycle": _reading(ingestion.realtime_cycle, "feed_frames"),
+    "ping_ingest": _without_rules(ingestion.ping_ingest, "feed_frames"),
+    "ping_dedup": _without_rules(ingestion.ping_dedup, "pings"),
+    "minute_health": _without_rules(ingestion.minute_health, "pings"),
     "mart_refresh": _mart_refresh,
     "first_arrivals": _reading(arrivals.first_arrivals, "pings"),
     "hourly_delays": _reading(arrivals.hourly_delays, "pings", "stop_times"),
     "headways": _reading(arrivals.headways, "pings", "stop_times"),
     "delay_alerts": _delay_alerts,
-    "vehicle_positions": _reading(vehicles.vehicle_positions, "pings"),
-    "vehicle_sessions": _reading(vehicles.vehicle_sessions, "pings"),
+    "vehicle_positions": _without_rules(vehicles.vehicle_positions, "pings"),
+    "vehicle_sessions": _without_rules(vehicles.vehicle_sessions, "pings"),
     "route_speeds": _reading(speeds.route_speeds, "pings"),
     "bottleneck_alerts": _bottleneck_alerts,
 }

@@ -15,7 +15,7 @@ from kerbwatch.sources.warehouse import Warehouse
 from kerbwatch.streaming.batches import StreamJob, catch_up
 
 
-def frame_ingest(frames: DataFrame, warehouse: Warehouse) -> StreamJob:
+def ping_ingest(frames: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append the located reports of each frame to the ping log, once however often it comes."""
 
     def handle(batch: DataFrame, _: Progress) -> None:
@@ -24,7 +24,7 @@ def frame_ingest(frames: DataFrame, warehouse: Warehouse) -> StreamJob:
     def result() -> DataFrame:
         return warehouse.ping_log().read().select("frame_id", *PING_COLUMNS)
 
-    return StreamJob("frame_ingest", warehouse, frames, handle, result)
+    return StreamJob("ping_ingest", warehouse, frames, handle, result)
 
 
 def ping_dedup(pings: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -68,7 +68,19 @@ def mart_refresh(
         log.purge(rules.window)
         jobs.refresh_marts(warehouse, jobs.stored_views(warehouse, network, rules))
 
-    def result() -> DataFrame:
-        return warehouse.marts().read("otp_hourly")
+    return StreamJob("mart_refresh", warehouse, pings, handle, partial(_hourly_table, warehouse))
+
+
+def realtime_cycle(
+    frames: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
+) -> StreamJob:
+    """The every-minute run as a stream of frames, built on the newest stored network."""
+
+    def handle(batch: DataFrame, _: Progress) -> None:
+        jobs.realtime_cycle(warehouse, batch, rules=rules)
+
+    return StreamJob("realtime_cycle", warehouse, frames, handle, partial(_hourly_table, warehouse))
+
 
-    return StreamJob("mart_refresh", warehouse, pings, handle, result)
+def _hourly_table(warehouse: Warehouse) -> DataFrame:
+    return warehouse.marts().read("otp_hourly")
