@@ -139,7 +139,7 @@ _INPUTS = {
     "frames": "Parquet files of decoded frames",
     "payloads": "Parquet files of raw responses",
     "responses": "GTFS-Realtime files as downloaded, one per fetch",
-    "packages": "folders of unpacked GTFS text files, one per operator",
+    "packages": "GTFS zip files or unpacked folders, one per operator",
     "lines": "Parquet files of numbered timetable lines",
     "pings": "Parquet files of pings",
 }

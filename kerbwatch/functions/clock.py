@@ -36,13 +36,13 @@ def epoch_micros(time: Column | str) -> Column:
 
 def start_of(unit: str, time: Column | str) -> Column:
     """The start of the UTC ``minute``, ``hour`` or ``day`` that holds ``time``."""
-    seconds = F.unix_timestamp(time)
-    return from_epoch_seconds(seconds - F.pmod(seconds, _SECONDS[unit]))
+    length = _SECONDS[unit]
+    return from_epoch_seconds(slot_number(time, timedelta(seconds=length)) * length)
 
 
 def slot_number(time: Column | str, length: timedelta) -> Column:
     """Number consecutive slots of ``length``, which turns a time range into equi-join keys."""
-    return F.floor(F.unix_timestamp(time) / length.total_seconds())
+    return F.floor(_epoch_seconds(time) / length.total_seconds())
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -89,9 +89,15 @@ def scheduled_instant(date: Column | str, seconds: str, zone: str) -> Column:
     return from_epoch_seconds(F.greatest(*readings))
 
 
+def _epoch_seconds(time: Column | str) -> Column:
+    """Whole seconds since 1970, rounded down. The fast built-in would round earlier times up."""
+    is_early = as_column(time) < instant(_EPOCH)
+    return F.when(is_early, F.floor(epoch_micros(time) / 1e6)).otherwise(F.unix_timestamp(time))
+
+
 def _wall_clock(time: Column | str, zone: str) -> Column:
     """What the clock in ``zone`` shows at an instant, in seconds since it showed 1970."""
-    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(F.unix_timestamp(time)), zone))
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(_epoch_seconds(time)), zone))
 
 
 def _micros_between(start: Column | str, end: Column | str) -> Column:

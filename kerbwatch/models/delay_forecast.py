@@ -7,7 +7,7 @@ from kerbwatch.functions.clock import local_hour, minutes_between
 from kerbwatch.functions.numbers import clipped
 from kerbwatch.models.regression import Fitted, Grouping, Regression
 from kerbwatch.operators.arrivals import ACTUAL, SCHEDULED
-from kerbwatch.operators.runs import RUN, VISIT
+from kerbwatch.operators.runs import RUN, VISIT, along_runs
 from kerbwatch.rules import DEFAULT_RULES, Rules
 
 # Breakdowns cannot be foreseen. Gains are clipped to this, so that they do not bend the fit.
@@ -33,36 +33,41 @@ DESIGN = Regression(
 
 
 def forecast_examples(
-    run_timeline: DataFrame, rules: Rules = DEFAULT_RULES, stops_ahead: int = 5
+    scored: DataFrame, rules: Rules = DEFAULT_RULES, stops_ahead: int = 5
 ) -> DataFrame:
     """Each visit with what was known at its time, and its target ``stops_ahead`` visits later."""
-    targets = run_timeline.selectExpr(
-        *RUN,
-        f"stop_order - {stops_ahead} AS stop_order",
-        "stop_sequence AS target_stop_sequence",
-        "stop_id AS target_stop_id",
-        f"{SCHEDULED} AS target_due",
-        f"{ACTUAL} AS target_reached",
-        "delay_minutes AS actual_delay_minutes",
+    targets = (
+        along_runs(scored)
+        .previous(
+            stops_ahead,
+            asked_sequence="stop_sequence",
+            asked_stop_id="stop_id",
+            asked_due=SCHEDULED,
+            asked_at=ACTUAL,
+            current_delay_minutes="delay_minutes",
+        )
+        .previous(stops_ahead + 1, seen_before=ACTUAL, delay_before="delay_minutes")
+        .rows
     )
     usual = (-_USUAL_GAIN_MINUTES, _USUAL_GAIN_MINUTES)
     # A stop that is earlier in the sequence but was reported later is not known yet.
-    last_gain = F.expr("IF(run_minutes >= 0, delay_gain_minutes, NULL)")
-    ride = minutes_between(SCHEDULED, "target_due")
-    return run_timeline.join(targets, [*RUN, "stop_order"]).select(
-        *VISIT,
-        "target_stop_sequence",
-        F.col("delay_minutes").alias("current_delay_minutes"),
-        "actual_delay_minutes",
-        F.col(ACTUAL).alias("asked_at"),
-        F.greatest(ACTUAL, "target_reached").alias("settled_at"),
-        "stop_id",
-        "target_stop_id",
-        local_hour(ACTUAL, rules.zone).alias("local_hour"),
+    last_gain = F.expr("IF(seen_before <= asked_at, current_delay_minutes - delay_before, NULL)")
+    ride = minutes_between("asked_due", SCHEDULED)
+    return targets.select(
+        *RUN,
+        F.col("asked_sequence").alias("stop_sequence"),
+        F.col("stop_sequence").alias("target_stop_sequence"),
+        "current_delay_minutes",
+        F.col("delay_minutes").alias("actual_delay_minutes"),
+        "asked_at",
+        F.greatest("asked_at", ACTUAL).alias("settled_at"),
+        F.col("asked_stop_id").alias("stop_id"),
+        F.col("stop_id").alias("target_stop_id"),
+        local_hour("asked_at", rules.zone).alias("local_hour"),
         clipped(ride, 0.0, _LONGEST_RIDE_MINUTES).alias("scheduled_minutes"),
         clipped(F.zeroifnull(last_gain), *usual).alias("last_gain"),
         last_gain.isNull().alias("is_first_stop"),
-        clipped(F.expr("actual_delay_minutes - delay_minutes"), *usual).alias("gain"),
+        clipped(F.expr("delay_minutes - current_delay_minutes"), *usual).alias("gain"),
     )
 
 

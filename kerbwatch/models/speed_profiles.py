@@ -9,7 +9,7 @@ from kerbwatch.functions.clock import local_hour
 from kerbwatch.operators.congestion import UNDER_WAY
 from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.scale.percentiles import summarise
-from kerbwatch.scale.scratch import stage
+from kerbwatch.scale.scratch import stage, stage_if_large
 
 # The local clock hours of each period of a profile.
 PERIODS = {
@@ -25,13 +25,15 @@ _ATTEMPTS = 10
 def route_profiles(tracked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each route's median speed per period, or over the whole day where a period has no pings."""
     speed = F.col("vehicle_speed_mps")
-    speeds = (
+    tallies = (
         tracked.where(f"route_id != '' AND {UNDER_WAY} AND vehicle_speed_mps IS NOT NULL")
-        .withColumn("hour", local_hour("ping_timestamp", rules.zone))
+        .withColumns({"hour": local_hour("ping_timestamp", rules.zone), "all_day": speed})
         .withColumns({p: F.when(F.col("hour").isin(hours), speed) for p, hours in PERIODS.items()})
+        .groupBy("route_id", "all_day", *PERIODS)
+        .count()
     )
-    medians = {period: (period, 0.5) for period in PERIODS}
-    routes = summarise(speeds, ["route_id"], all_day=("vehicle_speed_mps", 0.5), **medians)
+    medians = {period: (period, 0.5) for period in ("all_day", *PERIODS)}
+    routes = summarise(stage_if_large(tallies), ["route_id"], weight="count", **medians)
     return routes.select("route_id", *(F.coalesce(p, "all_day").alias(p) for p in PERIODS))
 
 

@@ -9,7 +9,7 @@ from kerbwatch.functions.clock import local_date, minutes_between, scheduled_ins
 from kerbwatch.functions.columns import computed_once
 from kerbwatch.operators.timetable import timed_calls
 from kerbwatch.rules import DEFAULT_RULES, Rules
-from kerbwatch.scale.joins import join_groups
+from kerbwatch.scale.joins import as_lookup, join_groups
 from kerbwatch.scale.percentiles import summarise
 from kerbwatch.scale.scratch import stage
 from kerbwatch.scale.sequences import in_order
@@ -180,7 +180,7 @@ def anomalous_delays(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     stop_day = ["stop_id", "service_date"]
     thresholds = daily_thresholds(scored, rules).select(*stop_day, "threshold_minutes")
     return (
-        join_groups(scored, thresholds, stop_day)
+        join_groups(scored, as_lookup(thresholds), stop_day)
         .where(exceeds_threshold())
         .select(
             "trip_id",

@@ -90,9 +90,10 @@ def analysis_view(scored: DataFrame) -> DataFrame:
     )
 
 
-def bottleneck_counts(total: str, flagged: str, rate: str) -> list[Column]:
+def bottleneck_counts(total: str, flagged: str, rate: str, weight: str = "1") -> list[Column]:
     """Aggregates of scored pings under the given names: all, the flagged, and their percentage."""
-    pings, bottlenecks = F.count("*"), F.count_if("is_congestion_bottleneck")
+    pings = F.expr(f"sum({weight})")
+    bottlenecks = F.expr(f"sum(IF(is_congestion_bottleneck, {weight}, 0))")
     return [
         pings.alias(total),
         bottlenecks.alias(flagged),
@@ -100,6 +101,12 @@ def bottleneck_counts(total: str, flagged: str, rate: str) -> list[Column]:
     ]
 
 
+def _speed_tallies(scored: DataFrame, *keys: Column | str) -> DataFrame:
+    """The ``count`` of pings per speed. Feeds report few distinct speeds, so few rows are left."""
+    tallies = scored.groupBy(*keys, "vehicle_speed_mps", "is_congestion_bottleneck").count()
+    return stage_if_large(tallies)
+
+
 def hourly_congestion(scored: DataFrame) -> DataFrame:
     """Bottleneck counts per route and UTC hour."""
     hour = start_of("hour", "ping_timestamp").alias("congestion_hour")
@@ -110,19 +117,19 @@ def hourly_congestion(scored: DataFrame) -> DataFrame:
 
 def daily_trend(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Network-wide congestion per local date and clock hour, with each date's peak marked."""
-    by_clock = scored.select(
+    by_clock = _speed_tallies(
+        scored,
         local_date("ping_timestamp", rules.zone).alias("service_date"),
         local_hour("ping_timestamp", rules.zone).alias("local_hour"),
-        "vehicle_speed_mps",
-        "is_congestion_bottleneck",
     )
     worst_first = Window.partitionBy("service_date").orderBy(
         F.desc("congestion_rate"), "local_hour"
     )
     return summarise(
-        stage_if_large(by_clock),
+        by_clock,
         ["service_date", "local_hour"],
-        *bottleneck_counts("total_pings", "bottleneck_pings", "congestion_rate"),
+        *bottleneck_counts("total_pings", "bottleneck_pings", "congestion_rate", weight="count"),
+        weight="count",
         median_speed_mps=("vehicle_speed_mps", 0.5),
     ).withColumn("is_peak", F.row_number().over(worst_first) == 1)
 
@@ -130,11 +137,12 @@ def daily_trend(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def corridor_performance(scored: DataFrame, shapes: DataFrame) -> DataFrame:
     """Bottleneck rate, typical and worst-case speed of each corridor that has a line to draw."""
     corridors = summarise(
-        scored.where(UNDER_WAY),
+        _speed_tallies(scored.where(UNDER_WAY), *CORRIDOR),
         CORRIDOR,
         *bottleneck_counts(
-            "total_tracked_pings", "bottleneck_incidents", "bottleneck_rate_percentage"
+            "total_tracked_pings", "bottleneck_incidents", "bottleneck_rate_percentage", "count"
         ),
+        weight="count",
         median_speed_mps=("vehicle_speed_mps", 0.5),
         worst_case_speed_mps=("vehicle_speed_mps", 0.15),
     )
@@ -219,7 +227,7 @@ def bottleneck_episodes(
     )
     continues = ~F.col("was_clear") & (F.col("ping_timestamp") <= F.col("last_seen") + max_gap)
     return (
-        in_order(observations, journey, ["ping_timestamp", "is_clear"])
+        in_order(observations, journey, ["ping_timestamp", "is_clear"], copies_matter=False)
         .first_of_each("ping_timestamp")
         .previous(was_clear="is_clear", last_seen="ping_timestamp")
         .running_max("started_at", F.when(continues, None).otherwise(F.col("ping_timestamp")))

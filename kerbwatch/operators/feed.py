@@ -12,6 +12,7 @@ from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.scale.percentiles import summarise
 from kerbwatch.scale.scratch import stage_if_large
 from kerbwatch.scale.sequences import in_order
+from kerbwatch.scale.sizes import on_all_cores
 
 _SUCCEEDED = "status_code = 200"
 _REPORTS = "filter(entity.vehicle, report -> report IS NOT NULL)"
@@ -68,9 +69,9 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     def decode(batch: pa.Array) -> pa.Array:
         return pa.array([read_reports(payload) for payload in batch.to_pylist()], arrow_type)
 
+    fetches = payloads.where(_SUCCEEDED).dropDuplicates(["fetch_id"])
     return (
-        payloads.where(_SUCCEEDED)
-        .dropDuplicates(["fetch_id"])
+        on_all_cores(fetches, "fetch_id")
         .withColumn("reports", decode("payload"))
         .withColumn("payload", F.when(F.isnull("reports"), F.col("payload")))
     )

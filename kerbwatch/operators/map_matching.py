@@ -7,26 +7,31 @@ stop is interpolated between the positions on either side of it.
 
 from bisect import bisect_right
 from collections.abc import Sequence
+from math import isclose
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import seconds_between
 from kerbwatch.operators.arrivals import SCHEDULED
 from kerbwatch.operators.paths import cell_sizes, path_pieces, piece_grid, project_nearby
-from kerbwatch.operators.traces import TRACE, placed_calls, trace_fixes, with_nearest_schedule
+from kerbwatch.operators.traces import (
+    TRACE,
+    TRACE_FIXES,
+    placed_calls,
+    trace_fixes,
+    with_nearest_schedule,
+)
 from kerbwatch.rules import DEFAULT_RULES, Rules
-from kerbwatch.scale.joins import join_groups
+from kerbwatch.scale.joins import as_lookup, join_groups
 from kerbwatch.scale.scratch import stage
-from kerbwatch.scale.sequences import in_order
 
 # A vehicle has reached a stop when it is this close, which allows for receiver noise.
 _AT_STOP_M = 15.0
-# Longer sequences are matched in consecutive stretches of this many points.
-_STRETCH_POINTS = 2000
-# Stops and moves meet in a join on sections of the shape of this length.
-_SECTION_M = 1000.0
+# A point this far beside the shape counts half as much as one on it.
+_HALF_FIT_M = 60.0
 
 
 def matched_arrivals(
@@ -46,27 +51,22 @@ def matched_arrivals(
     """
     pieces = stage(path_pieces(shape_points))
     sizes = cell_sizes(pieces)
-    grid = stage(piece_grid(pieces, sizes, radius_m))
-    shapes = trips.select("trip_id", "shape_id").distinct().join(sizes, "shape_id")
+    grid = as_lookup(piece_grid(pieces, sizes, radius_m))
+    shapes = as_lookup(trips.select("trip_id", "shape_id").distinct().join(sizes, "shape_id"))
 
-    fixes = join_groups(trace_fixes(pings), shapes, ["trip_id"])
-    matched = stage(_place_in_order(fixes, TRACE, "fix_number", grid, radius_m))
-    calls = join_groups(placed_calls(stop_times, stops), shapes, ["trip_id"]).withColumnsRenamed(
-        {"stop_lat": "lat", "stop_lon": "lon"}
-    )
-    stop_marks = (
-        _place_in_order(calls, ["trip_id"], "stop_sequence", grid, radius_m)
-        .withColumn("mark_m", F.col("along_m") - _AT_STOP_M)
-        .withColumn("section", _section("mark_m"))
+    def candidates(points: DataFrame) -> DataFrame:
+        return project_nearby(join_groups(points, shapes, ["trip_id"]), grid, radius_m)
+
+    calls = (
+        placed_calls(stop_times, stops)
+        .withColumnsRenamed({"stop_lat": "lat", "stop_lon": "lon"})
+        .withColumn("stretch", F.floor(F.col("stop_sequence") / TRACE_FIXES))
     )
-    share = "((mark_m - from_m) / (to_m - from_m))"
-    passes = (
-        _moves(_on_best_shape(matched))
-        .withColumn("section", F.explode(F.sequence(_section("from_m"), _section("to_m"))))
-        .join(stop_marks, ["trip_id", "shape_id", "section"])
-        .where("from_m < mark_m AND mark_m <= to_m")
-        .withColumn("passed_at", F.expr(f"from_time + (to_time - from_time) * {share}"))
+    stops_along = _in_driving_order(
+        candidates(calls), ["trip_id", "stretch"], "stop_sequence", "stop_id", "arrival_seconds"
     )
+    traces = _in_driving_order(candidates(trace_fixes(pings)), TRACE, "fetch_time")
+    passes = _passes(_on_best_shape(traces), stops_along)
     return with_nearest_schedule(passes, "passed_at", rules).select(
         *TRACE,
         "service_date",
@@ -75,20 +75,25 @@ def matched_arrivals(
         "stop_id",
         F.col("along_m").alias("distance_along_m"),
         "passed_at",
-        seconds_between("from_time", "to_time").alias("bracket_seconds"),
+        "bracket_seconds",
         SCHEDULED,
         "delay_minutes",
     )
 
 
 def heaviest_forward_chain(places: Sequence[float], weights: Sequence[float]) -> list[int]:
-    """The indexes of the subsequence with the greatest weight whose places never decrease."""
+    """The indexes of the subsequence with the greatest weight whose places never decrease.
+
+    An entry that repeats the one before it, as both pieces at a corner do, counts once.
+    """
     # A staircase of the chains worth extending: the farther one ends, the more it weighs.
-    ends, totals, tails, came_from = [], [], [], []
+    ends, totals, tails, came_from = [], [], [], {}
     for index, (place, weight) in enumerate(zip(places, weights, strict=True)):
+        if index and isclose(place, places[index - 1]) and isclose(weight, weights[index - 1]):
+            continue
         at = bisect_right(ends, place)
         total = weight + (totals[at - 1] if at else 0.0)
-        came_from.append(tails[at - 1] if at else None)
+        came_from[index] = tails[at - 1] if at else None
         beaten = slice(at, bisect_right(totals, total))
         ends[beaten], totals[beaten], tails[beaten] = [place], [total], [index]
     chain = tails[-1:]
@@ -97,13 +102,13 @@ def heaviest_forward_chain(places: Sequence[float], weights: Sequence[float]) ->
     return chain[::-1]
 
 
-def _place_in_order(
-    points: DataFrame, keys: Sequence[str], step: str, grid: DataFrame, radius_m: float
+def _in_driving_order(
+    candidates: DataFrame, keys: Sequence[str], step: str, *carried: str
 ) -> DataFrame:
-    """Give points an ``along_m`` that never goes backwards with ``step``, and a ``fit`` up to 1.
+    """Per ``keys`` and shape, the array of ``points`` whose ``along_m`` rises with their ``step``.
 
-    Where a shape passes a spot more than once, a point has a candidate on each pass. The best
-    fitting forward chain picks between them, and leaves out points that fit no such chain.
+    Where a shape passes a spot more than once, a point has a candidate on each pass. The forward
+    chain with the best total ``fit`` picks between them, and leaves out points that would break it.
     """
 
     @F.pandas_udf("array<int>")
@@ -111,53 +116,51 @@ def _place_in_order(
         pairs = zip(places, fits, strict=True)
         return pd.Series([heaviest_forward_chain(a.tolist(), b.tolist()) for a, b in pairs])
 
-    group = [*keys, "shape_id"]
-    carried = points.drop(*group, step, "lat", "lon").columns
-    candidates = (
-        project_nearby(points, grid, radius_m)
-        .groupBy(*group, step, *carried, F.floor(F.col("along_m") / (2 * radius_m)))
-        .agg(F.min(F.struct("offset_m", "along_m")).alias("nearest"))
-        .withColumn("fit", 1 - F.col("nearest.offset_m") / (2 * radius_m))
-    )
+    fit = (1 / (1 + F.col("offset_m") / _HALF_FIT_M)).alias("fit")
     # A point's candidates are listed backwards, so that no forward chain can hold two of them.
-    candidate = F.struct(step, -F.col("nearest.along_m"), "nearest.along_m", "fit", *carried)
+    candidate = F.struct(step, -F.col("along_m"), "along_m", fit, *carried)
     return (
-        candidates.groupBy(*group, F.floor(F.col(step) / _STRETCH_POINTS))
+        candidates.groupBy(*keys, "shape_id")
         .agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
         .withColumn("chosen", chain("candidates.along_m", "candidates.fit"))
-        .selectExpr(*group, "inline(transform(chosen, index -> candidates[index]))")
-        .select(*group, step, *carried, "along_m", "fit")
+        .selectExpr(*keys, "shape_id", "transform(chosen, index -> candidates[index]) AS points")
     )
 
 
-def _on_best_shape(matched: DataFrame) -> DataFrame:
+def _on_best_shape(traces: DataFrame) -> DataFrame:
     """Where a trip is listed with several shapes, keep the one that its trace fits best."""
-    best = (
-        matched.groupBy(*TRACE, "shape_id")
-        .agg(F.round(F.sum("fit"), 6).alias("fit"))
-        .groupBy(*TRACE)
-        .agg(F.expr("min_by(shape_id, struct(-fit, shape_id)) AS shape_id"))
-    )
-    return join_groups(matched, best, [*TRACE, "shape_id"], "left_semi")
+    fit = F.expr("round(aggregate(points.fit, 0D, (total, fit) -> total + fit), 6)")
+    fixes = F.arrays_zip("points.along_m", "points.fetch_time").alias("fixes")
+    best = F.min(F.struct(-fit, "shape_id", fixes)).alias("best")
+    return traces.groupBy(*TRACE).agg(best).select(*TRACE, "best.shape_id", "best.fixes")
+
 
+def _passes(traces: DataFrame, stops_along: DataFrame) -> DataFrame:
+    """Each stop that a trace reaches, with the time interpolated between the fixes around it."""
 
-def _moves(matched: DataFrame) -> DataFrame:
-    """The new ground that each position covers. A trace's first covers the stop it stands at."""
+    @F.pandas_udf("array<int>")
+    def first_fix_at(fixes_m: pd.Series, stops_m: pd.Series) -> pd.Series:
+        pairs = zip(fixes_m, stops_m, strict=True)
+        return pd.Series([np.searchsorted(fixes, stops - _AT_STOP_M) for fixes, stops in pairs])
+
+    # A trace's first fix has none before it, and counts only for the stop that it stands at.
+    stands_there = F.col("after.along_m") - F.col("along_m") < 2 * _AT_STOP_M
+    covered = F.col("along_m") - _AT_STOP_M - F.col("before.along_m")
+    share = F.zeroifnull(F.try_divide(covered, F.expr("after.along_m - before.along_m")))
+    passed_at = F.col("before.fetch_time") + F.expr("after.fetch_time - before.fetch_time") * share
     return (
-        in_order(matched, TRACE, ["fix_number"])
-        .running_max("to_m", F.col("along_m"))
-        .previous(from_m="to_m", from_time="fetch_time")
-        .rows.selectExpr(
+        join_groups(traces, stops_along, ["trip_id", "shape_id"])
+        .withColumn("reached", first_fix_at("fixes.along_m", "points.along_m"))
+        .select(*TRACE, "shape_id", "fixes", F.inline(F.arrays_zip("points", "reached")))
+        .selectExpr(
             *TRACE,
             "shape_id",
-            f"coalesce(from_m, to_m - {3 * _AT_STOP_M}D) AS from_m",
-            "to_m",
-            "coalesce(from_time, fetch_time) AS from_time",
-            "fetch_time AS to_time",
+            "points.*",
+            "reached",
+            "fixes[greatest(reached - 1, 0)] AS before",
+            "get(fixes, reached) AS after",
         )
-        .where("to_m > from_m")
+        .where(F.isnotnull("after") & ((F.col("reached") > 0) | stands_there))
+        .withColumn("passed_at", passed_at)
+        .withColumn("bracket_seconds", seconds_between("before.fetch_time", "after.fetch_time"))
     )
-
-
-def _section(metres: str) -> Column:
-    return F.floor(F.col(metres) / _SECTION_M)

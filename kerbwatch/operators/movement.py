@@ -26,8 +26,9 @@ def steps(pings: DataFrame) -> DataFrame:
         .selectExpr("vehicle_id", "fetch_time AS to_time", "latitude", "longitude")
     )
     distance = great_circle_m("from_lat", "from_lon", "latitude", "longitude")
+    order = ["to_time", "latitude", "longitude"]
     return (
-        in_order(positions, ["vehicle_id"], ["to_time", "latitude", "longitude"])
+        in_order(positions, ["vehicle_id"], order, copies_matter=False)
         .first_of_each("to_time")
         .previous(from_time="to_time", from_lat="latitude", from_lon="longitude")
         .rows.where("from_time IS NOT NULL")

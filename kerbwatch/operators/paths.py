@@ -19,11 +19,12 @@ from kerbwatch.functions.geo import (
     nearest_on_piece,
 )
 from kerbwatch.operators.shapes import POINT_ORDER, usable_points
-from kerbwatch.scale.joins import join_groups
+from kerbwatch.scale.joins import as_lookup, join_groups
 from kerbwatch.scale.scratch import stage
 from kerbwatch.scale.sequences import in_order
 
 _SMALLEST_CELL_DEGREES = 0.002
+_MOST_CELLS_PER_PIECE = 4
 _GRID_MAX_LATITUDE = 89.0
 _TREE_FANOUT = 32
 
@@ -54,11 +55,12 @@ def path_pieces(shape_points: DataFrame) -> DataFrame:
 
 
 def cell_sizes(pieces: DataFrame) -> DataFrame:
-    """The ``cell_degrees`` of each shape's grid: no smaller than its average piece.
+    """The ``cell_degrees`` of each shape's grid: it grows with the average piece.
 
-    A grid therefore holds a few rows per piece, however far apart a shape's points lie.
+    A grid therefore holds a bounded number of rows per piece, however far apart the points lie.
     """
-    size = F.greatest(F.avg(F.when(_lies_on_earth(), _extent())), F.lit(_SMALLEST_CELL_DEGREES))
+    average = F.avg(F.when(_lies_on_earth(), _extent()))
+    size = F.greatest(average / _MOST_CELLS_PER_PIECE, F.lit(_SMALLEST_CELL_DEGREES))
     return stage(pieces.groupBy("shape_id").agg(size.alias("cell_degrees")))
 
 
@@ -137,6 +139,7 @@ def off_route_pings(
     sizes = cell_sizes(pieces)
     paths = trips.select("trip_id", "shape_id").distinct().join(sizes, "shape_id")
     path_counts = paths.groupBy("trip_id").agg(F.count("*").alias("paths"))
+    counted_paths = as_lookup(join_groups(paths, path_counts, ["trip_id"]))
 
     ping = ["vehicle_id", "ping_timestamp", "trip_id", "lat", "lon"]
     on_earth = (
@@ -144,7 +147,7 @@ def off_route_pings(
         .where(is_on_earth("lat", "lon"))
         .select(*ping)
     )
-    positions = join_groups(on_earth, join_groups(paths, path_counts, ["trip_id"]), ["trip_id"])
+    positions = join_groups(on_earth, counted_paths, ["trip_id"])
     strays = _not_near(positions, piece_grid(pieces, sizes, tolerance_m), tolerance_m)
     return (
         distance_to_shape(strays, pieces)

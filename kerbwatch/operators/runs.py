@@ -26,25 +26,25 @@ RUN = ("trip_id", "route_id", "service_date")
 VISIT = (*RUN, "stop_sequence")
 
 
-def _along_runs(scored: DataFrame) -> Sequences:
+def along_runs(scored: DataFrame) -> Sequences:
     """Each run's visits in stop order.
 
     Where the timetable lists a stop sequence twice, the earliest time and smallest stop count.
     """
     ranked = scored.withColumn("has_no_stop", F.isnull("stop_id"))
     order = ["stop_sequence", SCHEDULED, "has_no_stop", "stop_id"]
-    return in_order(ranked, RUN, order).first_of_each("stop_sequence")
+    return in_order(ranked, RUN, order, copies_matter=False).first_of_each("stop_sequence")
 
 
 def visits(scored: DataFrame) -> DataFrame:
     """Scored arrivals, one per run and stop sequence."""
-    return _along_runs(scored).rows.select(*scored.columns)
+    return along_runs(scored).rows.select(*scored.columns)
 
 
 def timeline(scored: DataFrame) -> DataFrame:
     """Number each run's visits, and add the time taken and delay gained since the one before."""
     return (
-        _along_runs(scored)
+        along_runs(scored)
         .previous(previous_stop_id="stop_id", left_at=ACTUAL, delay_before="delay_minutes")
         .numbered("stop_order")
         .rows.select(
@@ -127,7 +127,7 @@ def interpolate_skipped(
     """Estimate the delay at stops passed between two fetches, in proportion to scheduled time."""
     visit = F.expr(f"struct(stop_sequence, {SCHEDULED} AS due, delay_minutes AS delay)")
     gaps = stage(
-        _along_runs(scored.withColumn("after", visit))
+        along_runs(scored.withColumn("after", visit))
         .previous(before="after")
         .rows.where("after.stop_sequence > before.stop_sequence + 1L")
         .selectExpr(*RUN, "before.stop_sequence", "struct(before, after) AS gap")

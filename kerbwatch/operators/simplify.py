@@ -13,6 +13,7 @@ from kerbwatch.scale.crowding import crowded_groups
 from kerbwatch.scale.joins import join_groups
 from kerbwatch.scale.scratch import stage
 from kerbwatch.scale.sequences import in_order
+from kerbwatch.scale.sizes import on_all_cores
 
 # A span is the points between two kept ones, both included. It goes by the number of its first.
 _SPAN = ("shape_id", "span")
@@ -95,7 +96,8 @@ def _finish(spans: DataFrame, tolerance_m: float) -> DataFrame:
         return pd.Series([douglas_peucker(x, y, tolerance_m) for x, y in zip(xs, ys, strict=True)])
 
     return (
-        spans.groupBy(*_SPAN)
+        on_all_cores(spans, *_SPAN)
+        .groupBy(*_SPAN)
         .agg(F.sort_array(F.collect_list("point")).alias("points"))
         .withColumn("kept", kept_indexes("points.x", "points.y"))
         .selectExpr(*_SPAN, "inline(transform(kept, index -> points[index]))")

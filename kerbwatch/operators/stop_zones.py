@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from kerbwatch.functions.geo import earth_centred_m, great_circle_m, has_position, is_on_earth
 from kerbwatch.operators.congestion import is_crawling
 from kerbwatch.rules import DEFAULT_RULES, Rules
-from kerbwatch.scale.joins import join_groups
 from kerbwatch.scale.percentiles import summarise
+from kerbwatch.scale.scratch import stage_if_large
 
 _CUBE = ["cube_x", "cube_y", "cube_z"]
 
@@ -37,21 +37,26 @@ def zone_congestion(
     tracked: DataFrame, stops: DataFrame, rules: Rules = DEFAULT_RULES, radius_m: float = 100.0
 ) -> DataFrame:
     """Per stop, how many pings have it as their nearest within ``radius_m``, and their speeds."""
-    pings = tracked.where(is_on_earth("vehicle_lat", "vehicle_lon")).selectExpr(
-        "vehicle_lat AS lat", "vehicle_lon AS lon", "vehicle_speed_mps"
+    # Equal pings are looked up once, and of stops on one spot only the first can win.
+    readings = (
+        tracked.withColumnsRenamed({"vehicle_lat": "lat", "vehicle_lon": "lon"})
+        .where(is_on_earth("lat", "lon"))
+        .groupBy("lat", "lon", "vehicle_speed_mps")
+        .count()
     )
-    # Pings from one spot are looked up once, and of stops on one spot only the first can win.
     spots = stops.groupBy("stop_lat", "stop_lon").agg(F.min("stop_id").alias("stop_id"))
-    nearest = (
-        stops_within(pings.select("lat", "lon").distinct(), spots, radius_m)
-        .groupBy("lat", "lon")
+    assigned = (
+        stops_within(readings, spots, radius_m)
+        .groupBy(*readings.columns)
         .agg(F.min(F.struct("distance_m", "stop_id"))["stop_id"].alias("stop_id"))
+        .drop("lat", "lon")
     )
     per_stop = summarise(
-        join_groups(pings, nearest, ["lat", "lon"]),
+        stage_if_large(assigned),
         ["stop_id"],
-        F.count("*").alias("ping_count"),
-        F.count_if(is_crawling(rules)).alias("slow_pings"),
+        F.sum("count").alias("ping_count"),
+        F.sum(F.when(is_crawling(rules), F.col("count")).otherwise(0)).alias("slow_pings"),
+        weight="count",
         median_speed_mps=("vehicle_speed_mps", 0.5),
     )
     return stops.select("stop_id", "stop_name").join(per_stop, "stop_id")

@@ -21,6 +21,7 @@ from kerbwatch.functions.csv_text import (
     without_line_end,
 )
 from kerbwatch.operators.shapes import shape_lines
+from kerbwatch.scale.sizes import on_all_cores
 
 _TEXT_SLOTS = ("id", "text1", "text2", "text3")
 _NUMBER_SLOTS = {"whole": read_integer, "lat": read_decimal, "lon": read_decimal}
@@ -90,7 +91,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         *(read(F.col(f"texts.{slot}")).alias(slot) for slot, read in _NUMBER_SLOTS.items())
     )
     return (
-        ours.where(r"line_no > 1 AND line_text NOT IN ('', '\r')")
+        on_all_cores(ours.where(r"line_no > 1 AND line_text NOT IN ('', '\r')"), "line_no")
         .join(_headers(ours), _FILE, "left")
         .withColumn("fields", computed_once(split_fields(without_line_end("line_text"))))
         .withColumn("texts", computed_once(texts))

@@ -16,12 +16,15 @@ from kerbwatch.scale.sequences import in_order
 
 TRACE = ("vehicle_id", "trip_id", "trace_start")
 
+# Longer reporting goes on as a new trace, so a trace always fits into one row.
+TRACE_FIXES = 5000
+
 
 def trace_fixes(pings: DataFrame, max_silence: timedelta = timedelta(hours=1)) -> DataFrame:
     """The fresh positions of every trace: ``fetch_time``, ``lat``, ``lon``, ``stop_sequence``.
 
     A position that merely repeats the one before comes from a frozen receiver or a standing
-    vehicle and is left out. ``fix_number`` rises with time within a trace.
+    vehicle and is left out, and so is a second position for one fetch.
     """
     journey, fix = ["vehicle_id", "trip_id"], ["fetch_time", "lat", "lon", "stop_sequence"]
     fixes = (
@@ -30,15 +33,16 @@ def trace_fixes(pings: DataFrame, max_silence: timedelta = timedelta(hours=1)) -
         .toDF(*journey, *fix)
         .where(is_on_earth("lat", "lon"))
     )
-    continues = F.col("fetch_time") <= F.col("last_time") + max_silence
+    is_prompt = F.col("fetch_time") <= F.col("last_time") + max_silence
+    continues = is_prompt & (F.col("fix_number") % TRACE_FIXES != 0)
+    is_fresh = F.expr("fetch_time > last_time AND (lat != last_lat OR lon != last_lon)")
     return (
-        in_order(fixes, journey, fix)
-        .first_of_each("fetch_time")
+        in_order(fixes, journey, fix, copies_matter=False)
         .previous(last_time="fetch_time", last_lat="lat", last_lon="lon")
         .numbered("fix_number")
         .running_max("trace_start", F.when(continues, None).otherwise(F.col("fetch_time")))
-        .rows.where("fetch_time = trace_start OR lat != last_lat OR lon != last_lon")
-        .select(*TRACE, "fix_number", *fix)
+        .rows.where(is_fresh | ~is_prompt | F.isnull("last_time"))
+        .select(*TRACE, *fix)
     )
 
 

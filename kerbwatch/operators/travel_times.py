@@ -3,6 +3,7 @@
 import heapq
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from kerbwatch.scale.concurrent import side_by_side
 from kerbwatch.scale.crowding import crowded_groups
 from kerbwatch.scale.joins import join_groups
-from kerbwatch.scale.scratch import stage
-from kerbwatch.scale.sizes import group_limit
+from kerbwatch.scale.scratch import stage, stage_if_large
+from kerbwatch.scale.sizes import group_limit, on_all_cores
 
 # Routes within this many changes of one another tend to land in one block.
 _REGION_RADIUS = 4
@@ -40,12 +41,14 @@ def minutes_from_hubs(hub_stops: DataFrame, hops: DataFrame) -> DataFrame:
     start = hub_stops.selectExpr("stop_id", "true AS is_hub", "0D AS best", "true AS improved")
     links, known = side_by_side(hops.sparkSession, lambda: _in_blocks(hops), lambda: stage(start))
     while not (frontier := known.where("improved")).isEmpty():
-        boardings = links.select("block", "from_stop_id").join(
-            frontier.selectExpr("stop_id AS from_stop_id", "best"), "from_stop_id"
+        boardings = (
+            links.join(frontier.withColumnRenamed("stop_id", "from_stop_id"), "from_stop_id")
+            .select("block", "from_stop_id", "best")
+            .distinct()
         )
+        rideable = links.join(boardings.select("block").distinct(), "block")
         reached = (
-            links.join(boardings.select("block").distinct(), "block")
-            .unionByName(boardings, allowMissingColumns=True)
+            on_all_cores(rideable.unionByName(boardings, allowMissingColumns=True), "block")
             .groupBy("block")
             .applyInArrow(_ride, "stop_id string, minutes double")
         )
@@ -65,7 +68,7 @@ def _in_blocks(hops: DataFrame) -> DataFrame:
     """The links by ``block``. A crowded region is dealt out by route, a crowded route by link."""
     ends = ["from_stop_id", "to_stop_id"]
     links = stage(hops.select(F.xxhash64("route_id").alias("route"), *ends, "median_run_minutes"))
-    links = stage(join_groups(links, _regions(links), ["route"]))
+    links = stage_if_large(join_groups(links, _regions(links), ["route"]))
     for dealt_by in (["route"], ends):
         crowded = crowded_groups(links, ["block"])
         if crowded is None:
@@ -74,7 +77,7 @@ def _in_blocks(hops: DataFrame) -> DataFrame:
         block = F.xxhash64("block", F.pmod(F.xxhash64(*dealt_by), shares))
         sized = join_groups(links, crowded, ["block"], "left")
         links = stage(sized.withColumn("block", block).drop("group_rows"))
-    return links.drop("route")
+    return stage(links.groupBy("block", *ends).agg(F.min("median_run_minutes").alias("cost")))
 
 
 def _regions(links: DataFrame) -> DataFrame:
@@ -100,15 +103,17 @@ def _regions(links: DataFrame) -> DataFrame:
 def _ride(block: pa.Table) -> pa.Table:
     """Dijkstra's algorithm over a block's links, from its boarding rows at their ``best`` times."""
     onward, queue, reached = defaultdict(list), [], {}
-    for row in block.to_pylist():
-        if row["best"] is None:
-            onward[row["from_stop_id"]].append((row["to_stop_id"], row["median_run_minutes"]))
+    columns = (block[name].to_numpy() for name in ("from_stop_id", "to_stop_id", "cost", "best"))
+    for stop, following, cost, best in zip(*map(np.ndarray.tolist, columns), strict=True):
+        if following is None:
+            heapq.heappush(queue, (best, stop))
         else:
-            heapq.heappush(queue, (row["best"], row["from_stop_id"]))
+            onward[stop].append((following, cost))
     while queue:
         minutes, stop = heapq.heappop(queue)
         if stop not in reached:
             reached[stop] = minutes
             for following, cost in onward[stop]:
-                heapq.heappush(queue, (minutes + cost, following))
+                if following not in reached:
+                    heapq.heappush(queue, (minutes + cost, following))
     return pa.table([list(reached), list(reached.values())], schema=_REACHED)

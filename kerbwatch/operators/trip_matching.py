@@ -21,6 +21,7 @@ from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.scale.concurrent import side_by_side
 from kerbwatch.scale.joins import join_groups
 from kerbwatch.scale.scratch import stage
+from kerbwatch.scale.sizes import on_all_cores
 
 # A vehicle on its reported trip is no farther than this from the stop it last reached.
 _FROM_REPORTED_STOP_M = 1000.0
@@ -32,6 +33,7 @@ _MIN_COVERAGE = 0.6
 _MIN_ORDER_CORRELATION = 0.8
 
 _SLOT = timedelta(hours=1)
+_SIGHTING = (*TRACE, "fetch_time", "stop_id")
 _MATCH = ("matched_trip_id", "matched_route_id", "service_date")
 _EVIDENCE = ("stops_matched", "coverage", "mean_delay_minutes", "delay_spread_minutes")
 
@@ -64,8 +66,9 @@ def match_doubtful_traces(
         traces.where("problem IS NULL"), ["trip_id", "service_date"], "left_anti"
     )
     suspects = join_groups(fixes, doubtful.select(*TRACE), TRACE, "left_semi")
-    sightings = stops_within(suspects.drop("stop_sequence"), stops, _SIGHTING_M)
-    matches = _assign(_candidates(sightings, open_runs.join(calls, "trip_id"), rules))
+    sightings = stage(stops_within(suspects, stops, _SIGHTING_M).select(*_SIGHTING))
+    open_calls = on_all_cores(calls, "trip_id").join(stage(open_runs), "trip_id")
+    matches = _assign(_candidates(sightings, open_calls, rules))
     return doubtful.join(matches, list(TRACE), "left").select(
         "vehicle_id",
         F.col("trip_id").alias("reported_trip_id"),

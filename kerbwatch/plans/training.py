@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame
 
 from kerbwatch.models import bottleneck_risk, delay_forecast
 from kerbwatch.models.regression import Fitted
-from kerbwatch.operators import runs
 from kerbwatch.plans.views import Views
-from kerbwatch.scale.scratch import scratch_scope, stage, stage_if_large
+from kerbwatch.scale.scratch import scratch_scope, stage
 from kerbwatch.sources.warehouse import Warehouse
 
 
 def delay_examples(views: Views) -> DataFrame:
     """The staged examples for the delay forecast."""
-    run_timeline = stage_if_large(runs.timeline(views.scored_arrivals))
-    return stage(delay_forecast.forecast_examples(run_timeline, views.rules))
+    return stage(delay_forecast.forecast_examples(views.scored_arrivals, views.rules))
 
 
 def train_delay_forecast(warehouse: Warehouse, examples: DataFrame) -> Fitted:

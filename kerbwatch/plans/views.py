@@ -128,7 +128,7 @@ class MartViews(Views):
         return self._hourly_table(self.prepared().scored_pings)
 
     def corridor_performance(self) -> DataFrame:
-        return congestion.corridor_performance(self.shared_pings, self.network("shapes"))
+        return self._corridor_table(self.scored_pings)
 
     def ingestion_health(self) -> DataFrame:
         return health.ingestion_health(self.tracked, self.rules)
@@ -138,7 +138,7 @@ class MartViews(Views):
         side_by_side(self.log.sparkSession, lambda: self.shared_pings, lambda: self.scored_arrivals)
         return {
             "otp_hourly": self._hourly_table(self.shared_pings),
-            "corridor_performance": self.corridor_performance(),
+            "corridor_performance": self._corridor_table(self.shared_pings),
             "ingestion_health": self.ingestion_health(),
         }
 
@@ -146,3 +146,6 @@ class MartViews(Views):
         rates = congestion.hourly_congestion(scored_pings)
         routes = self.network("routes")
         return punctuality.hourly_performance(self.scored_arrivals, rates, routes, self.rules)
+
+    def _corridor_table(self, scored_pings: DataFrame) -> DataFrame:
+        return congestion.corridor_performance(scored_pings, self.network("shapes"))

@@ -1,10 +1,13 @@
-"""Joins on grouping keys."""
+"""Joins that stay safe with hot keys and with tables of unknown size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbwatch.scale.scratch import stage
+from kerbwatch.scale.sizes import is_small
+
 
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -19,3 +22,12 @@ def join_groups(
     condition = " AND ".join(f"{key} <=> {other}" for key, other in theirs.items())
     joined = rows.join(groups.withColumnsRenamed(theirs), F.expr(condition), how)
     return joined.drop(*theirs.values())
+
+
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Stage a table that a larger one looks up, so that its real size decides on the join.
+
+    Left to its estimates for joined and exploded frames, Spark may broadcast the larger side.
+    """
+    staged = stage(table)
+    return staged if is_small(staged) else staged.hint("merge")

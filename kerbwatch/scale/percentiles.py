@@ -6,7 +6,8 @@ crowded. Every value outside the band is then moved to its edge. That leaves the
 wanted ranks unchanged, and only few distinct values for Spark's ``percentile`` to hold.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,42 +33,80 @@ _FINER_BAND = f"""
 
 
 def summarise(
-    rows: DataFrame, keys: Sequence[str], *aggregates: Column, **percentiles: Percentile
+    rows: DataFrame,
+    keys: Sequence[str],
+    *aggregates: Column,
+    weight: str | None = None,
+    **percentiles: Percentile,
 ) -> DataFrame:
     """``rows.groupBy(keys).agg(*aggregates)`` with one more column per named percentile.
 
-    Nulls are ignored, and a group without values has null percentiles. Large ``rows`` are read
-    more than once, so they should be a scan or a staged frame.
+    Nulls are ignored, and a group without values has null percentiles. ``weight`` names a column
+    that says how often a row counts towards them. Large ``rows`` are read more than once, so they
+    should be a scan or a staged frame.
 
     Example:
         ``summarise(arrivals, ["stop_id"], F.count("*").alias("n"), median=("delay", 0.5))``
     """
+    summary = _Summary(keys, aggregates, percentiles, weight)
     crowded = crowded_groups(rows, keys)
     if crowded is None:
-        return _by_sorting(rows, keys, aggregates, percentiles)
+        return summary.by_gathering(rows)
     small = join_groups(rows, crowded, keys, "left_anti")
     large = join_groups(rows, crowded, keys, "left_semi")
-    return _by_sorting(small, keys, aggregates, percentiles).unionByName(
-        _by_narrowing(large, keys, aggregates, percentiles)
-    )
-
-
-def _by_sorting(
-    rows: DataFrame,
-    keys: Sequence[str],
-    aggregates: Sequence[Column],
-    percentiles: Mapping[str, Percentile],
-) -> DataFrame:
-    arrays = {column: f"_sorted_{column}" for column, _ in percentiles.values()}
-    grouped = rows.groupBy(*keys).agg(
-        *aggregates,
-        *(F.sort_array(F.collect_list(column)).alias(array) for column, array in arrays.items()),
-    )
-    results = {
-        name: _interpolate(arrays[column], fraction)
-        for name, (column, fraction) in percentiles.items()
-    }
-    return grouped.withColumns(results).drop(*arrays.values())
+    return summary.by_gathering(small).unionByName(summary.by_narrowing(large))
+
+
+@dataclass(frozen=True)
+class _Summary:
+    keys: Sequence[str]
+    aggregates: Sequence[Column]
+    percentiles: Mapping[str, Percentile]
+    weight: str | None = None
+
+    def by_gathering(self, rows: DataFrame) -> DataFrame:
+        if self.weight:
+            return self._with_builtin(rows, lambda _, column: F.col(column))
+        # For many small groups, sorted arrays are much faster than the built-in percentile.
+        arrays = {column: f"_sorted_{column}" for column, _ in self.percentiles.values()}
+        collected = (F.sort_array(F.collect_list(c)).alias(array) for c, array in arrays.items())
+        results = {name: _interpolate(arrays[c], p) for name, (c, p) in self.percentiles.items()}
+        grouped = rows.groupBy(*self.keys).agg(*self.aggregates, *collected)
+        return grouped.withColumns(results).drop(*arrays.values())
+
+    def by_narrowing(self, rows: DataFrame) -> DataFrame:
+        def moved(name: str, column: str) -> Column:
+            low, high = F.col(f"_edges.{name}._low"), F.col(f"_edges.{name}._next")
+            return F.when(F.isnotnull(column), clipped(F.col(column), low, high))
+
+        edges = (
+            self.narrow_bands(rows)
+            .groupBy(*self.keys)
+            .agg(F.expr("map_from_entries(collect_list((_name, (_low, _next)))) AS _edges"))
+        )
+        return self._with_builtin(join_groups(rows, edges, self.keys, "left"), moved)
+
+    def narrow_bands(self, rows: DataFrame) -> DataFrame:
+        """Per group and percentile, a band that holds its rank and has few rows or one value."""
+        listed = [f"'{name}', {p}D, {column}" for name, (column, p) in self.percentiles.items()]
+        values = rows.selectExpr(
+            *self.keys,
+            f"{self.weight or 1} AS _weight",
+            f"stack({len(listed)}, {', '.join(listed)}) AS (_name, _fraction, _value)",
+        ).where("_value IS NOT NULL")
+        search = [*self.keys, "_name", "_fraction"]
+        too_wide = f"_rows > {group_limit(rows.sparkSession)} AND _low < _high"
+        bands = stage(_band_of_rank(values, search, _FIRST_BAND))
+        while not bands.where(too_wide).isEmpty():
+            bands = stage(_band_of_rank(join_groups(values, bands, search), search, _FINER_BAND))
+        return bands
+
+    def _with_builtin(self, rows: DataFrame, value: Callable[[str, str], Column]) -> DataFrame:
+        results = (
+            F.percentile(value(name, column), fraction, F.expr(self.weight or "1")).alias(name)
+            for name, (column, fraction) in self.percentiles.items()
+        )
+        return rows.groupBy(*self.keys).agg(*self.aggregates, *results)
 
 
 def _interpolate(values: str, fraction: float) -> Column:
@@ -78,44 +117,6 @@ def _interpolate(values: str, fraction: float) -> Column:
     return F.when(low == high, low).otherwise((above - position) * low + (position - below) * high)
 
 
-def _by_narrowing(
-    rows: DataFrame,
-    keys: Sequence[str],
-    aggregates: Sequence[Column],
-    percentiles: Mapping[str, Percentile],
-) -> DataFrame:
-    def narrowed(name: str, column: str, fraction: float) -> Column:
-        moved = clipped(F.col(column), F.col(f"_edges.{name}._low"), F.col(f"_edges.{name}._next"))
-        return F.percentile(F.when(F.isnotnull(column), moved), fraction).alias(name)
-
-    edges = (
-        _narrow_bands(rows, keys, percentiles)
-        .groupBy(*keys)
-        .agg(F.expr("map_from_entries(collect_list((_name, (_low, _next)))) AS _edges"))
-    )
-    return (
-        join_groups(rows, edges, keys, "left")
-        .groupBy(*keys)
-        .agg(*aggregates, *(narrowed(name, *wanted) for name, wanted in percentiles.items()))
-    )
-
-
-def _narrow_bands(
-    rows: DataFrame, keys: Sequence[str], percentiles: Mapping[str, Percentile]
-) -> DataFrame:
-    """Per group and percentile, a band that holds its rank and has few rows or only one value."""
-    listed = ", ".join(f"'{name}', {p}D, {column}" for name, (column, p) in percentiles.items())
-    values = rows.selectExpr(
-        *keys, f"stack({len(percentiles)}, {listed}) AS (_name, _fraction, _value)"
-    ).where("_value IS NOT NULL")
-    search = [*keys, "_name", "_fraction"]
-    too_wide = f"_rows > {group_limit(rows.sparkSession)} AND _low < _high"
-    bands = stage(_band_of_rank(values, search, _FIRST_BAND))
-    while not bands.where(too_wide).isEmpty():
-        bands = stage(_band_of_rank(join_groups(values, bands, search), search, _FINER_BAND))
-    return bands
-
-
 def _band_of_rank(values: DataFrame, search: Sequence[str], band: str) -> DataFrame:
     """The band with the lower of the two values that a percentile lies between.
 
@@ -127,16 +128,17 @@ def _band_of_rank(values: DataFrame, search: Sequence[str], band: str) -> DataFr
         values.groupBy(*search, F.expr(band).alias("_band"))
         .agg(
             F.count("*").alias("_rows"),
+            F.sum("_weight").alias("_weight"),
             F.min("_value").alias("_low"),
             F.max("_value").alias("_high"),
         )
         .withColumns(
             {
-                "_rank": F.floor((F.sum("_rows").over(group) - 1) * F.col("_fraction")),
-                "_through": F.sum("_rows").over(ascending),
+                "_rank": F.floor((F.sum("_weight").over(group) - 1) * F.col("_fraction")),
+                "_through": F.sum("_weight").over(ascending),
                 "_next": F.coalesce(F.lead("_low").over(ascending), "_high"),
             }
         )
-        .where("_through - _rows <= _rank AND _rank < _through")
+        .where("_through - _weight <= _rank AND _rank < _through")
         .select(*search, "_rows", "_low", "_high", "_next")
     )

@@ -2,7 +2,7 @@
 
 Ordinarily each step is a plain window function. A crowded group is first cut into consecutive
 slices by range partitioning. The window then runs within each slice, and what a slice needs to
-know of those before it comes from a summary with one row per slice.
+know of those before it comes from a summary with a row or two per slice.
 """
 
 from __future__ import annotations
@@ -10,8 +10,9 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbwatch.scale.crowding import crowded_groups
@@ -20,33 +21,49 @@ from kerbwatch.scale.scratch import stage
 from kerbwatch.scale.sizes import group_limit
 
 _SLICE = "_slice"
+_SLICES_PER_CORE = 4
 
+Aggregate = Callable[[Column], Column]
+Combine = Callable[[Column, Column], Column]
 
-def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
+
+def in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], copies_matter: bool = True
+) -> Sequences:
     """Arrange ``rows`` in groups by ``keys``, each ascending by ``order``.
 
-    Large ``rows`` are read more than once, so they should be a scan or a staged frame.
+    Large ``rows`` are read more than once, so they should be a scan or a staged frame. Unless
+    ``copies_matter``, the identical rows of a crowded group are merged before they are shuffled.
 
     Example:
         ``in_order(pings, ["vehicle_id"], ["fetch_time"]).previous(last_seen="fetch_time").rows``
     """
     crowded = crowded_groups(rows, keys)
     if crowded is None:
-        return Sequences(rows, tuple(keys), tuple(order), is_sliced=False)
-    crowded_rows = crowded.agg(F.sum("group_rows")).first()[0]
-    slice_count = max(
-        rows.sparkSession.sparkContext.defaultParallelism,
-        min(math.ceil(crowded_rows / group_limit(rows.sparkSession)), math.isqrt(crowded_rows)),
-    )
-    # The row number lets a run of identical rows be cut too. Both it and the sampled slice
-    # bounds are staged, so that a retried task cannot see different ones.
+        return Sequences(rows, tuple(keys), tuple(order))
+    spark = rows.sparkSession
+    slices = _slice_count(spark, crowded.agg(F.sum("group_rows")).first()[0])
     large = join_groups(rows, crowded, keys, "left_semi")
-    numbered = stage(large.withColumn("_row", F.monotonically_increasing_id()))
-    ranged = numbered.repartitionByRange(slice_count, *keys, *order, "_row")
-    sliced = stage(ranged.withColumn(_SLICE, F.spark_partition_id()).drop("_row"))
+    sliced = _cut(large if copies_matter else large.distinct(), slices, [*keys, *order])
     small = join_groups(rows, crowded, keys, "left_anti")
-    whole = small.unionByName(sliced, allowMissingColumns=True)
-    return Sequences(whole, tuple(keys), tuple(order), is_sliced=True)
+    # A fixed number of tasks keeps adaptive execution from putting the slices together again.
+    tasks = max(slices, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    whole = small.unionByName(sliced, allowMissingColumns=True).repartition(tasks, *keys, _SLICE)
+    return _SlicedSequences(whole, tuple(keys), tuple(order))
+
+
+def _cut(rows: DataFrame, slices: int, order: Sequence[str]) -> DataFrame:
+    # The row number lets a run of identical rows be cut too. Both it and the sampled slice
+    # bounds are staged, so that a retried task cannot see different ones.
+    numbered = stage(rows.withColumn("_row", F.monotonically_increasing_id()))
+    ranged = numbered.repartitionByRange(slices, *order, "_row")
+    return stage(ranged.withColumn(_SLICE, F.spark_partition_id()).drop("_row"))
+
+
+def _slice_count(spark: SparkSession, rows: int) -> int:
+    """Enough slices to fit into tasks, but not so many that their summary outgrows a slice."""
+    for_all_cores = _SLICES_PER_CORE * spark.sparkContext.defaultParallelism
+    return min(max(for_all_cores, math.ceil(rows / group_limit(spark))), math.isqrt(rows))
 
 
 @dataclass(frozen=True)
@@ -56,77 +73,82 @@ class Sequences:
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_sliced: bool
 
     @property
     def rows(self) -> DataFrame:
         return self.frame.drop(_SLICE)
 
-    def previous(self, **columns: str) -> Sequences:
-        """Add, under each given name, a column of the row before; null in a group's first row."""
-        values = F.struct(*(F.col(source).alias(name) for name, source in columns.items()))
-        frame = self._look_back(
-            "_previous",
-            values,
-            of_slice=F.max_by(values, F.struct(*self.order)),
-            before=lambda column, window: F.lag(column).over(window),
-            combine=F.coalesce,
-        )
-        return replace(self, frame=frame.select("*", "_previous.*").drop("_previous"))
+    def previous(self, back: int = 1, /, **columns: str) -> Self:
+        """Add, under each given name, a column of the row ``back`` rows earlier, or else null."""
+        window = self._window()
+        lags = {name: F.lag(source, back).over(window) for name, source in columns.items()}
+        return replace(self, frame=self.frame.withColumns(lags))
 
-    def first_of_each(self, column: str) -> Sequences:
-        """Of consecutive rows that are equal in ``column``, which has no nulls, keep the first."""
-        compared = self.previous(_repeated=column).frame
-        return replace(self, frame=compared.where(f"NOT {column} <=> _repeated").drop("_repeated"))
+    def first_of_each(self, *columns: str) -> Self:
+        """Of consecutive rows that are equal in ``columns``, never null, keep the first."""
+        before = {f"_previous_{column}": column for column in columns}
+        is_new = " OR ".join(f"NOT {previous} <=> {column}" for previous, column in before.items())
+        return replace(self, frame=self.previous(**before).frame.where(is_new).drop(*before))
 
-    def running_max(self, name: str, value: Column) -> Sequences:
+    def running_max(self, name: str, value: Column) -> Self:
         """Add the greatest non-null ``value`` up to and including each row."""
         return self._running(name, value, F.max, F.greatest)
 
-    def running_sum(self, name: str, value: Column) -> Sequences:
+    def running_sum(self, name: str, value: Column) -> Self:
         """Add the sum of ``value`` up to and including each row, null counting as 0."""
-        return self._running(name, value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+        return self._running(name, F.zeroifnull(value), F.sum, lambda a, b: a + F.zeroifnull(b))
 
-    def numbered(self, name: str) -> Sequences:
+    def numbered(self, name: str) -> Self:
         """Add each row's position in its group, from 1."""
         return self.running_sum(name, F.lit(1))
 
-    def _running(
-        self,
-        name: str,
-        value: Column,
-        aggregate: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> Sequences:
-        def before(column: Column, window: WindowSpec) -> Column:
-            return aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-        frame = self._look_back(name, value, aggregate(value), before, combine)
-        return replace(self, frame=frame.withColumn(name, combine(F.col(name), value)))
-
-    def _look_back(
-        self,
-        name: str,
-        value: Column,
-        of_slice: Column,
-        before: Callable[[Column, WindowSpec], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        """Apply ``before`` within slices and to their ``of_slice`` summaries, and combine both."""
-        partition = [*self.keys, _SLICE] if self.is_sliced else self.keys
-        window = Window.partitionBy(*partition).orderBy(*self.order)
-        within = self.frame.withColumn(name, before(value, window))
-        if not self.is_sliced:
-            return within
-        across = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        carried = (
-            self.frame.where(F.isnotnull(_SLICE))
-            .groupBy(*partition)
-            .agg(of_slice.alias("_carried"))
-            .withColumn("_carried", before(F.col("_carried"), across))
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
+
+    def _running(self, name: str, value: Column, aggregate: Aggregate, _: Combine) -> Self:
+        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return replace(self, frame=self.frame.withColumn(name, aggregate(value).over(so_far)))
+
+
+class _SlicedSequences(Sequences):
+    """Ordered groups in which the rows of the crowded ones carry the number of their slice."""
+
+    def previous(self, back: int = 1, /, **columns: str) -> Self:
+        ranked = self.frame.withColumn("_rank", F.row_number().over(self._window()))
+        values = F.struct(*(F.col(source).alias(name) for name, source in columns.items()))
+        # The rows that the first few of a slice look back to are all at the edge of some slice.
+        is_head = F.col("_rank") <= back
+        heads = (
+            ranked.where(F.isnotnull(_SLICE))
+            .withColumn("_is_tail", F.lead(_SLICE, back).over(self._window()).isNull())
+            .where(is_head | F.col("_is_tail"))
+            .withColumn("_carried", F.lag(values, back).over(self._across_slices("_rank")))
+            .where(is_head)
         )
-        return (
-            join_groups(within, stage(carried), partition, "left")
-            .withColumn(name, combine(F.col(name), F.col("_carried")))
-            .drop("_carried")
+        within = ranked.withColumn("_within", F.lag(values, back).over(self._window()))
+        found = {name: F.coalesce("_within", "_carried")[name] for name in columns}
+        joined = self._with_carried(within, heads, "_rank").withColumns(found)
+        return replace(self, frame=joined.drop("_rank", "_within", "_carried"))
+
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+
+    def _running(self, name: str, value: Column, aggregate: Aggregate, combine: Combine) -> Self:
+        earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
+        summaries = (
+            self.frame.where(F.isnotnull(_SLICE))
+            .groupBy(*self.keys, _SLICE)
+            .agg(aggregate(value).alias("_of_slice"))
+            .withColumn("_carried", aggregate(F.col("_of_slice")).over(earlier))
         )
+        within = super()._running(name, value, aggregate, combine).frame
+        combined = combine(F.col(name), F.col("_carried"))
+        joined = self._with_carried(within, summaries).withColumn(name, combined)
+        return replace(self, frame=joined.drop("_carried"))
+
+    def _across_slices(self, *then: str) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(_SLICE, *then)
+
+    def _with_carried(self, rows: DataFrame, summary: DataFrame, *more_keys: str) -> DataFrame:
+        keys = [*self.keys, _SLICE, *more_keys]
+        return join_groups(rows, stage(summary.select(*keys, "_carried")), keys, "left")

@@ -18,3 +18,9 @@ def is_small(frame: DataFrame) -> bool:
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
     stored = sum(sources.apply(i).computeStats().sizeInBytes() for i in range(sources.size()))
     return stored <= group_limit(frame.sparkSession) * _STORED_BYTES_PER_ROW
+
+
+def on_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
+    """Spread a small frame by ``keys`` before a costly step. By its bytes it would get one task."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, *keys) if is_small(frame) else frame

@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows here are few bytes but much work, so even a small shuffle is worth several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Most collected groups are a few dozen numbers; the default of 128 groups forces a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
     # A job that runs every minute reuses its compiled code only if the cache holds all of it.

@@ -32,7 +32,7 @@ class PingLog(PartitionedTable):
 
     def add(self, pings: DataFrame, progress: Progress | None = None) -> None:
         """Append pings as they are, repeats and all."""
-        self.append(_as_log_rows(pings), progress)
+        self.replace((), _as_log_rows(pings), progress, is_ordered=True)
 
     def add_frames(self, reports: DataFrame) -> None:
         """Append the reports of those frames that the log does not hold yet."""

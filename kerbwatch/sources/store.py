@@ -24,6 +24,7 @@ from kerbwatch.filesystem import Location
 from kerbwatch.scale.concurrent import side_by_side
 from kerbwatch.scale.joins import join_groups
 from kerbwatch.scale.scratch import stage
+from kerbwatch.scale.sizes import is_small
 
 logger = logging.getLogger(__name__)
 
@@ -192,14 +193,23 @@ class PartitionedTable(Store):
         return progress is not None and self.commit.progress.get(progress[0], -1) >= progress[1]
 
     def replace(
-        self, partitions: Collection[str], rows: DataFrame, progress: Progress | None = None
+        self,
+        partitions: Collection[str],
+        rows: DataFrame,
+        progress: Progress | None = None,
+        is_ordered: bool = False,
     ) -> None:
-        """Empty ``partitions`` and add ``rows`` in one step, unless ``progress`` was applied."""
+        """Empty ``partitions`` and add ``rows`` in one step, unless ``progress`` was applied.
+
+        ``is_ordered`` says that the rows come roughly in partition order, which saves a shuffle.
+        """
         if self.has_applied(progress):
             return
         write = uuid4().hex
-        # Rebalancing gives files of even size and spreads a large partition over many tasks.
-        laid_out = rows.withColumn("part", self._partitioning).hint("rebalance", "part")
+        laid_out = rows.withColumn("part", self._partitioning)
+        if not is_ordered or is_small(rows):
+            # Rebalancing gives files of even size and spreads a large partition over many tasks.
+            laid_out = laid_out.hint("rebalance", "part")
         laid_out.write.partitionBy("part").parquet(f"{self.path}/data/{write}")
         parts = {name: kept for name, kept in self.commit.parts.items() if name not in partitions}
         for folder in self._written(write):

@@ -1,22 +1,39 @@
-"""Read unpacked timetable packages from disk as numbered lines."""
+"""Read GTFS packages from disk in the form of the ``schedule_lines`` table."""
 
-from collections.abc import Sequence
+import io
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import islice
+from zipfile import ZipFile
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.scale.joins import join_groups
 from kerbwatch.scale.scratch import stage
+from kerbwatch.sources.schemas import SCHEDULE_LINES
 
+_LINES_PER_BATCH = 20_000
 
-def read_package_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The ``.txt`` files of GTFS folders in the form of the ``schedule_lines`` table.
 
-    Each folder, which may be a glob, is one package; ``package_id`` is a hash of its path. A large
-    file is read in blocks by many tasks. Lines are numbered within their block and then shifted by
-    the line count of the blocks before it.
+def read_package_lines(spark: SparkSession, packages: Sequence[str]) -> DataFrame:
+    """The numbered lines of the ``.txt`` files in packages, each a ``.zip`` file or a folder.
+
+    Paths may be globs. ``package_id`` is a hash of a package's path.
+    """
+    zipped = [path for path in packages if path.endswith(".zip")]
+    unpacked = [path for path in packages if path not in zipped]
+    readers = ((_read_archives, zipped), (_read_folders, unpacked))
+    return reduce(DataFrame.unionByName, (read(spark, paths) for read, paths in readers if paths))
+
+
+def _read_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """A large file is read in blocks by many tasks.
+
+    Lines are numbered within their block, and then shifted by the line count of earlier blocks.
     """
-    text = spark.read.text(list(folders), lineSep="\n", pathGlobFilter="*.txt")
+    text = spark.read.text(folders, lineSep="\n", pathGlobFilter="*.txt")
     lines = stage(
         text.selectExpr(
             "_metadata.file_path AS path",
@@ -37,3 +54,29 @@ def read_package_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame
         "lines_before + position - first_position + 1 AS line_no",
         "line_text",
     )
+
+
+def _read_archives(spark: SparkSession, archives: list[str]) -> DataFrame:
+    """A zip file cannot be split, so one task unpacks each. Spark reads those of up to 2 GB."""
+    files = spark.read.format("binaryFile").load(archives)
+    packages = files.select(F.xxhash64("path").alias("package_id"), "content")
+    return stage(packages.mapInArrow(_unpack, SCHEDULE_LINES))
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for package in (row for batch in batches for row in batch.to_pylist()):
+        lines = _lines_of(package["package_id"], package["content"])
+        while some := list(islice(lines, _LINES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some)
+
+
+def _lines_of(package_id: int, content: bytes) -> Iterator[dict]:
+    with ZipFile(io.BytesIO(content)) as archive:
+        for name in (name for name in archive.namelist() if name.endswith(".txt")):
+            for line_no, line in enumerate(archive.open(name), 1):
+                yield {
+                    "package_id": package_id,
+                    "file_name": name,
+                    "line_no": line_no,
+                    "line_text": line.removesuffix(b"\n").decode(errors="replace"),
+                }

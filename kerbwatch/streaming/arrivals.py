@@ -11,12 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbwatch.functions.clock import minutes_between
 from kerbwatch.operators import arrivals, feed, punctuality
 from kerbwatch.operators.arrivals import ACTUAL, ARRIVAL, ARRIVAL_ORDER, STOP_SERVICE
 from kerbwatch.operators.pings import tracked
 from kerbwatch.operators.runs import VISIT
 from kerbwatch.rules import DEFAULT_RULES, Rules
-from kerbwatch.scale.scratch import stage
+from kerbwatch.scale.scratch import stage, stage_if_large
+from kerbwatch.scale.sequences import in_order
 from kerbwatch.sources.store import PartitionedTable, Progress, by_hour, shift_hour
 from kerbwatch.sources.warehouse import Warehouse
 from kerbwatch.streaming.batches import StreamJob, backlog, catch_up
@@ -43,7 +45,9 @@ def hourly_delays(
     """Keep arrival counts, on-time counts and the median delay per route and hour."""
 
     def build(seen: DataFrame) -> DataFrame:
-        return punctuality.hourly_delays(arrivals.score_arrivals(seen, stop_times, rules), rules)
+        scored = arrivals.score_arrivals(seen, stop_times, rules)
+        delays = stage_if_large(scored.select("route_id", ACTUAL, "delay_minutes"))
+        return punctuality.hourly_delays(delays, rules)
 
     update = partial(catch_up, build=build)
     return _derived_job("hourly_delays", "performance_hour", update, pings, warehouse, rules)
@@ -56,17 +60,12 @@ def headways(
 
     def update(table: PartitionedTable, seen: PartitionedTable) -> None:
         changed, progress = backlog(table, seen)
-        # An arrival needs its predecessor from earlier that day, and is one to a later arrival.
-        same_days = _hours_around(seen, changed)
-        stale = [hour for hour in {*changed, *same_days} if hour >= changed[0]]
-        calls = (
-            arrivals.score_arrivals(seen.read(same_days), stop_times, rules)
-            .where("stop_id IS NOT NULL")
-            .select(*STOP_SERVICE, "trip_id", "stop_sequence", ACTUAL)
-            .distinct()
-        )
-        spaced = arrivals.with_headways(calls, "headway_minutes", ARRIVAL_ORDER)
-        table.replace(stale, spaced.where(by_hour(ACTUAL).isin(stale)), progress)
+        # A changed arrival may precede any later one of its day. Earlier hours stand as they are.
+        same_days = {*changed, *_hours_around(seen, changed)}
+        stale = {hour for hour in same_days if hour >= changed[0]}
+        scored = arrivals.score_arrivals(seen.read(stale), stop_times, rules)
+        settled = None if table.is_new else table.read(same_days - stale)
+        table.replace(stale, _headways_after(settled, scored), progress)
 
     return _derived_job("headways", ACTUAL, update, pings, warehouse, rules)
 
@@ -112,6 +111,23 @@ def delay_alerts(
     return _derived_job("delay_alerts", ACTUAL, update, reports, warehouse, rules)
 
 
+def _headways_after(settled: DataFrame | None, scored: DataFrame) -> DataFrame:
+    """The distinct ``scored`` arrivals with their headways, which go on from ``settled`` ones."""
+    calls = scored.where("stop_id IS NOT NULL").select(
+        *STOP_SERVICE, "trip_id", "stop_sequence", ACTUAL
+    )
+    if settled is not None:
+        last_seen = settled.groupBy(*STOP_SERVICE).agg(F.max(ACTUAL).alias(ACTUAL))
+        calls = calls.unionByName(last_seen, allowMissingColumns=True)
+    return (
+        in_order(stage_if_large(calls), STOP_SERVICE, ARRIVAL_ORDER, copies_matter=False)
+        .first_of_each(*ARRIVAL_ORDER)
+        .previous(before=ACTUAL)
+        .rows.where("trip_id IS NOT NULL")
+        .select(*calls.columns, minutes_between("before", ACTUAL).alias("headway_minutes"))
+    )
+
+
 def _sightings(pings: DataFrame) -> DataFrame:
     return tracked(pings).select("trip_id", "route_id", "current_stop_sequence", "ping_timestamp")
 
@@ -152,11 +168,10 @@ def _record_earliest(table: PartitionedTable, sighted: DataFrame) -> None:
         return
     sighted = stage(sighted)
     stored = table.read(_hours_around(table, table.partitions_of(sighted)))
-    changes = stage(
-        sighted.join(stored.withColumnRenamed(ACTUAL, "replaced"), list(ARRIVAL), "left").where(
-            f"replaced IS NULL OR {ACTUAL} < replaced"
-        )
-    )
+    # The semi join lets a small batch filter a day of stored arrivals without shuffling them.
+    known = stored.join(sighted, list(ARRIVAL), "left_semi").withColumnRenamed(ACTUAL, "replaced")
+    is_news = f"replaced IS NULL OR {ACTUAL} < replaced"
+    changes = stage(sighted.join(known, list(ARRIVAL), "left").where(is_news))
     times = changes.select(F.explode(F.array(ACTUAL, "replaced")).alias(ACTUAL)).dropna()
     touched = table.partitions_of(times)
     unchanged = table.read(touched).join(changes, list(ARRIVAL), "left_anti")

@@ -124,7 +124,9 @@ def _pings_of(day: datetime, dice: _Dice) -> list[dict]:
         local = day.replace(hour=8, tzinfo=ZoneInfo(DEFAULT_RULES.zone), fold=1)
         start = (local + timedelta(minutes=departure)).astimezone(UTC).replace(tzinfo=None)
         vehicle, delay = f"V{route}{departure % 2}", dice.mostly(0, _ODD_DELAYS, 0.1)
-        jam, label = dice.mostly(None, (3, 3, 5), 0.25), dice.mostly(trip_id, ("extra",))
+        label = dice.mostly(trip_id, ("extra",))
+        # The eight o'clock runs get stuck at the same stop every day.
+        jam = 6 if departure == 0 else dice.mostly(None, (3, 5), 0.2)
         for n in range(_STOPS):
             # The last runs of the log are still under way.
             if day == _DAYS[-1] and departure + 2 * n > _DEPARTURES[-1]:

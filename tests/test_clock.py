@@ -52,6 +52,7 @@ def test_scheduled_instant(spark, day, hours, expected):
     ("moment", "day", "hour"),
     [
         ("2024-01-02 07:59:59.999999", date(2024, 1, 1), 23),
+        ("1969-12-31 07:59:59.5", date(1969, 12, 30), 23),
         ("2024-01-02 08:00:00", date(2024, 1, 2), 0),
         ("2024-11-03 08:30:00", date(2024, 11, 3), 1),
         ("2024-11-03 09:30:00", date(2024, 11, 3), 1),

@@ -2,12 +2,16 @@
 
 import math
 from collections import Counter
+from collections.abc import Sequence
+from itertools import combinations, pairwise
 
 import pytest
+from hypothesis import given
+from hypothesis.strategies import integers, lists, tuples
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import seconds_between
-from kerbwatch.operators import trip_matching
+from kerbwatch.operators import map_matching, trip_matching
 from kerbwatch.reports import delays, vehicles
 from kerbwatch.sources.inputs import DataFolder
 from tests.support.compare import values
@@ -58,6 +62,18 @@ def drive(start: float, **labels: str) -> list[dict]:
     ]
 
 
+@given(lists(tuples(integers(1, 6), integers(1, 6)), max_size=8, unique=True))
+def test_the_forward_chain_is_the_heaviest_of_all(entries):
+    def weight(chain: Sequence[tuple[int, int]]) -> int:
+        goes_forward = all(here[0] <= there[0] for here, there in pairwise(chain))
+        return sum(entry[1] for entry in chain) if goes_forward else -1
+
+    places, weights = [entry[0] for entry in entries], [entry[1] for entry in entries]
+    chosen = [entries[index] for index in map_matching.heaviest_forward_chain(places, weights)]
+    chains = (chain for size in range(len(entries) + 1) for chain in combinations(entries, size))
+    assert weight(chosen) == max(map(weight, chains))
+
+
 def test_stops_are_passed_at_the_true_time_in_both_directions(any_spark, data):
     pings = drive(2) + drive(952, trip_id="across midnight")
     pings[4] |= {"latitude": 38.0}

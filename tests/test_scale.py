@@ -50,9 +50,17 @@ def test_percentiles_are_exact_whatever_the_distribution(any_spark):
             assert row[name] == pytest.approx(expected, abs=1e-15 * max(present, default=0))
 
 
+def test_weighted_rows_count_as_often_as_their_weight(any_spark):
+    numbers = numbers_by_key(any_spark, {"k": [37.3 + n * 1e-6 for n in range(1, 41)]})
+    weighted = numbers.withColumn("n", F.expr("bigint(round((x - 37.3) * 1e6))"))
+    (row,) = summarise(weighted, ["key"], weight="n", p15=("x", 0.15)).collect()
+    assert row.p15 == np.quantile([x for _, x, n in weighted.collect() for _ in range(n)], 0.15)
+
+
 def test_bands_are_refined_until_a_task_can_hold_them(cramped_spark):
     tight = numbers_by_key(cramped_spark, {"k": [37.3 + n * 1e-12 for n in range(2000)]})
-    (band,) = percentiles._narrow_bands(tight, ["key"], {"median": ("x", 0.5)}).collect()
+    summary = percentiles._Summary(["key"], [], {"median": ("x", 0.5)})
+    (band,) = summary.narrow_bands(tight).collect()
     assert band["_rows"] <= group_limit(cramped_spark)
 
 

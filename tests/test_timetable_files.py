@@ -3,6 +3,7 @@
 import csv
 import io
 from itertools import pairwise, product
+from zipfile import ZipFile
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -71,15 +72,16 @@ def test_names_survive_a_round_trip_through_csv(spark, quoting):
     assert by_key(loaded, "stop_id", "stop_name") == dict(stops)
 
 
-def test_lines_on_disk_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
-    lines = [f"line {n}\r" if n % 7 else "" for n in range(1, 601)]
-    for package in ("north", "south"):
-        (tmp_path / package).mkdir()
-        (tmp_path / package / "stops.txt").write_bytes("\n".join(lines).encode())
+def test_zipped_and_unpacked_packages_give_the_same_numbered_lines(spark, tmp_path):
+    lines = [f"líne {n}\r" if n % 7 else "" for n in range(1, 601)]
+    (tmp_path / "north").mkdir()
+    (tmp_path / "north/stops.txt").write_bytes("\n".join(lines).encode())
+    with ZipFile(tmp_path / "south.zip", "w") as archive:
+        archive.writestr("stops.txt", "\n".join(lines))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
 
-    read = read_package_lines(session, [f"{tmp_path}/*"])
+    read = read_package_lines(session, [f"{tmp_path}/north", f"{tmp_path}/*.zip"])
 
     assert values(read, "line_no", "line_text") == sorted(2 * list(enumerate(lines, 1)))
     assert read.select("package_id", "file_name").distinct().count() == 2
