@@ -1 +1 @@
-"""Column expressions. All are built from Spark functions and run in the JVM."""
+"""Column expressions, and the two helpers that run inside tasks: feed decoding and projection."""

@@ -7,6 +7,7 @@ stop is interpolated between the positions on either side of it.
 
 from bisect import bisect_right
 from collections.abc import Sequence
+from functools import partial
 from math import isclose
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import seconds_between
 from kerbwatch.operators.arrivals import SCHEDULED
-from kerbwatch.operators.paths import cell_sizes, path_pieces, piece_grid, project_nearby
+from kerbwatch.operators.paths import TripPaths
 from kerbwatch.operators.traces import (
     TRACE,
     TRACE_FIXES,
@@ -25,8 +26,7 @@ from kerbwatch.operators.traces import (
     with_nearest_schedule,
 )
 from kerbwatch.rules import DEFAULT_RULES, Rules
-from kerbwatch.scale.joins import as_lookup, join_groups
-from kerbwatch.scale.scratch import stage
+from kerbwatch.scale.joins import join_groups
 
 # A vehicle has reached a stop when it is this close, which allows for receiver noise.
 _AT_STOP_M = 15.0
@@ -49,21 +49,15 @@ def matched_arrivals(
     ``bracket_seconds`` is the time between the two positions behind an estimate, and so bounds
     its error. Nothing is estimated beyond the ends of a trace.
     """
-    pieces = stage(path_pieces(shape_points))
-    sizes = cell_sizes(pieces)
-    grid = as_lookup(piece_grid(pieces, sizes, radius_m))
-    shapes = as_lookup(trips.select("trip_id", "shape_id").distinct().join(sizes, "shape_id"))
-
-    def candidates(points: DataFrame) -> DataFrame:
-        return project_nearby(join_groups(points, shapes, ["trip_id"]), grid, radius_m)
-
+    traffic = pings.select("trip_id").union(stop_times.select("trip_id"))
+    candidates = partial(TripPaths(trips, shape_points, traffic).passes, radius_m=radius_m)
     calls = (
         placed_calls(stop_times, stops)
         .withColumnsRenamed({"stop_lat": "lat", "stop_lon": "lon"})
-        .withColumn("stretch", F.floor(F.col("stop_sequence") / TRACE_FIXES))
+        .withColumn("leg", F.floor(F.col("stop_sequence") / TRACE_FIXES))
     )
     stops_along = _in_driving_order(
-        candidates(calls), ["trip_id", "stretch"], "stop_sequence", "stop_id", "arrival_seconds"
+        candidates(calls), ["trip_id", "leg"], "stop_sequence", "stop_id", "arrival_seconds"
     )
     traces = _in_driving_order(candidates(trace_fixes(pings)), TRACE, "fetch_time")
     passes = _passes(_on_best_shape(traces), stops_along)

@@ -1,32 +1,24 @@
-"""Measure positions against the straight pieces that route shapes are made of.
+"""Measure positions against the paths that their trips are meant to follow."""
 
-Positions are rows with ``lat``, ``lon``, a ``shape_id`` and that shape's ``cell_degrees``.
-Distances are taken in a flat plane centred on the position. A position is not compared with all
-pieces of its shape: a grid finds the pieces close by, and a tree of bounding boxes finds the
-nearest one at any distance.
-"""
+import math
+from collections.abc import Callable
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.geo import (
-    METRES_PER_DEGREE,
-    great_circle_m,
-    is_on_earth,
-    metres_per_degree_east,
-    nearest_on_piece,
-)
+from kerbwatch.functions.geo import great_circle_m, is_on_earth
+from kerbwatch.functions.polyline import close_passes, least_distances
 from kerbwatch.operators.shapes import POINT_ORDER, usable_points
+from kerbwatch.scale.concurrent import side_by_side
 from kerbwatch.scale.joins import as_lookup, join_groups
-from kerbwatch.scale.scratch import stage
+from kerbwatch.scale.scratch import stage, stage_if_large
 from kerbwatch.scale.sequences import in_order
+from kerbwatch.scale.sizes import group_limit
 
-_SMALLEST_CELL_DEGREES = 0.002
-_MOST_CELLS_PER_PIECE = 4
-_GRID_MAX_LATITUDE = 89.0
-_TREE_FANOUT = 32
+_BATCH = ["shape_id", "stretch", "share"]
+# Geometry is more work per row than sorting, so a batch holds only this part of the group limit.
+_BATCH_SIZE = 0.2
 
 
 def path_pieces(shape_points: DataFrame) -> DataFrame:
@@ -34,7 +26,7 @@ def path_pieces(shape_points: DataFrame) -> DataFrame:
     points = usable_points(shape_points).groupBy("shape_id", *POINT_ORDER).count()
     length = great_circle_m("lat0", "lon0", "shape_pt_lat", "shape_pt_lon")
     return (
-        in_order(points, ["shape_id"], POINT_ORDER)
+        in_order(stage_if_large(points), ["shape_id"], POINT_ORDER)
         .previous(lat0="shape_pt_lat", lon0="shape_pt_lon")
         .numbered("piece")
         .running_sum("end_m", length)
@@ -54,172 +46,89 @@ def path_pieces(shape_points: DataFrame) -> DataFrame:
     )
 
 
-def cell_sizes(pieces: DataFrame) -> DataFrame:
-    """The ``cell_degrees`` of each shape's grid: it grows with the average piece.
-
-    A grid therefore holds a bounded number of rows per piece, however far apart the points lie.
-    """
-    average = F.avg(F.when(_lies_on_earth(), _extent()))
-    size = F.greatest(average / _MOST_CELLS_PER_PIECE, F.lit(_SMALLEST_CELL_DEGREES))
-    return stage(pieces.groupBy("shape_id").agg(size.alias("cell_degrees")))
-
-
-def piece_grid(pieces: DataFrame, sizes: DataFrame, radius_m: float) -> DataFrame:
-    """Each piece under every grid ``cell`` that has a point within ``radius_m`` of it.
+class TripPaths:
+    """Brings positions together with the pieces of their trip's shapes, in bounded batches.
 
-    A piece is walked in steps of one cell, so a long diagonal does not fill its bounding box.
+    Positions are distinct rows with ``trip_id``, ``lat`` and ``lon``. A long shape is cut into
+    stretches. The positions on a busy shape are dealt into shares, each with its own copy of the
+    pieces. ``traffic`` tells how busy a shape is: it has a ``trip_id`` row per position, or more.
     """
-    margin = radius_m / METRES_PER_DEGREE
-
-    def cells_around(axis: str, reach: str) -> Column:
-        ends = ", ".join(f"{axis}0 + ({axis}1 - {axis}0) * (step - {i}) / steps" for i in (0, 1))
-        low, high = F.expr(f"least({ends}) - {reach}"), F.expr(f"greatest({ends}) + {reach}")
-        return F.explode(F.sequence(_cell_index(low), _cell_index(high)))
 
-    polemost = F.least(F.greatest(F.abs("lat0"), F.abs("lat1")) + margin, F.lit(_GRID_MAX_LATITUDE))
-    return (
-        join_groups(pieces.where(_lies_on_earth()), sizes, ["shape_id"])
-        .withColumns(
-            {
-                "steps": _cell_index(_extent()) + 1,
-                "north": F.lit(margin),
-                "east": margin / F.cos(F.radians(polemost)),
-            }
+    def __init__(self, trips: DataFrame, shape_points: DataFrame, traffic: DataFrame):
+        size = math.ceil(group_limit(trips.sparkSession) * _BATCH_SIZE)
+        listed = trips.select("trip_id", "shape_id").distinct()
+        busyness = (
+            listed.join(traffic.groupBy("trip_id").count(), "trip_id")
+            .groupBy("shape_id")
+            .agg(F.ceil(F.sum("count") / size).alias("shares"))
+        )
+        stretch = F.expr(f"piece DIV {size}")
+        shares, pieces = side_by_side(
+            trips.sparkSession,
+            lambda: stage(busyness),
+            lambda: stage(path_pieces(shape_points).withColumn("stretch", stretch)),
+        )
+        each_share = F.expr("explode(sequence(0, shares - 1))")
+        self._pieces = join_groups(pieces, shares, ["shape_id"]).withColumn("share", each_share)
+
+        stretches = pieces.select("shape_id", "stretch").distinct().join(shares, "shape_id")
+        of_trips = listed.join(stretches, "shape_id")
+        counts = of_trips.groupBy("trip_id").agg(F.count("*").alias("stretches"))
+        self._stretches = as_lookup(join_groups(of_trips, counts, ["trip_id"]))
+
+    def strays(self, positions: DataFrame, tolerance_m: float) -> DataFrame:
+        """The positions beyond ``tolerance_m`` from all their trip's paths, with ``distance_m``."""
+
+        def far_ones(batch: pa.Table, pieces: pa.Table) -> pa.Table:
+            distances = least_distances(batch, pieces)
+            return batch.append_column("distance_m", [distances]).filter(distances > tolerance_m)
+
+        return (
+            self._measure(positions, far_ones, "distance_m")
+            .groupBy(*positions.columns, "stretches")
+            .agg(F.count("*").alias("far_from"), F.min("distance_m").alias("distance_m"))
+            .where("far_from = stretches")
+            .select(*positions.columns, "distance_m")
         )
-        .withColumn("step", F.explode(F.sequence(F.lit(1), "steps")))
-        .withColumn("row", cells_around("lat", "north"))
-        .withColumn("col", cells_around("lon", "east"))
-        .select(*pieces.columns, _cell(F.col("row"), F.col("col")).alias("cell"))
-        .distinct()
-    )
 
+    def passes(self, positions: DataFrame, radius_m: float) -> DataFrame:
+        """A row per position and pass of a path by it: ``shape_id``, ``along_m``, ``offset_m``."""
 
-def project_nearby(positions: DataFrame, grid: DataFrame, radius_m: float) -> DataFrame:
-    """A row per position and piece within reach: metres ``along_m`` the shape and ``offset_m``."""
-    fraction, distance = _nearest_point()
-    along = F.col("start_m") + fraction * F.col("length_m")
-    return (
-        _placed(positions)
-        .join(grid, ["shape_id", "cell"])
-        .select(*positions.columns, along.alias("along_m"), distance.alias("offset_m"))
-        .where(F.col("offset_m") <= radius_m)
-    )
+        def near_ones(batch: pa.Table, pieces: pa.Table) -> pa.Table:
+            found = close_passes(batch, pieces, radius_m)
+            start, length = (pieces[c].to_numpy()[found.piece] for c in ("start_m", "length_m"))
+            return (
+                batch.take(found.position)
+                .append_column("along_m", [start + found.fraction * length])
+                .append_column("offset_m", [found.distance_m])
+            )
 
+        return self._measure(positions, near_ones, "along_m", "offset_m")
 
-def distance_to_shape(positions: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The distinct ``positions``, each with its exact ``distance_m`` from its shape.
+    def _measure(
+        self, positions: DataFrame, measure: Callable[[pa.Table, pa.Table], pa.Table], *added: str
+    ) -> DataFrame:
+        """Apply ``measure``, which appends the ``added`` doubles, to each batch and its pieces."""
 
-    Consecutive pieces are boxed, and boxes are boxed in turn. On the way down, a box is opened
-    only if it is no farther away than some point already known to be on the shape.
-    """
-    keys = positions.columns
-    last_piece = pieces.agg(F.max("piece")).first()[0] or 0
-    box_size = 1
-    while box_size * _TREE_FANOUT <= last_piece:
-        box_size *= _TREE_FANOUT
-
-    open_boxes = _placed(positions.distinct()).withColumn("parent", F.lit(0).cast("long"))
-    while box_size > 1:
-        open_boxes = _open_promising(open_boxes, _boxes(pieces, box_size), keys)
-        box_size //= _TREE_FANOUT
-    leaves = pieces.withColumn("parent", F.expr(f"piece DIV {_TREE_FANOUT}"))
-    _, distance = _nearest_point()
-    return (
-        open_boxes.join(leaves, ["shape_id", "parent"])
-        .groupBy(*keys)
-        .agg(F.min(distance).alias("distance_m"))
-    )
+        def measure_batch(batch: pa.Table, pieces: pa.Table) -> pa.Table:
+            return measure(batch, pieces.sort_by("piece")) if len(batch) else pa.table({})
+
+        share = F.pmod(F.xxhash64(*positions.columns), "shares")
+        batches = join_groups(positions, self._stretches, ["trip_id"]).withColumn("share", share)
+        schema = batches.withColumns(dict.fromkeys(added, F.lit(0.0))).schema.toNullable()
+        paired = batches.groupBy(*_BATCH).cogroup(self._pieces.groupBy(*_BATCH))
+        return paired.applyInArrow(measure_batch, schema)
 
 
 def off_route_pings(
     tracked: DataFrame, trips: DataFrame, shape_points: DataFrame, tolerance_m: float = 100.0
 ) -> DataFrame:
     """The distinct pings that are farther than ``tolerance_m`` from every path of their trip."""
-    pieces = stage(path_pieces(shape_points))
-    sizes = cell_sizes(pieces)
-    paths = trips.select("trip_id", "shape_id").distinct().join(sizes, "shape_id")
-    path_counts = paths.groupBy("trip_id").agg(F.count("*").alias("paths"))
-    counted_paths = as_lookup(join_groups(paths, path_counts, ["trip_id"]))
-
-    ping = ["vehicle_id", "ping_timestamp", "trip_id", "lat", "lon"]
-    on_earth = (
+    positions = (
         tracked.withColumnsRenamed({"vehicle_lat": "lat", "vehicle_lon": "lon"})
         .where(is_on_earth("lat", "lon"))
-        .select(*ping)
-    )
-    positions = join_groups(on_earth, counted_paths, ["trip_id"])
-    strays = _not_near(positions, piece_grid(pieces, sizes, tolerance_m), tolerance_m)
-    return (
-        distance_to_shape(strays, pieces)
-        .groupBy(*ping, "paths")
-        .agg(F.count("*").alias("paths_left"), F.min("distance_m").alias("distance_m"))
-        .where((F.col("paths_left") == F.col("paths")) & (F.col("distance_m") > tolerance_m))
-        .select(*ping, "distance_m")
-        .withColumnsRenamed({"lat": "vehicle_lat", "lon": "vehicle_lon"})
-    )
-
-
-def _lies_on_earth() -> Column:
-    return is_on_earth("lat0", "lon0") & is_on_earth("lat1", "lon1")
-
-
-def _extent() -> Column:
-    return F.expr("greatest(abs(lat1 - lat0), abs(lon1 - lon0))")
-
-
-def _cell_index(degrees: Column) -> Column:
-    return F.floor(degrees / F.col("cell_degrees"))
-
-
-def _cell(row: Column, col: Column) -> Column:
-    return row * 2**32 + col
-
-
-def _placed(positions: DataFrame) -> DataFrame:
-    cell = _cell(_cell_index(F.col("lat")), _cell_index(F.col("lon")))
-    return positions.withColumns({"cell": cell, "east_scale": metres_per_degree_east("lat")})
-
-
-def _metres(east_degrees: str, north_degrees: str) -> tuple[Column, Column]:
-    return F.expr(f"({east_degrees}) * east_scale"), F.expr(north_degrees) * METRES_PER_DEGREE
-
-
-def _nearest_point() -> tuple[Column, Column]:
-    start, extent = _metres("lon0 - lon", "lat0 - lat"), _metres("lon1 - lon0", "lat1 - lat0")
-    return nearest_on_piece(*start, *extent)
-
-
-def _not_near(positions: DataFrame, grid: DataFrame, radius_m: float) -> DataFrame:
-    _, distance = _nearest_point()
-    theirs = grid.withColumnsRenamed({"shape_id": "piece_shape", "cell": "piece_cell"})
-    is_near = F.expr("shape_id = piece_shape AND cell = piece_cell") & (distance <= radius_m)
-    return _placed(positions).join(theirs, is_near, "left_anti").select(*positions.columns)
-
-
-def _boxes(pieces: DataFrame, size: int) -> DataFrame:
-    """The bounds of every ``size`` consecutive pieces, and one point that lies on them."""
-    return (
-        pieces.groupBy("shape_id", F.expr(f"piece DIV {size} AS box"))
-        .agg(
-            F.expr("min(least(lat0, lat1)) AS south"),
-            F.expr("max(greatest(lat0, lat1)) AS north"),
-            F.expr("min(least(lon0, lon1)) AS west"),
-            F.expr("max(greatest(lon0, lon1)) AS east"),
-            F.expr("min_by(lat0, piece) AS sample_lat"),
-            F.expr("min_by(lon0, piece) AS sample_lon"),
-        )
-        .withColumn("parent", F.expr(f"box DIV {_TREE_FANOUT}"))
-    )
-
-
-def _open_promising(open_boxes: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
-    at_least = F.hypot(
-        *_metres("greatest(west - lon, lon - east, 0)", "greatest(south - lat, lat - north, 0)")
-    )
-    at_most = F.hypot(*_metres("sample_lon - lon", "sample_lat - lat"))
-    return (
-        open_boxes.join(children, ["shape_id", "parent"])
-        .withColumn("best_known", F.min(at_most).over(Window.partitionBy(*keys)))
-        .where(at_least <= F.col("best_known"))
-        .select(*keys, "east_scale", F.col("box").alias("parent"))
+        .select("vehicle_id", "ping_timestamp", "trip_id", "lat", "lon")
+        .distinct()
     )
+    strays = TripPaths(trips, shape_points, tracked).strays(positions, tolerance_m)
+    return strays.withColumnsRenamed({"lat": "vehicle_lat", "lon": "vehicle_lon"})

@@ -15,18 +15,32 @@ from kerbwatch.rules import DEFAULT_RULES, Rules
 _LONGEST_CLOCK = timedelta(hours=101)
 
 
-def runs_around(
+def runs_between(
     trips: DataFrame,
+    calls: DataFrame,
     calendar_dates: DataFrame,
     start: Column,
     end: Column,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The planned runs of every service date that can reach in between two instants."""
-    first = local_date(start - _LONGEST_CLOCK, rules.zone)
-    last = local_date(end, rules.zone)
-    days = service_days(calendar_dates).where(F.col("service_date").between(first, last))
-    return trips.join(days, "service_id").select(*RUN).distinct()
+    """The planned runs that overlap a period, with the ``starts_at`` and ``ends_at`` of each."""
+    first_day, last_day = (local_date(t, rules.zone) for t in (start - _LONGEST_CLOCK, end))
+    days = service_days(calendar_dates).where(F.col("service_date").between(first_day, last_day))
+    extents = calls.groupBy("trip_id").agg(
+        F.min("arrival_seconds").alias("first"), F.max("arrival_seconds").alias("last")
+    )
+    return (
+        trips.join(days, "service_id")
+        .select(*RUN)
+        .distinct()
+        .join(extents, "trip_id")
+        .select(
+            *RUN,
+            scheduled_instant("service_date", "first", rules.zone).alias("starts_at"),
+            scheduled_instant("service_date", "last", rules.zone).alias("ends_at"),
+        )
+        .where((F.col("ends_at") >= start) & (F.col("starts_at") <= end))
+    )
 
 
 def planned_runs(
@@ -37,22 +51,9 @@ def planned_runs(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The runs that lie wholly within the window, with ``starts_at`` and ``ends_at``."""
-    extents = (
-        timed_calls(stop_times)
-        .groupBy("trip_id")
-        .agg(F.min("arrival_seconds").alias("first"), F.max("arrival_seconds").alias("last"))
-    )
     start, end = instant(as_of) - rules.window, instant(as_of)
-    return (
-        runs_around(trips, calendar_dates, start, end, rules)
-        .join(extents, "trip_id")
-        .select(
-            *RUN,
-            scheduled_instant("service_date", "first", rules.zone).alias("starts_at"),
-            scheduled_instant("service_date", "last", rules.zone).alias("ends_at"),
-        )
-        .where((F.col("starts_at") >= start) & (F.col("ends_at") <= end))
-    )
+    runs = runs_between(trips, timed_calls(stop_times), calendar_dates, start, end, rules)
+    return runs.where((F.col("starts_at") >= start) & (F.col("ends_at") <= end))
 
 
 def missed_trips(planned: DataFrame, pings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -62,7 +63,7 @@ def missed_trips(planned: DataFrame, pings: DataFrame, rules: Rules = DEFAULT_RU
     shorter than any run's search period, so it has a ping in the period exactly if one of those
     two is.
     """
-    early, late = (timedelta(minutes=minutes) for minutes in rules.plausible_minutes)
+    early, late = rules.plausible_delays
     slot_length = (late - early) / 2
     sightings = pings.groupBy("trip_id", slot_number("fetch_time", slot_length).alias("slot")).agg(
         F.min("fetch_time").alias("first_seen"), F.max("fetch_time").alias("last_seen")

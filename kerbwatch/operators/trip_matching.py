@@ -14,14 +14,14 @@ from kerbwatch.functions.clock import (
 )
 from kerbwatch.functions.geo import great_circle_m
 from kerbwatch.operators.arrivals import SCHEDULED, is_plausible
-from kerbwatch.operators.service_delivery import runs_around
+from kerbwatch.operators.runs import RUN
+from kerbwatch.operators.service_delivery import runs_between
 from kerbwatch.operators.stop_zones import stops_within
 from kerbwatch.operators.traces import TRACE, placed_calls, trace_fixes, with_nearest_schedule
 from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.scale.concurrent import side_by_side
-from kerbwatch.scale.joins import join_groups
+from kerbwatch.scale.joins import as_lookup, join_groups
 from kerbwatch.scale.scratch import stage
-from kerbwatch.scale.sizes import on_all_cores
 
 # A vehicle on its reported trip is no farther than this from the stop it last reached.
 _FROM_REPORTED_STOP_M = 1000.0
@@ -62,12 +62,17 @@ def match_doubtful_traces(
     doubtful = traces.where("problem IS NOT NULL").drop("service_date")
 
     first, last = traces.agg(F.min("trace_start"), F.max("trace_end")).first()
-    open_runs = runs_around(trips, calendar_dates, instant(first), instant(last), rules).join(
+    early, late = rules.plausible_delays
+    period = instant(first) - late, instant(last) - early
+    open_runs = runs_between(trips, calls, calendar_dates, *period, rules).join(
         traces.where("problem IS NULL"), ["trip_id", "service_date"], "left_anti"
     )
     suspects = join_groups(fixes, doubtful.select(*TRACE), TRACE, "left_semi")
-    sightings = stage(stops_within(suspects, stops, _SIGHTING_M).select(*_SIGHTING))
-    open_calls = on_all_cores(calls, "trip_id").join(stage(open_runs), "trip_id")
+    sightings, open_calls = side_by_side(
+        pings.sparkSession,
+        lambda: stage(stops_within(suspects, stops, _SIGHTING_M).select(*_SIGHTING)),
+        lambda: calls.join(as_lookup(open_runs.select(*RUN)), "trip_id"),
+    )
     matches = _assign(_candidates(sightings, open_calls, rules))
     return doubtful.join(matches, list(TRACE), "left").select(
         "vehicle_id",
@@ -128,7 +133,7 @@ def _candidates(sightings: DataFrame, open_calls: DataFrame, rules: Rules) -> Da
 
     A sighting meets only the calls at its own stop and around its own time.
     """
-    early, late = (F.col(SCHEDULED) + timedelta(minutes=m) for m in rules.plausible_minutes)
+    early, late = (F.col(SCHEDULED) + delay for delay in rules.plausible_delays)
     due = (
         open_calls.withColumnsRenamed({"trip_id": _MATCH[0], "route_id": _MATCH[1]})
         .withColumn(SCHEDULED, scheduled_instant("service_date", "arrival_seconds", rules.zone))

@@ -29,5 +29,11 @@ class Rules:
     anomaly_iqr_factor: float = 1.5
     refresh_minute: int = 5
 
+    @property
+    def plausible_delays(self) -> tuple[timedelta, timedelta]:
+        """``plausible_minutes`` as durations."""
+        earliest, latest = self.plausible_minutes
+        return timedelta(minutes=earliest), timedelta(minutes=latest)
+
 
 DEFAULT_RULES = Rules()
