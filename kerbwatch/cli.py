@@ -9,7 +9,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatch.plans import jobs, sql_views, training
+from kerbwatch.plans import forecasting, jobs, sql_views
 from kerbwatch.plans.views import MartViews
 from kerbwatch.reports.catalog import REPORTS
 from kerbwatch.rules import DEFAULT_RULES, Rules
@@ -84,7 +84,7 @@ class Commands:
 
     def train(self) -> None:
         """Fit and store the delay forecast and the bottleneck risk model."""
-        training.train_models(self._warehouse, self._views())
+        forecasting.train_models(self._warehouse, self._views())
 
     def unused(self) -> None:
         """List the data folders that no table reads any more."""
@@ -94,7 +94,7 @@ class Commands:
     def sql(self) -> None:
         """Run Spark SQL on the stored tables and the views between them."""
         words = set(re.findall(r"\w+", self.options.statement.lower()))
-        sql_views.register_views(self._warehouse, words & sql_views.VIEW_NAMES, self._rules)
+        sql_views.register_views(self._warehouse, words, self._rules)
         self._emit(self.spark.sql(self.options.statement))
 
     def stream(self) -> None:
@@ -188,7 +188,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
     sql = job(Commands.sql)
-    sql.add_argument("statement", help=f"may select from {', '.join(sorted(sql_views.VIEW_NAMES))}")
+    sql.add_argument("statement", help=f"over any stored table, or {', '.join(sql_views.VIEWS)}")
 
     report = command(Commands.report)
     report.add_argument("name", choices=REPORTS, metavar="name", help="one of %(choices)s")

@@ -1,9 +1,11 @@
 """Estimate how likely a road segment is to see a bottleneck in a given hour."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import local_hour, start_of
+from kerbwatch.functions.clock import instant, local_hour, start_of
 from kerbwatch.models.regression import Fitted, Grouping, Regression
 from kerbwatch.operators.congestion import SEGMENT, UNDER_WAY
 from kerbwatch.rules import DEFAULT_RULES, Rules
@@ -50,6 +52,13 @@ def risk_examples(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return hours.selectExpr(*SEGMENT, "local_hour", "pings", "int(had_bottleneck) AS hit")
 
 
+def coming_hours(baselines: DataFrame, as_of: datetime | None, hours: int = 24) -> DataFrame:
+    """Each segment of ``baselines`` with each ``risk_hour`` that follows the one of ``as_of``."""
+    current = start_of("hour", instant(as_of))
+    following = F.array(*(current + timedelta(hours=n + 1) for n in range(hours)))
+    return baselines.where(UNDER_WAY).select(*SEGMENT, F.explode(following).alias("risk_hour"))
+
+
 def predict_risk(fitted: Fitted, hours: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``risk``, from 0 to 1. It depends on a row's segment and ``risk_hour`` alone."""
     return DESIGN.predict(fitted, _with_local_hour(hours, rules), "risk").drop("local_hour")

@@ -1,14 +1,20 @@
 """Predict a run's delay a few stops ahead, as its current delay plus the gain to expect."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import local_hour, minutes_between
+from kerbwatch.functions.clock import instant, local_hour, minutes_between
 from kerbwatch.functions.numbers import clipped
 from kerbwatch.models.regression import Fitted, Grouping, Regression
 from kerbwatch.operators.arrivals import ACTUAL, SCHEDULED
-from kerbwatch.operators.runs import RUN, VISIT, along_runs
+from kerbwatch.operators.runs import RUN, SEEN_WITHIN, VISIT, along_runs, with_planned_visits
 from kerbwatch.rules import DEFAULT_RULES, Rules
+from kerbwatch.scale.scratch import stage, stage_if_large
+from kerbwatch.scale.sequences import Sequences, in_order
+
+STOPS_AHEAD = 5
 
 # Breakdowns cannot be foreseen. Gains are clipped to this, so that they do not bend the fit.
 _USUAL_GAIN_MINUTES = 2.0
@@ -32,51 +38,84 @@ DESIGN = Regression(
 )
 
 
-def forecast_examples(
-    scored: DataFrame, rules: Rules = DEFAULT_RULES, stops_ahead: int = 5
+def forecast_examples(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each visit with what was known at its time, and the delay ``STOPS_AHEAD`` visits later."""
+    pairs = (
+        _visits(scored)
+        .previous(STOPS_AHEAD, now="visit")
+        .previous(STOPS_AHEAD + 1, before="visit")
+        .rows.where("now IS NOT NULL")
+    )
+    return pairs.select(
+        *_question(rules),
+        F.col("delay_minutes").alias("actual_delay_minutes"),
+        F.greatest("now.time", ACTUAL).alias("settled_at"),
+        _usual(F.expr("delay_minutes - now.delay")).alias("gain"),
+    )
+
+
+def open_questions(
+    scored: DataFrame, stop_times: DataFrame, as_of: datetime | None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Each visit with what was known at its time, and its target ``stops_ahead`` visits later."""
-    targets = (
-        along_runs(scored)
-        .previous(
-            stops_ahead,
-            asked_sequence="stop_sequence",
-            asked_stop_id="stop_id",
-            asked_due=SCHEDULED,
-            asked_at=ACTUAL,
-            current_delay_minutes="delay_minutes",
-        )
-        .previous(stops_ahead + 1, seen_before=ACTUAL, delay_before="delay_minutes")
-        .rows
+    """Like an example without its outcome, for the latest visit of each run that is under way."""
+    under_way = (
+        _visits(scored)
+        .previous(before="visit")
+        .rows.where(F.col(ACTUAL) >= instant(as_of) - SEEN_WITHIN)
+        .groupBy(*RUN)
+        .agg(F.expr("max(struct(visit AS now, before)) AS latest"))
+        .select(*RUN, "latest.*")
+    )
+    planned = with_planned_visits(stage(under_way), stop_times, rules)
+    ahead = stage_if_large(planned.where("stop_sequence > now.stop_sequence"))
+    numbered = in_order(ahead, RUN, ["stop_sequence"]).numbered("stops_away").rows
+    return numbered.where(F.col("stops_away") == STOPS_AHEAD).select(*_question(rules), SCHEDULED)
+
+
+def predict_delays(fitted: Fitted, questions: DataFrame) -> DataFrame:
+    """Add the ``predicted_delay_minutes`` at the target of each example or open question."""
+    predicted = F.expr("current_delay_minutes + expected_gain AS predicted_delay_minutes")
+    return DESIGN.predict(fitted, questions, "expected_gain").select(*questions.columns, predicted)
+
+
+def predict_arrivals(fitted: Fitted, questions: DataFrame) -> DataFrame:
+    """When each of the :func:`open_questions` is expected at its target."""
+    delay = F.round(F.col("predicted_delay_minutes") * 60).cast("long").cast("interval second")
+    return predict_delays(fitted, questions).select(
+        *VISIT,
+        "current_delay_minutes",
+        "target_stop_sequence",
+        "target_stop_id",
+        SCHEDULED,
+        "predicted_delay_minutes",
+        (F.col(SCHEDULED) + delay).alias("predicted_arrival_timestamp"),
     )
-    usual = (-_USUAL_GAIN_MINUTES, _USUAL_GAIN_MINUTES)
+
+
+def _visits(scored: DataFrame) -> Sequences:
+    fields = f"{ACTUAL} AS time, stop_sequence, stop_id, {SCHEDULED} AS due, delay_minutes AS delay"
+    return along_runs(scored).with_column("visit", F.expr(f"struct({fields})"))
+
+
+def _question(rules: Rules) -> list[Column | str]:
+    """Keys and features of a row for a target, which holds the visits ``now`` and ``before``."""
     # A stop that is earlier in the sequence but was reported later is not known yet.
-    last_gain = F.expr("IF(seen_before <= asked_at, current_delay_minutes - delay_before, NULL)")
-    ride = minutes_between("asked_due", SCHEDULED)
-    return targets.select(
+    last_gain = F.expr("IF(before.time <= now.time, now.delay - before.delay, NULL)")
+    ride = minutes_between("now.due", SCHEDULED)
+    return [
         *RUN,
-        F.col("asked_sequence").alias("stop_sequence"),
+        "now.stop_sequence",
+        "now.stop_id",
+        F.col("now.time").alias("asked_at"),
+        F.col("now.delay").alias("current_delay_minutes"),
         F.col("stop_sequence").alias("target_stop_sequence"),
-        "current_delay_minutes",
-        F.col("delay_minutes").alias("actual_delay_minutes"),
-        "asked_at",
-        F.greatest("asked_at", ACTUAL).alias("settled_at"),
-        F.col("asked_stop_id").alias("stop_id"),
         F.col("stop_id").alias("target_stop_id"),
-        local_hour("asked_at", rules.zone).alias("local_hour"),
+        local_hour("now.time", rules.zone).alias("local_hour"),
         clipped(ride, 0.0, _LONGEST_RIDE_MINUTES).alias("scheduled_minutes"),
-        clipped(F.zeroifnull(last_gain), *usual).alias("last_gain"),
+        _usual(F.zeroifnull(last_gain)).alias("last_gain"),
         last_gain.isNull().alias("is_first_stop"),
-        clipped(F.expr("delay_minutes - current_delay_minutes"), *usual).alias("gain"),
-    )
+    ]
 
 
-def predict_delays(fitted: Fitted, examples: DataFrame) -> DataFrame:
-    """The ``predicted_delay_minutes`` at each example's target, beside the delay that came true."""
-    return DESIGN.predict(fitted, examples, "expected_gain").selectExpr(
-        *VISIT,
-        "target_stop_sequence",
-        "current_delay_minutes",
-        "actual_delay_minutes",
-        "current_delay_minutes + expected_gain AS predicted_delay_minutes",
-    )
+def _usual(gain: Column) -> Column:
+    return clipped(gain, -_USUAL_GAIN_MINUTES, _USUAL_GAIN_MINUTES)

@@ -115,7 +115,12 @@ class Regression:
             F.col(self.label).cast("double").alias("label"),
             array_to_vector(F.array(*map(F.expr, self.features.values()))).alias("features"),
         )
-        estimator = LogisticRegression if self.is_logistic else GeneralizedLinearRegression
-        model = estimator(regParam=_RIDGE, tol=1e-4).fit(vectors)
+        if self.is_logistic:
+            # Leaving an example out moves its average a little against its own label. Scaling
+            # the features would let the fit blow that up into a signal.
+            estimator = LogisticRegression(regParam=_RIDGE, tol=1e-4, standardization=False)
+        else:
+            estimator = GeneralizedLinearRegression(regParam=_RIDGE)
+        model = estimator.fit(vectors)
         weights = zip(self.features, model.coefficients.toArray().tolist(), strict=True)
         return {_INTERCEPT: model.intercept, **dict(weights)}

@@ -26,10 +26,10 @@ def with_paths(tracked: DataFrame, trips: DataFrame) -> DataFrame:
     return join_groups(tracked, trip_paths(trips), ["trip_id"], "left")
 
 
-def with_route_names(tracked: DataFrame, routes: DataFrame) -> DataFrame:
-    """Add both route names, null for a route that is unknown or unset."""
+def with_route_names(rows: DataFrame, routes: DataFrame) -> DataFrame:
+    """Add both route names: a row per listing of the route, or one with nulls."""
     names = named_routes(routes).select("route_id", "route_short_name", "route_long_name")
-    return join_groups(tracked, names, ["route_id"], "left")
+    return join_groups(rows, names, ["route_id"], "left")
 
 
 def segment_baselines(directed: DataFrame) -> DataFrame:
@@ -48,6 +48,23 @@ def segment_baselines(directed: DataFrame) -> DataFrame:
     )
 
 
+def for_repeated_routes(baselines: DataFrame, routes: DataFrame) -> DataFrame:
+    """The baselines as if each ping had been paired with every listing of its route.
+
+    Repeating all speeds leaves their mean alone and shrinks their sample deviation by a known
+    factor. Applying that here saves joining the routes to every ping.
+    """
+    listings = named_routes(routes).groupBy("route_id").agg(F.count("*").alias("k")).where("k > 1")
+    deviation = F.expr("""
+        CASE WHEN k IS NULL OR speed_count = 0 THEN stddev_speed
+             ELSE coalesce(stddev_speed, 0) * sqrt(k * (speed_count - 1) / (k * speed_count - 1))
+        END
+    """)
+    return join_groups(baselines, listings, ["route_id"], "left").select(
+        *SEGMENT, "avg_speed_mps", deviation.alias("stddev_speed")
+    )
+
+
 def score_pings(
     directed: DataFrame, baselines: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -80,13 +97,26 @@ def is_crawling(rules: Rules = DEFAULT_RULES) -> Column:
     return speed.isNotNull() & (speed <= rules.crawl_speed_mps)
 
 
-def analysis_view(scored: DataFrame) -> DataFrame:
-    """Scored, named pings in their published form. ``local_ping_timestamp`` is still UTC."""
-    return scored.selectExpr(
-        "ping_timestamp AS local_ping_timestamp",
+def analysis_view(scored: DataFrame, routes: DataFrame) -> DataFrame:
+    """Scored pings with their route's names, as published. ``local_ping_timestamp`` is UTC."""
+    return with_route_names(scored, routes).select(
+        F.col("ping_timestamp").alias("local_ping_timestamp"),
         "trip_id",
         "route_id",
-        "* EXCEPT (ping_timestamp, trip_id, route_id)",
+        "vehicle_id",
+        "vehicle_lat",
+        "vehicle_lon",
+        "vehicle_bearing",
+        "vehicle_speed_mps",
+        "current_stop_sequence",
+        "shape_id",
+        "direction_id",
+        "route_short_name",
+        "route_long_name",
+        "segment_avg_speed_mps",
+        "segment_stddev_speed",
+        "speed_z_score",
+        "is_congestion_bottleneck",
     )
 
 
@@ -103,8 +133,7 @@ def bottleneck_counts(total: str, flagged: str, rate: str, weight: str = "1") ->
 
 def _speed_tallies(scored: DataFrame, *keys: Column | str) -> DataFrame:
     """The ``count`` of pings per speed. Feeds report few distinct speeds, so few rows are left."""
-    tallies = scored.groupBy(*keys, "vehicle_speed_mps", "is_congestion_bottleneck").count()
-    return stage_if_large(tallies)
+    return scored.groupBy(*keys, "vehicle_speed_mps", "is_congestion_bottleneck").count()
 
 
 def hourly_congestion(scored: DataFrame) -> DataFrame:
@@ -126,7 +155,7 @@ def daily_trend(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         F.desc("congestion_rate"), "local_hour"
     )
     return summarise(
-        by_clock,
+        stage_if_large(by_clock),
         ["service_date", "local_hour"],
         *bottleneck_counts("total_pings", "bottleneck_pings", "congestion_rate", weight="count"),
         weight="count",
@@ -134,10 +163,11 @@ def daily_trend(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ).withColumn("is_peak", F.row_number().over(worst_first) == 1)
 
 
-def corridor_performance(scored: DataFrame, shapes: DataFrame) -> DataFrame:
+def corridor_performance(scored: DataFrame, routes: DataFrame, shapes: DataFrame) -> DataFrame:
     """Bottleneck rate, typical and worst-case speed of each corridor that has a line to draw."""
+    tallies = _speed_tallies(scored.where(UNDER_WAY), "route_id", "shape_id", "direction_id")
     corridors = summarise(
-        _speed_tallies(scored.where(UNDER_WAY), *CORRIDOR),
+        stage_if_large(with_route_names(tallies, routes)),
         CORRIDOR,
         *bottleneck_counts(
             "total_tracked_pings", "bottleneck_incidents", "bottleneck_rate_percentage", "count"

@@ -25,6 +25,9 @@ from kerbwatch.scale.sequences import Sequences, in_order
 RUN = ("trip_id", "route_id", "service_date")
 VISIT = (*RUN, "stop_sequence")
 
+# A run is under way if it has reached a stop this recently.
+SEEN_WITHIN = timedelta(minutes=10)
+
 
 def along_runs(scored: DataFrame) -> Sequences:
     """Each run's visits in stop order.
@@ -100,7 +103,7 @@ def bunching(scored: DataFrame, within: timedelta = timedelta(minutes=2)) -> Dat
     )
 
 
-def _with_planned_visits(runs: DataFrame, stop_times: DataFrame, rules: Rules) -> DataFrame:
+def with_planned_visits(runs: DataFrame, stop_times: DataFrame, rules: Rules) -> DataFrame:
     """Each row of ``runs`` with every visit that the timetable plans for its trip on its date.
 
     Repeated calls are settled per trip and date first, so they never multiply with the runs.
@@ -127,7 +130,8 @@ def interpolate_skipped(
     """Estimate the delay at stops passed between two fetches, in proportion to scheduled time."""
     visit = F.expr(f"struct(stop_sequence, {SCHEDULED} AS due, delay_minutes AS delay)")
     gaps = stage(
-        along_runs(scored.withColumn("after", visit))
+        along_runs(scored)
+        .with_column("after", visit)
         .previous(before="after")
         .rows.where("after.stop_sequence > before.stop_sequence + 1L")
         .selectExpr(*RUN, "before.stop_sequence", "struct(before, after) AS gap")
@@ -136,7 +140,7 @@ def interpolate_skipped(
         F.min("stop_sequence").alias("first"), F.max("gap.after.stop_sequence").alias("last")
     )
     planned = stage_if_large(
-        _with_planned_visits(extents, stop_times, rules)
+        with_planned_visits(extents, stop_times, rules)
         .where("stop_sequence > first AND stop_sequence < last")
         .select(*VISIT, "stop_id", SCHEDULED)
     )
@@ -161,7 +165,7 @@ def live_estimates(
     stop_times: DataFrame,
     as_of: datetime | None,
     rules: Rules = DEFAULT_RULES,
-    seen_within: timedelta = timedelta(minutes=10),
+    seen_within: timedelta = SEEN_WITHIN,
 ) -> DataFrame:
     """Carry the current delay of each run that is under way forward to its remaining stops."""
     since = instant(as_of) - seen_within
@@ -171,7 +175,7 @@ def live_estimates(
     latest = F.max(F.struct(ACTUAL, "stop_sequence", "delay_minutes", SCHEDULED))
     under_way = stage(recent.groupBy(*RUN).agg(latest.alias("latest")))
     return (
-        _with_planned_visits(under_way, stop_times, rules)
+        with_planned_visits(under_way, stop_times, rules)
         .where("stop_sequence > latest.stop_sequence")
         .selectExpr(
             *VISIT,

@@ -1,4 +1,4 @@
-"""The jobs that fit the learned models and keep them in a warehouse."""
+"""Fit the learned models, keep them in a warehouse, and look ahead with the stored ones."""
 
 from pyspark.sql import DataFrame
 
@@ -36,3 +36,17 @@ def train_models(warehouse: Warehouse, views: Views) -> None:
     with scratch_scope(warehouse.spark):
         train_delay_forecast(warehouse, delay_examples(views.copy()))
     train_bottleneck_risk(warehouse, views)
+
+
+def live_delay_forecast(warehouse: Warehouse, views: Views) -> DataFrame:
+    """When the stored delay model expects each run that is under way at its fifth next stop."""
+    asked = delay_forecast.open_questions(
+        views.scored_arrivals, views.network("stop_times"), views.as_of, views.rules
+    )
+    return delay_forecast.predict_arrivals(warehouse.model("delay_forecast").read, asked)
+
+
+def bottleneck_outlook(warehouse: Warehouse, views: Views) -> DataFrame:
+    """The stored risk model's view of every segment in each of the next 24 hours."""
+    hours = bottleneck_risk.coming_hours(views.baselines, views.as_of)
+    return bottleneck_risk.predict_risk(warehouse.model("bottleneck_risk").read, hours, views.rules)

@@ -24,7 +24,7 @@ def load_network(warehouse: Warehouse, lines: DataFrame) -> None:
         rejected = timetable_text.rejected_lines(parsed)
         side_by_side(
             warehouse.spark,
-            lambda: warehouse.quarantine().publish(schedule_lines=rejected),
+            lambda: warehouse.quarantine().publish(rejected_lines=rejected),
             lambda: warehouse.network().publish(**timetable_text.network_tables(parsed)),
         )
 
@@ -113,7 +113,7 @@ def refresh_marts(warehouse: Warehouse, views: MartViews) -> None:
         _, view_report = side_by_side(
             warehouse.spark,
             lambda: marts.publish(**tables),
-            lambda: stage(quality.run_checks({"congestion_analysis": views.shared_pings})),
+            lambda: stage(quality.run_checks(views.tested_views())),
         )
         table_report = quality.run_checks({name: marts.read(name) for name in tables})
         marts.publish(quality_report=view_report.unionByName(table_report))

@@ -4,41 +4,35 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
-from kerbwatch.operators import arrivals, congestion, pings, timetable
-from kerbwatch.operators.timetable_text import LAYOUTS
-from kerbwatch.plans import jobs
+from kerbwatch.operators import arrivals, pings, timetable
+from kerbwatch.plans import forecasting, jobs
 from kerbwatch.plans.views import MartViews
 from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.sources.warehouse import Warehouse
 
-_MARTS = ("otp_hourly", "corridor_performance", "ingestion_health", "quality_report")
-
-_COMPUTED: dict[str, Callable[[MartViews], DataFrame]] = {
-    "pings": lambda views: views.log,
-    "recent_pings": lambda views: pings.typed(pings.located(views.recent)),
-    "tracked_pings": lambda views: views.tracked,
-    "scheduled_stop_times": lambda views: timetable.timed_calls(views.network("stop_times")),
-    "congestion_analysis": lambda views: congestion.analysis_view(views.scored_pings),
-    "arrival_performance": lambda views: arrivals.arrival_performance(views.scored_arrivals),
+VIEWS: dict[str, Callable[[Warehouse, MartViews], DataFrame]] = {
+    "pings": lambda _, views: views.log,
+    "recent_pings": lambda _, views: pings.typed(pings.located(views.recent)),
+    "tracked_pings": lambda _, views: views.tracked,
+    "scheduled_stop_times": lambda _, views: timetable.timed_calls(views.network("stop_times")),
+    "congestion_analysis": lambda _, views: views.congestion_analysis(),
+    "arrival_performance": lambda _, views: arrivals.arrival_performance(views.scored_arrivals),
+    "table_sizes": lambda warehouse, _: warehouse.table_sizes(),
+    "live_delay_forecast": forecasting.live_delay_forecast,
+    "bottleneck_outlook": forecasting.bottleneck_outlook,
 }
 
-VIEW_NAMES = frozenset({*LAYOUTS, *_COMPUTED, *_MARTS, "otp_history"})
-
 
 def register_views(
     warehouse: Warehouse, names: Iterable[str], rules: Rules = DEFAULT_RULES
 ) -> None:
-    """Make the named ones of ``VIEW_NAMES`` temporary views of the warehouse as it is now."""
-    views, marts = jobs.stored_views(warehouse, rules=rules), warehouse.marts()
-
-    def table(name: str) -> DataFrame:
-        if name in LAYOUTS:
-            return views.network(name)
-        if name in _MARTS:
-            return marts.read(name)
-        if name == "otp_history":
-            return jobs.otp_history(warehouse).read()
-        return _COMPUTED[name](views)
+    """Make temporary views of the warehouse as it is now.
 
+    A name is one of ``VIEWS`` or that of a stored table; any other is passed over.
+    """
+    views, kept = jobs.stored_views(warehouse, rules=rules), warehouse.readers()
     for name in names:
-        table(name).createOrReplaceTempView(name)
+        if name in VIEWS:
+            VIEWS[name](warehouse, views).createOrReplaceTempView(name)
+        elif name in kept:
+            kept[name]().createOrReplaceTempView(name)

@@ -104,25 +104,15 @@ class WholeLogViews(Views):
 
 
 class MartViews(Views):
-    """Views whose pings carry their route's names, and the three result tables built on them."""
+    """The three result tables. They allow for a loaded network that lists a route twice."""
 
     @cached_property
-    def directed_pings(self) -> DataFrame:
-        directed = congestion.with_paths(self.tracked, self.network("trips"))
-        return congestion.with_route_names(directed, self.network("routes"))
+    def baselines(self) -> DataFrame:
+        baselines = congestion.segment_baselines(self.directed_pings)
+        return stage(congestion.for_repeated_routes(baselines, self.network("routes")))
 
-    @cached_property
-    def shared_pings(self) -> DataFrame:
-        """What tables and checks need of the scored pings, so that their joins run only once."""
-        needed = self.scored_pings.select(
-            *congestion.CORRIDOR,
-            "current_stop_sequence",
-            "ping_timestamp",
-            "vehicle_id",
-            "vehicle_speed_mps",
-            "is_congestion_bottleneck",
-        )
-        return stage_if_large(needed)
+    def congestion_analysis(self) -> DataFrame:
+        return congestion.analysis_view(self.scored_pings, self.network("routes"))
 
     def otp_hourly(self) -> DataFrame:
         return self._hourly_table(self.prepared().scored_pings)
@@ -134,18 +124,33 @@ class MartViews(Views):
         return health.ingestion_health(self.tracked, self.rules)
 
     def marts(self) -> dict[str, DataFrame]:
-        """All three result tables by name."""
-        side_by_side(self.log.sparkSession, lambda: self.shared_pings, lambda: self.scored_arrivals)
+        """All three result tables by name, from pings that are scored only once."""
+        spark = self.log.sparkSession
+        shared, _ = side_by_side(spark, lambda: self._shared_pings, lambda: self.scored_arrivals)
+        hourly, corridors = side_by_side(
+            spark, lambda: self._hourly_table(shared), lambda: self._corridor_table(shared)
+        )
         return {
-            "otp_hourly": self._hourly_table(self.shared_pings),
-            "corridor_performance": self._corridor_table(self.shared_pings),
+            "otp_hourly": hourly,
+            "corridor_performance": corridors,
             "ingestion_health": self.ingestion_health(),
         }
 
+    def tested_views(self) -> dict[str, DataFrame]:
+        """The views that have data tests, with the columns that those tests read."""
+        named = congestion.with_route_names(self._shared_pings, self.network("routes"))
+        return {"congestion_analysis": named}
+
+    @cached_property
+    def _shared_pings(self) -> DataFrame:
+        needed = ("ping_timestamp", "vehicle_id", "vehicle_speed_mps", "is_congestion_bottleneck")
+        return stage_if_large(self.scored_pings.select(*congestion.SEGMENT, "shape_id", *needed))
+
     def _hourly_table(self, scored_pings: DataFrame) -> DataFrame:
         rates = congestion.hourly_congestion(scored_pings)
         routes = self.network("routes")
         return punctuality.hourly_performance(self.scored_arrivals, rates, routes, self.rules)
 
     def _corridor_table(self, scored_pings: DataFrame) -> DataFrame:
-        return congestion.corridor_performance(scored_pings, self.network("shapes"))
+        routes, shapes = self.network("routes"), self.network("shapes")
+        return congestion.corridor_performance(scored_pings, routes, shapes)

@@ -1,4 +1,4 @@
-"""Reports from learned models. Predictions are made for the log's last day, which is held out."""
+"""Reports from learned models. Those that show the outcome too hold out the log's last day."""
 
 from datetime import timedelta
 
@@ -9,7 +9,8 @@ from kerbwatch.functions.clock import instant, start_of
 from kerbwatch.models.bottleneck_risk import predict_risk, segment_hours
 from kerbwatch.models.delay_forecast import predict_delays
 from kerbwatch.models.speed_profiles import cluster_profiles, route_profiles
-from kerbwatch.plans import training
+from kerbwatch.operators.runs import VISIT
+from kerbwatch.plans import forecasting
 from kerbwatch.plans.views import Views, WholeLogViews
 from kerbwatch.scale.concurrent import side_by_side
 from kerbwatch.sources.warehouse import Warehouse
@@ -21,10 +22,23 @@ def arrival_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's delay five observed stops ahead, as predicted and as it came true."""
     views = WholeLogViews.of_folder(spark, data_dir)
     split = instant(views.as_of) - _HELD_OUT
-    examples = training.delay_examples(views)
+    examples = forecasting.delay_examples(views)
     settled = examples.where(F.col("settled_at") < split)
-    fitted = training.train_delay_forecast(Warehouse.fresh(spark), settled)
-    return predict_delays(fitted, examples.where(F.col("asked_at") >= split))
+    fitted = forecasting.train_delay_forecast(Warehouse.fresh(spark), settled)
+    return predict_delays(fitted, examples.where(F.col("asked_at") >= split)).select(
+        *VISIT,
+        "target_stop_sequence",
+        "current_delay_minutes",
+        "actual_delay_minutes",
+        "predicted_delay_minutes",
+    )
+
+
+def live_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each run that is under way is expected at its fifth next stop."""
+    views, warehouse = WholeLogViews.of_folder(spark, data_dir), Warehouse.fresh(spark)
+    forecasting.train_delay_forecast(warehouse, forecasting.delay_examples(views))
+    return forecasting.live_delay_forecast(warehouse, views)
 
 
 def bottleneck_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,13 +48,20 @@ def bottleneck_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     # The training flags get baselines of their own, so that no later speed has a say in them.
     fitted, scored = side_by_side(
         spark,
-        lambda: training.train_bottleneck_risk(Warehouse.fresh(spark), views.before(split)),
+        lambda: forecasting.train_bottleneck_risk(Warehouse.fresh(spark), views.before(split)),
         lambda: views.scored_pings,
     )
     hours = segment_hours(scored.where(F.col("ping_timestamp") >= split))
     return predict_risk(fitted, hours.drop("pings"))
 
 
+def bottleneck_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of a bottleneck on each segment in each of the next 24 hours, if it is served."""
+    views, warehouse = Views.of_folder(spark, data_dir), Warehouse.fresh(spark)
+    forecasting.train_bottleneck_risk(warehouse, views)
+    return forecasting.bottleneck_outlook(warehouse, views)
+
+
 def route_speed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's median speed through the day, and its cluster of similar routes."""
     return cluster_profiles(route_profiles(Views.of_folder(spark, data_dir).tracked))

@@ -41,7 +41,7 @@ def ingestion_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of every data test on the congestion view and the three result tables."""
     views = MartViews.of_folder(spark, data_dir)
-    return quality.run_checks(views.marts() | {"congestion_analysis": views.shared_pings})
+    return quality.run_checks(views.marts() | views.tested_views())
 
 
 def marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

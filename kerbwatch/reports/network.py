@@ -27,8 +27,8 @@ def schedule_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine and list the timetable lines that cannot be loaded, with the reason."""
     parsed = timetable_text.parse_lines(DataFolder(spark, data_dir).read("schedule_lines"))
     quarantine = Warehouse.fresh(spark).quarantine()
-    quarantine.publish(schedule_lines=timetable_text.rejected_lines(parsed))
-    return quarantine.read("schedule_lines")
+    quarantine.publish(rejected_lines=timetable_text.rejected_lines(parsed))
+    return quarantine.read("rejected_lines")
 
 
 def schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from kerbwatch.sources.warehouse import Warehouse
 
 def routed_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracked pings with their trip's shape and direction and their route's names."""
-    return MartViews.of_folder(spark, data_dir).directed_pings
+    views = Views.of_folder(spark, data_dir)
+    return congestion.with_route_names(views.directed_pings, views.network("routes"))
 
 
 def segment_speed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,7 @@ def segment_speed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def congestion_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ping's speed scored against its segment's baseline, with bottlenecks flagged."""
-    return congestion.analysis_view(MartViews.of_folder(spark, data_dir).scored_pings)
+    return MartViews.of_folder(spark, data_dir).congestion_analysis()
 
 
 def congestion_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

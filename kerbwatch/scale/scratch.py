@@ -44,7 +44,8 @@ def stage(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{(_scope.get() or _session_folder(spark)).path}/{uuid4().hex}"
-    frame.write.parquet(path)
+    # Building dictionaries would double the cost of writing these short-lived files.
+    frame.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -78,6 +78,10 @@ class Sequences:
     def rows(self) -> DataFrame:
         return self.frame.drop(_SLICE)
 
+    def with_column(self, name: str, value: Column) -> Self:
+        """Add a column that is computed after the shuffle, for later steps to look back to."""
+        return replace(self, frame=self.frame.withColumn(name, value))
+
     def previous(self, back: int = 1, /, **columns: str) -> Self:
         """Add, under each given name, a column of the row ``back`` rows earlier, or else null."""
         window = self._window()
@@ -107,7 +111,7 @@ class Sequences:
 
     def _running(self, name: str, value: Column, aggregate: Aggregate, _: Combine) -> Self:
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return replace(self, frame=self.frame.withColumn(name, aggregate(value).over(so_far)))
+        return self.with_column(name, aggregate(value).over(so_far))
 
 
 class _SlicedSequences(Sequences):

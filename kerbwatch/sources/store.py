@@ -28,6 +28,7 @@ from kerbwatch.scale.sizes import is_small
 
 logger = logging.getLogger(__name__)
 
+_ROWS = "rows"
 _HOUR_FORMAT = "%Y%m%d%H"
 # Keeps the listing for the newest commit short after years of a commit every minute.
 _COMMITS_PER_FOLDER = 1000
@@ -64,13 +65,22 @@ class Store:
         """Whether nothing has been committed yet."""
         return self.commit.version == 0
 
+    def readers(self) -> dict[str, Callable[[], DataFrame]]:
+        """What reads each table here, by name. A partitioned one is named after its folder."""
+        if _ROWS not in self.commit.schemas:
+            return {name: partial(self._scan, name, at) for name, at in self.commit.parts.items()}
+        return {self.path.rsplit("/", 1)[-1]: partial(self._scan, _ROWS, self._folders_in_use())}
+
     def unused_folders(self) -> list[str]:
         """Data folders that this state does not read: replaced, purged, or never committed."""
-        in_use = {folder for folders in self.commit.parts.values() for folder in folders}
+        in_use = set(self._folders_in_use())
         data = Location(self.spark, f"{self.path}/data")
         present = (f"{write}/{part}" for write in data.names() for part in self._written(write))
         return [f"{data.path}/{folder}" for folder in present if folder not in in_use]
 
+    def _folders_in_use(self) -> list[str]:
+        return [folder for folders in self.commit.parts.values() for folder in folders]
+
     def _written(self, write: str) -> list[str]:
         return Location(self.spark, f"{self.path}/data/{write}").names("[!_.]*")
 
@@ -177,7 +187,7 @@ class PartitionedTable(Store):
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only the named partitions."""
         chosen = self.partitions if partitions is None else sorted(partitions)
-        return self._scan("rows", [f for name in chosen for f in self.commit.parts.get(name, [])])
+        return self._scan(_ROWS, [f for name in chosen for f in self.commit.parts.get(name, [])])
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into. Their number depends on time, not on volume."""
@@ -216,7 +226,7 @@ class PartitionedTable(Store):
             name = folder.removeprefix("part=")
             parts[name] = [*parts.get(name, []), f"{write}/{folder}"]
         if parts != self.commit.parts or progress or self.is_new:
-            self._advance(parts, {"rows": rows.schema}, progress)
+            self._advance(parts, {_ROWS: rows.schema}, progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         self.replace((), rows, progress)

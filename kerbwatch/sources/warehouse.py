@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbwatch.filesystem import Location
 from kerbwatch.scale.scratch import shared_folder
@@ -13,7 +16,7 @@ from kerbwatch.sources.store import PartitionedTable, Store, TableSet
 
 
 class Warehouse:
-    """A shared folder with ``tables`` and the checkpoints of ``streams``.
+    """A shared folder with ``tables``, fitted ``models`` and the checkpoints of ``streams``.
 
     Each accessor opens the newest state of its table.
     """
@@ -47,7 +50,7 @@ class Warehouse:
 
     def model(self, name: str) -> TableSet:
         """The tables of a fitted model."""
-        return self.table_set(f"{name}_model")
+        return TableSet(self.spark, f"{self.path}/models/{name}")
 
     def table_set(self, name: str) -> TableSet:
         return TableSet(self.spark, self._table_path(name))
@@ -58,11 +61,36 @@ class Warehouse:
     def stream_checkpoint(self, name: str) -> str:
         return f"{self.path}/streams/{name}"
 
+    def readers(self) -> dict[str, Callable[[], DataFrame]]:
+        """What reads each stored table, by the table's name."""
+        stores = self._stores("tables")
+        return {name: read for store in stores for name, read in store.readers().items()}
+
+    def table_sizes(self) -> DataFrame:
+        """The rows, files and bytes of each stored table."""
+        sizes = (
+            read()
+            .groupBy("_metadata.file_path", "_metadata.file_size")
+            .count()
+            .agg(
+                F.lit(name).alias("table_name"),
+                F.zeroifnull(F.sum("count")).alias("row_count"),
+                F.count("*").alias("files"),
+                F.zeroifnull(F.sum("file_size")).alias("bytes"),
+            )
+            for name, read in self.readers().items()
+        )
+        columns = "table_name string, row_count bigint, files bigint, bytes bigint"
+        return reduce(DataFrame.unionByName, sizes, self.spark.createDataFrame([], columns))
+
     def unused_folders(self) -> list[str]:
-        """Folders that no table reads any more."""
-        names = Location(self.spark, f"{self.path}/tables").names()
-        stores = (Store(self.spark, self._table_path(name)) for name in names)
+        """Folders that no table or model reads any more."""
+        stores = self._stores("tables") + self._stores("models")
         return [folder for store in stores for folder in store.unused_folders()]
 
+    def _stores(self, kind: str) -> list[Store]:
+        folder = Location(self.spark, f"{self.path}/{kind}")
+        return [Store(self.spark, folder.child(name).path) for name in folder.names()]
+
     def _table_path(self, name: str) -> str:
         return f"{self.path}/tables/{name}"

@@ -5,7 +5,7 @@ its own table of first arrivals, partitioned by their hour, and derives its resu
 that changed. An arrival that moves changes both the hour it left and the one it entered.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -23,8 +23,9 @@ from kerbwatch.sources.store import PartitionedTable, Progress, by_hour, shift_h
 from kerbwatch.sources.warehouse import Warehouse
 from kerbwatch.streaming.batches import StreamJob, backlog, catch_up
 
-# Two instants of one local date are at most this many hours apart, when clocks go back.
-_LONGEST_DAY_HOURS = 25
+# The hours that can share a local date with a given one. A date has 25 when clocks go back.
+_SAME_DAY = range(-25, 26)
+_REST_OF_DAY = range(26)
 
 
 def first_arrivals(
@@ -61,10 +62,9 @@ def headways(
     def update(table: PartitionedTable, seen: PartitionedTable) -> None:
         changed, progress = backlog(table, seen)
         # A changed arrival may precede any later one of its day. Earlier hours stand as they are.
-        same_days = {*changed, *_hours_around(seen, changed)}
-        stale = {hour for hour in same_days if hour >= changed[0]}
+        stale = _shifted(changed, _REST_OF_DAY)
         scored = arrivals.score_arrivals(seen.read(stale), stop_times, rules)
-        settled = None if table.is_new else table.read(same_days - stale)
+        settled = None if table.is_new else table.read(_shifted(changed, _SAME_DAY) - stale)
         table.replace(stale, _headways_after(settled, scored), progress)
 
     return _derived_job("headways", ACTUAL, update, pings, warehouse, rules)
@@ -151,13 +151,8 @@ def _derived_job(
     return StreamJob(name, warehouse, _sightings(pings), handle, lambda: table().read())
 
 
-def _hours_around(table: PartitionedTable, hours: Sequence[str]) -> list[str]:
-    """The table's partitions that can share a local date with one between the sorted ``hours``."""
-    if not hours:
-        return []
-    first = shift_hour(hours[0], -_LONGEST_DAY_HOURS)
-    last = shift_hour(hours[-1], _LONGEST_DAY_HOURS)
-    return [hour for hour in table.partitions if first <= hour <= last]
+def _shifted(hours: Iterable[str], shifts: range) -> set[str]:
+    return {shift_hour(hour, shift) for hour in hours for shift in shifts}
 
 
 def _record_earliest(table: PartitionedTable, sighted: DataFrame) -> None:
@@ -167,7 +162,7 @@ def _record_earliest(table: PartitionedTable, sighted: DataFrame) -> None:
         table.append(sighted)
         return
     sighted = stage(sighted)
-    stored = table.read(_hours_around(table, table.partitions_of(sighted)))
+    stored = table.read(_shifted(table.partitions_of(sighted), _SAME_DAY))
     # The semi join lets a small batch filter a day of stored arrivals without shuffling them.
     known = stored.join(sighted, list(ARRIVAL), "left_semi").withColumnRenamed(ACTUAL, "replaced")
     is_news = f"replaced IS NULL OR {ACTUAL} < replaced"

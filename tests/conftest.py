@@ -19,10 +19,10 @@ settings.load_profile("repeatable")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A session whose time zone is neither UTC nor the timetable's, which must not matter."""
+    """A session that retries a task once. Its odd time zone must not matter."""
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.driver.memory": "4g",

@@ -1,9 +1,13 @@
-"""Stop jobs midway."""
+"""Stop jobs and tasks midway."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
 from kerbwatch.sources.store import Store
 
 
@@ -27,3 +31,14 @@ def stopping_after(commits: int) -> Iterator[None]:
     allowed = iter(range(commits))
     with stopping_when(lambda _: next(allowed, None) is None):
         yield
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt is lost after it has passed them all on."""
+
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("lost by the test")
+
+    return rows.mapInArrow(pass_on, rows.schema)

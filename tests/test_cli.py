@@ -8,8 +8,7 @@ import pytest
 
 from kerbwatch.cli import main
 from kerbwatch.plans import sql_views
-from kerbwatch.sources.store import by_hour
-from tests.support.compare import values
+from tests.support.compare import by_key, values
 from tests.support.rows import after, call, ping
 from tests.support.wire import feed_message
 
@@ -33,22 +32,23 @@ def test_a_day_of_operations(spark, warehouse, tmp_path, capsys):
     run("weekly", warehouse.path, "--packages", tmp_path / "gtfs")
     run("realtime", warehouse.path, "--responses", download(tmp_path / "F/1.pb", after(4), ping()))
     run("backfill", warehouse.path, "--responses", download(tmp_path / "F/0.pb", after(3), ping()))
-    for command in ("compact", "purge", "marts", "history", "unused"):
+    for command in ("compact", "purge", "marts", "history", "train", "unused"):
         run(command, warehouse.path)
     query = "SELECT route_short_name, median_delay_minutes FROM otp_hourly"
     run("sql", warehouse.path, query, "--output", tmp_path / "answer")
 
     assert spark.read.parquet(str(tmp_path / "answer")).collect() == [("22", 3)]
     assert "/tables/ping_log/data/" in capsys.readouterr().out
-    sql_views.register_views(warehouse, sql_views.VIEW_NAMES)
-    sizes = {name: spark.table(name).count() for name in sql_views.VIEW_NAMES}
-    assert (sizes["congestion_analysis"], sizes["arrival_performance"]) == (2, 1)
-    assert (sizes["otp_history"], sizes["quality_report"], sizes["stops"]) == (1, 11, 0)
+    sql_views.register_views(warehouse, sql_views.VIEWS)
+    views = ("congestion_analysis", "arrival_performance", "bottleneck_outlook")
+    assert [spark.table(name).count() for name in views] == [2, 1, 24]
+    sizes = by_key(spark.table("table_sizes"), "table_name", "row_count")
+    assert [sizes[name] for name in ("ping_log", "otp_history", "stops")] == [2, 1, 0]
 
 
 def test_a_stream_stops_when_its_input_runs_out(data, warehouse):
     run("stream", warehouse.path, "first_arrivals", data(pings=[ping()]), "--zone", "Asia/Tokyo")
-    stored = warehouse.table("first_arrivals", by_hour("actual_arrival_timestamp")).read()
+    stored = warehouse.readers()["first_arrivals"]()
     assert values(stored, "service_date") == [date(2024, 11, 5)]
 
 

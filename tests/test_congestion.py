@@ -2,7 +2,8 @@
 
 from kerbwatch.operators import quality
 from kerbwatch.reports import marts, traffic
-from tests.support.compare import by_key, values
+from kerbwatch.reports.sql import statement
+from tests.support.compare import assert_same_rows, by_key, run_sql, values
 from tests.support.rows import MORNING, after, ping, shape, trip
 
 
@@ -45,6 +46,16 @@ def test_a_trip_counts_once_per_shape_and_unknown_trips_form_their_own_segment(s
     ]
 
 
+def test_a_route_that_is_listed_twice_counts_each_of_its_pings_twice(spark, data):
+    listed = [("R", "1"), ("R", "1"), ("R", "1X"), ("alone", "2"), ("alone", "2"), ("once", "3")]
+    folder = data(
+        pings=[*segment("R", 1.0, 9.0, 10.0, None), *segment("alone", 1), *segment("once", 1, 4)],
+        routes=[{"route_id": route_id, "route_short_name": name} for route_id, name in listed],
+    )
+    scored = traffic.congestion_analysis(spark, folder).toArrow()
+    assert_same_rows(scored, run_sql(folder, statement("congestion_analysis")))
+
+
 def test_a_corridor_needs_a_line_and_leaves_out_the_first_stop(spark, data):
     waiting = ping(speed=0.0, current_stop_sequence=1)
     folder = data(

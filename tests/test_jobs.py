@@ -112,7 +112,7 @@ def test_the_weekly_run_builds_on_the_new_network_and_only_warns(table, warehous
     for arrival_time in ("7:58:00", "7:55:00"):
         jobs.weekly_refresh(warehouse, table("schedule_lines", package(arrival_time)))
     assert values(warehouse.marts().read("otp_hourly"), "median_delay_minutes") == [5]
-    assert values(warehouse.quarantine().read("schedule_lines"), "line_text") == ["T,P,north"]
+    assert values(warehouse.quarantine().read("rejected_lines"), "line_text") == ["T,P,north"]
     assert "Check unique on corridor_performance.geometry_wkt has 1 failures." in caplog.messages
 
 

@@ -9,11 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from kerbwatch.functions.clock import instant
-from kerbwatch.models import bottleneck_risk, speed_profiles
-from kerbwatch.operators.congestion import SEGMENT
-from kerbwatch.plans import training
-from kerbwatch.plans.views import Views
+from kerbwatch.models import speed_profiles
 from kerbwatch.reports import forecasts
 from kerbwatch.sources.schemas import INPUT_TABLES
 from tests.support.compare import assert_same_rows, by_key, values
@@ -88,13 +84,30 @@ def test_risk_is_a_probability_even_after_a_history_of_one_kind(spark, data, his
     assert len(risks) == 2 and all(0 <= risk <= 1 for risk in risks)
 
 
-def test_a_stored_model_scores_hours_that_are_still_to_come(spark, small_sample, warehouse):
-    views = Views.of_folder(spark, small_sample)
-    training.train_models(warehouse, views)
-    tomorrow = views.baselines.select(*SEGMENT, instant(after(days=1)).alias("risk_hour"))
-    risks = bottleneck_risk.predict_risk(warehouse.model("bottleneck_risk").read, tomorrow)
-    lowest, *_, highest = values(risks, "risk")
-    assert 0 < lowest < highest < 1
+def test_a_live_forecast_expects_the_delay_that_earlier_runs_gained(spark, data):
+    # Every run loses 20 seconds per stop. The last one has only reached its second stop.
+    calls = [(f"T{run}", n, 10 * run + n) for run in range(30) for n in range(8)]
+    made = calls[:-6]
+    folder = data(
+        stop_times=[call(clock(due), trip_id=t, stop_sequence=n) for t, n, due in calls],
+        pings=[ping(after(due + n / 3), trip_id=t, current_stop_sequence=n) for t, n, due in made],
+    )
+    (live,) = forecasts.live_delay_forecast(spark, folder).collect()
+    assert (live.trip_id, live.stop_sequence, live.target_stop_sequence) == ("T29", 1, 6)
+    assert live.predicted_arrival_timestamp == after(296 + 2)
+
+
+def test_the_outlook_rates_a_segment_that_jams_above_one_that_flows(spark, data):
+    pings = [
+        ping(after(hours=-hour), current_stop_sequence=sequence, speed=speed)
+        for hour in range(24)
+        for sequence, speed in [(1, 9.0), *[(2, 9.0), (3, 9.0)] * 4, (3, hour % 2 * 9.0), (2, 8.0)]
+    ]
+    outlook = forecasts.bottleneck_outlook(spark, data(pings=pings)).toPandas()
+    risks = outlook.pivot(index="risk_hour", columns="current_stop_sequence", values="risk")
+    assert list(risks.index) == [after(hours=hour) for hour in range(1, 25)]
+    assert list(risks.columns) == [2, 3]
+    assert (risks[2] < 0.1).all() and risks[3].between(0.2, 0.8).all()
 
 
 def test_a_period_without_pings_takes_the_median_of_the_day(spark, data):

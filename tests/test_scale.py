@@ -20,6 +20,7 @@ from kerbwatch.scale.scratch import scratch_scope, shared_folder, stage
 from kerbwatch.scale.sequences import in_order
 from kerbwatch.scale.sizes import GROUP_LIMIT_SETTING, group_limit
 from tests.support.compare import by_key, values
+from tests.support.faults import failing_once
 
 
 def numbers_by_key(spark: SparkSession, groups: Mapping[str | None, Sequence]) -> DataFrame:
@@ -95,6 +96,12 @@ def test_even_a_group_of_identical_rows_is_cut_into_slices(cramped_spark):
     assert max(values(sliced.groupBy("_slice").count(), "count")) <= 50
 
 
+def test_retried_tasks_neither_lose_nor_double_the_rows_of_a_sliced_group(cramped_spark):
+    rows = failing_once(cramped_spark.range(0, 200, 1, 2).selectExpr("'k' AS key", "id % 2 AS x"))
+    numbered = in_order(rows, ["key"], ["x"]).numbered("n").rows
+    assert values(numbered, "n", "x") == [(n, int(n > 100)) for n in range(1, 201)]
+
+
 def test_crowded_groups_are_found_without_counting_every_row(spark):
     session = spark.newSession()
     session.conf.set(GROUP_LIMIT_SETTING, "10000")

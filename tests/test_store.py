@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatch.sources.store import PartitionedTable, by_hour, hour_name
 from tests.support.compare import by_key, values
+from tests.support.faults import failing_once
 from tests.support.rows import MORNING, after
 
 
@@ -33,6 +34,11 @@ def test_a_failed_write_replaces_none_of_the_tables(spark, warehouse):
     assert [warehouse.marts().read(name).count() for name in "ab"] == [1, 2]
 
 
+def test_a_retried_task_writes_its_rows_once(spark, warehouse):
+    warehouse.marts().publish(a=failing_once(spark.range(0, 50_000, 1, 2)))
+    assert warehouse.marts().read("a").count() == 50_000
+
+
 def test_a_reader_keeps_the_state_that_it_opened(spark, warehouse):
     warehouse.marts().publish(a=spark.range(1))
     reader = warehouse.marts()
