@@ -2,6 +2,7 @@
 
 import logging
 import re
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -24,7 +25,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("kerbwatch").setLevel(logging.INFO)
-    options.command(Commands(build_session(options.master), options))
+    try:
+        options.command(Commands(build_session(options.master), options))
+    except FileNotFoundError as missing:
+        sys.exit(f"kerbwatch: {missing} Run the job that stores it first.")
+    except FileExistsError as taken:
+        sys.exit(f"kerbwatch: another job has just committed {taken}. Run this one again.")
 
 
 @dataclass(frozen=True)

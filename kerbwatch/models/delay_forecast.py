@@ -9,7 +9,7 @@ from kerbwatch.functions.clock import instant, local_hour, minutes_between
 from kerbwatch.functions.numbers import clipped
 from kerbwatch.models.regression import Fitted, Grouping, Regression
 from kerbwatch.operators.arrivals import ACTUAL, SCHEDULED
-from kerbwatch.operators.runs import RUN, SEEN_WITHIN, VISIT, along_runs, with_planned_visits
+from kerbwatch.operators.runs import RUN, SEEN_WITHIN, VISIT, along_runs, planned_visits
 from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.scale.scratch import stage, stage_if_large
 from kerbwatch.scale.sequences import Sequences, in_order
@@ -66,8 +66,8 @@ def open_questions(
         .agg(F.expr("max(struct(visit AS now, before)) AS latest"))
         .select(*RUN, "latest.*")
     )
-    planned = with_planned_visits(stage(under_way), stop_times, rules)
-    ahead = stage_if_large(planned.where("stop_sequence > now.stop_sequence"))
+    calls = stage(under_way).join(stop_times, "trip_id").where("stop_sequence > now.stop_sequence")
+    ahead = stage_if_large(planned_visits(calls, "now", "before", rules=rules))
     numbered = in_order(ahead, RUN, ["stop_sequence"]).numbered("stops_away").rows
     return numbered.where(F.col("stops_away") == STOPS_AHEAD).select(*_question(rules), SCHEDULED)
 

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import local_date, minutes_between, scheduled_instant
+from kerbwatch.functions.clock import clock_seconds, local_date, minutes_between, scheduled_instant
 from kerbwatch.functions.columns import computed_once
-from kerbwatch.operators.timetable import timed_calls
 from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.scale.joins import as_lookup, join_groups
 from kerbwatch.scale.percentiles import summarise
@@ -38,7 +37,8 @@ def arrivals_behind(
 ) -> DataFrame:
     """The first arrivals at just those stops of those trips that the ``chosen`` pings report."""
     call = ["trip_id", "route_id", "current_stop_sequence"]
-    return first_arrivals(tracked.join(stage(chosen.select(*call).distinct()), call), rules)
+    wanted = as_lookup(chosen.select(*call).distinct())
+    return stage(first_arrivals(tracked.join(wanted, call), rules))
 
 
 def is_plausible(rules: Rules = DEFAULT_RULES) -> Column:
@@ -49,16 +49,23 @@ def is_on_time(rules: Rules = DEFAULT_RULES) -> Column:
     return F.col("delay_minutes").between(*rules.on_time_minutes)
 
 
+def with_scheduled_time(calls: DataFrame, date: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add the instant that each row's ``arrival_time`` means on its ``date``, if it is readable.
+
+    Doing this after a join reads only the clock texts that are needed.
+    """
+    timed = calls.withColumn("arrival_seconds", computed_once(clock_seconds("arrival_time")))
+    scheduled = scheduled_instant(date, "arrival_seconds", rules.zone)
+    return timed.withColumn(SCHEDULED, computed_once(scheduled))
+
+
 def _pair_with_calls(
     arrivals: DataFrame, stop_times: DataFrame, timetable_date: str, how: str, rules: Rules
 ) -> DataFrame:
-    calls = timed_calls(stop_times).withColumn("is_scheduled", F.lit(True))
-    scheduled = scheduled_instant(timetable_date, "arrival_seconds", rules.zone)
-    return (
-        arrivals.join(calls, ["trip_id", "stop_sequence"], how)
-        .withColumn(SCHEDULED, computed_once(scheduled))
-        .withColumn("delay_minutes", minutes_between(SCHEDULED, ACTUAL))
-    )
+    calls = stop_times.withColumn("is_scheduled", F.lit(True))
+    paired = arrivals.join(calls, ["trip_id", "stop_sequence"], how)
+    delay = minutes_between(SCHEDULED, ACTUAL)
+    return with_scheduled_time(paired, timetable_date, rules).withColumn("delay_minutes", delay)
 
 
 def against_timetable(

@@ -2,11 +2,11 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import instant, local_date, minutes_between, scheduled_instant
-from kerbwatch.functions.columns import computed_once, nulls_last
+from kerbwatch.functions.clock import instant, local_date, minutes_between
+from kerbwatch.functions.columns import nulls_last
 from kerbwatch.functions.numbers import clipped
 from kerbwatch.operators.arrivals import (
     ACTUAL,
@@ -15,8 +15,8 @@ from kerbwatch.operators.arrivals import (
     STOP_SERVICE,
     arrivals_behind,
     score_arrivals,
+    with_scheduled_time,
 )
-from kerbwatch.operators.timetable import timed_calls
 from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.scale.percentiles import summarise
 from kerbwatch.scale.scratch import stage, stage_if_large
@@ -103,25 +103,27 @@ def bunching(scored: DataFrame, within: timedelta = timedelta(minutes=2)) -> Dat
     )
 
 
-def with_planned_visits(runs: DataFrame, stop_times: DataFrame, rules: Rules) -> DataFrame:
-    """Each row of ``runs`` with every visit that the timetable plans for its trip on its date.
+def planned_visits(calls: DataFrame, *carried: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One visit per run and stop sequence, from runs that are joined to ``stop_times`` rows.
 
-    Repeated calls are settled per trip and date first, so they never multiply with the runs.
+    Of several readable calls, the same one counts as in :func:`along_runs`.
     """
-    trip_day = ["trip_id", "service_date"]
-    calls = (
-        timed_calls(stop_times)
-        .withColumn("arrival_seconds", computed_once(F.col("arrival_seconds")))
-        .where("arrival_seconds IS NOT NULL")
-    )
-    scheduled = scheduled_instant("service_date", "arrival_seconds", rules.zone).alias(SCHEDULED)
-    planned = (
-        calls.join(runs.select(*trip_day).distinct(), "trip_id")
-        .groupBy(*trip_day, "stop_sequence")
-        .agg(F.min(F.struct(scheduled, *nulls_last("stop_id"))).alias("call"))
-        .select(*trip_day, "stop_sequence", "call.stop_id", f"call.{SCHEDULED}")
+    preferred = F.min(F.struct(SCHEDULED, *nulls_last("stop_id"), *carried))
+    return (
+        with_scheduled_time(calls, "service_date", rules)
+        .where(F.isnotnull(SCHEDULED))
+        .groupBy(*VISIT)
+        .agg(preferred.alias("call"))
+        .select(*VISIT, *(f"call.{name}" for name in ("stop_id", SCHEDULED, *carried)))
     )
-    return runs.join(planned, trip_day)
+
+
+def _section(stop_sequence: str) -> Column:
+    """Number a trip's sections, so that a gap is compared only with the calls around it.
+
+    Sections widen along the trip, so even a leap to the greatest sequence number spans few.
+    """
+    return F.floor(F.signum(stop_sequence) * F.sqrt(F.abs(F.col(stop_sequence) / 16)))
 
 
 def interpolate_skipped(
@@ -129,35 +131,22 @@ def interpolate_skipped(
 ) -> DataFrame:
     """Estimate the delay at stops passed between two fetches, in proportion to scheduled time."""
     visit = F.expr(f"struct(stop_sequence, {SCHEDULED} AS due, delay_minutes AS delay)")
-    gaps = stage(
+    sections = F.sequence(_section("before.stop_sequence"), _section("after.stop_sequence"))
+    calls_in_gaps = (
         along_runs(scored)
         .with_column("after", visit)
         .previous(before="after")
         .rows.where("after.stop_sequence > before.stop_sequence + 1L")
-        .selectExpr(*RUN, "before.stop_sequence", "struct(before, after) AS gap")
-    )
-    extents = gaps.groupBy(*RUN).agg(
-        F.min("stop_sequence").alias("first"), F.max("gap.after.stop_sequence").alias("last")
-    )
-    planned = stage_if_large(
-        with_planned_visits(extents, stop_times, rules)
-        .where("stop_sequence > first AND stop_sequence < last")
-        .select(*VISIT, "stop_id", SCHEDULED)
-    )
-
-    # Each planned stop takes the gap that began last before it. A range join would compare it
-    # with every gap of its run.
-    skipped = (
-        in_order(planned.unionByName(gaps, allowMissingColumns=True), RUN, ["stop_sequence"])
-        .running_max("around", F.col("gap"))
-        .rows.select(*planned.columns, "around.*")
+        .select(*RUN, "before", "after", F.explode(sections).alias("section"))
+        .join(stop_times.withColumn("section", _section("stop_sequence")), ["trip_id", "section"])
         .where("stop_sequence > before.stop_sequence AND stop_sequence < after.stop_sequence")
     )
+    skipped = planned_visits(calls_in_gaps, "before", "after", rules=rules)
     span = minutes_between("before.due", "after.due")
     elapsed = clipped(minutes_between("before.due", SCHEDULED), 0.0, span)
     fraction = F.when(span > 0, elapsed / span).otherwise(0.0)
     estimate = F.col("before.delay") + fraction * F.expr("after.delay - before.delay")
-    return skipped.select(*planned.columns, estimate.alias("estimated_delay_minutes"))
+    return skipped.select(*VISIT, "stop_id", SCHEDULED, estimate.alias("estimated_delay_minutes"))
 
 
 def live_estimates(
@@ -174,16 +163,13 @@ def live_estimates(
     # Of several calls for one visit, the earliest is the one with the greatest delay.
     latest = F.max(F.struct(ACTUAL, "stop_sequence", "delay_minutes", SCHEDULED))
     under_way = stage(recent.groupBy(*RUN).agg(latest.alias("latest")))
-    return (
-        with_planned_visits(under_way, stop_times, rules)
-        .where("stop_sequence > latest.stop_sequence")
-        .selectExpr(
-            *VISIT,
-            "stop_id",
-            SCHEDULED,
-            "latest.delay_minutes AS current_delay_minutes",
-            f"{SCHEDULED} + (latest.{ACTUAL} - latest.{SCHEDULED}) AS estimated_arrival_timestamp",
-        )
+    ahead = under_way.join(stop_times, "trip_id").where("stop_sequence > latest.stop_sequence")
+    return planned_visits(ahead, "latest", rules=rules).selectExpr(
+        *VISIT,
+        "stop_id",
+        SCHEDULED,
+        "latest.delay_minutes AS current_delay_minutes",
+        f"{SCHEDULED} + (latest.{ACTUAL} - latest.{SCHEDULED}) AS estimated_arrival_timestamp",
     )
 
 

@@ -9,7 +9,10 @@ from kerbwatch.sources.inputs import DataFolder
 
 
 def first_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each trip was first seen at each stop on each local day."""
+    """The earliest ping of each trip at each stop sequence on each local date.
+
+    This is the observation that delays are measured from. It needs no timetable.
+    """
     return Views.of_folder(spark, data_dir).first_arrivals
 
 
@@ -20,95 +23,147 @@ def timetabled_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each plausible arrival with its delay, its headway and its stop's delay spread."""
+    """Each believable arrival with its delay, its headway and its stop's spread of delays.
+
+    All punctuality figures are summaries of these rows.
+    """
     return arrivals.arrival_performance(Views.of_folder(spark, data_dir).scored_arrivals)
 
 
 def rejected_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observed arrivals that on-time scoring leaves out, and why."""
+    """The arrivals that could not be scored: unscheduled, untimed, or implausibly far off.
+
+    Many of them on one route usually mean that its timetable is out of date.
+    """
     views = Views.of_folder(spark, data_dir)
     return arrivals.rejected_arrivals(views.first_arrivals, views.network("stop_times"))
 
 
 def overnight_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The after-midnight arrivals that belong to the previous day's timetable."""
+    """Arrivals after midnight, scored against the timetable of the day before.
+
+    Standard scoring compares them with the following night and rejects them.
+    """
     views = Views.of_folder(spark, data_dir)
     return arrivals.overnight_arrivals(views.first_arrivals, views.network("stop_times"))
 
 
 def stop_delay_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stop's daily delay baseline and the threshold for an anomalous delay."""
+    """Per stop and date, the delay above which an arrival is an outlier, and its ingredients.
+
+    Use it to explain why an arrival was or was not called anomalous.
+    """
     return arrivals.daily_thresholds(Views.of_folder(spark, data_dir).scored_arrivals)
 
 
 def anomalous_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The arrivals with an extreme delay for their stop and day."""
+    """The arrivals that are outliers for their stop and date, with the threshold they passed.
+
+    These are the rows behind ``anomalous_delay_count`` in the hourly table.
+    """
     return arrivals.anomalous_delays(Views.of_folder(spark, data_dir).scored_arrivals)
 
 
 def approx_stop_delay_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate delay quartiles per stop over the whole log."""
+    """Estimated delay quartiles of each stop over the whole log.
+
+    A stop costs a sketch of fixed size, however long the history is.
+    """
     read = DataFolder(spark, data_dir).read
     seen = arrivals.first_arrivals(tracked(read("pings")))
     return sketches.stop_delay_quartiles(arrivals.score_arrivals(seen, read("stop_times")))
 
 
 def stop_level_otp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Early, on-time and late arrivals at each stop of each route."""
+    """How many arrivals were early, on time and late at each stop of each route.
+
+    With the stop's position, it shows where along a route punctuality is lost.
+    """
     views = Views.of_folder(spark, data_dir)
     return punctuality.by_stop(views.scored_arrivals, views.network("stops"))
 
 
 def otp_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On-time rate and delay percentiles per route and day, route, day and for the network."""
+    """Punctuality at four levels: route and date, route, date, and the whole network.
+
+    Each level's percentiles come from its own arrivals, because percentiles cannot be averaged.
+    """
     return punctuality.rollup(Views.of_folder(spark, data_dir).scored_arrivals)
 
 
 def route_otp_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each route's on-time rate is improving on the three hours before."""
+    """Each route's hourly on-time rate beside its rate over the previous three hours.
+
+    ``trend`` tells a dispatcher which way a route is heading.
+    """
     return punctuality.route_trend(Views.of_folder(spark, data_dir).scored_arrivals)
 
 
 def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How evenly vehicles arrive at each stop, and the wait that this means for riders."""
+    """How evenly each route serves each stop, and how long a rider can expect to wait.
+
+    On frequent routes riders ignore the timetable, and this matters more than delay.
+    """
     return punctuality.headway_regularity(Views.of_folder(spark, data_dir).scored_arrivals)
 
 
 def bus_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicles of one route that reach a stop within two minutes of each other."""
+    """Arrivals that follow another trip of their route by two minutes or less.
+
+    The scheduled gap beside it tells bunching from vehicles that were meant to run together.
+    """
     return runs.bunching(Views.of_folder(spark, data_dir).scored_arrivals)
 
 
 def trip_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scheduled against actual times along every run, with the delay gained on each hop."""
+    """Every run stop by stop: when it was due, when it came, and what it lost on the way.
+
+    A run is one trip on one date. Stops that no ping reported are absent.
+    """
     return runs.timeline(Views.of_folder(spark, data_dir).scored_arrivals)
 
 
 def stop_to_stop_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed running time and delay gained between stops."""
+    """How long each route really takes from one observed stop to the next.
+
+    A hop that keeps gaining delay needs more time in the timetable.
+    """
     return runs.hop_times(trip_timeline(spark, data_dir))
 
 
 def interpolated_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated delays at the stops that a vehicle passed between two fetches."""
+    """Estimated delays at the stops that no ping reported, from the visits on either side.
+
+    With a fetch a minute, a vehicle often passes a stop unseen.
+    """
     views = Views.of_folder(spark, data_dir)
     return runs.interpolate_skipped(views.scored_arrivals, views.network("stop_times"))
 
 
 def live_arrival_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected arrival times at the remaining stops of the trips now under way."""
+    """When each run that is under way will reach its remaining stops, if its delay holds.
+
+    This is the simple estimate for departure boards.
+    """
     views = Views.of_folder(spark, data_dir)
     return runs.live_estimates(views.tracked, views.network("stop_times"), views.as_of)
 
 
 def delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much delay a vehicle takes from one trip into its next."""
+    """Each run's first and last delay, beside the delay and layover its vehicle came with.
+
+    It shows whether layovers are long enough to recover.
+    """
     views = Views.of_folder(spark, data_dir)
     return runs.delay_carryover(views.scored_arrivals, runs.run_vehicles(views.tracked))
 
 
 def hub_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shortest observed riding time from any interchange to each stop."""
+    """Minutes from the nearest interchange to each stop, by observed running times.
+
+    An interchange is a stop of four or more routes. Changing is free, and stops that cannot be
+    reached are absent.
+    """
     views = Views.of_folder(spark, data_dir)
     hops = runs.hop_times(runs.timeline(views.scored_arrivals))
     return travel_times.minutes_from_hubs(travel_times.hubs(views.scored_arrivals), hops)

@@ -19,7 +19,10 @@ _HELD_OUT = timedelta(hours=24)
 
 
 def arrival_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's delay five observed stops ahead, as predicted and as it came true."""
+    """Each run's delay five observed stops ahead, as predicted and as it came true.
+
+    The model is fitted on everything before the log's last day, stored, and tried on that day.
+    """
     views = WholeLogViews.of_folder(spark, data_dir)
     split = instant(views.as_of) - _HELD_OUT
     examples = forecasting.delay_examples(views)
@@ -35,14 +38,17 @@ def arrival_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each run that is under way is expected at its fifth next stop."""
+    """When the learned model expects each run that is under way at its fifth next stop."""
     views, warehouse = WholeLogViews.of_folder(spark, data_dir), Warehouse.fresh(spark)
     forecasting.train_delay_forecast(warehouse, forecasting.delay_examples(views))
     return forecasting.live_delay_forecast(warehouse, views)
 
 
 def bottleneck_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of a bottleneck on each segment in each hour, and whether there was one."""
+    """The chance of a bottleneck on each segment in each hour, and whether there was one.
+
+    The model is fitted on the window's first day, stored, and tried on the second.
+    """
     views = Views.of_folder(spark, data_dir)
     split = start_of("hour", instant(views.as_of) - _HELD_OUT)
     # The training flags get baselines of their own, so that no later speed has a say in them.
@@ -63,5 +69,8 @@ def bottleneck_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_speed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's median speed through the day, and its cluster of similar routes."""
+    """Each route's median speed in four periods of the day, and its cluster of similar routes.
+
+    A town-centre route can then be compared with its peers instead of with an express.
+    """
     return cluster_profiles(route_profiles(Views.of_folder(spark, data_dir).tracked))

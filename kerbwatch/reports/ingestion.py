@@ -11,23 +11,36 @@ from kerbwatch.sources.warehouse import Warehouse
 
 
 def flatten_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nested vehicle-position frames as flat ping rows."""
+    """A ping row for every vehicle report in the successfully fetched frames.
+
+    A frame that was delivered twice counts once. Positions are not checked yet.
+    """
     return feed.flatten_frames(DataFolder(spark, data_dir).read("feed_frames"))
 
 
 def decode_feed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived binary responses as flat ping rows; undecodable ones are set aside."""
+    """A ping row for every vehicle report in the archived GTFS-Realtime responses.
+
+    A response that is cut or corrupt gives no rows at all, and is kept aside for inspection.
+    """
     payloads = DataFolder(spark, data_dir).read("feed_payloads")
     return jobs.decode_archive(Warehouse.fresh(spark), payloads)
 
 
 def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed and empty fetches and the age of reports, per feed and hour."""
+    """How reliable and how fresh each operator's feed was, per hour.
+
+    It counts failed and empty fetches, and measures the time from a vehicle's own reading to the
+    fetch.
+    """
     return feed.feed_latency(DataFolder(spark, data_dir).read("feed_frames"))
 
 
 def late_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frames that landed out of order, and whether they were too old for the log."""
+    """The frames that were overtaken by a newer one of their feed, and by how much.
+
+    This shows how long a consumer has to wait before an hour can be called complete.
+    """
     return feed.late_frames(DataFolder(spark, data_dir).read("feed_frames"))
 
 
@@ -37,28 +50,40 @@ def clean_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed, located pings of the rolling window, whether or not they are on a trip."""
+    """The typed, located pings of the window, whether or not they are on a trip."""
     return pings.typed(pings.located(Views.of_folder(spark, data_dir).recent))
 
 
 def tracked_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recent pings that belong to a trip: the common input of all models."""
+    """The pings of the window that say where on which trip a vehicle is.
+
+    Every delay and congestion figure starts from these rows.
+    """
     return Views.of_folder(spark, data_dir).tracked
 
 
 def ping_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per route, how many pings reach the models and which filter removes the rest."""
+    """What became of each route's pings: tracked, or the first filter that removed them.
+
+    A route that is thin in the result tables can be traced to its cause here.
+    """
     views = Views.of_folder(spark, data_dir)
     return pings.funnel(views.log, views.as_of)
 
 
 def ingest_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which nothing reached the log."""
+    """Each gap of whole minutes in the log, with the fleet's size before and after it.
+
+    These are the periods to backfill from the archive.
+    """
     return health.outages(DataFolder(spark, data_dir).read("pings"))
 
 
 def realtime_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored log after the fetched frames are appended and expired rows purged."""
+    """The stored log after the folder's frames are appended to its pings and old rows purged.
+
+    Reports without a position are left out, and a frame that is logged already adds nothing.
+    """
     folder = DataFolder(spark, data_dir)
     warehouse = Warehouse.fresh(spark, pings=folder.read("pings"))
     jobs.ingest_frames(warehouse, folder.read("feed_frames"))
@@ -66,7 +91,10 @@ def realtime_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored log after its gaps are filled from archived responses."""
+    """The stored log with the archived reports that it lacked, marked as ``backfilled``.
+
+    A report is added only if the log has nothing for its vehicle and fetch time.
+    """
     folder = DataFolder(spark, data_dir)
     warehouse = Warehouse.fresh(spark, pings=folder.read("pings"))
     jobs.backfill_log(warehouse, folder.read("feed_payloads"))
@@ -74,7 +102,10 @@ def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purge the stored log, and count per date what went and what stayed."""
+    """Purge the stored log, and count the rows removed and kept per UTC date.
+
+    The kept rows are counted from storage, so the result shows that the purge took effect.
+    """
     log = Warehouse.fresh(spark, pings=DataFolder(spark, data_dir).read("pings")).ping_log()
     before = log.pings()
     log.purge(DEFAULT_RULES.window)
@@ -82,7 +113,10 @@ def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ping_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored log after it is rewritten with one report per vehicle and fetch."""
+    """The stored log, rewritten to hold one report for each vehicle and fetch.
+
+    ``copies`` says how many logged rows a kept one stands for, so none is unaccounted for.
+    """
     log = Warehouse.fresh(spark, pings=DataFolder(spark, data_dir).read("pings")).ping_log()
     log.compact()
     return log.pings("copies")

@@ -14,60 +14,78 @@ def _drain(job: str, spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ping_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ping log that arriving frames build, each frame exactly once."""
+    """The ping log that a stream of frames builds.
+
+    A frame is logged once, however often and however late it is delivered.
+    """
     return _drain("ping_ingest", spark, data_dir)
 
 
 def stream_ping_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ping stream without its exact repeats."""
+    """Each distinct ping of the stream, stored once.
+
+    Frames that were stored twice would otherwise count twice downstream.
+    """
     return _drain("ping_dedup", spark, data_dir)
 
 
 def stream_minute_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live volume and reporting vehicles per minute."""
+    """Pings and distinct vehicles per minute, kept current from the stream."""
     return _drain("minute_health", spark, data_dir)
 
 
 def stream_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly result table, kept current with the other two over a sliding log."""
+    """The hourly table after a stream of pings has kept all three result tables current.
+
+    Each batch is logged, the log is purged, and the tables are rebuilt on it.
+    """
     return _drain("mart_refresh", spark, data_dir)
 
 
 def stream_first_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first time each trip was seen at each stop, corrected by late pings."""
+    """First arrivals, kept current from the stream. A late ping can move one earlier."""
     return _drain("first_arrivals", spark, data_dir)
 
 
 def stream_hourly_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live arrival counts, on-time counts and median delay per route and hour."""
+    """Arrivals, on-time arrivals and median delay per route and hour, kept current."""
     return _drain("hourly_delays", spark, data_dir)
 
 
 def stream_headways(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live time between successive vehicles at each stop."""
+    """Each arrival's headway, kept current. A late arrival corrects the one after it."""
     return _drain("headways", spark, data_dir)
 
 
 def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incoming arrivals that are late and extreme for their stop."""
+    """Alerts for incoming arrivals that are late and an outlier for their stop.
+
+    Thresholds come from the logged pings. An alert is withdrawn if a late frame disproves it.
+    """
     return _drain("delay_alerts", spark, data_dir)
 
 
 def stream_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vehicle's latest position, for the live map."""
+    """The newest position of each vehicle, kept current for a live map."""
     return _drain("vehicle_positions", spark, data_dir)
 
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle's stretches of continuous reporting."""
+    """Each vehicle's spells of reporting without a silence of over ten minutes.
+
+    Many short sessions point to a failing transponder.
+    """
     return _drain("vehicle_sessions", spark, data_dir)
 
 
 def stream_route_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean speed and crawling pings per route over sliding 15-minute windows."""
+    """Mean speed and crawling pings per route in 15-minute windows, one every five minutes."""
     return _drain("route_speeds", spark, data_dir)
 
 
 def stream_bottleneck_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incoming reports of vehicles that crawl where traffic usually flows."""
+    """Alerts for incoming reports of vehicles that crawl where traffic usually flows.
+
+    Baselines come from the logged pings and stay fixed, so an alert never changes.
+    """
     return _drain("bottleneck_alerts", spark, data_dir)

@@ -21,31 +21,50 @@ _VOLUMES = {
 
 
 def otp_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On-time performance per route and hour, with anomalies, median delay and congestion."""
+    """How punctual and how congested each route was, hour by hour.
+
+    This is the main dashboard table: a row per route and UTC hour with scored arrivals. It is
+    stored and tested before it is returned.
+    """
     table = MartViews.of_folder(spark, data_dir).otp_hourly()
     return jobs.publish_mart(Warehouse.fresh(spark), "otp_hourly", table)
 
 
 def corridor_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bottleneck rate, typical and worst-case speed per corridor, with its line for a map."""
+    """How traffic flows along each route, shape and direction, ready to draw on a map.
+
+    A row holds the share of bottleneck pings, the median and 15th percentile of speed, and the
+    line. The table is stored and tested before it is returned.
+    """
     table = MartViews.of_folder(spark, data_dir).corridor_performance()
     return jobs.publish_mart(Warehouse.fresh(spark), "corridor_performance", table)
 
 
 def ingestion_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, reporting vehicles and gaps per minute of the rolling window."""
+    """Pings and reporting vehicles in each minute of the window, and the gap before it.
+
+    A drop or a gap here means that the other tables rest on less data. The table is stored and
+    tested before it is returned.
+    """
     table = MartViews.of_folder(spark, data_dir).ingestion_health()
     return jobs.publish_mart(Warehouse.fresh(spark), "ingestion_health", table)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failures of every data test on the congestion view and the three result tables."""
+    """The outcome of each data test, with the rows checked and the failures found.
+
+    It covers the congestion view and the three result tables, and stores nothing.
+    """
     views = MartViews.of_folder(spark, data_dir)
     return quality.run_checks(views.marts() | views.tested_views())
 
 
 def marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and test the three result tables, and give each one's size and failed checks."""
+    """Publish the three result tables together, test them, and sum up what was stored.
+
+    All three come from one window, so a dashboard never mixes two states. There is a row per table
+    with its size and its number of failed checks.
+    """
     warehouse = Warehouse.fresh(spark)
     jobs.refresh_marts(warehouse, MartViews.of_folder(spark, data_dir))
     marts = warehouse.marts()
@@ -66,7 +85,11 @@ def marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def realtime_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored hourly table after the every-minute run: ingest, purge, rebuild and test."""
+    """Run one minute's work on the folder's pings and frames; return the new hourly table.
+
+    New frames go into the log, old rows leave it, and the result tables are rebuilt on what is
+    left.
+    """
     folder = DataFolder(spark, data_dir)
     warehouse = Warehouse.fresh(spark, pings=folder.read("pings"))
     jobs.realtime_cycle(warehouse, folder.read("feed_frames"), folder_network(folder))
@@ -74,7 +97,11 @@ def realtime_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored corridor table after the weekly run: reload the network, rebuild and test."""
+    """Load the coming timetable and rebuild on it; return the new corridor table.
+
+    The folder's own network tables play no part. A load that fails stops the run before anything is
+    rebuilt.
+    """
     folder = DataFolder(spark, data_dir)
     warehouse = Warehouse.fresh(spark)
     jobs.weekly_refresh(warehouse, folder.read("schedule_lines"), folder.read("pings"))
@@ -82,7 +109,11 @@ def full_weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def otp_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored hourly history after yesterday's daily run and today's."""
+    """The hourly history after two daily runs, a day apart.
+
+    The result tables forget what leaves the window, and the history does not. Each row says which
+    run wrote it last.
+    """
     warehouse = Warehouse.fresh(spark)
     today = MartViews.of_folder(spark, data_dir)
     if today.as_of is not None:

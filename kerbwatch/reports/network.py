@@ -12,7 +12,10 @@ from kerbwatch.sources.warehouse import Warehouse
 
 
 def static_network_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the timetable files, and list the rows of all five stored tables by ``table_name``."""
+    """Load the timetable files, and list the rows of the five stored tables by ``table_name``.
+
+    The tables are replaced in one step. Lines that cannot be read are quarantined.
+    """
     warehouse = Warehouse.fresh(spark)
     jobs.load_network(warehouse, DataFolder(spark, data_dir).read("schedule_lines"))
     network = warehouse.network()
@@ -24,7 +27,10 @@ def static_network_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine and list the timetable lines that cannot be loaded, with the reason."""
+    """The timetable lines that a load would refuse, each with its reason.
+
+    They are written to quarantine, to be sent back to the operator.
+    """
     parsed = timetable_text.parse_lines(DataFolder(spark, data_dir).read("schedule_lines"))
     quarantine = Warehouse.fresh(spark).quarantine()
     quarantine.publish(rejected_lines=timetable_text.rejected_lines(parsed))
@@ -32,7 +38,10 @@ def schedule_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips that the coming reload adds, removes or retimes."""
+    """The trips whose calls differ between the current timetable and the coming one.
+
+    Looking at this before the reload catches a package that has lost half its trips.
+    """
     folder = DataFolder(spark, data_dir)
     parsed = timetable_text.parse_lines(folder.read("schedule_lines"))
     coming = timetable_text.accepted_rows(parsed, "stop_times")
@@ -40,14 +49,20 @@ def schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def network_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids that point to nothing and repeated keys, which silently drop or multiply result rows."""
+    """Ids that point to nothing and keys that repeat, with the number of rows affected.
+
+    The models do not fail on these. They lose or multiply rows, which is easy to miss.
+    """
     folder = DataFolder(spark, data_dir)
     names = ("pings", "routes", "stops", "trips", "stop_times", "shape_points")
     return timetable.integrity_problems(**{name: folder.read(name) for name in names})
 
 
 def scheduled_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timetable's clock texts as seconds since the start of the service day."""
+    """The timetable's clock texts as seconds into the service day; null if unreadable.
+
+    Hours past 23 do not wrap, so a trip that runs through midnight stays in order.
+    """
     return timetable.timed_calls(DataFolder(spark, data_dir).read("stop_times"))
 
 
@@ -57,15 +72,21 @@ def named_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct shapes and directions of each trip."""
+    """The distinct shapes and directions of each trip, as pings are joined to them."""
     return timetable.trip_paths(DataFolder(spark, data_dir).read("trips"))
 
 
 def shape_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shape as one line in well-known text."""
+    """Each shape as one ``LINESTRING``, the form that map panels draw.
+
+    A shape with fewer than two usable points has no line.
+    """
     return shapes.shape_lines(DataFolder(spark, data_dir).read("shape_points"))
 
 
 def simplified_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shape's line with only the points that a map needs to be right within ten metres."""
+    """Each shape's line with only the points that keep it true to ten metres.
+
+    A map of the whole network then has far less to load.
+    """
     return simplify.simplify_shapes(DataFolder(spark, data_dir).read("shape_points"))

@@ -15,7 +15,10 @@ def routed_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_speed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The speed baseline of every road segment, stored for other jobs to score against."""
+    """The mean and deviation of speed on each segment, stored for scoring live pings.
+
+    A segment is a route, a direction and a stop sequence.
+    """
     baselines = congestion.segment_baselines(Views.of_folder(spark, data_dir).directed_pings)
     marts = Warehouse.fresh(spark).marts()
     marts.publish(segment_speed_stats=baselines)
@@ -23,55 +26,85 @@ def segment_speed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def congestion_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ping's speed scored against its segment's baseline, with bottlenecks flagged."""
+    """Every tracked ping with the z-score of its speed, and whether it is a bottleneck.
+
+    A crawl counts only where traffic usually flows, so a spot that is always slow raises no flag.
+    """
     return MartViews.of_folder(spark, data_dir).congestion_analysis()
 
 
 def congestion_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bottleneck counts per route and hour."""
+    """The share of bottleneck pings per route and UTC hour.
+
+    Unlike the hourly result table, it includes hours in which no arrival could be scored.
+    """
     return congestion.hourly_congestion(Views.of_folder(spark, data_dir).scored_pings)
 
 
 def daily_congestion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Network-wide congestion through each local day, with the peak hour marked."""
+    """The whole network's bottleneck share and median speed per local date and hour.
+
+    Each date's worst hour is marked, so recurring rush hours stand out.
+    """
     return congestion.daily_trend(Views.of_folder(spark, data_dir).scored_pings)
 
 
 def worst_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty corridors where vehicles crawl most often."""
+    """The twenty corridors with the highest share of bottleneck pings, ranked.
+
+    Corridors with fewer than 30 pings are too noisy to be ranked.
+    """
     return congestion.worst_corridors(MartViews.of_folder(spark, data_dir).corridor_performance())
 
 
 def persistent_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Road segments where vehicles crawl on more than one day."""
+    """Segments with bottlenecks on at least two dates, with their worst hour and position.
+
+    What recurs points to the road itself rather than to an incident.
+    """
     views = Views.of_folder(spark, data_dir)
     return congestion.persistent_bottlenecks(views.scored_pings, views.baselines)
 
 
 def bottleneck_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consecutive bottleneck pings of a vehicle joined into episodes."""
+    """Spells in which a vehicle stayed stuck for two or more pings, with their duration.
+
+    This tells one long jam from many short ones.
+    """
     views = Views.of_folder(spark, data_dir)
     return congestion.bottleneck_episodes(views.tracked, views.scored_pings)
 
 
 def bottleneck_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bottleneck counts on a map grid, across routes."""
+    """Pings and bottlenecks per map cell of 0.005 degrees, for cells with a bottleneck.
+
+    Routes that share a street are counted together.
+    """
     return hotspots.heatmap(Views.of_folder(spark, data_dir).scored_pings)
 
 
 def bottleneck_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Neighbouring congested map cells merged into hotspot zones."""
+    """The congested map cells, each labelled with the connected zone that it is part of.
+
+    A jam that runs along a street is then one finding instead of ten.
+    """
     return hotspots.zones(hotspots.hot_cells(bottleneck_heatmap(spark, data_dir)))
 
 
 def stop_zone_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How slow vehicles are around each stop, with pings assigned by position."""
+    """How slowly vehicles move within 100 metres of each stop.
+
+    Pings go to the nearest stop of any route, so this does not rely on reported stop sequences.
+    """
     views = Views.of_folder(spark, data_dir)
     return stop_zones.zone_congestion(views.tracked, views.network("stops"))
 
 
 def approx_corridor_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate typical and worst-case speed per corridor over the whole log."""
+    """Estimated median and 15th percentile speed of each corridor over the whole log.
+
+    A corridor costs a sketch of fixed size, however long the history is.
+    """
     folder = DataFolder(spark, data_dir)
     directed = congestion.with_paths(pings.tracked(folder.read("pings")), folder.read("trips"))
     return sketches.corridor_speeds(directed)

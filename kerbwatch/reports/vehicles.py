@@ -20,7 +20,10 @@ from kerbwatch.sources.warehouse import Warehouse
 
 
 def system_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's headline figures in one row."""
+    """One row for the top of the dashboard: fleet, volume, bottlenecks and punctuality.
+
+    The on-time rate is taken over all arrivals, not averaged over hours.
+    """
     views = Views.of_folder(spark, data_dir).prepared()
     return fleet.headline_figures(
         views.tracked, views.scored_pings, views.scored_arrivals, views.as_of
@@ -28,7 +31,10 @@ def system_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each vehicle was last seen, how late it was and whether it still reports."""
+    """Each vehicle's last tracked ping, its delay there, and whether it is still active.
+
+    A vehicle is active if it reported in the log's last five minutes.
+    """
     views = Views.of_folder(spark, data_dir)
     return fleet.fleet_status(
         views.tracked, views.network("stop_times"), views.network("routes"), views.as_of
@@ -36,14 +42,20 @@ def fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct vehicles by route, hour and day, from stored summaries that outlive the log."""
+    """Estimated distinct vehicles per route and hour, route and day, day, and overall.
+
+    The hourly sketches are stored and can be merged, so these counts survive the purge.
+    """
     warehouse = Warehouse.fresh(spark)
     jobs.record_vehicle_sketches(warehouse, DataFolder(spark, data_dir).read("pings"))
     return sketches.active_vehicles(jobs.vehicle_sketches(warehouse).read())
 
 
 def missed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Timetabled trips that never appeared in the feed, per route and day."""
+    """Per route and date, the planned runs that no vehicle ever reported.
+
+    A cancelled trip is never late, so on-time rates alone flatter a route.
+    """
     read = DataFolder(spark, data_dir).read
     log = read("pings")
     planned = service_delivery.planned_runs(
@@ -53,31 +65,47 @@ def missed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Physically impossible changes of position."""
+    """Moves of over 500 metres that would have needed more than 45 metres a second.
+
+    They reveal faulty receivers whose coordinates look valid one by one.
+    """
     return movement.jumps(movement.steps(DataFolder(spark, data_dir).read("pings")))
 
 
 def vehicle_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distance driven and time in operation per vehicle and day."""
+    """Kilometres and hours that each vehicle was in operation per local date.
+
+    Jumps and long silences are left out, so the figures are a lower bound.
+    """
     return movement.daily_distance(movement.steps(DataFolder(spark, data_dir).read("pings")))
 
 
 def off_route_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pings more than 100 metres from the path of their trip."""
+    """Pings that are more than 100 metres from every path of their trip, with the distance.
+
+    The usual causes are a detour, a wrong trip id or a bad fix.
+    """
     read = DataFolder(spark, data_dir).read
     recent = Views.of_folder(spark, data_dir).tracked
     return paths.off_route_pings(recent, read("trips"), read("shape_points"))
 
 
 def map_matched_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When vehicles truly passed each stop, from their positions along the trip's shape."""
+    """When vehicles passed each stop, worked out from their positions along the shape.
+
+    There is a row per vehicle, trace and stop, including stops that the feed never named. The times
+    are free of the lag of up to one fetch that reported arrivals have.
+    """
     folder = DataFolder(spark, data_dir)
     names = ("pings", "stops", "trips", "stop_times", "shape_points")
     return map_matching.matched_arrivals(**{name: folder.read(name) for name in names})
 
 
 def unknown_trip_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timetabled trip that a vehicle with an unknown or wrong trip id was really running."""
+    """For vehicles with an unknown or wrong trip id, the planned run that fits their trace.
+
+    There is a row per doubtful trace, with the evidence for its match, or nulls if no run fits.
+    """
     folder = DataFolder(spark, data_dir)
     names = ("pings", "stops", "trips", "stop_times", "calendar_dates")
     return trip_matching.match_doubtful_traces(**{name: folder.read(name) for name in names})

@@ -36,7 +36,7 @@ class PingLog(PartitionedTable):
 
     def add_frames(self, reports: DataFrame) -> None:
         """Append the reports of those frames that the log does not hold yet."""
-        self.append_missing(_as_log_rows(reports), ["frame_id"])
+        self.append_missing(_as_log_rows(reports), ["frame_id", "fetch_time"])
 
     def backfill(self, reports: DataFrame) -> None:
         """Append the reports for whose vehicle and fetch time the log has no row."""

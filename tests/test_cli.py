@@ -61,3 +61,8 @@ def test_a_job_needs_its_input(capsys):
     with pytest.raises(SystemExit):
         run("ingest", "somewhere")
     assert "--frames" in capsys.readouterr().err
+
+
+def test_a_rebuild_before_the_first_network_load_says_what_is_missing(warehouse):
+    with pytest.raises(SystemExit, match="network holds no 'trips' yet"):
+        run("marts", warehouse.path)
