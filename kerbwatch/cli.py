@@ -22,6 +22,7 @@ from kerbwatch.streaming.catalog import STREAM_JOBS
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, from ``arguments`` or else from those of the process."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("kerbwatch").setLevel(logging.INFO)

@@ -81,14 +81,28 @@ def scheduled_instant(date: Column | str, seconds: str, zone: str) -> Column:
     earlier of two repeated times, so the time is also approached from the hour after it and the
     later answer wins.
     """
-    wall_clock = F.unix_date(date).cast("long") * _SECONDS["day"] + F.col(seconds)
     readings = (
-        F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall_clock + ahead), zone)) - ahead
+        _when_clock_shows(date, F.col(seconds) + ahead, zone) - ahead
         for ahead in (0, _SECONDS["hour"])
     )
     return from_epoch_seconds(F.greatest(*readings))
 
 
+def elapsed_instant(date: Column | str, seconds: str, zone: str) -> Column:
+    """The instant ``seconds`` into a service date that begins twelve hours before its noon.
+
+    This is how GTFS counts. It differs from :func:`scheduled_instant` only across a clock change,
+    where a vehicle that is under way neither waits for an hour nor leaps over one.
+    """
+    noon = _SECONDS["day"] // 2
+    return from_epoch_seconds(_when_clock_shows(date, F.lit(noon), zone) - noon + F.col(seconds))
+
+
+def _when_clock_shows(date: Column | str, seconds: Column, zone: str) -> Column:
+    wall_clock = F.unix_date(date).cast("long") * _SECONDS["day"] + seconds
+    return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall_clock), zone))
+
+
 def _epoch_seconds(time: Column | str) -> Column:
     """Whole seconds since 1970, rounded down. The fast built-in would round earlier times up."""
     is_early = as_column(time) < instant(_EPOCH)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 
 def as_column(column: Column | str) -> Column:
+    """A column that was given as such or by its name."""
     return F.col(column) if isinstance(column, str) else column
 
 

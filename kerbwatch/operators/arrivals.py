@@ -42,10 +42,12 @@ def arrivals_behind(
 
 
 def is_plausible(rules: Rules = DEFAULT_RULES) -> Column:
+    """Whether ``delay_minutes`` is believable, and not a mismatch with the timetable."""
     return F.col("delay_minutes").between(*rules.plausible_minutes)
 
 
 def is_on_time(rules: Rules = DEFAULT_RULES) -> Column:
+    """Whether ``delay_minutes`` meets the agency's standard."""
     return F.col("delay_minutes").between(*rules.on_time_minutes)
 
 

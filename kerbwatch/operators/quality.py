@@ -29,6 +29,7 @@ Check = RowCheck | Unique
 
 
 def not_null(column: str) -> RowCheck:
+    """The column is filled. Empty text counts as filled."""
     return RowCheck("not_null", column, f"{column} IS NULL")
 
 

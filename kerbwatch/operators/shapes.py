@@ -12,6 +12,7 @@ _SEQUENCE_NUMBERS_PER_STRETCH = 4096
 
 
 def usable_points(shape_points: DataFrame) -> DataFrame:
+    """The points whose coordinates are both finite."""
     return shape_points.where(is_finite("shape_pt_lat") & is_finite("shape_pt_lon"))
 
 

@@ -11,7 +11,7 @@ from kerbwatch.functions.geo import METRES_PER_DEGREE, metres_per_degree_east, n
 from kerbwatch.operators.shapes import POINT_ORDER, shape_lines, usable_points
 from kerbwatch.scale.crowding import crowded_groups
 from kerbwatch.scale.joins import join_groups
-from kerbwatch.scale.scratch import stage
+from kerbwatch.scale.scratch import stage, stage_if_large
 from kerbwatch.scale.sequences import in_order
 from kerbwatch.scale.sizes import on_all_cores
 
@@ -37,7 +37,7 @@ def simplify_shapes(shape_points: DataFrame, tolerance_m: float = 10.0) -> DataF
         f"""struct(n, shape_pt_lon * east_scale AS x, shape_pt_lat * {METRES_PER_DEGREE}D AS y,
                    shape_pt_lon, shape_pt_lat) AS point""",
     )
-    short_spans = []
+    spans, short_spans = stage_if_large(spans), []
     while (crowded := crowded_groups(spans, _SPAN)) is not None:
         short_spans.append(join_groups(spans, crowded, _SPAN, "left_anti"))
         spans = stage(_split_once(join_groups(spans, crowded, _SPAN, "left_semi"), tolerance_m))

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import local_date, minutes_between, scheduled_instant
+from kerbwatch.functions.clock import elapsed_instant, local_date, minutes_between
 from kerbwatch.functions.columns import nulls_last
 from kerbwatch.functions.geo import has_position, is_on_earth
 from kerbwatch.operators.arrivals import SCHEDULED
@@ -64,11 +64,11 @@ def with_nearest_schedule(rows: DataFrame, time: str, rules: Rules = DEFAULT_RUL
     """Score ``time`` against ``arrival_seconds`` on whichever service date brings them closest.
 
     Adds ``service_date``, the scheduled time and ``delay_minutes``. Unlike standard scoring this
-    follows a trip across midnight.
+    follows a trip across midnight and across a clock change.
     """
     noon = F.timestamp_add("SECOND", F.expr("12 * 3600 - arrival_seconds"), time)
     return (
         rows.withColumn("service_date", local_date(F.coalesce(noon, F.col(time)), rules.zone))
-        .withColumn(SCHEDULED, scheduled_instant("service_date", "arrival_seconds", rules.zone))
+        .withColumn(SCHEDULED, elapsed_instant("service_date", "arrival_seconds", rules.zone))
         .withColumn("delay_minutes", minutes_between(SCHEDULED, time))
     )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import (
+    elapsed_instant,
     instant,
     minutes_between,
-    scheduled_instant,
     seconds_between,
     slot_number,
 )
@@ -128,19 +128,29 @@ def _judge_traces(fixes: DataFrame, calls: DataFrame, rules: Rules) -> DataFrame
     )
 
 
-def _candidates(sightings: DataFrame, open_calls: DataFrame, rules: Rules) -> DataFrame:
-    """The runs that fit each trace, with the evidence and a ``cost``.
+def _explained(sightings: DataFrame, open_calls: DataFrame, rules: Rules) -> DataFrame:
+    """Per sighting and run that could have been there, the ``call`` that is closest in time.
 
     A sighting meets only the calls at its own stop and around its own time.
     """
-    early, late = (F.col(SCHEDULED) + delay for delay in rules.plausible_delays)
+    slots = (slot_number(F.col(SCHEDULED) + delay, _SLOT) for delay in rules.plausible_delays)
     due = (
         open_calls.withColumnsRenamed({"trip_id": _MATCH[0], "route_id": _MATCH[1]})
-        .withColumn(SCHEDULED, scheduled_instant("service_date", "arrival_seconds", rules.zone))
-        .withColumn(
-            "slot", F.explode(F.sequence(slot_number(early, _SLOT), slot_number(late, _SLOT)))
-        )
+        .withColumn(SCHEDULED, elapsed_instant("service_date", "arrival_seconds", rules.zone))
+        .withColumn("slot", F.explode(F.sequence(*slots)))
+    )
+    return (
+        sightings.withColumn("slot", slot_number("fetch_time", _SLOT))
+        .join(due, ["stop_id", "slot"])
+        .withColumn("delay_minutes", minutes_between(SCHEDULED, "fetch_time"))
+        .where(is_plausible(rules))
+        .groupBy(*TRACE, *_MATCH, "fetch_time")
+        .agg(F.expr("min(struct(abs(delay_minutes), delay_minutes, stop_sequence)) AS call"))
     )
+
+
+def _candidates(sightings: DataFrame, open_calls: DataFrame, rules: Rules) -> DataFrame:
+    """The runs that fit each trace, with the evidence and a ``cost``."""
     totals = sightings.groupBy(*TRACE).agg(F.count_distinct("fetch_time").alias("sightings"))
     elapsed = seconds_between("trace_start", "fetch_time")
     order_correlation = F.try_divide(
@@ -153,12 +163,7 @@ def _candidates(sightings: DataFrame, open_calls: DataFrame, rules: Rules) -> Da
               + 2 * delay_spread_minutes + 50 * (1 - coverage), 6)
     """)
     return (
-        sightings.withColumn("slot", slot_number("fetch_time", _SLOT))
-        .join(due, ["stop_id", "slot"])
-        .withColumn("delay_minutes", minutes_between(SCHEDULED, "fetch_time"))
-        .where(is_plausible(rules))
-        .groupBy(*TRACE, *_MATCH, "fetch_time")
-        .agg(F.expr("min(struct(abs(delay_minutes), delay_minutes, stop_sequence)) AS call"))
+        _explained(sightings, open_calls, rules)
         .groupBy(*TRACE, *_MATCH)
         .agg(
             F.count("*").alias("explained"),

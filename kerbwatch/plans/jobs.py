@@ -30,9 +30,9 @@ def load_network(warehouse: Warehouse, lines: DataFrame) -> None:
 
 
 def import_log(warehouse: Warehouse, log: DataFrame) -> None:
-    """Start the ping log with existing pings. A log that has been written to is left alone."""
+    """Start the ping log with existing pings. A log that holds rows is left alone."""
     stored = warehouse.ping_log()
-    if stored.is_new:
+    if not stored.partitions:
         stored.add(log)
     else:
         logger.warning("The ping log has been started already; nothing was imported.")
@@ -58,13 +58,11 @@ def ingest_payloads(
 
 
 def _ingest(warehouse: Warehouse, reports: DataFrame, rules: Rules) -> None:
-    usable = pings.located(reports)
-    if usable.isEmpty():
-        logger.warning("No frame held a usable report; the ping log is unchanged.")
-        return
     log = warehouse.ping_log()
-    log.add_frames(usable)
-    log.purge(rules.window)
+    if log.add_frames(pings.located(reports)):
+        log.purge(rules.window)
+    else:
+        logger.warning("No frame held a usable report; the ping log is unchanged.")
 
 
 def undecodable_payloads(warehouse: Warehouse) -> PartitionedTable:

@@ -1,6 +1,7 @@
 -- uses: trip_timeline, planned_visits
 SELECT v.*, delay_minutes AS current_delay_minutes,
-       v.scheduled_arrival_timestamp + (actual_arrival_timestamp - latest.scheduled_arrival_timestamp)
+       v.scheduled_arrival_timestamp
+           + (actual_arrival_timestamp - latest.scheduled_arrival_timestamp)
            AS estimated_arrival_timestamp
 FROM planned_visits v
 JOIN (

@@ -4,31 +4,42 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# These take effect only when Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
+    # A job that runs every minute reuses its compiled code only if the cache holds all of it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Isolation gives each stream its own class loader, which compiles everything again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression makes plans slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or the caller has chosen otherwise.
+PREFERRED_SETTINGS = {
     # Split a hot join key even where that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows here are few bytes but much work, so even a small shuffle is worth several cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Most collected groups are a few dozen numbers; the default of 128 groups forces a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
-    # A job that runs every minute reuses its compiled code only if the cache holds all of it.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Isolation gives each stream its own class loader, which compiles everything again.
-    "spark.sql.artifact.isolation.enabled": "false",
     # A few days of hourly folders are listed faster directly than by a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
-    # Recording the Python call site of every expression makes plans several times slower to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the plan anew after every stage; the short form is cheaper.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings; ``settings`` overrides them."""
+    """Start a session that suits the library's jobs; ``settings`` overrides any of its choices."""
     builder = SparkSession.builder.appName("kerbwatch")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = spark.conf.getAll
+    for name, value in PREFERRED_SETTINGS.items():
+        if name not in chosen:
+            spark.conf.set(name, value)
+    return spark

@@ -34,9 +34,9 @@ class PingLog(PartitionedTable):
         """Append pings as they are, repeats and all."""
         self.replace((), _as_log_rows(pings), progress, is_ordered=True)
 
-    def add_frames(self, reports: DataFrame) -> None:
-        """Append the reports of those frames that the log does not hold yet."""
-        self.append_missing(_as_log_rows(reports), ["frame_id", "fetch_time"])
+    def add_frames(self, reports: DataFrame) -> list[str]:
+        """Append the reports of frames that are not logged yet. Returns the hours of all."""
+        return self.append_missing(_as_log_rows(reports), ["frame_id", "fetch_time"])
 
     def backfill(self, reports: DataFrame) -> None:
         """Append the reports for whose vehicle and fetch time the log has no row."""

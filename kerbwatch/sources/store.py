@@ -231,13 +231,19 @@ class PartitionedTable(Store):
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         self.replace((), rows, progress)
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose ``keys`` their partition lacks. Repeating this adds nothing."""
-        if self.partitions:
-            rows = stage(rows)
-            known = self.read(self.partitions_of(rows)).select(*keys).distinct()
-            rows = join_groups(rows, known, keys, "left_anti")
-        self.append(rows)
+    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
+        """Append the rows whose ``keys`` their partition lacks. Repeating this adds nothing.
+
+        Returns the partitions that ``rows`` fall into, whether or not they were missing.
+        """
+        if not self.partitions:
+            self.append(rows)
+            return self.partitions
+        rows = stage(rows)
+        if touched := self.partitions_of(rows):
+            known = self.read(touched).select(*keys).distinct()
+            self.append(join_groups(rows, known, keys, "left_anti"))
+        return touched
 
     def merge(
         self,

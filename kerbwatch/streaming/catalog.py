@@ -27,7 +27,7 @@ def _without_rules(job: Callable[[DataFrame, Warehouse], StreamJob], streamed: s
 
 
 def _fixed_baseline(warehouse: Warehouse, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """A table that is built on the first start only, so that restarts judge alike."""
+    """A table that is built on the first start only, so that a restart scores alike."""
     stored = warehouse.table_set(name)
     if name not in stored:
         with scratch_scope(warehouse.spark):

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 from itertools import combinations, pairwise
 
 import pytest
@@ -123,6 +124,15 @@ def test_mislabelled_vehicles_get_the_runs_that_nobody_else_reports(any_spark, d
     ]
 
 
+def test_a_night_run_through_the_clock_change_is_neither_early_nor_doubtful(spark, data):
+    # Due at 25:50 on Saturday, ten minutes before the clocks go back.
+    start = (datetime(2024, 11, 3, 8, 50) - MORNING) / timedelta(minutes=1)
+    folder = data(pings=drive(start), **line_tables(T=17 * 60 + 50))
+    passed = vehicles.map_matched_arrivals(spark, folder)
+    assert values(passed, "delay_minutes") == pytest.approx([0] * 12, abs=0.1)
+    assert vehicles.unknown_trip_matching(spark, folder).isEmpty()
+
+
 def test_recovered_arrivals_are_scored_against_the_matched_trip(spark, data):
     folder = data(pings=drive(12, trip_id="??", route_id=""), **line_tables(A=0, B=10))
     recovered = vehicles.recovered_arrivals(spark, folder).collect()
