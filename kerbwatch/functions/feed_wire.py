@@ -103,6 +103,9 @@ def _raw_value(message: bytes, at: int, kind: int) -> tuple[int | bytes, int]:
 
 
 def _varint(message: bytes, at: int) -> tuple[int, int]:
+    # Nearly all tags and lengths fit into one byte.
+    if at < len(message) and message[at] < 0x80:
+        return message[at], at + 1
     number = 0
     for index, byte in enumerate(message[at : at + 10]):
         number |= (byte & 0x7F) << (7 * index)

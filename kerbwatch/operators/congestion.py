@@ -13,6 +13,7 @@ from kerbwatch.scale.joins import join_groups
 from kerbwatch.scale.percentiles import summarise
 from kerbwatch.scale.scratch import stage_if_large
 from kerbwatch.scale.sequences import in_order
+from kerbwatch.scale.sizes import is_small
 
 SEGMENT = ("route_id", "direction_id", "current_stop_sequence")
 CORRIDOR = ("route_id", "route_short_name", "route_long_name", "shape_id", "direction_id")
@@ -91,6 +92,21 @@ def score_pings(
     )
 
 
+def flag_pings(
+    directed: DataFrame, baselines: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Add only the ``is_congestion_bottleneck`` of :func:`score_pings`.
+
+    Where the baselines are too large to broadcast, this shuffles just the crawling pings.
+    """
+    columns = [*directed.columns, "is_congestion_bottleneck"]
+    if is_small(baselines):
+        return score_pings(directed, baselines, rules).select(*columns)
+    crawling = score_pings(directed.where(is_crawling(rules)), baselines, rules)
+    flowing = directed.where(~is_crawling(rules)).withColumn(columns[-1], F.lit(False))
+    return crawling.select(*columns).unionByName(flowing)
+
+
 def is_crawling(rules: Rules = DEFAULT_RULES) -> Column:
     """Whether a ping has a speed and it is a crawl. Never null."""
     speed = F.col("vehicle_speed_mps")

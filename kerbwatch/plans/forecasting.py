@@ -26,7 +26,7 @@ def train_bottleneck_risk(warehouse: Warehouse, views: Views) -> Fitted:
     """Replace the stored risk model with one fitted on the pings of ``views``."""
     stored = warehouse.model("bottleneck_risk")
     with scratch_scope(warehouse.spark):
-        examples = bottleneck_risk.risk_examples(views.copy().scored_pings, views.rules)
+        examples = bottleneck_risk.risk_examples(views.copy().flagged_pings, views.rules)
         stored.publish(**bottleneck_risk.DESIGN.fit(stage(examples)))
     return stored.read
 

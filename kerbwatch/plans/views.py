@@ -80,6 +80,11 @@ class Views:
     def scored_pings(self) -> DataFrame:
         return congestion.score_pings(self.directed_pings, self.baselines, self.rules)
 
+    @cached_property
+    def flagged_pings(self) -> DataFrame:
+        """The scored pings for results that need no more of a score than the bottleneck flag."""
+        return congestion.flag_pings(self.directed_pings, self.baselines, self.rules)
+
     @cached_property
     def first_arrivals(self) -> DataFrame:
         return arrivals.first_arrivals(self.tracked, self.rules)
@@ -115,10 +120,10 @@ class MartViews(Views):
         return congestion.analysis_view(self.scored_pings, self.network("routes"))
 
     def otp_hourly(self) -> DataFrame:
-        return self._hourly_table(self.prepared().scored_pings)
+        return self._hourly_table(self.prepared().flagged_pings)
 
     def corridor_performance(self) -> DataFrame:
-        return self._corridor_table(self.scored_pings)
+        return self._corridor_table(self.flagged_pings)
 
     def ingestion_health(self) -> DataFrame:
         return health.ingestion_health(self.tracked, self.rules)
@@ -144,13 +149,13 @@ class MartViews(Views):
     @cached_property
     def _shared_pings(self) -> DataFrame:
         needed = ("ping_timestamp", "vehicle_id", "vehicle_speed_mps", "is_congestion_bottleneck")
-        return stage_if_large(self.scored_pings.select(*congestion.SEGMENT, "shape_id", *needed))
+        return stage_if_large(self.flagged_pings.select(*congestion.SEGMENT, "shape_id", *needed))
 
-    def _hourly_table(self, scored_pings: DataFrame) -> DataFrame:
-        rates = congestion.hourly_congestion(scored_pings)
+    def _hourly_table(self, flagged: DataFrame) -> DataFrame:
+        rates = congestion.hourly_congestion(flagged)
         routes = self.network("routes")
         return punctuality.hourly_performance(self.scored_arrivals, rates, routes, self.rules)
 
-    def _corridor_table(self, scored_pings: DataFrame) -> DataFrame:
+    def _corridor_table(self, flagged: DataFrame) -> DataFrame:
         routes, shapes = self.network("routes"), self.network("shapes")
-        return congestion.corridor_performance(scored_pings, routes, shapes)
+        return congestion.corridor_performance(flagged, routes, shapes)

@@ -55,7 +55,7 @@ def bottleneck_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted, scored = side_by_side(
         spark,
         lambda: forecasting.train_bottleneck_risk(Warehouse.fresh(spark), views.before(split)),
-        lambda: views.scored_pings,
+        lambda: views.flagged_pings,
     )
     hours = segment_hours(scored.where(F.col("ping_timestamp") >= split))
     return predict_risk(fitted, hours.drop("pings"))

@@ -38,7 +38,7 @@ def congestion_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unlike the hourly result table, it includes hours in which no arrival could be scored.
     """
-    return congestion.hourly_congestion(Views.of_folder(spark, data_dir).scored_pings)
+    return congestion.hourly_congestion(Views.of_folder(spark, data_dir).flagged_pings)
 
 
 def daily_congestion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def daily_congestion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each date's worst hour is marked, so recurring rush hours stand out.
     """
-    return congestion.daily_trend(Views.of_folder(spark, data_dir).scored_pings)
+    return congestion.daily_trend(Views.of_folder(spark, data_dir).flagged_pings)
 
 
 def worst_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def persistent_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
     What recurs points to the road itself rather than to an incident.
     """
     views = Views.of_folder(spark, data_dir)
-    return congestion.persistent_bottlenecks(views.scored_pings, views.baselines)
+    return congestion.persistent_bottlenecks(views.flagged_pings, views.baselines)
 
 
 def bottleneck_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def bottleneck_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     This tells one long jam from many short ones.
     """
     views = Views.of_folder(spark, data_dir)
-    return congestion.bottleneck_episodes(views.tracked, views.scored_pings)
+    return congestion.bottleneck_episodes(views.tracked, views.flagged_pings)
 
 
 def bottleneck_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def bottleneck_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Routes that share a street are counted together.
     """
-    return hotspots.heatmap(Views.of_folder(spark, data_dir).scored_pings)
+    return hotspots.heatmap(Views.of_folder(spark, data_dir).flagged_pings)
 
 
 def bottleneck_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def system_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     views = Views.of_folder(spark, data_dir).prepared()
     return fleet.headline_figures(
-        views.tracked, views.scored_pings, views.scored_arrivals, views.as_of
+        views.tracked, views.flagged_pings, views.scored_arrivals, views.as_of
     )
 
 

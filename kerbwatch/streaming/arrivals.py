@@ -34,7 +34,7 @@ def first_arrivals(
     """Keep the earliest time at which each trip was seen at each stop on each date."""
     table = partial(warehouse.table, "first_arrivals", by_hour(ACTUAL))
 
-    def handle(batch: DataFrame, _: Progress) -> None:
+    def handle(batch: DataFrame, _: Progress | None) -> None:
         _record_earliest(table(), arrivals.first_arrivals(batch, rules))
 
     return StreamJob("first_arrivals", warehouse, _sightings(pings), handle, lambda: table().read())
@@ -144,7 +144,7 @@ def _derived_job(
     seen = partial(warehouse.table, f"{name}_arrivals", by_hour(ACTUAL))
     table = partial(warehouse.table, name, by_hour(time))
 
-    def handle(batch: DataFrame, _: Progress) -> None:
+    def handle(batch: DataFrame, _: Progress | None) -> None:
         _record_earliest(seen(), arrivals.first_arrivals(batch, rules))
         update(table(), seen())
 

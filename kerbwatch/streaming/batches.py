@@ -33,7 +33,7 @@ class StreamJob:
     name: str
     warehouse: Warehouse
     stream: DataFrame
-    handle: Callable[[DataFrame, Progress], None]
+    handle: Callable[[DataFrame, Progress | None], None]
     result: Callable[[], DataFrame]
     stateful: bool = False
 
@@ -42,7 +42,7 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.stream.writeStream.outputMode("update" if self.stateful else "append")
-            .foreachBatch(self._on_batch)
+            .foreachBatch(lambda batch, number: self._apply(batch, (self.name, number)))
             .option("checkpointLocation", self.warehouse.stream_checkpoint(self.name))
             .trigger(**trigger)
             .start()
@@ -51,12 +51,17 @@ class StreamJob:
     def drain(self) -> DataFrame:
         """Work through the input that is there now, and return the stored result."""
         self.start().awaitTermination()
-        return self.result()
-
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        try:
+            return self.result()
+        except FileNotFoundError:
+            # No file has landed yet. An empty batch creates the job's tables.
+            self._apply(self.warehouse.spark.createDataFrame([], self.stream.schema), None)
+            return self.result()
+
+    def _apply(self, batch: DataFrame, progress: Progress | None) -> None:
         with scratch_scope(self.warehouse.spark):
             # State must advance exactly once per batch, however often the handler reads it.
-            self.handle(stage(batch) if self.stateful else batch, (self.name, batch_id))
+            self.handle(stage(batch) if self.stateful else batch, progress)
 
 
 def backlog(derived: PartitionedTable, source: PartitionedTable) -> tuple[list[str], Progress]:

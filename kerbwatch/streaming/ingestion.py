@@ -18,7 +18,7 @@ from kerbwatch.streaming.batches import StreamJob, catch_up
 def ping_ingest(frames: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append the located reports of each frame to the ping log, once however often it comes."""
 
-    def handle(batch: DataFrame, _: Progress) -> None:
+    def handle(batch: DataFrame, _: Progress | None) -> None:
         warehouse.ping_log().add_frames(located(feed.flatten_frames(batch)))
 
     def result() -> DataFrame:
@@ -31,7 +31,7 @@ def ping_dedup(pings: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Store each distinct ping once. A repeat is looked for in its own hour only, at any age."""
     table = partial(warehouse.table, "distinct_pings", by_hour("fetch_time"))
 
-    def handle(batch: DataFrame, _: Progress) -> None:
+    def handle(batch: DataFrame, _: Progress | None) -> None:
         table().append_missing(batch.distinct(), PING_COLUMNS)
 
     return StreamJob("ping_dedup", warehouse, pings, handle, lambda: table().read())
@@ -42,7 +42,7 @@ def minute_health(pings: DataFrame, warehouse: Warehouse) -> StreamJob:
     sightings = partial(warehouse.table, "vehicle_sightings", by_hour("ping_timestamp"))
     minutes = partial(warehouse.table, "minute_health", by_hour("ingestion_minute"))
 
-    def handle(batch: DataFrame, progress: Progress) -> None:
+    def handle(batch: DataFrame, progress: Progress | None) -> None:
         sightings().append(batch, progress)
         catch_up(minutes(), sightings(), health.minute_volume)
 
@@ -62,7 +62,7 @@ def mart_refresh(
     tables cannot be patched. Without ``network``, each batch uses the newest stored network.
     """
 
-    def handle(batch: DataFrame, progress: Progress) -> None:
+    def handle(batch: DataFrame, progress: Progress | None) -> None:
         log = warehouse.ping_log()
         log.add(batch, progress)
         log.purge(rules.window)
@@ -76,7 +76,7 @@ def realtime_cycle(
 ) -> StreamJob:
     """The every-minute run as a stream of frames, built on the newest stored network."""
 
-    def handle(batch: DataFrame, _: Progress) -> None:
+    def handle(batch: DataFrame, _: Progress | None) -> None:
         jobs.realtime_cycle(warehouse, batch, rules=rules)
 
     return StreamJob("realtime_cycle", warehouse, frames, handle, partial(_hourly_table, warehouse))

@@ -44,7 +44,7 @@ def route_speeds(
         .withColumnRenamed("window", "window_start")
     )
 
-    def handle(updates: DataFrame, progress: Progress) -> None:
+    def handle(updates: DataFrame, progress: Progress | None) -> None:
         table().upsert(updates, ["route_id", "window_start"], progress)
 
     return StreamJob(
@@ -75,7 +75,7 @@ def bottleneck_alerts(
         )
     )
 
-    def handle(batch: DataFrame, _: Progress) -> None:
+    def handle(batch: DataFrame, _: Progress | None) -> None:
         table().append_missing(batch.distinct(), batch.columns)
 
     return StreamJob("bottleneck_alerts", warehouse, alerts, handle, lambda: table().read())

@@ -22,7 +22,7 @@ def vehicle_positions(pings: DataFrame, warehouse: Warehouse) -> StreamJob:
         located(pings), "fetch_time", "trip_id", "route_id", "latitude", "longitude", "speed"
     )
 
-    def handle(updates: DataFrame, progress: Progress) -> None:
+    def handle(updates: DataFrame, progress: Progress | None) -> None:
         table().upsert(updates, ["vehicle_id"], progress)
 
     return StreamJob(
@@ -35,7 +35,7 @@ def vehicle_sessions(pings: DataFrame, warehouse: Warehouse) -> StreamJob:
     spans = partial(warehouse.table, "session_trips", by_day("session_end"))
     table = partial(warehouse.table, "vehicle_sessions", by_day("session_end"))
 
-    def handle(batch: DataFrame, progress: Progress) -> None:
+    def handle(batch: DataFrame, progress: Progress | None) -> None:
         stored = spans()
         pending = stage(sessions.ping_spans(batch))
         reopened = []

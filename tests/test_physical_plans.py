@@ -39,7 +39,7 @@ def test_unused_fields_of_frames_are_not_read(session, small_sample):
 
 
 def test_only_crawling_pings_are_joined_to_find_bottlenecks(session, small_sample):
-    flagged = Views.of_folder(session, small_sample).scored_pings.where("is_congestion_bottleneck")
+    flagged = Views.of_folder(session, small_sample).flagged_pings.where("is_congestion_bottleneck")
     assert re.search(r"DataFilters: .*<= 2\.2.*Format", executed(flagged))
 
 

@@ -79,6 +79,14 @@ def test_a_rough_run_ends_with_the_batch_result(rough_runs, awkward_data, name):
     assert_same_rows(rough_runs[name].result(), run_sql(awkward_data, statement(f"stream_{name}")))
 
 
+@pytest.mark.parametrize("job", ["minute_health", "vehicle_positions"])
+def test_a_job_can_start_before_the_first_file_lands(warehouse, tmp_path, job):
+    (tmp_path / "pings.parquet").mkdir()
+    assert wired(job, tmp_path, warehouse).drain().count() == 0
+    land(tmp_path, "pings", [ping()])
+    assert wired(job, tmp_path, warehouse).drain().count() == 1
+
+
 def test_a_late_ping_joins_two_sessions(warehouse, tmp_path):
     midnight = 8 * 60
     write_tables(tmp_path, pings=[ping(after(midnight - 9)), ping(after(midnight + 11))])
