@@ -11,7 +11,8 @@ from kerbwatch.plans.views import MartViews, Network
 from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.scale.concurrent import side_by_side
 from kerbwatch.scale.scratch import scratch_scope, stage
-from kerbwatch.sources.store import PartitionedTable, by_day
+from kerbwatch.sources.partitioning import by_day
+from kerbwatch.sources.store import PartitionedTable
 from kerbwatch.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)

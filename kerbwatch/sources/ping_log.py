@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from kerbwatch.functions.clock import instant
 from kerbwatch.operators.pings import latest_fetch, one_report_per_fetch
 from kerbwatch.sources.inputs import read_table
+from kerbwatch.sources.partitioning import by_hour, hour_name
 from kerbwatch.sources.schemas import PING_COLUMNS
-from kerbwatch.sources.store import PartitionedTable, Progress, by_hour, hour_name
+from kerbwatch.sources.store import PartitionedTable, Progress
 
 # What the log records about a row besides the report itself, and the value if nothing is known.
 _PROVENANCE = {"frame_id": "CAST(NULL AS BIGINT)", "backfilled": "false", "copies": "1L"}

@@ -12,12 +12,10 @@ import json
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import datetime, timedelta
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbwatch.filesystem import Location
@@ -29,7 +27,6 @@ from kerbwatch.scale.sizes import is_small
 logger = logging.getLogger(__name__)
 
 _ROWS = "rows"
-_HOUR_FORMAT = "%Y%m%d%H"
 # Keeps the listing for the newest commit short after years of a commit every minute.
 _COMMITS_PER_FOLDER = 1000
 
@@ -127,6 +124,7 @@ class TableSet(Store):
         return name in self.commit.parts
 
     def read(self, name: str) -> DataFrame:
+        """One table. Raises ``FileNotFoundError`` if it has never been published."""
         return self._scan(name, self.commit.parts.get(name, []))
 
     def publish(self, **tables: DataFrame) -> None:
@@ -146,33 +144,6 @@ class TableSet(Store):
         )
 
 
-def by_hour(time: str) -> Column:
-    """Partition by the UTC hour of a timestamp column, as yyyyMMddHH. Names sort in time order."""
-    date = F.to_date(time)
-    digits = ((F.year(date) * 100 + F.month(date)) * 100 + F.day(date)).cast("long") * 100
-    return F.lpad((digits + F.hour(time)).cast("string"), 10, "0")
-
-
-def hour_name(moment: datetime) -> str:
-    """The name of the :func:`by_hour` partition that holds an instant."""
-    return moment.strftime(_HOUR_FORMAT).zfill(10)
-
-
-def shift_hour(name: str, hours: int) -> str:
-    """The name of the :func:`by_hour` partition that many hours later."""
-    return hour_name(datetime.strptime(name, _HOUR_FORMAT) + timedelta(hours=hours))
-
-
-def by_day(time: str) -> Column:
-    """Partition by a date column, or by the UTC date of a timestamp column."""
-    return F.to_date(time).cast("string")
-
-
-def by_hash(key: str, buckets: int) -> Column:
-    """Partition evenly by a key column."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
-
-
 class PartitionedTable(Store):
     """A table whose changes read and write only the partitions that they touch."""
 

@@ -19,7 +19,8 @@ from kerbwatch.operators.runs import VISIT
 from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.scale.scratch import stage, stage_if_large
 from kerbwatch.scale.sequences import in_order
-from kerbwatch.sources.store import PartitionedTable, Progress, by_hour, shift_hour
+from kerbwatch.sources.partitioning import by_hour, shift_hour
+from kerbwatch.sources.store import PartitionedTable, Progress
 from kerbwatch.sources.warehouse import Warehouse
 from kerbwatch.streaming.batches import StreamJob, backlog, catch_up
 

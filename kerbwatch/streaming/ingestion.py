@@ -9,8 +9,9 @@ from kerbwatch.operators.pings import located, tracked
 from kerbwatch.plans import jobs
 from kerbwatch.plans.views import Network
 from kerbwatch.rules import DEFAULT_RULES, Rules
+from kerbwatch.sources.partitioning import by_hour
 from kerbwatch.sources.schemas import PING_COLUMNS
-from kerbwatch.sources.store import Progress, by_hour
+from kerbwatch.sources.store import Progress
 from kerbwatch.sources.warehouse import Warehouse
 from kerbwatch.streaming.batches import StreamJob, catch_up
 

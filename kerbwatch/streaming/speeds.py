@@ -9,7 +9,8 @@ from kerbwatch.functions.clock import epoch_micros, from_epoch_seconds
 from kerbwatch.operators import congestion, feed
 from kerbwatch.operators.pings import tracked
 from kerbwatch.rules import DEFAULT_RULES, Rules
-from kerbwatch.sources.store import Progress, by_day, by_hour
+from kerbwatch.sources.partitioning import by_day, by_hour
+from kerbwatch.sources.store import Progress
 from kerbwatch.sources.warehouse import Warehouse
 from kerbwatch.streaming.batches import StreamJob
 

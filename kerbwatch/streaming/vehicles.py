@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from kerbwatch.operators import fleet, sessions
 from kerbwatch.operators.pings import located
 from kerbwatch.scale.scratch import stage
-from kerbwatch.sources.store import Progress, by_day, by_hash
+from kerbwatch.sources.partitioning import by_day, by_hash
+from kerbwatch.sources.store import Progress
 from kerbwatch.sources.warehouse import Warehouse
 from kerbwatch.streaming.batches import StreamJob, catch_up
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.functions import clock
-from kerbwatch.sources.store import by_hour, hour_name
+from kerbwatch.sources.partitioning import by_hour, hour_name
 from tests.support.compare import by_key
 
 ZONE = "America/Los_Angeles"

@@ -15,7 +15,7 @@ from kerbwatch.functions.feed_wire import read_reports
 from kerbwatch.plans import jobs
 from kerbwatch.plans.views import MartViews
 from kerbwatch.reports import ingestion
-from kerbwatch.sources.store import hour_name
+from kerbwatch.sources.partitioning import hour_name
 from tests.support.compare import by_key, values
 from tests.support.faults import stopping_after
 from tests.support.rows import MORNING, after, call, fetch, frame, input_table, ping, text_file

@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatch.sources.store import PartitionedTable, by_hour, hour_name
+from kerbwatch.sources.partitioning import by_hour, hour_name
+from kerbwatch.sources.store import PartitionedTable
 from tests.support.compare import by_key, values
 from tests.support.faults import failing_once
 from tests.support.rows import MORNING, after
