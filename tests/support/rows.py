@@ -129,10 +129,11 @@ def input_table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFra
 
 
 def land(folder: Path, name: str, rows: Iterable[dict]) -> None:
-    """Add a file to one table of a data folder."""
+    """Add a file to one table of a data folder. It stays hidden from Spark until it is whole."""
     table_folder = folder / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table_folder / f"{uuid4().hex}.parquet")
+    pq.write_table(arrow_table(name, rows), table_folder / "_landing")
+    (table_folder / "_landing").rename(table_folder / f"{uuid4().hex}.parquet")
 
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:

@@ -9,7 +9,7 @@ import pytest
 from kerbwatch.cli import main
 from kerbwatch.plans import sql_views
 from tests.support.compare import by_key, values
-from tests.support.rows import after, call, ping
+from tests.support.rows import MORNING, after, call, fetch, frame, ping, text_file
 from tests.support.wire import feed_message
 
 
@@ -46,6 +46,21 @@ def test_a_day_of_operations(spark, warehouse, tmp_path, capsys):
     assert [sizes[name] for name in ("ping_log", "otp_history", "stops")] == [2, 1, 0]
 
 
+def test_single_steps_take_parquet_tables(data, warehouse):
+    folder = data(
+        pings=[ping(after(days=-3)), ping(after(-1))],
+        feed_frames=[frame(1, MORNING, [ping()])],
+        feed_payloads=[fetch(1, after(1), feed_message([ping()]))],
+        schedule_lines=text_file("stops.txt", "stop_id", "007"),
+    )
+    run("import-log", warehouse.path, "--pings", f"{folder}/pings.parquet")
+    run("ingest", warehouse.path, "--frames", f"{folder}/feed_frames.parquet")
+    run("ingest", warehouse.path, "--payloads", f"{folder}/feed_payloads.parquet")
+    run("network", warehouse.path, "--lines", f"{folder}/schedule_lines.parquet")
+    assert values(warehouse.ping_log().pings(), "fetch_time") == [after(-1), after(0), after(1)]
+    assert values(warehouse.network().read("stops"), "stop_id") == ["007"]
+
+
 def test_a_stream_stops_when_its_input_runs_out(data, warehouse):
     run("stream", warehouse.path, "first_arrivals", data(pings=[ping()]), "--zone", "Asia/Tokyo")
     stored = warehouse.readers()["first_arrivals"]()

@@ -87,6 +87,21 @@ def test_a_job_can_start_before_the_first_file_lands(warehouse, tmp_path, job):
     assert wired(job, tmp_path, warehouse).drain().count() == 1
 
 
+def test_a_running_job_takes_files_as_they_land(warehouse, tmp_path):
+    write_tables(tmp_path, pings=[ping()])
+    job = wired("ping_dedup", tmp_path, warehouse)
+    query = job.start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        land(tmp_path, "pings", [ping(), ping(after(1))])
+        # The first wait can be ended by a listing that began before the file landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(job.result(), "fetch_time") == [after(0), after(1)]
+
+
 def test_a_late_ping_joins_two_sessions(warehouse, tmp_path):
     midnight = 8 * 60
     write_tables(tmp_path, pings=[ping(after(midnight - 9)), ping(after(midnight + 11))])
