@@ -5,30 +5,24 @@ words. A text is kept if both lie near those of some language, by Jensen-Shannon
 built-in Spark functions are used, and no text is shuffled.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbwatch.llm import text_measures as measures
 from kerbwatch.llm.frames import whole_text, with_fields
+from kerbwatch.llm.text_measures import CHARACTER_CLASSES, let, total
 
-CHARACTER_CLASSES = ("lower", "upper", "digit", "space", "prose_mark", "other")
-
-_SPACE = r"\x20\x09-\x0D"
-_LOWER = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
-_PROSE_MARKS = r""".,;:?'"()\p{Pd}\p{Pi}\p{Pf}、。，"""
-_REPEAT_WINDOW = 8
-_OTHER_WORDS = " "
-_SHARE_DIGITS = 3
+_NEAREST = "struct<excess: double, words: double, characters: double, lang: string>"
+# Drawing n items into b bins adds about b / 5n to a squared distance. Allow for half as much again.
+_CHANCE = 0.3
 
 
 @dataclass(frozen=True)
 class Reference:
-    """What ordinary text of one language looks like. Each histogram adds up to 1."""
+    """Ordinary text of one language: the shares of each character class and of its common words."""
 
     lang: str
     characters: Sequence[float]
@@ -44,8 +38,8 @@ class Limits:
 
     min_words: int = 20
     max_repeated_percent: int = 30
-    character_distance: float = 0.2
-    word_distance: float = 0.33
+    character_distance: float = 0.17
+    word_distance: float = 0.28
     min_histogram_characters: int = 100
     min_histogram_words: int = 50
 
@@ -61,34 +55,39 @@ def judge(
 
     Returns:
         The input with ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
-        ``n_repeat_words`` (in a run of eight that occurs twice), ``base_failed``, the
-        ``nearest_lang`` with the ``character_distance`` and ``word_distance`` to it, and ``kept``.
+        ``n_repeat_words`` (in a run of eight that occurs twice), ``base_failed``, ``kept``, and the
+        ``nearest_lang`` with the ``character_distance`` and ``word_distance`` to it.
     """
     if references is None:
         references = learn_references(docs, limits)
 
-    def verdict(text: Column, words: Column) -> Column:
+    def measured(text: Column, words: Column, by_class: Column) -> Column:
         n_words = F.size(words).cast("long")
+        count_of = {name: by_class[i] for i, name in enumerate(CHARACTER_CLASSES)}
 
-        def fields(repeated: Column, nearest: Column) -> Column:
+        def verdict(repeated: Column, nearest: Column) -> Column:
             too_repetitive = 100 * repeated > limits.max_repeated_percent * n_words
             base_failed = (n_words < limits.min_words) | too_repetitive
-            return F.struct(
-                n_words.alias("n_words"),
-                F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-                (F.length(text) - F.length(_without(text, "#*$%&|<>"))).cast("long").alias("n_symbols"),
-                _repeated_lines(text).alias("n_dup_lines"),
-                repeated.alias("n_repeat_words"),
-                base_failed.alias("base_failed"),
-                nearest["lang"].alias("nearest_lang"),
-                nearest["characters"].alias("character_distance"),
-                nearest["words"].alias("word_distance"),
-                (~base_failed & F.coalesce(nearest["excess"] <= 1, F.lit(True))).alias("kept"),
+            return _struct(
+                n_words=n_words,
+                word_chars=(total(by_class) - count_of["space"]).cast("long"),
+                n_symbols=count_of["symbol"].cast("long"),
+                n_dup_lines=measures.repeated_lines(text).cast("long"),
+                n_repeat_words=repeated,
+                base_failed=base_failed,
+                kept=~base_failed & F.coalesce(nearest["excess"] <= 1, F.lit(True)),
+                nearest_lang=nearest["lang"],
+                character_distance=nearest["characters"],
+                word_distance=nearest["words"],
             )
 
-        return _let(fields, _repeated_words(words), _nearest(text, words, references, limits))
+        nearest = F.when(n_words > 0, _nearest(words, by_class, references, limits))
+        return let(verdict, measures.repeated_words(words), nearest)
+
+    def split(text: Column, spaced: Column) -> Column:
+        return let(measured, text, measures.words_of(spaced), measures.character_counts(spaced))
 
-    return with_fields(docs, _with_words(verdict))
+    return with_fields(docs, let(split, whole_text(), measures.with_plain_spaces(whole_text())))
 
 
 def keep_well_formed(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -106,200 +105,110 @@ def learn_references(
 ) -> list[Reference]:
     """A reference for each ``lang``, from all its documents that are long enough to be judged.
 
-    Null counts as a language. Those with fewer than ``min_documents``, or beyond the largest
-    ``max_languages``, share one reference. Character shares are medians over documents, so that
-    the junk among them does not shift the reference.
+    Languages that are null, have fewer than ``min_documents``, or come after the largest
+    ``max_languages`` share one reference, named ``""``. Character shares are medians over
+    documents, so that the junk among them does not shift the reference.
     """
-    texts = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), whole_text().alias("text"))
-    texts = texts.where(F.length("text") >= limits.min_histogram_characters)
-    sizes = texts.groupBy("lang").count().where(F.col("count") >= min_documents)
+    sizes = docs.groupBy("lang").count().dropna().where(F.col("count") >= min_documents)
     largest = [row.lang for row in sizes.orderBy(F.desc("count"), "lang").take(max_languages)]
-    texts = texts.withColumn("lang", F.when(F.col("lang").isin(largest), F.col("lang")).otherwise(""))
+    texts = docs.where(F.octet_length("text") >= max(limits.min_histogram_characters, 1)).select(
+        F.when(F.col("lang").isin(largest), F.col("lang")).otherwise("").alias("lang"),
+        measures.with_plain_spaces(whole_text()).alias("spaced"),
+    )
 
-    def shares(text: Column) -> Column:
-        return F.transform(_character_counts(text), lambda n: n / F.length(text))
+    def shares(counts: Column) -> Column:
+        # Rounding bounds the values that an exact median has to hold.
+        rounded = (F.round(counts[i] / total(counts), 3) for i in range(len(CHARACTER_CLASSES)))
+        return _struct(**dict(zip(CHARACTER_CLASSES, rounded)))
 
-    described = with_fields(texts, F.struct(_let(shares, F.col("text")).alias("shares")))
-    # Rounding bounds the values that an exact median has to hold.
-    medians = (F.median(F.round(F.col("shares")[i], _SHARE_DIGITS)) for i in range(len(CHARACTER_CLASSES)))
-    typical = described.groupBy("lang").agg(F.count("*"), F.array(*medians)).collect()
+    described = with_fields(texts, let(shares, let(measures.character_counts, F.col("spaced"))))
+    medians = F.array(*map(F.median, CHARACTER_CLASSES))
+    typical = described.groupBy("lang").agg(F.count("*"), medians)
     words = _common_words(texts, common_words)
     return [
-        Reference(lang, [share / sum(characters) for share in characters], words[lang])
-        for lang, documents, characters in sorted(typical)
-        if documents >= min_documents and lang in words and sum(characters)
+        Reference(lang, [share / sum(characters) for share in characters], words.get(lang, {}))
+        for lang, documents, characters in sorted(typical.collect())
+        if documents >= min_documents and sum(characters)
     ]
 
 
 def _common_words(texts: DataFrame, how_many: int) -> dict[str, dict[str, float]]:
-    """The shares of the most frequent words of letters in each language, and of all the rest."""
-    words = texts.select("lang", F.explode(F.split("text", f"[{_SPACE}]")).alias("word"))
-    counts = words.where("word != ''").groupBy("lang", "word").count()
-    # Each task passes on only its own leaders, so no language's vocabulary meets in one task.
-    counts = counts.withColumns({"task": F.spark_partition_id(), "fit": F.expr(r"word RLIKE r'^\p{L}+\z'")})
-    order = F.desc("fit"), F.desc("count"), "word"
-    rank = F.row_number().over(Window.partitionBy("task", "lang").orderBy(*order))
+    """The shares, among all words of each language, of its most frequent words of letters."""
+    words = texts.select("lang", F.explode(measures.words_of(F.col("spaced"))).alias("word"))
+    of_letters = F.when(F.col("word").rlike(r"^\p{L}+\z"), F.col("word"))
+    counts = words.groupBy("lang", "word").count().withColumn("word", of_letters)
+
+    def rank(*within: str) -> Column:
+        order = F.isnull("word"), F.desc("count"), "word"
+        return F.row_number().over(Window.partitionBy("lang", *within).orderBy(*order))
+
+    # Each part of a vocabulary passes on only its leaders, and one row for all its other words.
     leaders = (
-        counts.withColumn("word", F.when(F.col("fit") & (rank <= how_many), F.col("word")))
+        counts.withColumn("part", F.spark_partition_id())
+        .withColumn("word", F.when(rank("part") <= how_many, F.col("word")))
         .groupBy("lang", "word")
-        .agg(F.sum("count").alias("count"), F.col("word").isNotNull().alias("fit"))
+        .agg(F.sum("count").alias("count"))
         .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("lang")))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
-        .where(F.col("rank") <= how_many)
+        .withColumn("rank", rank())
+        .where((F.col("rank") <= how_many) & F.isnotnull("word"))
     )
     shares: dict[str, dict[str, float]] = {}
     for row in sorted(leaders.collect(), key=lambda row: row.rank):
-        shares.setdefault(row.lang, {}).update({row.word: row.share} if row.fit else {})
-    return {
-        lang: {**common, _OTHER_WORDS: max(0.0, 1 - sum(common.values()))}
-        for lang, common in shares.items()
-    }
-
-
-def _let(body: Callable[..., Column], *values: Column) -> Column:
-    """``body(*values)``, with each value computed once however often and wherever it is used."""
-    bound = F.struct(*(value.alias(f"_{i}") for i, value in enumerate(values)))
-    apply = F.transform(F.array(bound), lambda row: body(*(row[f"_{i}"] for i in range(len(values)))))
-    return apply[0]
-
-
-def _with_words(body: Callable[[Column, Column], Column]) -> Column:
-    def split(text: Column) -> Column:
-        words = F.array_remove(F.split(text, f"[{_SPACE}]"), "")
-        return _let(lambda bound: body(text, bound), words)
-
-    return _let(split, whole_text())
-
-
-def _without(text: Column, characters: str) -> Column:
-    return F.regexp_replace(text, f"[{characters}]+", "")
-
-
-def _character_counts(text: Column) -> Column:
-    """The counts of :data:`CHARACTER_CLASSES`. Rare classes are sought only in what the rest leave."""
-
-    def counts(rest: Column) -> Column:
-        classes = r"\p{Lu}\p{Lt}", r"\p{N}", _SPACE, _PROSE_MARKS
-        left = [F.length(_without(rest, "".join(classes[: i + 1]))) for i in range(len(classes))]
-        return _let(differences, F.length(text), F.length(rest), *left)
-
-    def differences(*left: Column) -> Column:
-        return F.array(*(more - fewer for more, fewer in pairwise(left)), left[-1])
-
-    return _let(counts, _without(text, "a-z" + _LOWER))
-
-
-def _repeated_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
-    return _let(lambda bound: F.size(bound) - F.size(F.array_distinct(bound)), lines).cast("long")
-
-
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs at least twice."""
-    starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1)
-
-    def window(start: Column) -> Column:
-        return F.slice(words, start, _REPEAT_WINDOW)
-
-    def covered(ordered: Column) -> Column:
-        def has_twin(item: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-            return (item["words"] == before["words"]) | (item["words"] == after["words"])
-
-        return _let(span_of, F.sort_array(F.filter(ordered, has_twin)["start"]))
+        shares.setdefault(row.lang, {})[row.word] = row.share
+    return shares
 
-    def span_of(twins: Column) -> Column:
-        return _total(twins, lambda start, i: F.least(start - F.get(twins, i - 1), F.lit(_REPEAT_WINDOW)))
 
-    def spelled_out(start: Column) -> Column:
-        return F.struct(F.array_join(window(start), " ").alias("words"), start.alias("start"))
-
-    # Most texts repeat nothing, which their hashes prove without sorting.
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    return (
-        F.when(F.size(words) <= _REPEAT_WINDOW, 0)
-        .when(F.size(F.array_distinct(hashes)) > F.size(words) - _REPEAT_WINDOW, 0)
-        .otherwise(_let(covered, F.sort_array(F.transform(starts, spelled_out))))
-        .cast("long")
-    )
-
-
-def _total(items: Column, term: Callable[[Column, Column], Column]) -> Column:
-    return F.aggregate(F.transform(items, term), F.lit(0.0), lambda total, value: total + value)
-
-
-def _word_counts(words: Column, vocabulary: Sequence[str]) -> Column:
-    """A map from each word of the vocabulary that occurs to its count."""
-
-    def run_lengths(ordered: Column) -> Column:
-        ends = F.transform(ordered, lambda w, i: F.when(~w.eqNullSafe(F.get(ordered, i + 1)), i + 1))
-
-        def entries(ends: Column) -> Column:
-            counts = F.transform(ends, lambda end, i: end - F.coalesce(F.get(ends, i - 1), F.lit(0)))
-            return F.map_from_arrays(F.transform(ends, lambda end: ordered[end - 1]), counts)
-
-        return _let(entries, F.filter(ends, lambda end: end.isNotNull()))
-
-    return _let(run_lengths, F.sort_array(F.filter(words, lambda word: word.isin(*vocabulary))))
-
-
-def _distance(reference: Column, observed: Column) -> Column:
-    """The Jensen-Shannon distance between two arrays of shares, from 0 to 1."""
-
-    def divergence(p: Column, q: Column) -> Column:
-        halves = (F.when(x > 0, x * F.log2(2 * x / (p + q))).otherwise(0.0) for x in (p, q))
-        return reduce(add, halves) / 2
-
-    terms = F.zip_with(reference, observed, divergence)
-    return F.sqrt(F.greatest(_total(terms, lambda term, _: term), F.lit(0.0)))
-
-
-def _excess(distance: Column, limit: float, items: Column, min_items: int, bins: Column) -> Column:
-    """A distance relative to the one allowed. Chance adds about ``bins / 5n`` to its square."""
-    allowed = F.sqrt(limit**2 + 0.5 * bins / items)
-    return F.when(items >= max(min_items, 1), distance / allowed).otherwise(0.0)
-
-
-def _nearest(text: Column, words: Column, references: Sequence[Reference], limits: Limits) -> Column:
+def _nearest(
+    words: Column, by_class: Column, references: Sequence[Reference], limits: Limits
+) -> Column:
     """The distances to the language that fits best. An ``excess`` above 1 breaks a limit."""
     if not references:
-        return F.lit(None).cast("struct<excess: double, words: double, characters: double, lang: string>")
-    vocabulary = sorted({word for reference in references for word in reference.words})
-    table = F.array(*map(_literal, references))
-    n_words = F.size(words)
-
-    def compare_all(n_chars: Column, by_class: Column, by_word: Column) -> Column:
-        def word_shares(counts: Column) -> Column:
-            with_rest = F.array_append(counts, n_words - _total(counts, lambda n, _: n))
-            return F.transform(with_rest, lambda n: n / n_words)
+        return F.lit(None).cast(_NEAREST)
+    n_words, n_characters = F.size(words), total(by_class)
+
+    def excess(distance: Column, limit: float, bins: Column) -> Column:
+        # The characters of a word are alike, so words are the independent draws of both histograms.
+        return distance / F.sqrt(limit**2 + _CHANCE * F.size(bins) / n_words)
+
+    def judged(reference: Column, characters: Column, common: Column) -> Column:
+        by_characters = excess(characters, limits.character_distance, by_class)
+        by_words = excess(common, limits.word_distance, reference["shares"])
+        worst = F.greatest(
+            F.when(n_characters >= limits.min_histogram_characters, by_characters),
+            F.when(n_words >= limits.min_histogram_words, by_words),
+            F.lit(0.0),
+        )
+        return _struct(excess=worst, words=common, characters=characters, lang=reference["lang"])
+
+    def word_shares(counts: Column) -> Column:
+        return F.transform(F.array_append(counts, n_words - total(counts)), lambda n: n / n_words)
+
+    def best(class_shares: Column, by_word: Column) -> Column:
+        def count(word: Column) -> Column:
+            return F.coalesce(F.try_element_at(by_word, word), F.lit(0.0))
 
         def compare(reference: Column) -> Column:
-            def judged(characters: Column, common: Column) -> Column:
-                excess = F.greatest(
-                    _excess(characters, limits.character_distance, n_chars, limits.min_histogram_characters, F.size(by_class)),
-                    _excess(common, limits.word_distance, n_words, limits.min_histogram_words, F.size(reference["shares"])),
-                )
-                named = {"excess": excess, "words": common, "characters": characters, "lang": reference["lang"]}
-                return F.struct(*(value.alias(name) for name, value in named.items()))
-
-            counts = F.transform(reference["words"], lambda w: F.coalesce(F.try_element_at(by_word, w), F.lit(0.0)))
-            return _let(
-                judged,
-                _distance(reference["characters"], F.transform(by_class, lambda n: n / n_chars)),
-                _distance(reference["shares"], _let(word_shares, counts)),
-            )
+            own_shares = let(word_shares, F.transform(reference["words"], count))
+            characters = measures.jensen_shannon(reference["characters"], class_shares)
+            common = measures.jensen_shannon(reference["shares"], own_shares)
+            return let(judged, reference, characters, common)
 
-        return F.array_min(F.transform(table, compare))
+        return F.array_min(F.transform(F.array(*map(_literal, references)), compare))
 
-    histograms = _character_counts(text), _word_counts(words, vocabulary)
-    return F.when(n_words > 0, _let(compare_all, F.length(text), *histograms))
+    vocabulary = sorted({word for reference in references for word in reference.words})
+    class_shares = F.transform(by_class, lambda n: n / n_characters)
+    return let(best, class_shares, measures.word_counts(words, vocabulary))
 
 
 def _literal(reference: Reference) -> Column:
-    common = {word: share for word, share in reference.words.items() if word != _OTHER_WORDS}
-    return F.struct(
-        F.lit(reference.lang).alias("lang"),
-        F.lit(list(map(float, reference.characters))).alias("characters"),
-        F.lit(list(common)).cast("array<string>").alias("words"),
-        F.lit([*common.values(), max(0.0, 1.0 - sum(common.values()))]).alias("shares"),
+    rest = max(0.0, 1.0 - sum(reference.words.values()))
+    return _struct(
+        lang=F.lit(reference.lang),
+        characters=F.lit([*map(float, reference.characters)]),
+        words=F.lit(list(reference.words)).cast("array<string>"),
+        shares=F.lit([*map(float, reference.words.values()), rest]),
     )
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
