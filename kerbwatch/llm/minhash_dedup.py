@@ -54,8 +54,12 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to), and
         ``kept`` (whether that is the row's own).
     """
-    kept = F.expr("doc_id <=> component_id AS kept")
-    return _grouped_rows(docs, similarity).select("doc_id", "n_shingles", "component_id", kept)
+    return _grouped_rows(docs, similarity).selectExpr(
+        "doc_id",
+        "n_shingles",
+        "ifnull(component_id, doc_id) AS component_id",
+        "doc_id <=> ifnull(component_id, doc_id) AS kept",
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
