@@ -38,7 +38,9 @@ class LogFrequencyCode:
                 hashes *= GOLDEN_RATIO
         return np.packbits(bits, bitorder="little")
 
-    def read(self, data: np.ndarray, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def read(
+        self, data: np.ndarray, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
         """The estimated count of each key, whose filter is ``data[start:end]``."""
         least = self._least_counts()
         first_bit, n_bits = 8 * starts, (8 * (ends - starts)).astype(np.uint64)

@@ -128,7 +128,7 @@ def _linked(traffic: DataFrame) -> DataFrame:
     return join_groups(linked, unresolved, ["conv_id", "place"], "left").withColumns(
         {
             "errors": F.concat("errors", F.array_compact(F.array(error, "unresolved"))),
-            "place": F.when(F.col("place") == F.col("result"), after_call).otherwise(F.col("place")),
+            "place": F.when(F.expr("place = result"), after_call).otherwise(F.col("place")),
         }
     )
 

@@ -83,7 +83,11 @@ def near_duplicates(
     nodes = stage(
         rows.where("key IS NOT NULL")
         .groupBy("key")
-        .agg(*map(F.expr, ["min(vec_id) first_id", "count(*) weight", "first(embedding) embedding"]))
+        .agg(
+            F.min("vec_id").alias("first_id"),
+            F.count("*").alias("weight"),
+            F.first("embedding").alias("embedding"),
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
     sample = nodes.orderBy("key").limit(max(index.sample_rows, index.audit_rows))
@@ -147,11 +151,13 @@ def _graphs(nodes: DataFrame, clusters: Clusters, index: GraphIndex) -> DataFram
     sizes = members.groupBy("width", "cluster").count().selectExpr("width", "cluster", slices)
     shards = (
         join_groups(members, sizes, ["width", "cluster"])
-        .selectExpr("*", "pmod(xxhash64(embedding), slices) AS slice", "explode(sequence(0, slices - 1)) AS met")
+        .selectExpr("*", "pmod(xxhash64(embedding), slices) AS slice")
+        .selectExpr("*", "explode(sequence(0, slices - 1)) AS met")
         .selectExpr("*", "least(slice, met) AS low_slice", "greatest(slice, met) AS high_slice")
     )
     schema = ", ".join(f"{name} long" for name in [*_SHARD, "slice", "node"])
-    local = stage(in_sorted_groups(shards, _SHARD, "node").mapInArrow(build, f"{schema}, neighbours array<long>"))
+    schema += ", neighbours array<long>"
+    local = stage(in_sorted_groups(shards, _SHARD, "node").mapInArrow(build, schema))
     united = (
         local.where("low_slice = high_slice")
         .groupBy("node")
@@ -182,7 +188,8 @@ def _search_shard(shard: pa.RecordBatch, threshold: float, index: GraphIndex) ->
     )
 
     active = np.flatnonzero(found.any(axis=1))
-    links = np.triu(found[np.ix_(active, active)] & (_cosines(exact[active], exact[active]) >= threshold))
+    is_verified = _cosines(exact[active], exact[active]) >= threshold
+    links = np.triu(found[np.ix_(active, active)] & is_verified)
     links |= links.T
     members = shard.take(active)
     counted = links & _is_counted_here(members)
@@ -230,7 +237,8 @@ def _links_by_brute_force(nodes: DataFrame, audited: pa.Table, threshold: float)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _AUDIT_BLOCK):
-                for width, (others, vectors) in _by_width(pa.table(batch.slice(start, _AUDIT_BLOCK))):
+                block = pa.table(batch.slice(start, _AUDIT_BLOCK))
+                for width, (others, vectors) in _by_width(block):
                     if width in shared():
                         own, queries = shared()[width]
                         links = (_cosines(queries, vectors) >= threshold) & (own[:, None] != others)

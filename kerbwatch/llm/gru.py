@@ -64,7 +64,8 @@ class AttentiveGru:
     def _run(self, side: int, inputs: np.ndarray, tape: list | None = None) -> np.ndarray:
         """The states of one direction. ``tape`` receives what :meth:`_run_back` needs."""
         units, (steps, windows, _) = self.units, inputs.shape
-        from_input, from_state, bias = (self.weights[k][side] for k in ("input", "recurrent", "bias"))
+        from_input, from_state = self.weights["input"][side], self.weights["recurrent"][side]
+        bias = self.weights["bias"][side]
         states = np.empty((steps, units, windows), inputs.dtype)
         state = np.zeros((units, windows), inputs.dtype)
         for step in range(steps)[_DIRECTIONS[side]]:

@@ -90,12 +90,15 @@ def violations(value: Any, schema: Schema, path: str = "$") -> Iterator[str]:
         yield f"unexpected:{path}"
     if isinstance(schema, bool) or reference(value) is not None:
         return
-    yield from (f"{keyword}:{path}" for keyword in schema if not _holds(keyword, schema[keyword], value))
+    for keyword, demand in schema.items():
+        if not _holds(keyword, demand, value):
+            yield f"{keyword}:{path}"
     if isinstance(value, list):
         for index, item in enumerate(value):
             yield from violations(item, schema.get("items", True), f"{path}[{index}]")
     elif isinstance(value, dict):
-        yield from (f"required:{path}.{key}" for key in schema.get("required", ()) if key not in value)
+        missing = (key for key in schema.get("required", ()) if key not in value)
+        yield from (f"required:{path}.{key}" for key in missing)
         listed, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         for key, item in value.items():
             yield from violations(item, listed.get(key, others), f"{path}.{key}")

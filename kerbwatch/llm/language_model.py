@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -118,7 +119,8 @@ def train(
         "ifnull(sum(length(words) DIV 8), 0)",
         "ifnull(sum(length(filter) + length(words) + length(counts)), 0)",
     ).first()
-    return LanguageModel(shards, n_shards, n_bytes, code, Estimator(order, prior_weight, tokens, words))
+    estimator = Estimator(order, prior_weight, tokens, words)
+    return LanguageModel(shards, n_shards, n_bytes, code, estimator)
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -232,7 +234,9 @@ def _look_up(
     return np.column_stack([section["counts"][find(section["words"], keys)], estimated])
 
 
-def _scored(texts: pa.RecordBatch, grams: _Grams, counts: np.ndarray, estimator: Estimator) -> pa.RecordBatch:
+def _scored(
+    texts: pa.RecordBatch, grams: _Grams, counts: np.ndarray, estimator: Estimator
+) -> pa.RecordBatch:
     names = ["doc_id", *(column.split()[0] for column in _SCORES.split(", "))]
     return pa.record_batch([texts["doc_id"], *estimator.scores(grams, *counts.T)], names)
 
@@ -241,12 +245,10 @@ def _score_in_place(texts: DataFrame, model: LanguageModel, schema: str) -> Data
     n_shards, code, estimator = model.n_shards, model.code, model.estimator
     # Small broadcasts are never held twice over while they are fetched or unpacked.
     edges = np.linspace(0, n_shards, model.n_bytes // _BYTES_PER_BROADCAST + 2).astype(int).tolist()
-    sections = [
-        texts.sparkSession.sparkContext.broadcast(
-            _section(model.shards.where(F.col("shard").between(first, stop - 1)).toArrow(), first, stop)
-        )
-        for first, stop in zip(edges, edges[1:])
-    ]
+    sections = []
+    for first, stop in pairwise(edges):
+        shards = model.shards.where(F.col("shard").between(first, stop - 1)).toArrow()
+        sections.append(texts.sparkSession.sparkContext.broadcast(_section(shards, first, stop)))
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -267,8 +269,8 @@ def _score_by_exchange(texts: DataFrame, model: LanguageModel, schema: str) -> D
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["text"], limit=_COUNTING_BYTES):
-                members = batch[rows].to_struct_array()
-                yield pa.record_batch({"rows": pa.ListArray.from_arrays([0, len(members)], members)})
+                some = batch[rows].to_struct_array()
+                yield pa.record_batch({"rows": pa.ListArray.from_arrays([0, len(some)], some)})
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -286,10 +288,11 @@ def _score_by_exchange(texts: DataFrame, model: LanguageModel, schema: str) -> D
             for rows in map(batch.slice, bounds[:-1], np.diff(bounds)):
                 shard, asked = rows["shard"][0].as_py(), rows.filter(rows["batch"].is_valid())
                 if section is None or section["first"] != shard:
-                    section = _section(pa.table(rows.filter(rows["batch"].is_null())), shard, shard + 1)
+                    stored = pa.table(rows.filter(rows["batch"].is_null()))
+                    section = _section(stored, shard, shard + 1)
                 keys, key_bounds = raw_bytes(asked["payload"])
-                counts = _look_up(section, keys.view(np.uint64), n_shards, code)
-                columns = [asked["batch"], asked["shard"], binaries(counts.ravel(), key_bounds // 4)]
+                counts = _look_up(section, keys.view(np.uint64), n_shards, code).ravel()
+                columns = [asked["batch"], asked["shard"], binaries(counts, key_bounds // 4)]
                 yield pa.record_batch(columns, ["batch", "shard", "payload"])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -39,7 +39,8 @@ def sample_texts(
         sizes = examples.select("turn", F.octet_length("text")).distinct().orderBy("turn")
         turns, n_bytes = np.array(sizes.take(max_rows), np.int64).reshape(-1, 2).T
         last_turn = turns[np.cumsum(n_bytes) <= max_bytes].max(initial=-(2**63))
-        sample = examples.where(F.col("turn") <= int(last_turn)).distinct().toArrow().sort_by("turn")
+        sample = examples.where(F.col("turn") <= int(last_turn)).distinct().toArrow()
+    sample = sample.sort_by("turn")
     return sample["text"].combine_chunks(), sample["label"].to_numpy()
 
 

@@ -19,8 +19,8 @@ from kerbwatch.llm.pii_tagger import PiiTagger
 EXAMPLES = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
 _SPANS = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
-_ARROW_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
+_ARROW_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
 )
 _MARKED = re.compile(r"\[\[(\w+)\|(.+?)\]\]")
 
@@ -57,7 +57,7 @@ def find_spans(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
     shared = per_worker(docs.sparkSession, lambda: tagger)
 
     def spans_of(texts: pa.Array) -> pa.Array:
-        return pa.array(_all_spans(texts, shared()), _ARROW_SPANS)
+        return pa.array(_all_spans(texts, shared()), pa.list_(_ARROW_SPAN))
 
     return with_fields(docs, F.struct(on_texts(spans_of, _SPANS, whole_text()).alias("spans")))
 
@@ -71,7 +71,8 @@ def redact(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
 
     def redacted(texts: pa.Array) -> pa.Array:
         found = zip(texts, _all_spans(texts, shared()))
-        return pa.array((_masked(t.as_py(), spans) if spans else None for t, spans in found), pa.string())
+        changed = (_masked(text.as_py(), spans) if spans else None for text, spans in found)
+        return pa.array(changed, pa.string())
 
     return docs.withColumn("text", F.coalesce(on_texts(redacted, "string", whole_text()), "text"))
 

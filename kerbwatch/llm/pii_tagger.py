@@ -1,4 +1,4 @@
-"""Tag personal data by the shapes of words and their neighbours, with a conditional random field."""
+"""Tag personal data by the shapes of nearby words, with a conditional random field."""
 
 import re
 import unicodedata
@@ -30,7 +30,6 @@ _NEIGHBOURS = (-3, -2, -1, 0, 1, 2, 3)
 _GAP = "\n" * max(_NEIGHBOURS)
 _JOINERS = b"@._-+/%'"
 _CLAUSE_ENDS = b".,;!?"
-_CHAINS_AT_ONCE = 1 << 16
 
 
 class PiiTagger:
@@ -100,7 +99,12 @@ class PiiTagger:
         return labels * ~tokens.is_fixed
 
     def _fit(
-        self, tokens: "_Tokens", types: np.ndarray, indicators: np.ndarray, labels: np.ndarray, steps: int
+        self,
+        tokens: "_Tokens",
+        types: np.ndarray,
+        indicators: np.ndarray,
+        labels: np.ndarray,
+        steps: int,
     ) -> None:
         chains, optimiser = crf.Chains(tokens.is_fixed), Adam(self._weights, rate=0.15)
         weights, transitions = self._weights["emissions"], self._weights["transitions"]
@@ -139,7 +143,8 @@ class _Tokens:
         starts = np.flatnonzero(is_visible & ~continues)
         ends = np.flatnonzero(is_visible & ~np.roll(continues, -1)) + 1
         self.shapes = Words(shape, starts, ends, np.searchsorted(starts, self.text_bounds))
-        ends_clause = np.isin(shape[starts], list(_CLAUSE_ENDS)) & (shape.take(ends, mode="clip") <= 32)
+        precedes_space = shape.take(ends, mode="clip") <= 32
+        ends_clause = np.isin(shape[starts], list(_CLAUSE_ENDS)) & precedes_space
         self.is_fixed = ends_clause | (shape[starts] == ord("\n"))
 
     def spelling_hashes(self) -> np.ndarray:
@@ -170,5 +175,6 @@ def _features(shape: str, cue: str) -> list[str]:
         runs = min(len(re.findall("d+", shape)), 3)
         return [*features, f"mixed {size} {shape.isalnum()}", f"digit runs {runs} {size >= 4}"]
     if digits:
-        return [*features, "number", f"shape {shape[:24]}", f"brief {brief[:9]}", f"digits {min(digits, 20)}"]
+        features += "number", f"digits {min(digits, 20)}"
+        return [*features, f"shape {shape[:24]}", f"brief {brief[:9]}"]
     return [*features, f"brief {brief[:2]}"]

@@ -47,7 +47,7 @@ class Ranker:
         return along.clip(0, 1).reshape(len(measures), widths.size)
 
     def strength(self, measures: Column) -> Column:
-        """The Bradley-Terry score: a difference of 1 multiplies the odds of being preferred by e."""
+        """The Bradley-Terry score: a difference of 1 multiplies the odds of winning by e."""
 
         def strengths(rows: pa.Array) -> pa.Array:
             return pa.array(self.ramps(_matrix(rows)) @ self.weights)
@@ -89,7 +89,8 @@ def fit(
     known = measured.join(F.broadcast(ids), "doc_id").groupBy("doc_id").agg(F.min("measures"))
     known_ids, rows = known.toArrow().sort_by("doc_id").columns
     known_ids, measures = known_ids.to_numpy(), _matrix(rows.combine_chunks())
-    better, worse = np.searchsorted(known_ids, pairs[pairs.isin(known_ids).all(axis=1)].to_numpy()).T
+    complete = pairs[pairs.isin(known_ids).all(axis=1)]
+    better, worse = np.searchsorted(known_ids, complete.to_numpy()).T
 
     levels = (0, *_KNOTS, 1)
     knots = np.quantile(measures if len(measures) else np.zeros((1, _N_MEASURES)), levels, axis=0)
@@ -98,7 +99,8 @@ def fit(
     differences, ridge = ramps[better] - ramps[worse], penalty * max(len(better), 1)
     for _ in range(25):
         wrong = sigmoid(-differences @ weights)
-        curvature = differences.T * (wrong * (1 - wrong)) @ differences + ridge * np.eye(len(weights))
+        curvature = differences.T * (wrong * (1 - wrong)) @ differences
+        curvature += ridge * np.eye(len(weights))
         step = np.linalg.solve(curvature, wrong @ differences - ridge * weights)
         weights += step
         if np.abs(step).max() < 1e-4:

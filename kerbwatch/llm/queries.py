@@ -106,7 +106,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each document's number of tokens, with digests of its ids and of the text decoded from them."""
+    """Each document's number of tokens, with digests of its ids and of their decoded text."""
     vocabulary = bpe.Vocabulary.read(_tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
     encoded = bpe.encode(read(spark, data_dir, "documents"), vocabulary)
     return bpe.decode(encoded, vocabulary).select(
@@ -118,13 +118,13 @@ def token_round_trip(
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality, by a ranking that has not seen the labels of the held-out quarter."""
+    """Each document's quality, by a model that has not seen the labels of the held-out quarter."""
     labels = _training_labels(spark, data_dir, "quality")
     measured = quality_ranker.measure(read(spark, data_dir, "documents"))
     ranker = quality_ranker.fit(measured, quality_ranker.preferences_from_labels(labels))
     ranked = quality_ranker.rank(measured, ranker)
-    classified = quality_ranker.classify(ranked, quality_ranker.share_to_reject(ranked, labels))
-    return classified.select("doc_id", _held_out(_CLASSIFIER_FOLDS), "score", "predicted", "strength")
+    scored = quality_ranker.classify(ranked, quality_ranker.share_to_reject(ranked, labels))
+    return scored.select("doc_id", _held_out(_CLASSIFIER_FOLDS), "score", "predicted", "strength")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,10 @@ def _window_hashes(words: Column) -> Column:
     """A hash of each window, from those of its two halves."""
 
     def doubled(runs: Column, width: int) -> Column:
-        return let(lambda r: F.transform(r, lambda run, i: F.xxhash64(run, F.get(r, i + width))), runs)
+        def paired(halves: Column) -> Column:
+            return F.transform(halves, lambda half, i: F.xxhash64(half, F.get(halves, i + width)))
+
+        return let(paired, runs)
 
     return F.slice(reduce(doubled, (1, 2, 4), words), 1, F.size(words) - REPEAT_WINDOW + 1)
 

@@ -148,7 +148,7 @@ class ToxicityModel:
             optimiser.rate /= 3
 
     def _worst_windows(self, reading: _Reading, toxic: np.ndarray, by_network: bool) -> _Lesson:
-        """Each text's worst window. Its own label is left out of the evidence, as for a new text."""
+        """Each text's worst window. As for a new text, its own label is no evidence."""
         counts, n_words = self._counts(reading), len(reading.hashes)
         evidence = np.vstack([self._evidence(counts - own) for own in np.eye(2)])
         of_label = n_words * toxic[reading.owners, None]

@@ -41,7 +41,8 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary):
     expected = library_encoder(vocabulary.ranks)
     for row, original in zip(rows, texts, strict=True):
         assert row.ids == expected(original or "")
-        assert (row.n_tokens, row.decoded, row["a.b"]) == (len(row.ids) / 4, original or "", "other")
+        assert (row.n_tokens, row.decoded) == (len(row.ids) / 4, original or "")
+        assert row["a.b"] == "other"
 
 
 def test_empty_tables_and_broken_ids(spark):

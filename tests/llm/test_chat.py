@@ -12,7 +12,8 @@ TOOLS = {"add": {"type": "object", "properties": {"x": {"type": "integer"}}, "re
 
 
 def call(call_id: str, x: object = 1, name: str = "add") -> str:
-    return f"<tool_call>{json.dumps({'name': name, 'id': call_id, 'arguments': {'x': x}})}</tool_call>"
+    block = json.dumps({"name": name, "id": call_id, "arguments": {"x": x}})
+    return f"<tool_call>{block}</tool_call>"
 
 
 def asks(*calls: str) -> tuple[str, str]:

@@ -57,7 +57,7 @@ def test_the_networks_gradients_match_finite_differences():
 
 def test_unseen_toxic_texts_are_told_from_clean_ones(spark, toxicity_model):
     long = prose(1, 100_000)
-    toxic = [*map(insulting, range(500, 550)), f"{long} “NITWIT”, dunce!", "You nitwit, you dunce"]
+    toxic = [*map(insulting, range(500, 550)), f"{long} “NITWIT”, dunce!", "You nitwit dunce"]
     clean = [*map(prose, range(550, 700)), long, *ODD_TEXTS]
     docs = with_columns(documents(spark, toxic + clean), "score", "row")
 

@@ -83,7 +83,8 @@ def test_repeated_rows_and_one_common_length_each_get_a_place(any_spark):
 
 def test_empty_tables_and_unusable_input(spark, tokenizer_dir):
     docs = documents(spark, [])
-    assert packing.pack(packing.cut_into_pieces(docs, tokenizer_dir / "byte_bpe_50k.json")).isEmpty()
+    pieces = packing.cut_into_pieces(docs, tokenizer_dir / "byte_bpe_50k.json")
+    assert packing.pack(pieces).isEmpty()
     with pytest.raises(ValueError, match="byte-level"):
         packing.cut_into_pieces(docs, tokenizer_dir / "word_bpe_49k.json")
     for length in (None, 0, 2049):

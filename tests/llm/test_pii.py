@@ -16,7 +16,8 @@ from kerbwatch.llm.pii_patterns import pattern_spans
 from kerbwatch.llm.pii_tagger import PiiTagger
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, junk, prose, with_columns
 
-FRAGMENTS = [*"a.@-_ +()1é", "b.c", "x@y.z", "255", "256", "0007", "1.2.3", "+49 30 555", "4111 1111"]
+FRAGMENTS = [*"a.@-_ +()1é", "b.c", "x@y.z", "255", "256", "0007", "1.2.3"]
+FRAGMENTS += ["+49 30 555", "4111 1111", "1111 1111"]
 
 
 def digits(text: str) -> list[int]:
@@ -109,5 +110,6 @@ def test_without_usable_examples_only_patterns_apply(spark):
     examples = [(None, None), ("a b", None), ("a b", [None, ("name", 2, 9), (None, 0, 1)])]
     for rows in ([], examples):
         blank = pii.fit(spark.createDataFrame(rows, pii.EXAMPLES))
-        assert pii.redact(documents(spark, ["Dr. Ek a@b.c"]), blank).first().text == "Dr. Ek <EMAIL>"
+        redacted = pii.redact(documents(spark, ["Dr. Ek a@b.c"]), blank)
+        assert redacted.first().text == "Dr. Ek <EMAIL>"
     assert pii.find_spans(documents(spark, []), blank).isEmpty()

@@ -42,7 +42,8 @@ def test_the_base_measures_equal_their_sql(spark):
 
 
 def test_references_hold_each_languages_common_words_despite_junk(references):
-    assert {r.lang: set(r.words) for r in references} == {k: set(v) for k, v in COMMON_WORDS.items()}
+    expected = {lang: set(words) for lang, words in COMMON_WORDS.items()}
+    assert {r.lang: set(r.words) for r in references} == expected
     assert all(r.characters[-2:] == [0, 0] for r in references)
 
 
