@@ -13,7 +13,7 @@ from kerbwatch.scale.scratch import stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic. Texts without words stay."""
+    """Drop what a model of the folder's labels finds toxic. Texts without words stay."""
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
