@@ -47,20 +47,24 @@ def simplify_shapes(shape_points: DataFrame, tolerance_m: float = 10.0) -> DataF
 
 
 def douglas_peucker(x: np.ndarray, y: np.ndarray, tolerance: float) -> np.ndarray:
-    """The ascending indexes of the points to keep."""
-    points = x + 1j * y
-    keep = np.zeros(len(points), dtype=bool)
+    """The ascending indexes of the points to keep.
+
+    The arithmetic and the rule for ties are those of :func:`_split_once`, to the last bit.
+    """
+    keep = np.zeros(len(x), dtype=bool)
     keep[[0, -1]] = True
-    pending = [(0, len(points) - 1)]
+    pending = [(0, len(x) - 1)]
     while pending:
         first, last = pending.pop()
         if last - first < 2:
             continue
-        inner, chord = points[first + 1 : last] - points[first], points[last] - points[first]
-        fractions = np.clip((inner / chord).real, 0, 1) if chord else 0
-        offsets = np.abs(inner - fractions * chord)
+        east, north = x[first] - x[first + 1 : last], y[first] - y[first + 1 : last]
+        dx, dy = x[last] - x[first], y[last] - y[first]
+        fractions = np.clip(-(east * dx + north * dy) / (dx * dx + dy * dy or 1), 0, 1)
+        offsets = np.sqrt((east + fractions * dx) ** 2 + (north + fractions * dy) ** 2)
         if offsets.max() > tolerance:
-            farthest = first + 1 + offsets.argmax()
+            tied = first + 1 + np.flatnonzero(offsets == offsets.max())[::-1]
+            farthest = tied[np.abs(2 * tied - first - last).argmin()]
             keep[farthest] = True
             pending += [(first, farthest), (farthest, last)]
     return np.flatnonzero(keep)

@@ -84,3 +84,10 @@ def test_simplified_lines_are_as_close_and_as_short_as_the_textbook_ones(any_spa
         for first, last in pairwise([*indexes, len(whole) - 1]):
             assert max(offset(p, metres[first], metres[last]) for p in metres[first:last]) <= 10
         assert len(kept) == textbook_count(metres)
+
+
+def test_tied_distances_keep_the_same_points_however_a_line_is_split(spark, cramped_spark, data):
+    zigzag = [(37 + n % 2 / 8192, -122 + n / 4096) for n in range(25)]
+    folder = data(shape_points=shape("P", zigzag))
+    whole, split = (network.simplified_shapes(s, folder).collect() for s in (spark, cramped_spark))
+    assert whole == split and 2 < whole[0].kept_points < 25
