@@ -2,7 +2,8 @@
 
 Positions have ``lat`` and ``lon``; pieces run from ``lat0``, ``lon0`` to ``lat1``, ``lon1``.
 Distances are taken in a flat plane centred on the position. Consecutive pieces share a bounding
-box, and a position is measured only against the pieces of boxes that are near enough to matter.
+box, and consecutive boxes a larger one. A position descends only into the boxes that are near
+enough to matter, so its work grows with the logarithm of the line's length.
 """
 
 import math
@@ -15,6 +16,7 @@ import pyarrow as pa
 from kerbwatch.functions.geo import METRES_PER_DEGREE
 
 _PIECES_PER_BOX = 16
+_BOXES_PER_BOX = 8
 _PAIRS_PER_BLOCK = 1_000_000
 
 
@@ -54,14 +56,14 @@ def _project(
     boxed = np.minimum(slots, len(pieces) - 1).reshape(-1, _PIECES_PER_BOX)
     lat0, lon0, lat1, lon1 = (pieces[c].to_numpy()[boxed] for c in ("lat0", "lon0", "lat1", "lon1"))
     lats, lons = (positions[c].to_numpy()[:, None] for c in ("lat", "lon"))
+    tree = _box_tree(np.hstack([lat0, lat1]), np.hstack([lon0, lon1]))
 
+    # The block size allows for a line that winds through every position's surroundings.
     block = math.ceil(_PAIRS_PER_BLOCK / boxed.size)
     for first in range(0, len(positions), block):
         lat, lon = lats[first : first + block], lons[first : first + block]
         east = np.cos(np.radians(lat))
-        at_least = _metres(_outside(lon, lon0, lon1) * east, _outside(lat, lat0, lat1))
-        at_most = _metres((lon0[:, 0] - lon) * east, lat0[:, 0] - lat).min(axis=1, keepdims=True)
-        row, box = np.nonzero(at_least <= (radius_m or at_most))
+        row, box = _near_boxes(tree, lat[:, 0], lon[:, 0], east[:, 0], radius_m)
 
         x, y = (lon0[box] - lon[row]) * east[row], lat0[box] - lat[row]
         dx, dy = (lon1[box] - lon0[box]) * east[row], lat1[box] - lat0[box]
@@ -72,10 +74,39 @@ def _project(
         yield Projections(position, boxed[box], fraction, distance)
 
 
-def _outside(degrees: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """How far each coordinate lies outside the range of each box."""
-    both = np.hstack([starts, ends])
-    return degrees - np.clip(degrees, both.min(axis=1), both.max(axis=1))
+def _box_tree(lats: np.ndarray, lons: np.ndarray) -> list[np.ndarray]:
+    """Levels of boxes, the top one first. Each holds lowest, highest and first corner, by axis."""
+    corners = np.stack([lats, lons])
+    levels = [np.stack([corners.min(axis=2), corners.max(axis=2), corners[:, :, 0]])]
+    while levels[0].shape[2] > _BOXES_PER_BOX:
+        low, high, first = levels[0]
+        starts = np.arange(0, low.shape[1], _BOXES_PER_BOX)
+        extremes = np.minimum.reduceat(low, starts, 1), np.maximum.reduceat(high, starts, 1)
+        levels.insert(0, np.stack([*extremes, first[:, starts]]))
+    return levels
+
+
+def _near_boxes(
+    tree: list[np.ndarray],
+    lat: np.ndarray,
+    lon: np.ndarray,
+    east: np.ndarray,
+    radius_m: float | None,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a position and a box of the lowest level that it has to be measured against."""
+    row, box = np.arange(len(lat)), np.zeros(len(lat), np.int64)
+    reach = np.full(len(lat), radius_m or np.inf)
+    for level in tree:
+        row = row.repeat(_BOXES_PER_BOX)
+        box = (box[:, None] * _BOXES_PER_BOX + np.arange(_BOXES_PER_BOX)).ravel()
+        row, box = row[box < level.shape[2]], box[box < level.shape[2]]
+        (low, high, first), at = level[:, :, box], np.stack([lat[row], lon[row]])
+        if radius_m is None:
+            np.fmin.at(reach, row, _metres((first - at)[1] * east[row], (first - at)[0]))
+        outside = at - np.clip(at, low, high)
+        is_near = _metres(outside[1] * east[row], outside[0]) <= reach[row]
+        row, box = row[is_near], box[is_near]
+    return row, box
 
 
 def _metres(east_degrees: np.ndarray, north_degrees: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.geo import great_circle_m, is_on_earth
+from kerbwatch.functions.geo import METRES_PER_DEGREE, great_circle_m, is_on_earth
 from kerbwatch.functions.polyline import close_passes, least_distances
 from kerbwatch.operators.shapes import POINT_ORDER, usable_points
 from kerbwatch.scale.concurrent import side_by_side
@@ -20,6 +20,15 @@ _BATCH = ["shape_id", "stretch", "share"]
 # Geometry is more work per row than sorting, so a batch holds only this part of the group limit.
 _BATCH_SIZE = 0.2
 
+_BOX = """struct(stretch,
+                 min(least(lat0, lat1)) AS south, max(greatest(lat0, lat1)) AS north,
+                 min(least(lon0, lon1)) AS west, max(greatest(lon0, lon1)) AS east)"""
+# Degrees of latitude from a position to the nearest and to the farthest point of a box ``b``.
+_TO_NEAREST = """hypot(greatest(b.south - lat, lat - b.north, 0),
+                       greatest(b.west - lon, lon - b.east, 0) * cos(radians(lat)))"""
+_TO_FARTHEST = """hypot(greatest(lat - b.south, b.north - lat),
+                        greatest(lon - b.west, b.east - lon) * cos(radians(lat)))"""
+
 
 def path_pieces(shape_points: DataFrame) -> DataFrame:
     """Each shape's pieces: number, ends (``lat0`` to ``lon1``), ``length_m`` and ``start_m``."""
@@ -50,8 +59,9 @@ class TripPaths:
     """Brings positions together with the pieces of their trip's shapes, in bounded batches.
 
     Positions are distinct rows with ``trip_id``, ``lat`` and ``lon``. A long shape is cut into
-    stretches. The positions on a busy shape are dealt into shares, each with its own copy of the
-    pieces. ``traffic`` tells how busy a shape is: it has a ``trip_id`` row per position, or more.
+    stretches, and a position goes only to those whose bounding box is near enough to matter. The
+    positions on a busy shape are dealt into shares, each with its own copy of the pieces.
+    ``traffic`` tells how busy a shape is: it has a ``trip_id`` row per position, or more.
     """
 
     def __init__(self, trips: DataFrame, shape_points: DataFrame, traffic: DataFrame):
@@ -71,9 +81,14 @@ class TripPaths:
         each_share = F.expr("explode(sequence(0, shares - 1))")
         self._pieces = join_groups(pieces, shares, ["shape_id"]).withColumn("share", each_share)
 
-        stretches = pieces.select("shape_id", "stretch").distinct().join(shares, "shape_id")
-        of_trips = listed.join(stretches, "shape_id")
-        counts = of_trips.groupBy("trip_id").agg(F.count("*").alias("stretches"))
+        boxes = (
+            pieces.groupBy("shape_id", "stretch")
+            .agg(F.expr(_BOX).alias("box"))
+            .groupBy("shape_id")
+            .agg(F.collect_list("box").alias("boxes"))
+        )
+        of_trips = listed.join(boxes.join(shares, "shape_id"), "shape_id")
+        counts = of_trips.groupBy("trip_id").agg(F.sum(F.size("boxes")).alias("stretches"))
         self._stretches = as_lookup(join_groups(of_trips, counts, ["trip_id"]))
 
     def strays(self, positions: DataFrame, tolerance_m: float) -> DataFrame:
@@ -81,14 +96,16 @@ class TripPaths:
 
         def far_ones(batch: pa.Table, pieces: pa.Table) -> pa.Table:
             distances = least_distances(batch, pieces)
-            return batch.append_column("distance_m", [distances]).filter(distances > tolerance_m)
+            # Where there are other stretches, being near this one has to overrule them.
+            matters = (distances > tolerance_m) | (batch["stretches"].to_numpy() > 1)
+            return batch.append_column("distance_m", [distances]).filter(matters)
 
+        surely_reached = f"array_min(transform(boxes, b -> {_TO_FARTHEST}))"
         return (
-            self._measure(positions, far_ones, "distance_m")
-            .groupBy(*positions.columns, "stretches")
-            .agg(F.count("*").alias("far_from"), F.min("distance_m").alias("distance_m"))
-            .where("far_from = stretches")
-            .select(*positions.columns, "distance_m")
+            self._measure(positions, surely_reached, far_ones, "distance_m")
+            .groupBy(*positions.columns)
+            .agg(F.min("distance_m").alias("distance_m"))
+            .where(F.col("distance_m") > tolerance_m)
         )
 
     def passes(self, positions: DataFrame, radius_m: float) -> DataFrame:
@@ -103,10 +120,15 @@ class TripPaths:
                 .append_column("offset_m", [found.distance_m])
             )
 
-        return self._measure(positions, near_ones, "along_m", "offset_m")
+        reach = f"{radius_m / METRES_PER_DEGREE}D"
+        return self._measure(positions, reach, near_ones, "along_m", "offset_m")
 
     def _measure(
-        self, positions: DataFrame, measure: Callable[[pa.Table, pa.Table], pa.Table], *added: str
+        self,
+        positions: DataFrame,
+        reach_degrees: str,
+        measure: Callable[[pa.Table, pa.Table], pa.Table],
+        *added: str,
     ) -> DataFrame:
         """Apply ``measure``, which appends the ``added`` doubles, to each batch and its pieces."""
 
@@ -114,7 +136,12 @@ class TripPaths:
             return measure(batch, pieces.sort_by("piece")) if len(batch) else pa.table({})
 
         share = F.pmod(F.xxhash64(*positions.columns), "shares")
-        batches = join_groups(positions, self._stretches, ["trip_id"]).withColumn("share", share)
+        batches = (
+            join_groups(positions, self._stretches, ["trip_id"])
+            .withColumns({"share": share, "reach": F.expr(reach_degrees)})
+            .selectExpr("*", f"explode(filter(boxes, b -> {_TO_NEAREST} <= reach).stretch) stretch")
+            .drop("boxes", "reach")
+        )
         schema = batches.withColumns(dict.fromkeys(added, F.lit(0.0))).schema.toNullable()
         paired = batches.groupBy(*_BATCH).cogroup(self._pieces.groupBy(*_BATCH))
         return paired.applyInArrow(measure_batch, schema)
