@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from kerbwatch.scale.concurrent import side_by_side
 from kerbwatch.scale.crowding import crowded_groups
 from kerbwatch.scale.joins import join_groups
-from kerbwatch.scale.scratch import stage, stage_if_large
+from kerbwatch.scale.scratch import stage
 from kerbwatch.scale.sizes import group_limit, on_all_cores
 
-# Routes within this many changes of one another tend to land in one block.
-_REGION_RADIUS = 4
 _REACHED = pa.schema([("stop_id", pa.string()), ("minutes", pa.float64())])
 
 
@@ -33,10 +31,9 @@ def hubs(scored: DataFrame, min_routes: int = 4) -> DataFrame:
 def minutes_from_hubs(hub_stops: DataFrame, hops: DataFrame) -> DataFrame:
     """The least total ``median_run_minutes`` from any hub to each stop that can be reached.
 
-    The links are cut into blocks of neighbouring routes. In each pass, every block that leaves
-    from a newly improved stop is searched to its end inside one task. So the number of passes
-    follows the block borders that the best paths cross, rather than their many stops. The loop
-    runs until nothing improves.
+    Each route's links form a block. In each pass, every block that leaves from a newly improved
+    stop is ridden to its end inside a task. So the number of passes follows the changes of route on
+    the best paths, rather than their many stops. The loop runs until nothing improves.
     """
     start = hub_stops.selectExpr("stop_id", "true AS is_hub", "0D AS best", "true AS improved")
     links, known = side_by_side(hops.sparkSession, lambda: _in_blocks(hops), lambda: stage(start))
@@ -65,39 +62,17 @@ def minutes_from_hubs(hub_stops: DataFrame, hops: DataFrame) -> DataFrame:
 
 
 def _in_blocks(hops: DataFrame) -> DataFrame:
-    """The links by ``block``. A crowded region is dealt out by route, a crowded route by link."""
+    """The links by ``block``. Those of a crowded route are dealt out between several."""
     ends = ["from_stop_id", "to_stop_id"]
-    links = stage(hops.select(F.xxhash64("route_id").alias("route"), *ends, "median_run_minutes"))
-    links = stage_if_large(join_groups(links, _regions(links), ["route"]))
-    for dealt_by in (["route"], ends):
-        crowded = crowded_groups(links, ["block"])
-        if crowded is None:
-            break
-        shares = F.ceil(F.col("group_rows") / group_limit(hops.sparkSession))
-        block = F.xxhash64("block", F.pmod(F.xxhash64(*dealt_by), shares))
-        sized = join_groups(links, crowded, ["block"], "left")
-        links = stage(sized.withColumn("block", block).drop("group_rows"))
-    return stage(links.groupBy("block", *ends).agg(F.min("median_run_minutes").alias("cost")))
-
-
-def _regions(links: DataFrame) -> DataFrame:
-    """Each ``route`` with the smallest route number around it, as its ``block``.
-
-    The routes of a stop are tied to the smallest of them rather than to each other, so that a
-    busy stop adds one tie per route.
-    """
-    calls = links.selectExpr("route", "explode(array(from_stop_id, to_stop_id)) AS stop")
-    anchors = calls.groupBy("stop").agg(F.min("route").alias("anchor"))
-    ties = stage(
-        join_groups(calls, anchors, ["stop"])
-        .selectExpr("stack(3, route, route, route, anchor, anchor, route) AS (route, neighbour)")
-        .distinct()
-    )
-    regions = ties.groupBy("route").agg(F.min("neighbour").alias("block"))
-    for _ in range(_REGION_RADIUS - 1):
-        around = join_groups(ties, regions.withColumnRenamed("route", "neighbour"), ["neighbour"])
-        regions = around.groupBy("route").agg(F.min("block").alias("block"))
-    return regions
+    cost = F.col("median_run_minutes").alias("cost")
+    links = stage(hops.select(F.xxhash64("route_id").alias("block"), *ends, cost))
+    crowded = crowded_groups(links, ["block"])
+    if crowded is None:
+        return links
+    shares = F.ceil(F.col("group_rows") / group_limit(hops.sparkSession))
+    block = F.xxhash64("block", F.pmod(F.xxhash64(*ends), shares))
+    sized = join_groups(links, crowded, ["block"], "left")
+    return stage(sized.withColumn("block", block).drop("group_rows"))
 
 
 def _ride(block: pa.Table) -> pa.Table:
