@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import seconds_between, start_of
-from kerbwatch.functions.feed_wire import read_reports
+from kerbwatch.functions.feed_protobuf import fastest_reader
 from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.scale.percentiles import summarise
 from kerbwatch.scale.scratch import stage_if_large
@@ -67,7 +67,7 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     # Arrow rather than pandas, which could not tell a stored NaN from an unset value.
     @F.arrow_udf(f"array<struct<{spark_fields}>>")
     def decode(batch: pa.Array) -> pa.Array:
-        return pa.array([read_reports(payload) for payload in batch.to_pylist()], arrow_type)
+        return pa.array(map(fastest_reader(), batch.to_pylist()), arrow_type)
 
     fetches = payloads.where(_SUCCEEDED).dropDuplicates(["fetch_id"])
     return (

@@ -1,12 +1,13 @@
 """Decoding and flattening of fetched vehicle positions. All corrupt bytes here are made up."""
 
+import json
 import math
 
 import numpy as np
 import pytest
 from hypothesis import given, strategies
 
-from kerbwatch.functions.feed_wire import read_reports
+from kerbwatch.functions import feed_protobuf, feed_wire
 from kerbwatch.reports import ingestion
 from tests.support.compare import values
 from tests.support.rows import MORNING, after, fetch, frame, ping
@@ -25,6 +26,13 @@ reports = strategies.fixed_dictionaries(
 )
 
 
+def read_reports(payload: bytes) -> list[dict] | None:
+    """The reports according to the plain reader, with which the compiled one has to agree."""
+    plain, compiled = feed_wire.read_reports(payload), feed_protobuf.fastest_reader()(payload)
+    assert json.dumps(plain, sort_keys=True) == json.dumps(compiled, sort_keys=True)
+    return plain
+
+
 def with_vehicle(vehicle: bytes) -> bytes:
     return wire_field(2, wire_field(4, vehicle))
 
