@@ -5,14 +5,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import instant, local_hour, minutes_between
+from kerbwatch.functions.clock import clock_seconds, instant, local_hour, minutes_between
 from kerbwatch.functions.numbers import clipped
 from kerbwatch.models.regression import Fitted, Grouping, Regression
 from kerbwatch.operators.arrivals import ACTUAL, SCHEDULED
-from kerbwatch.operators.runs import RUN, SEEN_WITHIN, VISIT, along_runs, planned_visits
+from kerbwatch.operators.runs import RUN, SEEN_WITHIN, VISIT, planned_visits, visits
 from kerbwatch.rules import DEFAULT_RULES, Rules
+from kerbwatch.scale.joins import join_groups
 from kerbwatch.scale.scratch import stage, stage_if_large
-from kerbwatch.scale.sequences import Sequences, in_order
+from kerbwatch.scale.sequences import in_order
 
 STOPS_AHEAD = 5
 
@@ -40,36 +41,41 @@ DESIGN = Regression(
 
 def forecast_examples(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each visit with what was known at its time, and the delay ``STOPS_AHEAD`` visits later."""
-    pairs = (
-        _visits(scored)
-        .previous(STOPS_AHEAD, now="visit")
-        .previous(STOPS_AHEAD + 1, before="visit")
-        .rows.where("now IS NOT NULL")
-    )
-    return pairs.select(
-        *_question(rules),
-        F.col("delay_minutes").alias("actual_delay_minutes"),
-        F.greatest("now.time", ACTUAL).alias("settled_at"),
-        _usual(F.expr("delay_minutes - now.delay")).alias("gain"),
+    ordered = in_order(stage_if_large(_situations(scored)), RUN, ["stop_sequence"])
+    pairs = ordered.previous(STOPS_AHEAD, asked="known").rows.where("asked IS NOT NULL")
+    return _examples(pairs, rules)
+
+
+def served_examples(
+    scored: DataFrame, stop_times: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The past :func:`open_questions` whose target was then observed, with the outcome."""
+    seen = stage(_situations(scored))
+    asked = seen.join(_horizons(stop_times), ["trip_id", "stop_sequence"]).selectExpr(
+        *RUN, "target AS stop_sequence", "known AS asked"
     )
+    return _examples(asked.join(seen, list(VISIT)), rules)
 
 
 def open_questions(
     scored: DataFrame, stop_times: DataFrame, as_of: datetime | None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Like an example without its outcome, for the latest visit of each run that is under way."""
+    """Like an example without its outcome, for the latest visit of each run that is under way.
+
+    The target is ``STOPS_AHEAD`` timed stops on in the timetable, or else the last one.
+    """
     under_way = (
-        _visits(scored)
-        .previous(before="visit")
-        .rows.where(F.col(ACTUAL) >= instant(as_of) - SEEN_WITHIN)
+        _situations(scored)
+        .where(F.col(ACTUAL) >= instant(as_of) - SEEN_WITHIN)
         .groupBy(*RUN)
-        .agg(F.expr("max(struct(visit AS now, before)) AS latest"))
-        .select(*RUN, "latest.*")
+        .agg(F.max("known").alias("asked"))
+        .withColumn("stop_sequence", F.col("asked.now.stop_sequence"))
     )
-    calls = stage(under_way).join(stop_times, "trip_id").where("stop_sequence > now.stop_sequence")
-    ahead = stage_if_large(planned_visits(calls, "now", "before", rules=rules))
-    numbered = in_order(ahead, RUN, ["stop_sequence"]).numbered("stops_away").rows
-    return numbered.where(F.col("stops_away") == STOPS_AHEAD).select(*_question(rules), SCHEDULED)
+    call = ["trip_id", "stop_sequence"]
+    aimed = join_groups(stage(under_way), _horizons(stop_times), call)
+    calls = aimed.withColumn("stop_sequence", F.col("target")).join(stop_times, call)
+    targets = planned_visits(calls, "asked", rules=rules)
+    return targets.select("*", "asked.*").select(*_question(rules), SCHEDULED)
 
 
 def predict_delays(fitted: Fitted, questions: DataFrame) -> DataFrame:
@@ -92,15 +98,46 @@ def predict_arrivals(fitted: Fitted, questions: DataFrame) -> DataFrame:
     )
 
 
-def _visits(scored: DataFrame) -> Sequences:
+def _situations(scored: DataFrame) -> DataFrame:
+    """Each visit with what was ``known`` then: itself, ``now``, and the one reported ``before``.
+
+    That is the one before in time. An earlier stop that was reported later was not known yet.
+    """
     fields = f"{ACTUAL} AS time, stop_sequence, stop_id, {SCHEDULED} AS due, delay_minutes AS delay"
-    return along_runs(scored).with_column("visit", F.expr(f"struct({fields})"))
+    return (
+        in_order(stage_if_large(visits(scored)), RUN, [ACTUAL, "stop_sequence"])
+        .with_column("now", F.expr(f"struct({fields})"))
+        .previous(before="now")
+        .rows.select(*scored.columns, F.struct("now", "before").alias("known"))
+    )
+
+
+def _horizons(stop_times: DataFrame) -> DataFrame:
+    """For each timed stop of a trip but the last, the stop sequence of its ``target``."""
+    timed = stop_times.where(clock_seconds("arrival_time").isNotNull())
+    calls = timed.selectExpr("trip_id", "stop_sequence", "-bigint(stop_sequence) AS backwards")
+    return (
+        in_order(stage_if_large(calls.distinct()), ["trip_id"], ["backwards"])
+        .previous(STOPS_AHEAD, ahead="stop_sequence")
+        .running_max("last", F.col("stop_sequence"))
+        .rows.where("stop_sequence < last")
+        .selectExpr("trip_id", "stop_sequence", "coalesce(ahead, last) AS target")
+    )
+
+
+def _examples(targets: DataFrame, rules: Rules) -> DataFrame:
+    """Examples from visits that each hold the situation in which they were ``asked`` about."""
+    return targets.select("*", "asked.*").select(
+        *_question(rules),
+        F.col("delay_minutes").alias("actual_delay_minutes"),
+        F.greatest("now.time", ACTUAL).alias("settled_at"),
+        _usual(F.expr("delay_minutes - now.delay")).alias("gain"),
+    )
 
 
 def _question(rules: Rules) -> list[Column | str]:
     """Keys and features of a row for a target, which holds the visits ``now`` and ``before``."""
-    # A stop that is earlier in the sequence but was reported later is not known yet.
-    last_gain = F.expr("IF(before.time <= now.time, now.delay - before.delay, NULL)")
+    last_gain = F.expr("now.delay - before.delay")
     ride = minutes_between("now.due", SCHEDULED)
     return [
         *RUN,

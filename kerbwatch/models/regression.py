@@ -12,7 +12,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,12 +115,9 @@ class Regression:
             F.col(self.label).cast("double").alias("label"),
             array_to_vector(F.array(*map(F.expr, self.features.values()))).alias("features"),
         )
-        if self.is_logistic:
-            # Leaving an example out moves its average a little against its own label. Scaling
-            # the features would let the fit blow that up into a signal.
-            estimator = LogisticRegression(regParam=_RIDGE, tol=1e-4, standardization=False)
-        else:
-            estimator = GeneralizedLinearRegression(regParam=_RIDGE)
-        model = estimator.fit(vectors)
+        # Leaving an example out moves its average a little against its own label. Scaling the
+        # features would let the fit blow that up into a signal.
+        estimator = LogisticRegression if self.is_logistic else LinearRegression
+        model = estimator(regParam=_RIDGE, tol=1e-4, standardization=False).fit(vectors)
         weights = zip(self.features, model.coefficients.toArray().tolist(), strict=True)
         return {_INTERCEPT: model.intercept, **dict(weights)}

@@ -15,13 +15,22 @@ def delay_examples(views: Views) -> DataFrame:
 
 
 def train_delay_forecast(warehouse: Warehouse, examples: DataFrame) -> Fitted:
-    """Replace the stored delay model with one fitted on some of the :func:`delay_examples`."""
+    """Replace the stored delay model with one fitted on staged ``examples``."""
     stored = warehouse.model("delay_forecast")
     with scratch_scope(warehouse.spark):
         stored.publish(**delay_forecast.DESIGN.fit(examples))
     return stored.read
 
 
+def train_live_delay_forecast(warehouse: Warehouse, views: Views) -> None:
+    """Fit the stored delay model on the very horizon that :func:`live_delay_forecast` serves."""
+    with scratch_scope(warehouse.spark):
+        examples = delay_forecast.served_examples(
+            views.copy().scored_arrivals, views.network("stop_times"), views.rules
+        )
+        train_delay_forecast(warehouse, stage(examples))
+
+
 def train_bottleneck_risk(warehouse: Warehouse, views: Views) -> Fitted:
     """Replace the stored risk model with one fitted on the pings of ``views``."""
     stored = warehouse.model("bottleneck_risk")
@@ -33,13 +42,12 @@ def train_bottleneck_risk(warehouse: Warehouse, views: Views) -> Fitted:
 
 def train_models(warehouse: Warehouse, views: Views) -> None:
     """Fit and store both models on everything that ``views`` holds."""
-    with scratch_scope(warehouse.spark):
-        train_delay_forecast(warehouse, delay_examples(views.copy()))
+    train_live_delay_forecast(warehouse, views)
     train_bottleneck_risk(warehouse, views)
 
 
 def live_delay_forecast(warehouse: Warehouse, views: Views) -> DataFrame:
-    """When the stored delay model expects each run that is under way at its fifth next stop."""
+    """When the stored model expects each live run at its fifth next stop, or else its last."""
     asked = delay_forecast.open_questions(
         views.scored_arrivals, views.network("stop_times"), views.as_of, views.rules
     )

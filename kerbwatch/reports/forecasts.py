@@ -38,9 +38,9 @@ def arrival_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When the learned model expects each run that is under way at its fifth next stop."""
+    """When the learned model expects each live run at its fifth next stop, or else its last."""
     views, warehouse = WholeLogViews.of_folder(spark, data_dir), Warehouse.fresh(spark)
-    forecasting.train_delay_forecast(warehouse, forecasting.delay_examples(views))
+    forecasting.train_live_delay_forecast(warehouse, views)
     return forecasting.live_delay_forecast(warehouse, views)
 
 

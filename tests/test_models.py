@@ -47,6 +47,25 @@ def test_a_delay_forecast_does_not_depend_on_later_pings(spark, small_sample, tm
     assert_same_rows(held_up.drop_columns(outcome), plain.drop_columns(outcome))
 
 
+def test_a_later_ping_at_an_earlier_stop_changes_no_earlier_forecast(spark, data):
+    calls = [(f"T{run}", n, 10 * run + n) for run in range(30) for n in range(8)]
+    stop_times = [call(clock(due), trip_id=t, stop_sequence=n) for t, n, due in calls]
+    pings = [
+        ping(after(due + (n > 0), days=day), trip_id=t, current_stop_sequence=n)
+        for day, made in ((-2, calls), (0, calls[1:8]))
+        for t, n, due in made
+    ]
+    straggler = ping(after(6), trip_id="T0", current_stop_sequence=0)
+    plain, with_straggler = (
+        forecasts.arrival_delay_forecast(spark, data(pings=log, stop_times=stop_times))
+        .where("stop_sequence > 0")
+        .toArrow()
+        for log in (pings, [*pings, straggler])
+    )
+    assert plain.num_rows == 2
+    assert_same_rows(with_straggler, plain)
+
+
 def test_without_history_the_forecast_is_the_current_delay(spark, data):
     folder = data(
         pings=[ping(after(2 * n + 1), current_stop_sequence=n) for n in (0, 1, 2, 4, 5, 6, 7)],
@@ -97,6 +116,16 @@ def test_a_live_forecast_expects_the_delay_that_earlier_runs_gained(spark, data)
     assert live.predicted_arrival_timestamp == after(296 + 2)
 
 
+def test_every_live_run_with_a_stop_ahead_gets_a_forecast(spark, data):
+    reached = {"starting": 0, "ending": 60, "finished": 70}
+    folder = data(
+        stop_times=[call(trip_id=name, stop_sequence=10 * n) for name in reached for n in range(8)],
+        pings=[ping(trip_id=name, current_stop_sequence=n) for name, n in reached.items()],
+    )
+    live = forecasts.live_delay_forecast(spark, folder)
+    assert by_key(live, "trip_id", "target_stop_sequence") == {"starting": 50, "ending": 70}
+
+
 def test_the_outlook_rates_a_segment_that_jams_above_one_that_flows(spark, data):
     pings = [
         ping(after(hours=-hour), current_stop_sequence=sequence, speed=speed)
