@@ -184,12 +184,17 @@ def daily_thresholds(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return days.join(spreads, "stop_id").withColumn("threshold_minutes", outlier_threshold(rules))
 
 
-def anomalous_delays(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The arrivals whose delay is extreme for their stop and day."""
+def with_thresholds(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add the ``threshold_minutes`` of each arrival's stop and day; null for an unknown stop."""
     stop_day = ["stop_id", "service_date"]
     thresholds = daily_thresholds(scored, rules).select(*stop_day, "threshold_minutes")
+    return join_groups(scored, as_lookup(thresholds), stop_day, "left")
+
+
+def anomalous_delays(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The arrivals whose delay is extreme for their stop and day."""
     return (
-        join_groups(scored, as_lookup(thresholds), stop_day)
+        with_thresholds(scored, rules)
         .where(exceeds_threshold())
         .select(
             "trip_id",

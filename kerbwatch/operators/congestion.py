@@ -97,14 +97,14 @@ def flag_pings(
 ) -> DataFrame:
     """Add only the ``is_congestion_bottleneck`` of :func:`score_pings`.
 
-    Where the baselines are too large to broadcast, this shuffles just the crawling pings.
+    Where the baselines are too large to broadcast, this shuffles just the crawling pings, once.
     """
     columns = [*directed.columns, "is_congestion_bottleneck"]
     if is_small(baselines):
         return score_pings(directed, baselines, rules).select(*columns)
     crawling = score_pings(directed.where(is_crawling(rules)), baselines, rules)
     flowing = directed.where(~is_crawling(rules)).withColumn(columns[-1], F.lit(False))
-    return crawling.select(*columns).unionByName(flowing)
+    return stage(crawling.select(*columns)).unionByName(flowing)
 
 
 def is_crawling(rules: Rules = DEFAULT_RULES) -> Column:

@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import slot_number, start_of
 from kerbwatch.functions.numbers import percentage, to_hundredths
-from kerbwatch.operators.arrivals import ACTUAL, anomalous_delays, is_on_time, with_headways
+from kerbwatch.operators.arrivals import (
+    ACTUAL,
+    exceeds_threshold,
+    is_on_time,
+    with_headways,
+    with_thresholds,
+)
 from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.scale.percentiles import summarise
+from kerbwatch.scale.scratch import stage_if_large
 
 _MEDIAN_DELAY = ("delay_minutes", 0.5)
 
@@ -36,21 +43,23 @@ def hourly_performance(
 ) -> DataFrame:
     """Punctuality per route and UTC hour, beside that hour's rate from hourly ``congestion``."""
     keys = ["performance_hour", "service_date", "route_id"]
-    hours = summarise(_with_hour(scored), keys, *arrival_counts(rules), median_delay=_MEDIAN_DELAY)
-    anomalies = _with_hour(anomalous_delays(scored, rules)).groupBy(*keys).count()
+    judged = _with_hour(with_thresholds(scored, rules)).select(
+        *keys, "delay_minutes", exceeds_threshold().alias("is_anomalous")
+    )
+    counts = *arrival_counts(rules), F.count_if("is_anomalous").alias("anomalous_delay_count")
+    hours = summarise(stage_if_large(judged), keys, *counts, median_delay=_MEDIAN_DELAY)
     # One name per route, so that a route listed twice cannot double an hour.
     names = routes.groupBy("route_id").agg(F.min("route_short_name").alias("route_short_name"))
     rates = congestion.withColumnRenamed("congestion_hour", "performance_hour")
     return (
-        hours.join(anomalies, keys, "left")
-        .join(rates, ["performance_hour", "route_id"], "left")
+        hours.join(rates, ["performance_hour", "route_id"], "left")
         .join(names, "route_id", "left")
         .select(
             *keys,
             "route_short_name",
             "total_arrivals",
             "on_time_arrivals",
-            F.zeroifnull("count").alias("anomalous_delay_count"),
+            "anomalous_delay_count",
             to_hundredths("median_delay").alias("median_delay_minutes"),
             on_time_rate(),
             "congestion_rate",

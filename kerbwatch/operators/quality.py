@@ -76,8 +76,10 @@ def run_checks(
             reports.append(_report(model, rows, F.count("*"), failures))
         for check in checks[model]:
             if isinstance(check, Unique):
-                repeats = F.count(F.when(F.col("count") > 1, F.col(check.column)))
-                values = rows.groupBy(check.column).count()
+                # Digests stand in for the values, which may be whole lines of geometry.
+                digest = F.unhex(F.sha2(F.col(check.column).cast("string"), 256))
+                repeats = F.count(F.when(F.col("count") > 1, F.col("digest")))
+                values = rows.groupBy(digest.alias("digest")).count()
                 row_count = F.zeroifnull(F.sum("count"))
                 reports.append(_report(model, values, row_count, {check: repeats}))
     return reduce(DataFrame.unionByName, reports).withColumn("passed", F.col("failures") == 0)

@@ -96,7 +96,8 @@ class Views:
 
     def prepared(self) -> Self:
         """Build both staged views at the same time, for results that need the two."""
-        side_by_side(self.log.sparkSession, lambda: self.baselines, lambda: self.scored_arrivals)
+        spark = self.log.sparkSession
+        side_by_side(spark, lambda: self.flagged_pings, lambda: self.scored_arrivals)
         return self
 
 
@@ -113,8 +114,14 @@ class MartViews(Views):
 
     @cached_property
     def baselines(self) -> DataFrame:
-        baselines = congestion.segment_baselines(self.directed_pings)
-        return stage(congestion.for_repeated_routes(baselines, self.network("routes")))
+        return self._baselines_of(self.directed_pings)
+
+    @cached_property
+    def flagged_pings(self) -> DataFrame:
+        """Just the columns that results need. The log is read and joined to its trips only once."""
+        needed = ("shape_id", "ping_timestamp", "vehicle_id", "vehicle_speed_mps")
+        narrow = stage_if_large(self.directed_pings.select(*congestion.SEGMENT, *needed))
+        return congestion.flag_pings(narrow, self._baselines_of(narrow), self.rules)
 
     def congestion_analysis(self) -> DataFrame:
         return congestion.analysis_view(self.scored_pings, self.network("routes"))
@@ -130,8 +137,7 @@ class MartViews(Views):
 
     def marts(self) -> dict[str, DataFrame]:
         """All three result tables by name, from pings that are scored only once."""
-        spark = self.log.sparkSession
-        shared, _ = side_by_side(spark, lambda: self._shared_pings, lambda: self.scored_arrivals)
+        spark, shared = self.log.sparkSession, self.prepared().flagged_pings
         hourly, corridors = side_by_side(
             spark, lambda: self._hourly_table(shared), lambda: self._corridor_table(shared)
         )
@@ -143,13 +149,12 @@ class MartViews(Views):
 
     def tested_views(self) -> dict[str, DataFrame]:
         """The views that have data tests, with the columns that those tests read."""
-        named = congestion.with_route_names(self._shared_pings, self.network("routes"))
+        named = congestion.with_route_names(self.flagged_pings, self.network("routes"))
         return {"congestion_analysis": named}
 
-    @cached_property
-    def _shared_pings(self) -> DataFrame:
-        needed = ("ping_timestamp", "vehicle_id", "vehicle_speed_mps", "is_congestion_bottleneck")
-        return stage_if_large(self.flagged_pings.select(*congestion.SEGMENT, "shape_id", *needed))
+    def _baselines_of(self, directed: DataFrame) -> DataFrame:
+        baselines = congestion.segment_baselines(directed)
+        return stage(congestion.for_repeated_routes(baselines, self.network("routes")))
 
     def _hourly_table(self, flagged: DataFrame) -> DataFrame:
         rates = congestion.hourly_congestion(flagged)
