@@ -10,13 +10,13 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatch.plans import forecasting, jobs, sql_views
+from kerbwatch.plans import dashboard, forecasting, jobs, sql_views
 from kerbwatch.plans.views import MartViews
 from kerbwatch.reports.catalog import REPORTS
 from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.session import build_session
 from kerbwatch.sources.inputs import FILES_PER_BATCH, DataFolder, read_responses, read_table
-from kerbwatch.sources.timetable_files import read_package_lines
+from kerbwatch.sources.timetable_files import IncompleteTimetableError, read_package_lines
 from kerbwatch.sources.warehouse import Warehouse
 from kerbwatch.streaming.catalog import STREAM_JOBS
 
@@ -32,6 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         sys.exit(f"kerbwatch: {missing} Run the job that stores it first.")
     except FileExistsError as taken:
         sys.exit(f"kerbwatch: another job has just committed {taken}. Run this one again.")
+    except IncompleteTimetableError as refused:
+        sys.exit(f"kerbwatch: {refused} The stored network is unchanged.")
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,8 @@ class Commands:
 
     def weekly(self) -> None:
         """The weekly run: reload the network, then rebuild and test the result tables."""
-        jobs.weekly_refresh(self._warehouse, self._timetable(), rules=self._rules)
+        self.network()
+        self.marts()
 
     def ingest(self) -> None:
         """Append fetched vehicle positions to the ping log and purge what has expired."""
@@ -59,13 +62,25 @@ class Commands:
             jobs.ingest_payloads(self._warehouse, self._payloads(), self._rules)
 
     def network(self) -> None:
-        """Replace the five network tables from timetable files."""
-        jobs.load_network(self._warehouse, self._timetable())
+        """Replace the five network tables from timetable files, if every package is complete."""
+        if self.options.allow_incomplete:
+            jobs.load_network(self._warehouse, self._timetable())
+        elif not (admission := jobs.admit_network(self._warehouse, self._timetable())).published:
+            admission.files.where("status != 'ok'").show(truncate=False)
+            raise IncompleteTimetableError("The timetable lacks files or columns.")
 
     def marts(self) -> None:
         """Rebuild and test the three result tables from the stored log and network."""
         jobs.refresh_marts(self._warehouse, self._views())
 
+    def dashboard(self) -> None:
+        """Serve the headline, fleet, stop and congestion panels from the stored tables."""
+        self._emit(dashboard.all_panels(self._views()))
+
+    def audit(self) -> None:
+        """Test the stored tables without rebuilding them, and report their size and freshness."""
+        self._emit(dashboard.audit(self._warehouse, self._views()))
+
     def import_log(self) -> None:
         """Start an empty ping log from an existing table of pings."""
         jobs.import_log(self._warehouse, read_table(self.spark, "pings", self.options.pings))
@@ -79,9 +94,8 @@ class Commands:
         self._warehouse.ping_log().purge(self._rules.window)
 
     def compact(self) -> None:
-        """Rewrite the log's hours that took many appends, with one report per vehicle and fetch."""
-        log = self._warehouse.ping_log()
-        log.compact(log.fragmented_hours())
+        """Rewrite the log with one report per vehicle and fetch."""
+        self._warehouse.ping_log().compact()
 
     def history(self) -> None:
         """Keep the window's hourly results and vehicle summaries beyond the purge."""
@@ -107,7 +121,8 @@ class Commands:
     def stream(self) -> None:
         """Run a streaming job on the files that land in a data folder."""
         folder = DataFolder(self.spark, self.options.data, self.options.files_per_batch)
-        job = STREAM_JOBS[self.options.job](folder, self._warehouse, self._rules)
+        warehouse = Warehouse(self.spark, self.options.warehouse, self.options.free_storage)
+        job = STREAM_JOBS[self.options.job](folder, warehouse, self._rules)
         job.start(self.options.every).awaitTermination()
 
     def report(self) -> None:
@@ -145,7 +160,7 @@ class Commands:
 _INPUTS = {
     "frames": "Parquet files of decoded frames",
     "payloads": "Parquet files of raw responses",
-    "responses": "GTFS-Realtime files as downloaded, one per fetch",
+    "responses": "GTFS-Realtime files as downloaded, named by fetch time like 20241104T081500.pb",
     "packages": "GTFS zip files or unpacked folders, one per operator",
     "lines": "Parquet files of numbered timetable lines",
     "pings": "Parquet files of pings",
@@ -176,9 +191,9 @@ def _parser() -> ArgumentParser:
         return added
 
     job(Commands.realtime, "frames", "payloads", "responses")
-    job(Commands.weekly, "packages", "lines")
+    weekly = job(Commands.weekly, "packages", "lines")
     job(Commands.ingest, "frames", "payloads", "responses")
-    job(Commands.network, "packages", "lines")
+    network = job(Commands.network, "packages", "lines")
     job(Commands.marts)
     job(Commands.import_log, "pings")
     job(Commands.backfill, "payloads", "responses")
@@ -187,12 +202,15 @@ def _parser() -> ArgumentParser:
     job(Commands.history)
     job(Commands.train)
     job(Commands.unused)
+    for loading in (weekly, network):
+        loading.add_argument("--allow-incomplete", action="store_true", help="skip the admission")
 
     stream = job(Commands.stream)
     stream.add_argument("job", choices=STREAM_JOBS, metavar="job", help="one of %(choices)s")
     stream.add_argument("data", help="folder of the input tables")
     stream.add_argument("--every", help="such as '1 minute'; without it, stop when input runs out")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    stream.add_argument("--free-storage", action="store_true", help="delete its own unused files")
 
     sql = job(Commands.sql)
     sql.add_argument("statement", help=f"over any stored table, or {', '.join(sql_views.VIEWS)}")
@@ -201,6 +219,6 @@ def _parser() -> ArgumentParser:
     report.add_argument("name", choices=REPORTS, metavar="name", help="one of %(choices)s")
     report.add_argument("data", help="folder of the input tables")
 
-    for with_result in (sql, report):
+    for with_result in (sql, report, job(Commands.dashboard), job(Commands.audit)):
         with_result.add_argument("--output", help="new Parquet folder; by default show a few rows")
     return parser

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -67,3 +68,30 @@ class TemporaryFolder(Location):
     def discard(self) -> None:
         self._files.cancelDeleteOnExit(self._here)
         self._files.delete(self._here, True)
+
+
+class OwnFolders:
+    """The folders that this run has written tables into. No others are ever removed."""
+
+    def __init__(self):
+        self._parts_in_use: dict[Location, set[str]] = {}
+        self._released: set[str] = set()
+
+    def record(self, write: Location, parts: Collection[str]) -> None:
+        """Note a folder that this run has just made, and the names of the parts in it."""
+        self._parts_in_use[write] = set(parts)
+
+    def release(self, paths: Collection[str]) -> None:
+        """Note the paths of parts that have left their table."""
+        self._released.update(paths)
+
+    def remove_released(self) -> None:
+        """Delete the released parts that this run made, and its folders that hold nothing else."""
+        for write, parts in list(self._parts_in_use.items()):
+            for part in [name for name in parts if f"{write.path}/{name}" in self._released]:
+                write._files.delete(write.child(part)._here, True)
+                parts.remove(part)
+            if not parts:
+                write._files.delete(write._here, True)
+                del self._parts_in_use[write]
+        self._released.clear()

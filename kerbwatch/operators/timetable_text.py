@@ -21,7 +21,8 @@ from kerbwatch.functions.csv_text import (
     without_line_end,
 )
 from kerbwatch.operators.shapes import shape_lines
-from kerbwatch.scale.sizes import on_all_cores
+from kerbwatch.scale.joins import as_lookup, join_groups
+from kerbwatch.scale.sizes import is_small, on_all_cores
 
 _TEXT_SLOTS = ("id", "text1", "text2", "text3")
 _NUMBER_SLOTS = {"whole": read_integer, "lat": read_decimal, "lon": read_decimal}
@@ -33,15 +34,21 @@ _LINE = [*_FILE, "line_no"]
 
 @dataclass(frozen=True)
 class FileLayout:
-    """The column that fills each slot in one kind of file, and the slots that a line must fill."""
+    """The column that fills each slot in one kind of file.
+
+    Every line must fill the ``required`` slots. The ``expected`` ones may be empty, but a file that
+    lacks their columns altogether is of no use.
+    """
 
     columns: Mapping[str, str]
     required: tuple[str, ...] = ("id",)
+    expected: tuple[str, ...] = ()
 
 
 LAYOUTS = {
     "stops": FileLayout(
-        {"id": "stop_id", "text1": "stop_name", "lat": "stop_lat", "lon": "stop_lon"}
+        {"id": "stop_id", "text1": "stop_name", "lat": "stop_lat", "lon": "stop_lon"},
+        expected=("lat", "lon"),
     ),
     "routes": FileLayout(
         {
@@ -52,7 +59,8 @@ LAYOUTS = {
         }
     ),
     "trips": FileLayout(
-        {"id": "trip_id", "text1": "route_id", "text2": "shape_id", "whole": "direction_id"}
+        {"id": "trip_id", "text1": "route_id", "text2": "shape_id", "whole": "direction_id"},
+        expected=("text1", "text2"),
     ),
     "stop_times": FileLayout(
         {
@@ -63,6 +71,7 @@ LAYOUTS = {
             "whole": "stop_sequence",
         },
         required=("id", "whole"),
+        expected=("text3",),
     ),
     "shapes": FileLayout(
         {
@@ -74,6 +83,7 @@ LAYOUTS = {
         required=("id", "whole", "lat", "lon"),
     ),
 }
+NETWORK_FILES = {f"{table}.txt": table for table in LAYOUTS}
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -82,7 +92,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Each line is matched to its own file's header by a join, so column order may differ between
     packages and one large file is still parsed by many tasks. Only rejected lines keep their text.
     """
-    ours = lines.where(F.col("file_name").isin([_file_of(table) for table in LAYOUTS]))
+    ours = lines.where(F.col("file_name").isin(*NETWORK_FILES))
+    # Unless they are staged, the few headers are taken to be as large as their files.
+    headers = _headers(ours) if is_small(lines) else as_lookup(_headers(ours))
+    records = on_all_cores(ours.where(r"line_no > 1 AND line_text NOT IN ('', '\r')"), "line_no")
     texts = F.struct(
         F.expr("coalesce(array_size(fields) = field_count, false) AS fits_header"),
         *(field_at("fields", f"{slot}_index").alias(slot) for slot in _SLOTS),
@@ -91,8 +104,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         *(read(F.col(f"texts.{slot}")).alias(slot) for slot, read in _NUMBER_SLOTS.items())
     )
     return (
-        on_all_cores(ours.where(r"line_no > 1 AND line_text NOT IN ('', '\r')"), "line_no")
-        .join(_headers(ours), _FILE, "left")
+        join_groups(records, headers, _FILE, "left")
         .withColumn("fields", computed_once(split_fields(without_line_end("line_text"))))
         .withColumn("texts", computed_once(texts))
         .withColumn("numbers", computed_once(numbers))
@@ -125,6 +137,27 @@ def network_tables(parsed: DataFrame) -> dict[str, DataFrame]:
     return tables | {"shapes": shape_lines(tables["shapes"]).drop("point_count")}
 
 
+def file_statuses(lines: DataFrame) -> DataFrame:
+    """The ``status`` of each network file of each package: ok, missing or bad_header."""
+    has_its_columns = " OR ".join(
+        " AND ".join(
+            [f"file_name = '{_file_of(table)}'"]
+            + [f"{slot}_index >= 0" for slot in layout.required + layout.expected]
+        )
+        for table, layout in LAYOUTS.items()
+    )
+    ours = F.col("file_name").isin(*NETWORK_FILES)
+    status = f"""CASE WHEN NOT array_contains(present, file_name) THEN 'missing'
+                      WHEN {has_its_columns} THEN 'ok' ELSE 'bad_header' END AS status"""
+    return (
+        lines.groupBy("package_id")
+        .agg(F.collect_set(F.when(ours, F.col("file_name"))).alias("present"))
+        .withColumn("file_name", F.explode(F.lit(list(NETWORK_FILES))))
+        .join(_headers(lines.where(ours)), _FILE, "left")
+        .selectExpr(*_FILE, status)
+    )
+
+
 def _file_of(table: str) -> str:
     return f"{table}.txt"
 

@@ -1,6 +1,7 @@
 """The jobs that maintain a warehouse. Each one can be run again after a stop at any point."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +20,45 @@ logger = logging.getLogger(__name__)
 
 
 def load_network(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Replace the five network tables together, and quarantine the lines that cannot be read."""
+    """Quarantine the lines that cannot be read, then replace the five network tables together."""
     with scratch_scope(warehouse.spark):
-        parsed = stage(timetable_text.parse_lines(lines))
-        rejected = timetable_text.rejected_lines(parsed)
-        side_by_side(
-            warehouse.spark,
-            lambda: warehouse.quarantine().publish(rejected_lines=rejected),
-            lambda: warehouse.network().publish(**timetable_text.network_tables(parsed)),
-        )
+        warehouse.network().publish(**timetable_text.network_tables(_screen(warehouse, lines)))
+
+
+def _screen(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    parsed = stage(timetable_text.parse_lines(lines))
+    warehouse.quarantine().publish(rejected_lines=timetable_text.rejected_lines(parsed))
+    return parsed
+
+
+@dataclass(frozen=True)
+class Admission:
+    """Whether a delivery replaced the network, and the ``status`` and rejects of each file."""
+
+    published: bool
+    files: DataFrame
+
+
+def admit_network(warehouse: Warehouse, lines: DataFrame) -> Admission:
+    """Like :func:`load_network`, but only if there are packages and all have usable files."""
+    statuses = stage(timetable_text.file_statuses(lines))
+    is_complete = bool(statuses.agg(F.every(F.col("status") == "ok")).first()[0])
+    if is_complete:
+        load_network(warehouse, lines)
+    else:
+        with scratch_scope(warehouse.spark):
+            _screen(warehouse, lines)
+        logger.warning("The timetable is empty or incomplete; the network is unchanged.")
+    file = ["package_id", "file_name"]
+    rejects = warehouse.quarantine().read("rejected_lines").groupBy(*file).count()
+    counted = statuses.join(rejects, file, "left")
+    rejected_lines = F.zeroifnull("count").alias("rejected_lines")
+    return Admission(is_complete, counted.select(*statuses.columns, rejected_lines))
+
+
+def import_network(warehouse: Warehouse, network: Network) -> None:
+    """Store five network tables that are typed already."""
+    warehouse.network().publish(**{name: network(name) for name in timetable_text.LAYOUTS})
 
 
 def import_log(warehouse: Warehouse, log: DataFrame) -> None:
@@ -40,10 +71,10 @@ def import_log(warehouse: Warehouse, log: DataFrame) -> None:
 
 
 def ingest_frames(warehouse: Warehouse, frames: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
-    """Append the located reports of new frames to the ping log, then purge what has expired.
+    """Append the located reports of new frames to the ping log, purge, and merge finished hours.
 
     Frames without a usable report leave the log untouched. Frames that are already logged still
-    lead to a purge, which completes a run that stopped between the two steps.
+    lead to a purge, which completes a run that stopped between the steps.
     """
     with scratch_scope(warehouse.spark):
         _ingest(warehouse, feed.flatten_frames(frames), rules)
@@ -62,6 +93,8 @@ def _ingest(warehouse: Warehouse, reports: DataFrame, rules: Rules) -> None:
     log = warehouse.ping_log()
     if log.add_frames(pings.located(reports)):
         log.purge(rules.window)
+        log.consolidate()
+        warehouse.free_superseded()
     else:
         logger.warning("No frame held a usable report; the ping log is unchanged.")
 

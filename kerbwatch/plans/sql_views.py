@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 
 from kerbwatch.operators import arrivals, pings, timetable
-from kerbwatch.plans import forecasting, jobs
+from kerbwatch.plans import dashboard, forecasting, jobs
 from kerbwatch.plans.views import MartViews
 from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.sources.warehouse import Warehouse
@@ -17,6 +17,11 @@ VIEWS: dict[str, Callable[[Warehouse, MartViews], DataFrame]] = {
     "scheduled_stop_times": lambda _, views: timetable.timed_calls(views.network("stop_times")),
     "congestion_analysis": lambda _, views: views.congestion_analysis(),
     "arrival_performance": lambda _, views: arrivals.arrival_performance(views.scored_arrivals),
+    "system_kpis": lambda _, views: dashboard.system_kpis(views),
+    "fleet_status": lambda _, views: dashboard.fleet_status(views),
+    "stop_level_otp": lambda _, views: dashboard.stop_level_otp(views),
+    "daily_congestion_trend": lambda _, views: dashboard.daily_congestion_trend(views),
+    "warehouse_audit": dashboard.audit,
     "table_sizes": lambda warehouse, _: warehouse.table_sizes(),
     "live_delay_forecast": forecasting.live_delay_forecast,
     "bottleneck_outlook": forecasting.bottleneck_outlook,

@@ -1,11 +1,17 @@
 """Reports on the vehicle feed and the ping log, and runs of the jobs that load it."""
 
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kerbwatch.functions.clock import instant, start_of
 from kerbwatch.operators import feed, health, pings
 from kerbwatch.plans import jobs
 from kerbwatch.plans.views import Views
 from kerbwatch.rules import DEFAULT_RULES
+from kerbwatch.scale.scratch import stage
 from kerbwatch.sources.inputs import DataFolder
 from kerbwatch.sources.warehouse import Warehouse
 
@@ -106,10 +112,36 @@ def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The kept rows are counted from storage, so the result shows that the purge took effect.
     """
-    log = Warehouse.fresh(spark, pings=DataFolder(spark, data_dir).read("pings")).ping_log()
+    warehouse = Warehouse.fresh(spark, pings=DataFolder(spark, data_dir).read("pings"))
+    log = warehouse.ping_log()
     before = log.pings()
     log.purge(DEFAULT_RULES.window)
-    return pings.purge_report(before, log.pings())
+    report = stage(pings.purge_report(before, log.pings()))
+    warehouse.free_superseded()
+    return report
+
+
+def ping_log_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the frames hour by hour, and count each log hour's rows received, kept and on disk.
+
+    Every cycle frees what it has purged or merged, so only the hour of the cutoff may take more
+    space than its kept rows need.
+    """
+    logged, frames = map(DataFolder(spark, data_dir).read, ("pings", "feed_frames"))
+    warehouse, landed = Warehouse.fresh(spark, pings=logged), F.col("received_time")
+    for (hour,) in sorted(frames.select(start_of("hour", landed)).distinct().collect()):
+        in_hour = (landed >= instant(hour)) & (landed < instant(hour + timedelta(hours=1)))
+        jobs.ingest_frames(warehouse, frames.where(in_hour))
+    log, appended = warehouse.ping_log(), pings.located(feed.flatten_frames(frames))
+    counted = {
+        "rows_received": logged.select("fetch_time").union(appended.select("fetch_time")),
+        "rows_kept": log.pings(),
+        "rows_on_disk": log.rows_on_disk(),
+    }
+    log_hour = start_of("hour", "fetch_time").alias("log_hour")
+    marked = (rows.select(log_hour, F.lit(name).alias("kind")) for name, rows in counted.items())
+    counts = (F.count_if(F.col("kind") == name).alias(name) for name in counted)
+    return reduce(DataFrame.union, marked).groupBy("log_hour").agg(*counts)
 
 
 def ping_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """The three result tables, their tests, and runs of the jobs that publish them."""
 
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.operators import quality
-from kerbwatch.plans import jobs
+from kerbwatch.plans import dashboard, jobs
 from kerbwatch.plans.views import MartViews, folder_network
+from kerbwatch.scale.concurrent import side_by_side
+from kerbwatch.scale.scratch import stage
 from kerbwatch.sources.inputs import DataFolder
 from kerbwatch.sources.warehouse import Warehouse
 
@@ -56,7 +58,9 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     It covers the congestion view and the three result tables, and stores nothing.
     """
     views = MartViews.of_folder(spark, data_dir)
-    return quality.run_checks(views.marts() | views.tested_views())
+    tables = views.marts()
+    staged = side_by_side(spark, *(partial(stage, table) for table in tables.values()))
+    return quality.run_checks(dict(zip(tables, staged, strict=True)) | views.tested_views())
 
 
 def marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +124,30 @@ def otp_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         jobs.record_history(warehouse, today.at(today.as_of - timedelta(days=1)))
     jobs.record_history(warehouse, today)
     return jobs.otp_history(warehouse).read()
+
+
+def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's four panels, served from the stored tables after one minute's run.
+
+    All of them show the same state of the log. ``panel`` says which one a row belongs to.
+    """
+    folder = DataFolder(spark, data_dir)
+    warehouse = _stored_copy(folder)
+    jobs.realtime_cycle(warehouse, folder.read("feed_frames"))
+    return dashboard.all_panels(jobs.stored_views(warehouse))
+
+
+def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log, network and result tables; then report their size, freshness and failed tests.
+
+    The audit only reads, so it shows a stale or damaged table as it is.
+    """
+    warehouse = _stored_copy(DataFolder(spark, data_dir))
+    jobs.refresh_marts(warehouse, jobs.stored_views(warehouse))
+    return dashboard.audit(warehouse, jobs.stored_views(warehouse))
+
+
+def _stored_copy(folder: DataFolder) -> Warehouse:
+    warehouse = Warehouse.fresh(folder.spark, pings=folder.read("pings"))
+    jobs.import_network(warehouse, folder_network(folder))
+    return warehouse

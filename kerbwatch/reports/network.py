@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.operators import shapes, simplify, timetable, timetable_text
 from kerbwatch.plans import jobs
+from kerbwatch.plans.views import folder_network
 from kerbwatch.sources.inputs import DataFolder
 from kerbwatch.sources.warehouse import Warehouse
 
@@ -26,6 +27,28 @@ def static_network_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def package_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the coming timetable to the stored network, and say of each file whether it is usable.
+
+    The network is replaced only if every package has its five files with their key columns. The
+    stored rows are counted before and after, so a load that shrinks a table stands out.
+    """
+    folder, warehouse = DataFolder(spark, data_dir), Warehouse.fresh(spark)
+    jobs.import_network(warehouse, folder_network(folder))
+    before = warehouse.network()
+    admission = jobs.admit_network(warehouse, folder.read("schedule_lines"))
+    after = warehouse.network()
+    sizes = [
+        (file, admission.published, before.read(table).count(), after.read(table).count())
+        for file, table in timetable_text.NETWORK_FILES.items()
+    ]
+    outcome = spark.createDataFrame(
+        sizes, "file_name string, published boolean, rows_before long, rows_after long"
+    )
+    files = admission.files
+    return files.join(outcome, "file_name").select(*files.columns, *outcome.columns[1:])
+
+
 def schedule_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timetable lines that a load would refuse, each with its reason.
 

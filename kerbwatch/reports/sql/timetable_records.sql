@@ -1,15 +1,6 @@
+-- uses: timetable_fields
 -- Each data line of the five network files, with the text of every loaded column.
-WITH split AS (
-    SELECT *,
-           regexp_replace(regexp_replace(line_text, '\r$', ''),
-                          CASE WHEN line_no = 1 THEN '^\x{FEFF}' ELSE '^' END, '') AS content,
-           CASE WHEN regexp_full_match(content || ',', '(("([^"]|"")*"|[^",]*),)+') THEN
-               [CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
-                FOR field IN regexp_extract_all(content || ',', '("([^"]|"")*"|[^",]*),', 1)]
-           END AS fields
-    FROM schedule_lines
-    WHERE content <> ''
-), layouts(file_name, wanted) AS (
+WITH layouts(file_name, wanted) AS (
     VALUES ('stops.txt', ['stop_id', 'stop_name', 'stop_lat', 'stop_lon']),
            ('routes.txt', ['route_id', 'route_short_name', 'route_long_name', 'route_type']),
            ('trips.txt', ['trip_id', 'route_id', 'shape_id', 'direction_id']),
@@ -25,9 +16,9 @@ WITH split AS (
                                 cells['shape_pt_sequence']), ' '), '') AS whole,
            nullif(trim(coalesce(cells['stop_lat'], cells['shape_pt_lat']), ' '), '') AS lat,
            nullif(trim(coalesce(cells['stop_lon'], cells['shape_pt_lon']), ' '), '') AS lon
-    FROM split line
+    FROM timetable_fields line
     JOIN layouts USING (file_name)
-    LEFT JOIN (FROM split WHERE line_no = 1) header USING (package_id, file_name)
+    LEFT JOIN (FROM timetable_fields WHERE line_no = 1) header USING (package_id, file_name)
     WHERE line.line_no > 1
 )
 SELECT *,

@@ -21,13 +21,23 @@ def read_table(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFram
 def read_responses(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Downloaded GTFS-Realtime files in the form of the ``feed_payloads`` table.
 
-    A file's folder names its feed, and the second in which it was written is its fetch time.
+    A file's folder names its feed. Its name holds the fetch time, in UTC as ``20241104T081500`` or
+    as ten digits of seconds since 1970, so a copy of an archive gives the very same rows. A file
+    without such a name fails the job.
     """
+    name, feed = (F.element_at(F.split("path", "/"), place) for place in (-1, -2))
+    spelled = F.concat(F.regexp_extract(name, "[0-9]{8}T[0-9]{6}", 0), F.lit("Z"))
+    counted = F.regexp_extract(name, "(?<![0-9])[0-9]{10}(?![0-9])", 0)
+    seconds = F.coalesce(
+        F.unix_seconds(F.try_to_timestamp(spelled, F.lit("yyyyMMdd'T'HHmmssX"))),
+        counted.try_cast("long"),
+        F.raise_error(F.concat(F.lit("No fetch time in the file name of "), "path")),
+    )
     files = spark.read.format("binaryFile").load(list(paths))
     return files.select(
-        F.xxhash64("path", "modificationTime").alias("fetch_id"),
-        F.element_at(F.split("path", "/"), -2).alias("feed_id"),
-        from_epoch_seconds(F.unix_seconds("modificationTime")).alias("fetch_time"),
+        F.xxhash64(feed, name).alias("fetch_id"),
+        feed.alias("feed_id"),
+        from_epoch_seconds(seconds).alias("fetch_time"),
         F.lit(200).alias("status_code"),
         F.col("content").alias("payload"),
     )

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbwatch.filesystem import OwnFolders
 from kerbwatch.functions.clock import instant
 from kerbwatch.operators.pings import latest_fetch, one_report_per_fetch
 from kerbwatch.sources.inputs import read_table
@@ -15,13 +16,23 @@ from kerbwatch.sources.store import PartitionedTable, Progress
 
 # What the log records about a row besides the report itself, and the value if nothing is known.
 _PROVENANCE = {"frame_id": "CAST(NULL AS BIGINT)", "backfilled": "false", "copies": "1L"}
+_KEPT_FROM = "kept_from"
+_MICROSECOND = timedelta(microseconds=1)
 
 
 class PingLog(PartitionedTable):
-    """Pings in hourly partitions, so that appending and purging cost one hour's data at most."""
+    """Pings in hourly partitions. An append writes only its own rows, and a purge writes none."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, by_hour("fetch_time"))
+    def __init__(self, spark: SparkSession, path: str, own: OwnFolders | None = None):
+        super().__init__(spark, path, by_hour("fetch_time"), own)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        return self._unexpired(super().read(partitions))
+
+    def rows_on_disk(self) -> DataFrame:
+        """The ``fetch_time`` of every row that takes up space, expired and superseded ones too."""
+        files = self.spark.read.schema("fetch_time timestamp_ntz")
+        return files.option("recursiveFileLookup", True).parquet(f"{self.path}/data")
 
     def pings(self, *provenance: str) -> DataFrame:
         """The logged pings, with any of ``frame_id``, ``backfilled`` and ``copies``."""
@@ -33,41 +44,43 @@ class PingLog(PartitionedTable):
 
     def add(self, pings: DataFrame, progress: Progress | None = None) -> None:
         """Append pings as they are, repeats and all."""
-        self.replace((), _as_log_rows(pings), progress, is_ordered=True)
+        self.replace((), _as_log_rows(self._unexpired(pings)), progress, is_ordered=True)
 
     def add_frames(self, reports: DataFrame) -> list[str]:
         """Append the reports of frames that are not logged yet. Returns the hours of all."""
-        return self.append_missing(_as_log_rows(reports), ["frame_id", "fetch_time"])
+        rows = _as_log_rows(self._unexpired(reports))
+        return self.append_missing(rows, ["frame_id", "fetch_time"])
 
     def backfill(self, reports: DataFrame) -> None:
         """Append the reports for whose vehicle and fetch time the log has no row."""
-        marked = reports.withColumn("backfilled", F.lit(True))
+        marked = self._unexpired(reports).withColumn("backfilled", F.lit(True))
         self.append_missing(_as_log_rows(marked), ["fetch_time", "vehicle_id"])
 
     def purge(self, keep: timedelta) -> None:
         """Delete the rows fetched more than ``keep`` before the newest one.
 
-        Earlier hours are dropped unread; only the hour that holds the cutoff is rewritten.
+        Earlier hours are dropped unread. In the hour that holds the cutoff, readers skip the
+        expired rows until all of it has expired. Pings from before the cutoff are not taken again.
         """
         newest = self.latest_fetch()
         if newest is None:
             return
         cutoff = newest - keep
-        boundary = hour_name(cutoff)
-        expired = [hour for hour in self.partitions if hour <= boundary]
-        if expired:
-            survivors = self.read([boundary]).where(F.col("fetch_time") >= instant(cutoff))
-            self.replace(expired, survivors)
-
-    def compact(self, hours: Collection[str] | None = None) -> None:
-        """Rewrite ``hours``, or all, as few files with one report per vehicle and fetch."""
-        hours = self.partitions if hours is None else hours
-        if hours:
-            self.replace(hours, one_report_per_fetch(self.read(hours)))
-
-    def fragmented_hours(self) -> list[str]:
-        """The hours that are made of more than one write."""
-        return [hour for hour in self.partitions if len(self.commit.parts[hour]) > 1]
+        progress = _KEPT_FROM, (cutoff - datetime.min) // _MICROSECOND
+        if not self.has_applied(progress):
+            kept = {hour: at for hour, at in self.commit.parts.items() if hour >= hour_name(cutoff)}
+            self._advance(kept, {}, progress)
+
+    def compact(self) -> None:
+        """Rewrite the log as few files with one report per vehicle and fetch."""
+        if self.partitions:
+            self.replace(self.partitions, one_report_per_fetch(self.read()))
+
+    def _unexpired(self, pings: DataFrame) -> DataFrame:
+        if _KEPT_FROM not in self.commit.progress:
+            return pings
+        cutoff = datetime.min + self.commit.progress[_KEPT_FROM] * _MICROSECOND
+        return pings.where(F.col("fetch_time") >= instant(cutoff))
 
 
 def _as_log_rows(pings: DataFrame) -> DataFrame:

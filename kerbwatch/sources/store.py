@@ -2,8 +2,8 @@
 
 Overwriting a Parquet folder deletes it first, so a failed job would lose the table. Here every
 write goes to a new folder, and a small numbered commit file then names the folders that make up
-the table. Readers follow the newest commit. No file is ever changed or removed; folders that
-have dropped out are listed by ``unused_folders`` for the storage's own lifecycle rules.
+the table. Readers follow the newest commit. No file is ever changed. Folders that have dropped out
+can be freed by the run that wrote them, and ``unused_folders`` lists the others.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kerbwatch.filesystem import Location
+from kerbwatch.filesystem import Location, OwnFolders
 from kerbwatch.scale.concurrent import side_by_side
 from kerbwatch.scale.joins import join_groups
 from kerbwatch.scale.scratch import stage
@@ -51,9 +51,8 @@ class Store:
     undo that writer's work, and the job can simply be run again.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = str(path).rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, own: OwnFolders | None = None):
+        self.spark, self.path, self._own = spark, str(path).rstrip("/"), own or OwnFolders()
         self._commits = Location(spark, f"{self.path}/commits")
         self.commit = self._commit_at(self._newest_version())
 
@@ -106,7 +105,8 @@ class Store:
             self.commit.progress | dict([progress] if progress else []),
         )
         self._commit_file(commit.version).create(json.dumps(asdict(commit)))
-        self.commit = commit
+        before, self.commit = set(self._folders_in_use()), commit
+        self._own.release({f"{self.path}/data/{f}" for f in before - set(self._folders_in_use())})
         logger.info("Committed version %d of %s.", commit.version, self.path)
 
     def _scan(self, schema_name: str, folders: Sequence[str]) -> DataFrame:
@@ -138,6 +138,7 @@ class TableSet(Store):
                 for name, frame in tables.items()
             ),
         )
+        self._own.record(Location(self.spark, f"{self.path}/data/{write}"), tables)
         self._advance(
             self.commit.parts | {name: [folder] for name, folder in folders.items()},
             {name: frame.schema for name, frame in tables.items()},
@@ -147,8 +148,10 @@ class TableSet(Store):
 class PartitionedTable(Store):
     """A table whose changes read and write only the partitions that they touch."""
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: Column):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, partitioning: Column, own: OwnFolders | None = None
+    ):
+        super().__init__(spark, path, own)
         self._partitioning = partitioning
 
     @property
@@ -193,7 +196,9 @@ class PartitionedTable(Store):
             laid_out = laid_out.hint("rebalance", "part")
         laid_out.write.partitionBy("part").parquet(f"{self.path}/data/{write}")
         parts = {name: kept for name, kept in self.commit.parts.items() if name not in partitions}
-        for folder in self._written(write):
+        written = self._written(write)
+        self._own.record(Location(self.spark, f"{self.path}/data/{write}"), written)
+        for folder in written:
             name = folder.removeprefix("part=")
             parts[name] = [*parts.get(name, []), f"{write}/{folder}"]
         if parts != self.commit.parts or progress or self.is_new:
@@ -202,6 +207,11 @@ class PartitionedTable(Store):
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         self.replace((), rows, progress)
 
+    def consolidate(self) -> None:
+        """Make one folder of each partition before the last that has several. No row changes."""
+        if closed := [name for name in self.partitions[:-1] if len(self.commit.parts[name]) > 1]:
+            self.replace(closed, self.read(closed))
+
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
         """Append the rows whose ``keys`` their partition lacks. Repeating this adds nothing.
 

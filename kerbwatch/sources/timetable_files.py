@@ -5,11 +5,13 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import islice
 from zipfile import ZipFile
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbwatch.operators.timetable_text import NETWORK_FILES
 from kerbwatch.scale.joins import join_groups
 from kerbwatch.scale.scratch import stage
 from kerbwatch.sources.schemas import SCHEDULE_LINES
@@ -17,15 +19,26 @@ from kerbwatch.sources.schemas import SCHEDULE_LINES
 _LINES_PER_BATCH = 20_000
 
 
+class IncompleteTimetableError(ValueError):
+    """A delivery lacks too much to take the place of the current network."""
+
+
 def read_package_lines(spark: SparkSession, packages: Sequence[str]) -> DataFrame:
     """The numbered lines of the ``.txt`` files in packages, each a ``.zip`` file or a folder.
 
-    Paths may be globs. ``package_id`` is a hash of a package's path.
+    Paths may be globs. ``package_id`` is a hash of a package's path. Each folder within a zip file
+    is a package of its own.
+
+    Raises:
+        IncompleteTimetableError: None of the five network files was found.
     """
     zipped = [path for path in packages if path.endswith(".zip")]
     unpacked = [path for path in packages if path not in zipped]
     readers = ((_read_archives, zipped), (_read_folders, unpacked))
-    return reduce(DataFrame.unionByName, (read(spark, paths) for read, paths in readers if paths))
+    lines = reduce(DataFrame.unionByName, (read(spark, paths) for read, paths in readers if paths))
+    if lines.where(F.col("file_name").isin(*NETWORK_FILES)).isEmpty():
+        raise IncompleteTimetableError(f"No network file was found in {', '.join(packages)}.")
+    return lines
 
 
 def _read_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
@@ -72,10 +85,13 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _lines_of(package_id: int, content: bytes) -> Iterator[dict]:
     with ZipFile(io.BytesIO(content)) as archive:
-        for name in (name for name in archive.namelist() if name.endswith(".txt")):
-            for line_no, line in enumerate(archive.open(name), 1):
+        for path in archive.namelist():
+            folder, _, name = path.rpartition("/")
+            if not name.endswith(".txt") or name.startswith("."):
+                continue
+            for line_no, line in enumerate(archive.open(path), 1):
                 yield {
-                    "package_id": package_id,
+                    "package_id": package_id ^ crc32(folder.encode()),
                     "file_name": name,
                     "line_no": line_no,
                     "line_text": line.removesuffix(b"\n").decode(errors="replace"),

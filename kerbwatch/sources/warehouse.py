@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbwatch.filesystem import Location
+from kerbwatch.filesystem import Location, OwnFolders
 from kerbwatch.scale.scratch import shared_folder
 from kerbwatch.sources.ping_log import PingLog
 from kerbwatch.sources.store import PartitionedTable, Store, TableSet
@@ -18,23 +18,27 @@ from kerbwatch.sources.store import PartitionedTable, Store, TableSet
 class Warehouse:
     """A shared folder with ``tables``, fitted ``models`` and the checkpoints of ``streams``.
 
-    Each accessor opens the newest state of its table.
+    Each accessor opens the newest state of its table. With ``frees_storage``, jobs end by deleting
+    the files that were written through this very object and that no table needs any more. A query
+    that is still reading such files then fails, so it is off unless asked for.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, frees_storage: bool = False):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._own = OwnFolders() if frees_storage else None
 
     @classmethod
     def fresh(cls, spark: SparkSession, pings: DataFrame | None = None) -> Warehouse:
         """A new warehouse in the cluster's checkpoint folder, its log started with ``pings``."""
-        warehouse = cls(spark, f"{shared_folder(spark)}/kerbwatch-warehouse-{uuid4().hex}")
+        path = f"{shared_folder(spark)}/kerbwatch-warehouse-{uuid4().hex}"
+        warehouse = cls(spark, path, frees_storage=True)
         if pings is not None:
             warehouse.ping_log().add(pings)
         return warehouse
 
     def ping_log(self) -> PingLog:
-        return PingLog(self.spark, self._table_path("ping_log"))
+        return PingLog(self.spark, self._table_path("ping_log"), self._own)
 
     def network(self) -> TableSet:
         """``stops``, ``routes``, ``trips``, ``stop_times`` and ``shapes``."""
@@ -53,10 +57,10 @@ class Warehouse:
         return TableSet(self.spark, f"{self.path}/models/{name}")
 
     def table_set(self, name: str) -> TableSet:
-        return TableSet(self.spark, self._table_path(name))
+        return TableSet(self.spark, self._table_path(name), self._own)
 
     def table(self, name: str, partitioning: Column) -> PartitionedTable:
-        return PartitionedTable(self.spark, self._table_path(name), partitioning)
+        return PartitionedTable(self.spark, self._table_path(name), partitioning, self._own)
 
     def stream_checkpoint(self, name: str) -> str:
         return f"{self.path}/streams/{name}"
@@ -64,7 +68,13 @@ class Warehouse:
     def readers(self) -> dict[str, Callable[[], DataFrame]]:
         """What reads each stored table, by the table's name."""
         stores = self._stores("tables")
-        return {name: read for store in stores for name, read in store.readers().items()}
+        readers = {name: read for store in stores for name, read in store.readers().items()}
+        return readers | ({"ping_log": self.ping_log().read} if "ping_log" in readers else {})
+
+    def free_superseded(self) -> None:
+        """Delete this run's purged and replaced files, if the warehouse ``frees_storage``."""
+        if self._own:
+            self._own.remove_released()
 
     def table_sizes(self) -> DataFrame:
         """The rows, files and bytes of each stored table."""

@@ -1,8 +1,8 @@
 """What all streaming jobs share: running a handler per batch, and tables derived from tables.
 
-Feeds deliver rows days late, and none may be dropped, so there is no watermark by default. State
-that would then grow without bound is kept in hourly or daily partitions of stored tables instead
-of the state store. A batch reads and rewrites only the partitions that its rows can affect.
+Feeds deliver rows days late, and none may be dropped, so there is no watermark. State that would
+then grow without bound is kept in hourly or daily partitions of stored tables instead of the state
+store. A batch reads and rewrites only the partitions that its rows can affect.
 """
 
 from collections.abc import Callable
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbwatch.filesystem import Location
 from kerbwatch.scale.scratch import scratch_scope, stage
 from kerbwatch.sources.store import PartitionedTable, Progress
 from kerbwatch.sources.warehouse import Warehouse
@@ -59,9 +60,25 @@ class StreamJob:
             return self.result()
 
     def _apply(self, batch: DataFrame, progress: Progress | None) -> None:
+        if progress:
+            self._require_first_checkpoint()
         with scratch_scope(self.warehouse.spark):
             # State must advance exactly once per batch, however often the handler reads it.
             self.handle(stage(batch) if self.stateful else batch, progress)
+        self.warehouse.free_superseded()
+
+    def _require_first_checkpoint(self) -> None:
+        """A new checkpoint counts batches from 0 again, and tables would take them for replays."""
+        root = Location(self.warehouse.spark, self.warehouse.path)
+        checkpoint = Location(root.spark, self.warehouse.stream_checkpoint(self.name))
+        query_id, known = checkpoint.child("metadata").read_text(), root.child("stream_ids")
+        if not known.names(self.name):
+            known.child(self.name).create(query_id)
+        elif known.child(self.name).read_text() != query_id:
+            raise RuntimeError(
+                f"{checkpoint.path} is not the checkpoint that built the tables of '{self.name}'. "
+                "Restore that one, or start the job in a new warehouse."
+            )
 
 
 def backlog(derived: PartitionedTable, source: PartitionedTable) -> tuple[list[str], Progress]:

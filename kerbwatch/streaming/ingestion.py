@@ -20,7 +20,9 @@ def ping_ingest(frames: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append the located reports of each frame to the ping log, once however often it comes."""
 
     def handle(batch: DataFrame, _: Progress | None) -> None:
-        warehouse.ping_log().add_frames(located(feed.flatten_frames(batch)))
+        log = warehouse.ping_log()
+        log.add_frames(located(feed.flatten_frames(batch)))
+        log.consolidate()
 
     def result() -> DataFrame:
         return warehouse.ping_log().read().select("frame_id", *PING_COLUMNS)
@@ -34,6 +36,7 @@ def ping_dedup(pings: DataFrame, warehouse: Warehouse) -> StreamJob:
 
     def handle(batch: DataFrame, _: Progress | None) -> None:
         table().append_missing(batch.distinct(), PING_COLUMNS)
+        table().consolidate()
 
     return StreamJob("ping_dedup", warehouse, pings, handle, lambda: table().read())
 
@@ -45,6 +48,7 @@ def minute_health(pings: DataFrame, warehouse: Warehouse) -> StreamJob:
 
     def handle(batch: DataFrame, progress: Progress | None) -> None:
         sightings().append(batch, progress)
+        sightings().consolidate()
         catch_up(minutes(), sightings(), health.minute_volume)
 
     stream = tracked(pings).select("ping_timestamp", "vehicle_id")
@@ -67,6 +71,7 @@ def mart_refresh(
         log = warehouse.ping_log()
         log.add(batch, progress)
         log.purge(rules.window)
+        log.consolidate()
         jobs.refresh_marts(warehouse, jobs.stored_views(warehouse, network, rules))
 
     return StreamJob("mart_refresh", warehouse, pings, handle, partial(_hourly_table, warehouse))

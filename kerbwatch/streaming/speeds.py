@@ -1,56 +1,58 @@
 """Streams that watch vehicle speeds."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import epoch_micros, from_epoch_seconds
+from kerbwatch.functions.clock import from_epoch_seconds, slot_number
 from kerbwatch.operators import congestion, feed
 from kerbwatch.operators.pings import tracked
 from kerbwatch.rules import DEFAULT_RULES, Rules
-from kerbwatch.sources.partitioning import by_day, by_hour
+from kerbwatch.sources.partitioning import by_hour
 from kerbwatch.sources.store import Progress
 from kerbwatch.sources.warehouse import Warehouse
 from kerbwatch.streaming.batches import StreamJob
 
+_SLIDE = timedelta(minutes=5)
+_SLIDES_PER_WINDOW = 3
+_WINDOW = ("route_id", "window_start")
+_SUMS = ("ping_count", "speed_sum", "slow_pings")
 
-def route_speeds(
-    pings: DataFrame,
-    warehouse: Warehouse,
-    rules: Rules = DEFAULT_RULES,
-    max_lateness: str | None = None,
-) -> StreamJob:
+
+def route_speeds(pings: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> StreamJob:
     """Keep each route's mean speed and crawling pings in 15-minute windows, every five minutes.
 
-    The state is three numbers per route and window. Set ``max_lateness``, for example to
-    ``"48 hours"``, to free old windows at the price of ignoring pings that are later than that.
+    A batch's sums are added to the stored ones of its own hours. The stream itself has no state,
+    and a ping counts however late it is.
     """
-    table = partial(warehouse.table, "route_speeds", by_day("window_start"))
-    speeds = (
+    table = partial(warehouse.table, "route_speed_sums", by_hour("window_start"))
+    slide = slot_number("ping_timestamp", _SLIDE)
+    contributions = (
         tracked(pings)
         .where("vehicle_speed_mps IS NOT NULL")
-        .withColumn("event_time", F.timestamp_micros(epoch_micros("ping_timestamp")))
-    )
-    if max_lateness:
-        speeds = speeds.withWatermark("event_time", max_lateness)
-    windows = (
-        speeds.groupBy("route_id", F.window("event_time", "15 minutes", "5 minutes"))
-        .agg(
-            F.count("*").alias("ping_count"),
-            F.avg("vehicle_speed_mps").alias("avg_speed_mps"),
-            F.count_if(congestion.is_crawling(rules)).alias("slow_pings"),
+        .withColumn("first_slide", F.explode(F.sequence(slide - _SLIDES_PER_WINDOW + 1, slide)))
+        .select(
+            "route_id",
+            from_epoch_seconds(F.col("first_slide") * _SLIDE.seconds).alias("window_start"),
+            F.lit(1).alias("ping_count"),
+            F.col("vehicle_speed_mps").alias("speed_sum"),
+            congestion.is_crawling(rules).cast("int").alias("slow_pings"),
         )
-        .withColumn("window", from_epoch_seconds(F.unix_seconds("window.start")))
-        .withColumnRenamed("window", "window_start")
     )
 
-    def handle(updates: DataFrame, progress: Progress | None) -> None:
-        table().upsert(updates, ["route_id", "window_start"], progress)
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_WINDOW).agg(*(F.sum(name).alias(name) for name in _SUMS))
 
-    return StreamJob(
-        "route_speeds", warehouse, windows, handle, lambda: table().read(), stateful=True
-    )
+    def handle(batch: DataFrame, progress: Progress | None) -> None:
+        table().merge(summed(batch), lambda stored, new: summed(stored.unionByName(new)), progress)
+
+    def result() -> DataFrame:
+        mean = "speed_sum / ping_count AS avg_speed_mps"
+        return table().read().selectExpr(*_WINDOW, "ping_count", mean, "slow_pings")
+
+    return StreamJob("route_speeds", warehouse, contributions, handle, result)
 
 
 def bottleneck_alerts(
@@ -78,5 +80,6 @@ def bottleneck_alerts(
 
     def handle(batch: DataFrame, _: Progress | None) -> None:
         table().append_missing(batch.distinct(), batch.columns)
+        table().consolidate()
 
     return StreamJob("bottleneck_alerts", warehouse, alerts, handle, lambda: table().read())

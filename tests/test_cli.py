@@ -1,7 +1,7 @@
 """The command line, from downloaded files to a dashboard query."""
 
-import os
-from datetime import UTC, date, datetime
+import shutil
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -17,10 +17,10 @@ def run(*arguments) -> None:
     main([str(argument) for argument in arguments])
 
 
-def download(path: Path, fetched: datetime, *reports: dict) -> Path:
-    path.parent.mkdir(exist_ok=True)
+def download(folder: Path, fetched: datetime, *reports: dict) -> Path:
+    folder.mkdir(exist_ok=True)
+    path = folder / f"{fetched:%Y%m%dT%H%M%S}.pb"
     path.write_bytes(feed_message(reports))
-    os.utime(path, (fetched.replace(tzinfo=UTC).timestamp(),) * 2)
     return path
 
 
@@ -29,10 +29,15 @@ def test_a_day_of_operations(spark, warehouse, tmp_path, capsys):
     (tmp_path / "gtfs/routes.txt").write_text("route_id,route_short_name\nR,22\n", "utf-8-sig")
     (tmp_path / "gtfs/stop_times.txt").write_text("trip_id,stop_sequence,arrival_time\nT,2,8:00:00")
 
-    run("weekly", warehouse.path, "--packages", tmp_path / "gtfs")
-    run("realtime", warehouse.path, "--responses", download(tmp_path / "F/1.pb", after(4), ping()))
-    run("backfill", warehouse.path, "--responses", download(tmp_path / "F/0.pb", after(3), ping()))
-    for command in ("compact", "purge", "marts", "history", "train", "unused"):
+    with pytest.raises(SystemExit, match="lacks files or columns"):
+        run("weekly", warehouse.path, "--packages", tmp_path / "gtfs")
+    run("weekly", warehouse.path, "--packages", tmp_path / "gtfs", "--allow-incomplete")
+    run("realtime", warehouse.path, "--responses", download(tmp_path / "F", after(4), ping()))
+    headline = "SELECT active_vehicles, total_arrivals, otp_percentage FROM system_kpis"
+    run("sql", warehouse.path, headline, "--output", tmp_path / "headline")
+    assert spark.read.parquet(str(tmp_path / "headline")).collect() == [(1, 1, 100)]
+    run("backfill", warehouse.path, "--responses", download(tmp_path / "F", after(3), ping()))
+    for command in "compact purge marts history train unused dashboard audit".split():
         run(command, warehouse.path)
     query = "SELECT route_short_name, median_delay_minutes FROM otp_hourly"
     run("sql", warehouse.path, query, "--output", tmp_path / "answer")
@@ -46,6 +51,19 @@ def test_a_day_of_operations(spark, warehouse, tmp_path, capsys):
     assert [sizes[name] for name in ("ping_log", "otp_history", "stops")] == [2, 1, 0]
 
 
+def test_a_copy_of_an_archive_doubles_nothing(warehouse, tmp_path):
+    download(tmp_path / "F", MORNING, ping())
+    (tmp_path / "F/positions-1730736060.pb").write_bytes(feed_message([ping()]))
+    shutil.copytree(tmp_path / "F", tmp_path / "copy/F", copy_function=shutil.copy)
+    for archive in ("F", "copy/F"):
+        run("ingest", warehouse.path, "--responses", tmp_path / archive)
+    assert values(warehouse.ping_log().pings(), "fetch_time") == [MORNING, after(1)]
+
+    (tmp_path / "F/latest.pb").write_bytes(feed_message([ping()]))
+    with pytest.raises(Exception, match="No fetch time in the file name"):
+        run("ingest", warehouse.path, "--responses", tmp_path / "F")
+
+
 def test_single_steps_take_parquet_tables(data, warehouse):
     folder = data(
         pings=[ping(after(days=-3)), ping(after(-1))],
@@ -56,7 +74,8 @@ def test_single_steps_take_parquet_tables(data, warehouse):
     run("import-log", warehouse.path, "--pings", f"{folder}/pings.parquet")
     run("ingest", warehouse.path, "--frames", f"{folder}/feed_frames.parquet")
     run("ingest", warehouse.path, "--payloads", f"{folder}/feed_payloads.parquet")
-    run("network", warehouse.path, "--lines", f"{folder}/schedule_lines.parquet")
+    lines = f"{folder}/schedule_lines.parquet"
+    run("network", warehouse.path, "--lines", lines, "--allow-incomplete")
     assert values(warehouse.ping_log().pings(), "fetch_time") == [after(-1), after(0), after(1)]
     assert values(warehouse.network().read("stops"), "stop_id") == ["007"]
 

@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.feed_wire import read_reports
-from kerbwatch.plans import jobs
+from kerbwatch.plans import dashboard, jobs
 from kerbwatch.plans.views import MartViews
-from kerbwatch.reports import ingestion
+from kerbwatch.reports import ingestion, marts, network
+from kerbwatch.reports.sql import statement
+from kerbwatch.rules import Rules
 from kerbwatch.sources.partitioning import hour_name
-from tests.support.compare import by_key, values
-from tests.support.faults import stopping_after
+from kerbwatch.sources.warehouse import Warehouse
+from tests.support.compare import by_key, run_sql, values
+from tests.support.faults import stopping_after, stopping_when
 from tests.support.rows import MORNING, after, call, fetch, frame, input_table, ping, text_file
 from tests.support.wire import feed_message
 
@@ -63,12 +66,36 @@ def test_frames_without_a_usable_report_leave_the_log_untouched(table, warehouse
     assert warehouse.ping_log().commit == before
 
 
-def test_a_purge_leaves_later_hours_as_they_are(table, warehouse):
+def test_a_purge_rewrites_no_hour_and_a_second_one_writes_nothing(table, warehouse):
     log = warehouse.ping_log()
     log.add(table("pings", [ping(after(minutes)) for minutes in (-70, 29, 30, 90, 150)]))
-    log.purge(timedelta(hours=2))
-    assert values(log.pings(), "fetch_time") == [after(30), after(90), after(150)]
-    assert log.changed_since(1) == [hour_name(after(-70)), hour_name(after(0))]
+    for _ in range(2):
+        log.purge(timedelta(hours=2))
+    for rows in (log.pings(), warehouse.readers()["ping_log"]()):
+        assert values(rows, "fetch_time") == [after(30), after(90), after(150)]
+    assert (log.commit.version, log.changed_since(1)) == (2, [hour_name(after(-70))])
+
+
+def test_many_cycles_leave_a_folder_per_hour_and_free_only_their_own_files(spark, table, warehouse):
+    jobs.import_log(warehouse, table("pings", [ping(after(-1), vehicle_id="earlier run")]))
+    freeing, rules = Warehouse(spark, warehouse.path, True), Rules(window=timedelta(hours=2))
+    for minutes in range(0, 240, 20):
+        frames = [frame(minutes, after(minutes), [ping(), ping()])]
+        jobs.ingest_frames(freeing, table("feed_frames", frames), rules)
+    log = warehouse.ping_log()
+    assert [len(log.commit.parts[hour]) for hour in log.partitions] == [1, 1, 3]
+    assert values(log.pings(), "fetch_time") == sorted([*map(after, range(100, 240, 20))] * 2)
+    on_disk = [after(-1), *map(after, range(60, 240, 20)), *map(after, range(60, 240, 20))]
+    assert values(log.rows_on_disk(), "fetch_time") == sorted(on_disk)
+
+
+def test_hourly_cycles_keep_the_rows_of_one_load_and_no_others_on_disk(spark, small_sample):
+    hours = sorted(ingestion.ping_log_upkeep(spark, small_sample).collect())
+    times = run_sql(small_sample, statement("realtime_ingest"))["fetch_time"].to_pylist()
+    kept = Counter(time.replace(minute=0, second=0, microsecond=0) for time in times)
+    assert {row.log_hour: row.rows_kept for row in hours if row.rows_kept} == kept
+    assert all(row.rows_kept <= row.rows_on_disk <= row.rows_received for row in hours)
+    assert sum(row.rows_on_disk > row.rows_kept for row in hours) <= 1 < len(hours) - len(kept)
 
 
 def test_compacting_twice_keeps_the_count_of_copies(table, warehouse):
@@ -77,7 +104,7 @@ def test_compacting_twice_keeps_the_count_of_copies(table, warehouse):
         log.add(table("pings", [ping(latitude=0.0, trip_id="A"), ping(trip_id="B")]))
         log.compact()
     assert values(log.pings("copies"), "trip_id", "copies") == [("B", 4)]
-    assert log.fragmented_hours() == []
+    assert [len(folders) for folders in log.commit.parts.values()] == [1]
 
 
 def test_a_backfill_adds_only_what_is_missing_and_only_once(table, warehouse):
@@ -128,6 +155,52 @@ def test_a_failed_load_keeps_the_old_network_and_stops_the_rebuild(table, wareho
     assert warehouse.marts().is_new
 
 
+def test_a_failed_quarantine_write_keeps_the_old_network(table, warehouse):
+    jobs.load_network(warehouse, table("schedule_lines", package("7:58:00")))
+    with stopping_when(lambda s: s.path.endswith("/quarantine")), pytest.raises(InterruptedError):
+        jobs.load_network(warehouse, table("schedule_lines", package("7:55:00")))
+    assert values(warehouse.network().read("stop_times"), "arrival_time") == ["7:58:00"]
+
+
+def test_one_incomplete_package_keeps_out_the_whole_delivery(spark, data, table, warehouse):
+    complete = [
+        *text_file("routes.txt", "route_id", "A", "B", "too,many"),
+        *text_file("stops.txt", "stop_id,stop_lat,stop_lon"),
+        *text_file("trips.txt", "trip_id,route_id,shape_id"),
+        *text_file("stop_times.txt", "trip_id,stop_sequence,stop_id"),
+        *text_file("shapes.txt", "shape_id,shape_pt_sequence,shape_pt_lat,shape_pt_lon"),
+    ]
+    lacking = text_file("stops.txt", "stop_id,stop_lat", package_id=2)
+    admitted, refused = (
+        sorted(network.package_admission(spark, folder).collect())
+        for lines in (complete, complete + lacking)
+        for folder in [data(schedule_lines=lines, routes=[{"route_id": "R"}])]
+    )
+    assert admitted[0] == (1, "routes.txt", "ok", 1, True, 1, 2)
+    assert refused[0] == (1, "routes.txt", "ok", 1, False, 1, 1)
+    assert Counter(row.status for row in refused) == {"ok": 5, "missing": 4, "bad_header": 1}
+    assert not jobs.admit_network(warehouse, table("schedule_lines", [])).published
+
+
+def test_the_audit_reports_a_damaged_table_as_it_lies(table, warehouse):
+    jobs.import_log(warehouse, table("pings", [ping(), ping(after(1))]))
+    jobs.weekly_refresh(warehouse, table("schedule_lines", package("7:58:00")))
+    stored = warehouse.marts()
+    stored.publish(otp_hourly=stored.read("otp_hourly").withColumn("otp_percentage", F.lit(101.0)))
+
+    rows = dashboard.audit(warehouse, jobs.stored_views(warehouse)).collect()
+
+    audit = {row.table_name: row for row in rows}
+    assert len(audit) == 10 and warehouse.marts().commit == stored.commit
+    assert audit["otp_hourly"][3:] == (MORNING, 5, 1, 1)
+    assert audit["pings"][3:] == (after(1), 0, 0, 0) and audit["pings"].stored_bytes > 0
+    assert audit["congestion_analysis"][1:] == (4, None, None, 2, 0, 0)
+
+
+def test_the_audit_lists_empty_tables_too(spark, empty_data):
+    assert values(marts.warehouse_audit(spark, empty_data), "row_count") == [0] * 10
+
+
 def test_history_and_sketches_outlive_the_window(spark, data, warehouse):
     first_day = [ping(after(1)), ping(after(40), vehicle_id="W")]
     two_days_later = [first_day[1], ping(after(3, days=2))]

@@ -3,10 +3,12 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from kerbwatch.operators import punctuality
 from kerbwatch.plans.views import Views
-from kerbwatch.reports import delays, ingestion, traffic
+from kerbwatch.reports import delays, ingestion, marts, network, traffic
+from kerbwatch.scale.sizes import GROUP_LIMIT_SETTING
 from tests.support.rows import after, land, ping, trip, write_tables
 
 
@@ -23,6 +25,20 @@ def session(spark) -> SparkSession:
     return verbose
 
 
+@pytest.fixture
+def writes(session, monkeypatch) -> list[str]:
+    """The plan of everything that is written, while the session takes the sample for large."""
+    session.conf.set(GROUP_LIMIT_SETTING, "1000")
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 def test_the_window_and_the_choice_of_columns_reach_the_scan(session, small_sample):
     pushed, columns = re.search(
         r"PushedFilters: (.*), ReadSchema: (.*)",
@@ -61,3 +77,23 @@ def test_every_join_of_the_pings_splits_a_hot_key(session, tmp_path):
     plan = executed(traffic.congestion_analysis(session, str(tmp_path)))
 
     assert plan.count("SortMergeJoin") == plan.count("SortMergeJoin(skew=true)") == 3
+
+
+@pytest.mark.parametrize("report", [marts.marts_refresh, marts.quality_report])
+def test_each_result_table_costs_one_scan_of_a_large_log(session, small_sample, writes, report):
+    plans = executed(report(session, small_sample)) + "".join(writes)
+    assert (plans.count("/pings.parquet"), plans.count("/trips.parquet")) == (3, 1)
+    assert "hashpartitioning(geometry_wkt" not in plans
+
+
+def test_the_hourly_figures_come_from_one_aggregation(session, small_sample):
+    views = Views.of_folder(session, small_sample)
+    rates = traffic.congestion_hourly(session, small_sample)
+    hourly = punctuality.hourly_performance(views.scored_arrivals, rates, views.network("routes"))
+    by_hour = r"Exchange hashpartitioning\(performance_hour#\d+, service_date"
+    assert len(re.findall(by_hour, executed(hourly))) == 1
+
+
+def test_the_lines_of_large_timetable_files_are_not_shuffled(session, small_sample, writes):
+    network.schedule_file_rejects(session, small_sample)
+    assert "BroadcastHashJoin" in writes[-1] and "hashpartitioning" not in writes[-1]

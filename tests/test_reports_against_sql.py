@@ -18,7 +18,8 @@ SCENARIOS = {
     "empty": ("spark", "empty_data"),
 }
 EXACT = [name for name in REPORTS if has_statement(name)]
-OPEN_ENDED = [name for name in REPORTS if not has_statement(name)]
+# The audit lists its tables even when they are empty.
+OPEN_ENDED = [name for name in REPORTS if not has_statement(name) and name != "warehouse_audit"]
 
 
 @pytest.fixture(scope="module")

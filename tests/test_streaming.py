@@ -15,9 +15,9 @@ from kerbwatch.plans import jobs
 from kerbwatch.reports.sql import has_statement, statement
 from kerbwatch.rules import DEFAULT_RULES
 from kerbwatch.sources.inputs import DataFolder
+from kerbwatch.sources.partitioning import by_hour, hour_name
 from kerbwatch.sources.store import Progress
 from kerbwatch.sources.warehouse import Warehouse
-from kerbwatch.streaming import speeds
 from kerbwatch.streaming.batches import StreamJob
 from kerbwatch.streaming.catalog import STREAM_JOBS
 from tests.support.awkward import awkward_tables
@@ -146,12 +146,24 @@ def test_a_late_frame_withdraws_an_alert(warehouse, tmp_path):
     assert values(wired("delay_alerts", tmp_path, warehouse).drain(), "trip_id") == ["B"]
 
 
-def test_a_lateness_limit_ignores_only_the_pings_beyond_it(spark, warehouse, tmp_path):
-    for hours in (0, 0, -1, -3):
-        land(tmp_path, "pings", [ping(after(hours=hours), speed=-hours)])
-        pings = DataFolder(spark, str(tmp_path)).stream("pings")
-        windows = speeds.route_speeds(pings, warehouse, max_lateness="2 hours").drain()
-    assert values(windows, "avg_speed_mps") == [0] * 3 + [1] * 3
+def test_a_speed_that_is_three_days_late_counts_and_touches_only_its_hour(warehouse, tmp_path):
+    old = after(30, days=-3)
+    write_tables(tmp_path, pings=[ping(old, speed=1.0), ping(after(30), speed=9.0)])
+    wired("route_speeds", tmp_path, warehouse).drain()
+    land(tmp_path, "pings", [ping(old, speed=4.0)])
+    windows = wired("route_speeds", tmp_path, warehouse).drain()
+    assert values(windows, "avg_speed_mps", "slow_pings") == [(2.5, 1)] * 3 + [(9, 0)] * 3
+    sums = warehouse.table("route_speed_sums", by_hour("window_start"))
+    assert sums.changed_since(1) == [hour_name(old)]
+    assert not Path(warehouse.stream_checkpoint("route_speeds"), "state").exists()
+
+
+def test_a_new_checkpoint_is_refused_instead_of_skipping_batches(warehouse, tmp_path, monkeypatch):
+    write_tables(tmp_path, pings=[ping()])
+    wired("minute_health", tmp_path, warehouse).drain()
+    monkeypatch.setattr(warehouse, "stream_checkpoint", lambda name: f"{tmp_path}/new/{name}")
+    with pytest.raises(StreamingQueryException, match="not the checkpoint that built the tables"):
+        wired("minute_health", tmp_path, warehouse).drain()
 
 
 def test_the_minute_cycle_as_a_stream_takes_a_redelivered_frame_once(spark, warehouse, tmp_path):

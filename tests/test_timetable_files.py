@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatch.operators import timetable_text
-from kerbwatch.sources.timetable_files import read_package_lines
+from kerbwatch.sources.timetable_files import IncompleteTimetableError, read_package_lines
 from tests.support.compare import by_key, values
 from tests.support.rows import input_table, text_file
 
@@ -85,3 +85,19 @@ def test_zipped_and_unpacked_packages_give_the_same_numbered_lines(spark, tmp_pa
 
     assert values(read, "line_no", "line_text") == sorted(2 * list(enumerate(lines, 1)))
     assert read.select("package_id", "file_name").distinct().count() == 2
+
+
+def test_each_folder_of_a_zip_file_is_a_package(spark, tmp_path):
+    with ZipFile(tmp_path / "nested.zip", "w") as archive:
+        archive.writestr("gtfs/bus/stops.txt", "stop_id,stop_name\nB,Bay")
+        archive.writestr("gtfs/tram/stops.txt", "stop_name,stop_id\nTop,T")
+    parsed = timetable_text.parse_lines(read_package_lines(spark, [f"{tmp_path}/nested.zip"]))
+    stops = timetable_text.accepted_rows(parsed, "stops")
+    assert by_key(stops, "stop_id", "stop_name") == {"B": "Bay", "T": "Top"}
+
+
+def test_a_package_without_any_network_file_is_refused(spark, tmp_path):
+    with ZipFile(tmp_path / "other.zip", "w") as archive:
+        archive.writestr("agency.txt", "agency_id")
+    with pytest.raises(IncompleteTimetableError):
+        read_package_lines(spark, [f"{tmp_path}/other.zip"])
