@@ -5,33 +5,30 @@ in between. Here positions and stops are both placed along the trip's shape, and
 stop is interpolated between the positions on either side of it.
 """
 
-from bisect import bisect_right
-from collections.abc import Sequence
 from functools import partial
-from math import isclose
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import seconds_between
 from kerbwatch.operators.arrivals import SCHEDULED
+from kerbwatch.operators.driving_order import in_driving_order
 from kerbwatch.operators.paths import TripPaths
-from kerbwatch.operators.traces import (
-    TRACE,
-    TRACE_FIXES,
-    placed_calls,
-    trace_fixes,
-    with_nearest_schedule,
-)
+from kerbwatch.operators.traces import TRACE, placed_calls, trace_fixes, with_nearest_schedule
 from kerbwatch.rules import DEFAULT_RULES, Rules
+from kerbwatch.scale.concurrent import side_by_side
 from kerbwatch.scale.joins import join_groups
+from kerbwatch.scale.scratch import stage, stage_if_large
+from kerbwatch.scale.sequences import in_order
 
 # A vehicle has reached a stop when it is this close, which allows for receiver noise.
 _AT_STOP_M = 15.0
 # A point this far beside the shape counts half as much as one on it.
 _HALF_FIT_M = 60.0
+# A move between two fixes is compared only with the stops in the sections that it touches.
+_SECTION_M = 1000.0
+
+_PATH = ["trip_id", "shape_id"]
 
 
 def matched_arrivals(
@@ -51,16 +48,15 @@ def matched_arrivals(
     """
     traffic = pings.select("trip_id").union(stop_times.select("trip_id"))
     candidates = partial(TripPaths(trips, shape_points, traffic).passes, radius_m=radius_m)
-    calls = (
-        placed_calls(stop_times, stops)
-        .withColumnsRenamed({"stop_lat": "lat", "stop_lon": "lon"})
-        .withColumn("leg", F.floor(F.col("stop_sequence") / TRACE_FIXES))
-    )
-    stops_along = _in_driving_order(
-        candidates(calls), ["trip_id", "leg"], "stop_sequence", "stop_id", "arrival_seconds"
+    calls = stage_if_large(placed_calls(stop_times, stops))
+    calls = in_order(calls, ["trip_id"], ["stop_sequence"]).numbered("call_number").rows
+    calls = calls.withColumnsRenamed({"stop_lat": "lat", "stop_lon": "lon"})
+    moves, stops_along = side_by_side(
+        pings.sparkSession,
+        lambda: _moves(candidates(trace_fixes(pings.where("trip_id != ''")))),
+        lambda: _stops_along(candidates(calls)),
     )
-    traces = _in_driving_order(candidates(trace_fixes(pings)), TRACE, "fetch_time")
-    passes = _passes(_on_best_shape(traces), stops_along)
+    passes = _passes(moves, stops_along)
     return with_nearest_schedule(passes, "passed_at", rules).select(
         *TRACE,
         "service_date",
@@ -75,86 +71,54 @@ def matched_arrivals(
     )
 
 
-def heaviest_forward_chain(places: Sequence[float], weights: Sequence[float]) -> list[int]:
-    """The indexes of the subsequence with the greatest weight whose places never decrease.
-
-    An entry that repeats the one before it, as both pieces at a corner do, counts once.
-    """
-    # A staircase of the chains worth extending: the farther one ends, the more it weighs.
-    ends, totals, tails, came_from = [], [], [], {}
-    for index, (place, weight) in enumerate(zip(places, weights, strict=True)):
-        if index and isclose(place, places[index - 1]) and isclose(weight, weights[index - 1]):
-            continue
-        at = bisect_right(ends, place)
-        total = weight + (totals[at - 1] if at else 0.0)
-        came_from[index] = tails[at - 1] if at else None
-        beaten = slice(at, bisect_right(totals, total))
-        ends[beaten], totals[beaten], tails[beaten] = [place], [total], [index]
-    chain = tails[-1:]
-    while chain and came_from[chain[-1]] is not None:
-        chain.append(came_from[chain[-1]])
-    return chain[::-1]
-
-
-def _in_driving_order(
-    candidates: DataFrame, keys: Sequence[str], step: str, *carried: str
-) -> DataFrame:
-    """Per ``keys`` and shape, the array of ``points`` whose ``along_m`` rises with their ``step``.
-
-    Where a shape passes a spot more than once, a point has a candidate on each pass. The forward
-    chain with the best total ``fit`` picks between them, and leaves out points that would break it.
-    """
-
-    @F.pandas_udf("array<int>")
-    def chain(places: pd.Series, fits: pd.Series) -> pd.Series:
-        pairs = zip(places, fits, strict=True)
-        return pd.Series([heaviest_forward_chain(a.tolist(), b.tolist()) for a, b in pairs])
-
+def _placed(candidates: DataFrame, keys: list[str], step: str, *carried: str) -> DataFrame:
+    """One ``along_m`` per point and shape, although a shape may pass a spot more than once."""
     fit = (1 / (1 + F.col("offset_m") / _HALF_FIT_M)).alias("fit")
-    # A point's candidates are listed backwards, so that no forward chain can hold two of them.
-    candidate = F.struct(step, -F.col("along_m"), "along_m", fit, *carried)
+    weighed = candidates.select(*keys, step, "along_m", fit, *carried)
+    return stage(in_driving_order(weighed, keys, step, "along_m"))
+
+
+def _stops_along(candidates: DataFrame) -> DataFrame:
+    """The calls of each trip whose places on its shape follow one another."""
+    call = "stop_sequence", "stop_id", "arrival_seconds"
+    placed = _placed(candidates, _PATH, "call_number", *call)
+    ordered = in_order(placed, _PATH, ["call_number"]).running_max("reach_m", F.col("along_m"))
+    return ordered.rows.where("along_m = reach_m").drop("reach_m", "fit")
+
+
+def _moves(candidates: DataFrame) -> DataFrame:
+    """Each trace's advances from ``from_m`` to ``to_m``, on the listed shape that it fits best."""
+    placed = _placed(candidates, [*TRACE, "shape_id"], "fix_number", "fetch_time")
+    best_shapes = (
+        placed.groupBy(*TRACE, "shape_id")
+        .agg(F.round(F.sum("fit"), 6).alias("fit"))
+        .groupBy(*TRACE)
+        .agg(F.expr("min_by(shape_id, struct(-fit, shape_id)) AS shape_id"))
+    )
+    on_best = stage_if_large(join_groups(placed.drop("fit"), best_shapes, [*TRACE, "shape_id"]))
+    # A trace's first fix has none before it, and counts only for the stop that it stands at.
     return (
-        candidates.groupBy(*keys, "shape_id")
-        .agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
-        .withColumn("chosen", chain("candidates.along_m", "candidates.fit"))
-        .selectExpr(*keys, "shape_id", "transform(chosen, index -> candidates[index]) AS points")
+        in_order(on_best, TRACE, ["fix_number"])
+        .running_max("to_m", F.col("along_m"))
+        .previous(from_m="to_m", left_at="fetch_time")
+        .rows.withColumn("from_m", F.coalesce("from_m", F.col("to_m") - 3 * _AT_STOP_M))
+        .withColumn("left_at", F.coalesce("left_at", "fetch_time"))
+        .drop("along_m")
     )
 
 
-def _on_best_shape(traces: DataFrame) -> DataFrame:
-    """Where a trip is listed with several shapes, keep the one that its trace fits best."""
-    fit = F.expr("round(aggregate(points.fit, 0D, (total, fit) -> total + fit), 6)")
-    fixes = F.arrays_zip("points.along_m", "points.fetch_time").alias("fixes")
-    best = F.min(F.struct(-fit, "shape_id", fixes)).alias("best")
-    return traces.groupBy(*TRACE).agg(best).select(*TRACE, "best.shape_id", "best.fixes")
-
-
-def _passes(traces: DataFrame, stops_along: DataFrame) -> DataFrame:
+def _passes(moves: DataFrame, stops_along: DataFrame) -> DataFrame:
     """Each stop that a trace reaches, with the time interpolated between the fixes around it."""
 
-    @F.pandas_udf("array<int>")
-    def first_fix_at(fixes_m: pd.Series, stops_m: pd.Series) -> pd.Series:
-        pairs = zip(fixes_m, stops_m, strict=True)
-        return pd.Series([np.searchsorted(fixes, stops - _AT_STOP_M) for fixes, stops in pairs])
+    def section(metres: Column) -> Column:
+        return F.floor(metres / _SECTION_M)
 
-    # A trace's first fix has none before it, and counts only for the stop that it stands at.
-    stands_there = F.col("after.along_m") - F.col("along_m") < 2 * _AT_STOP_M
-    covered = F.col("along_m") - _AT_STOP_M - F.col("before.along_m")
-    share = F.zeroifnull(F.try_divide(covered, F.expr("after.along_m - before.along_m")))
-    passed_at = F.col("before.fetch_time") + F.expr("after.fetch_time - before.fetch_time") * share
+    start, end, reached = F.col("from_m"), F.col("to_m"), F.col("along_m") - _AT_STOP_M
+    moves = moves.withColumn("section", F.explode(F.sequence(section(start), section(end))))
+    share = F.try_divide(reached - start, end - start)
     return (
-        join_groups(traces, stops_along, ["trip_id", "shape_id"])
-        .withColumn("reached", first_fix_at("fixes.along_m", "points.along_m"))
-        .select(*TRACE, "shape_id", "fixes", F.inline(F.arrays_zip("points", "reached")))
-        .selectExpr(
-            *TRACE,
-            "shape_id",
-            "points.*",
-            "reached",
-            "fixes[greatest(reached - 1, 0)] AS before",
-            "get(fixes, reached) AS after",
-        )
-        .where(F.isnotnull("after") & ((F.col("reached") > 0) | stands_there))
-        .withColumn("passed_at", passed_at)
-        .withColumn("bracket_seconds", seconds_between("before.fetch_time", "after.fetch_time"))
+        join_groups(moves, stops_along.withColumn("section", section(reached)), [*_PATH, "section"])
+        .where((start < reached) & (reached <= end))
+        .withColumn("passed_at", F.col("left_at") + F.expr("fetch_time - left_at") * share)
+        .withColumn("bracket_seconds", seconds_between("left_at", "fetch_time"))
     )

@@ -16,33 +16,34 @@ from kerbwatch.scale.sequences import in_order
 
 TRACE = ("vehicle_id", "trip_id", "trace_start")
 
-# Longer reporting goes on as a new trace, so a trace always fits into one row.
-TRACE_FIXES = 5000
+# Without a trip id, only a pause tells one outing from the next.
+_MAX_SILENCE_WITHOUT_TRIP = timedelta(minutes=10)
 
 
 def trace_fixes(pings: DataFrame, max_silence: timedelta = timedelta(hours=1)) -> DataFrame:
     """The fresh positions of every trace: ``fetch_time``, ``lat``, ``lon``, ``stop_sequence``.
 
-    A position that merely repeats the one before comes from a frozen receiver or a standing
-    vehicle and is left out, and so is a second position for one fetch.
+    A trace ends only at a silence, and its fixes have consecutive ``fix_number`` values. A position
+    that merely repeats the one before comes from a frozen receiver or a standing vehicle and is
+    left out, and so is a second position for one fetch.
     """
     journey, fix = ["vehicle_id", "trip_id"], ["fetch_time", "lat", "lon", "stop_sequence"]
     fixes = (
-        located(pings.where("vehicle_id != '' AND trip_id != ''"))
+        located(pings.where("vehicle_id != ''"))
         .select(*journey, "fetch_time", "latitude", "longitude", "current_stop_sequence")
         .toDF(*journey, *fix)
         .where(is_on_earth("lat", "lon"))
     )
-    is_prompt = F.col("fetch_time") <= F.col("last_time") + max_silence
-    continues = is_prompt & (F.col("fix_number") % TRACE_FIXES != 0)
-    is_fresh = F.expr("fetch_time > last_time AND (lat != last_lat OR lon != last_lon)")
+    silence = F.when(F.col("trip_id") == "", _MAX_SILENCE_WITHOUT_TRIP).otherwise(max_silence)
+    begins = F.isnull("last_time") | (F.col("fetch_time") > F.col("last_time") + silence)
+    is_fresh = begins | F.expr("fetch_time > last_time AND (lat != last_lat OR lon != last_lon)")
     return (
         in_order(fixes, journey, fix, copies_matter=False)
         .previous(last_time="fetch_time", last_lat="lat", last_lon="lon")
-        .numbered("fix_number")
-        .running_max("trace_start", F.when(continues, None).otherwise(F.col("fetch_time")))
-        .rows.where(is_fresh | ~is_prompt | F.isnull("last_time"))
-        .select(*TRACE, *fix)
+        .running_sum("fix_number", is_fresh.cast("int"))
+        .running_max("trace_start", F.when(begins, F.col("fetch_time")))
+        .rows.where(is_fresh)
+        .select(*TRACE, "fix_number", *fix)
     )
 
 

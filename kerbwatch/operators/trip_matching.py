@@ -1,6 +1,8 @@
 """Work out which timetabled trip a vehicle really ran when its trip id is unknown or wrong."""
 
+from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,8 @@ from kerbwatch.functions.clock import (
     slot_number,
 )
 from kerbwatch.functions.geo import great_circle_m
-from kerbwatch.operators.arrivals import SCHEDULED, is_plausible
+from kerbwatch.operators.arrivals import ACTUAL, ARRIVAL, SCHEDULED, is_plausible
+from kerbwatch.operators.driving_order import in_driving_order
 from kerbwatch.operators.runs import RUN
 from kerbwatch.operators.service_delivery import runs_between
 from kerbwatch.operators.stop_zones import stops_within
@@ -33,11 +36,27 @@ _MIN_COVERAGE = 0.6
 _MIN_ORDER_CORRELATION = 0.8
 
 _SLOT = timedelta(hours=1)
-_SIGHTING = (*TRACE, "fetch_time", "stop_id")
+_SIGHTING = (*TRACE, "fix_number", "fetch_time", "stop_id", "distance_m")
 _MATCH = ("matched_trip_id", "matched_route_id", "service_date")
 _EVIDENCE = ("stops_matched", "coverage", "mean_delay_minutes", "delay_spread_minutes")
 
 
+@dataclass(frozen=True)
+class Matching:
+    """The traces that their reported trip does not explain, and the runs that do.
+
+    Attributes:
+        traces: One row per doubtful trace. Its ``problem`` is ``no_trip`` for an empty id,
+            ``unknown_trip`` if the timetable has no calls for the id, and ``wrong_trip`` if the
+            vehicle was mostly elsewhere. The match and its evidence are null where no run fits.
+        arrivals: The matched traces' closest approach to each stop, scored against their run.
+            Stop and date are the run's, because what the vehicle reported is of another trip.
+    """
+
+    traces: DataFrame
+    arrivals: DataFrame
+
+
 def match_doubtful_traces(
     pings: DataFrame,
     stops: DataFrame,
@@ -45,14 +64,8 @@ def match_doubtful_traces(
     stop_times: DataFrame,
     calendar_dates: DataFrame,
     rules: Rules = DEFAULT_RULES,
-) -> DataFrame:
-    """One row per trace that its reported trip does not explain, with the run that does.
-
-    ``problem`` is ``unknown_trip`` if the timetable has no calls for the reported id, and
-    ``wrong_trip`` if the vehicle was mostly elsewhere. The candidates are the planned runs that no
-    other vehicle accounts for, and a run is given to one trace at most. The ``matched_`` columns
-    and the evidence are null where no run fits.
-    """
+) -> Matching:
+    """Match doubtful traces to the planned runs that no other vehicle accounts for, one to one."""
     fixes, calls = side_by_side(
         pings.sparkSession,
         lambda: stage(trace_fixes(pings)),
@@ -73,8 +86,9 @@ def match_doubtful_traces(
         lambda: stage(stops_within(suspects, stops, _SIGHTING_M).select(*_SIGHTING)),
         lambda: calls.join(as_lookup(open_runs.select(*RUN)), "trip_id"),
     )
-    matches = _assign(_candidates(sightings, open_calls, rules))
-    return doubtful.join(matches, list(TRACE), "left").select(
+    possible = stage(_possible_calls(sightings, open_calls, rules))
+    matches = _assign(stage(_candidates(sightings, _explained(possible, usual_delay="0"))))
+    listed = doubtful.join(matches, list(TRACE), "left").select(
         "vehicle_id",
         F.col("trip_id").alias("reported_trip_id"),
         "trace_start",
@@ -84,22 +98,20 @@ def match_doubtful_traces(
         *_MATCH,
         *_EVIDENCE,
     )
+    of_matches = join_groups(possible, matches, [*TRACE, *_MATCH])
+    return Matching(listed, _closest_approaches(_explained(of_matches, "mean_delay_minutes")))
 
 
-def relabel_pings(pings: DataFrame, matches: DataFrame) -> DataFrame:
-    """The pings of matched traces under their real trip and route, ready for arrival scoring."""
-    slots = F.sequence(slot_number("trace_start", _SLOT), slot_number("trace_end", _SLOT))
-    spans = (
-        matches.where("matched_trip_id IS NOT NULL")
-        .withColumnRenamed("reported_trip_id", "trip_id")
-        .withColumn("slot", F.explode(slots))
-    )
+def _closest_approaches(explained: DataFrame) -> DataFrame:
+    """Of the sightings at each call of a run, the nearest, as a scored arrival."""
+    scored = (ACTUAL, SCHEDULED, "stop_id", "delay_minutes")
+    names = {_MATCH[0]: "trip_id", _MATCH[1]: "route_id", "fetch_time": ACTUAL}
     return (
-        pings.withColumn("slot", slot_number("fetch_time", _SLOT))
-        .join(spans, ["vehicle_id", "trip_id", "slot"])
-        .where("fetch_time BETWEEN trace_start AND trace_end")
-        .withColumns({"trip_id": F.col("matched_trip_id"), "route_id": F.col("matched_route_id")})
-        .select(*pings.columns)
+        explained.drop("trip_id")
+        .withColumnsRenamed(names)
+        .groupBy(*ARRIVAL)
+        .agg(F.min(F.struct("distance_m", *scored)).alias("nearest"))
+        .select(*ARRIVAL, *(f"nearest.{name}" for name in scored))
     )
 
 
@@ -110,7 +122,8 @@ def _judge_traces(fixes: DataFrame, calls: DataFrame, rules: Rules) -> DataFrame
     agrees = is_there & (is_plausible(rules) | F.isnull("arrival_seconds"))
     timetabled = calls.select("trip_id", F.lit(True).alias("is_timetabled")).distinct()
     problem = F.expr("""
-        CASE WHEN is_timetabled IS NULL THEN 'unknown_trip'
+        CASE WHEN trip_id = '' THEN 'no_trip'
+             WHEN is_timetabled IS NULL THEN 'unknown_trip'
              WHEN 2 * agreeing < sequenced THEN 'wrong_trip' END
     """)
     return (
@@ -128,11 +141,8 @@ def _judge_traces(fixes: DataFrame, calls: DataFrame, rules: Rules) -> DataFrame
     )
 
 
-def _explained(sightings: DataFrame, open_calls: DataFrame, rules: Rules) -> DataFrame:
-    """Per sighting and run that could have been there, the ``call`` that is closest in time.
-
-    A sighting meets only the calls at its own stop and around its own time.
-    """
+def _possible_calls(sightings: DataFrame, open_calls: DataFrame, rules: Rules) -> DataFrame:
+    """Each sighting with the calls at its own stop and around its own time."""
     slots = (slot_number(F.col(SCHEDULED) + delay, _SLOT) for delay in rules.plausible_delays)
     due = (
         open_calls.withColumnsRenamed({"trip_id": _MATCH[0], "route_id": _MATCH[1]})
@@ -144,18 +154,28 @@ def _explained(sightings: DataFrame, open_calls: DataFrame, rules: Rules) -> Dat
         .join(due, ["stop_id", "slot"])
         .withColumn("delay_minutes", minutes_between(SCHEDULED, "fetch_time"))
         .where(is_plausible(rules))
-        .groupBy(*TRACE, *_MATCH, "fetch_time")
-        .agg(F.expr("min(struct(abs(delay_minutes), delay_minutes, stop_sequence)) AS call"))
+        .select(*_SIGHTING, *_MATCH, "stop_sequence", SCHEDULED, "delay_minutes")
     )
 
 
-def _candidates(sightings: DataFrame, open_calls: DataFrame, rules: Rules) -> DataFrame:
+def _explained(possible: DataFrame, usual_delay: str) -> DataFrame:
+    """Per trace and run, the calls that the trace saw in driving order.
+
+    The order tells a stop from its twin across the street. Distance, and nearness to the usual
+    delay, decide only what that leaves open.
+    """
+    fit = F.expr(f"1 / (1 + distance_m / 1000 + abs(delay_minutes - {usual_delay}) / 1000)")
+    weighed = possible.withColumn("fit", fit)
+    return in_driving_order(weighed, [*TRACE, *_MATCH], "fix_number", "stop_sequence")
+
+
+def _candidates(sightings: DataFrame, explained: DataFrame) -> DataFrame:
     """The runs that fit each trace, with the evidence and a ``cost``."""
     totals = sightings.groupBy(*TRACE).agg(F.count_distinct("fetch_time").alias("sightings"))
     elapsed = seconds_between("trace_start", "fetch_time")
     order_correlation = F.try_divide(
-        F.covar_pop("call.stop_sequence", elapsed),
-        F.stddev_pop("call.stop_sequence") * F.stddev_pop(elapsed),
+        F.covar_pop("stop_sequence", elapsed),
+        F.stddev_pop("stop_sequence") * F.stddev_pop(elapsed),
     )
     # Vehicles run late far more often than early, and hold their delay from stop to stop.
     cost = F.expr("""
@@ -163,13 +183,12 @@ def _candidates(sightings: DataFrame, open_calls: DataFrame, rules: Rules) -> Da
               + 2 * delay_spread_minutes + 50 * (1 - coverage), 6)
     """)
     return (
-        _explained(sightings, open_calls, rules)
-        .groupBy(*TRACE, *_MATCH)
+        explained.groupBy(*TRACE, *_MATCH)
         .agg(
             F.count("*").alias("explained"),
-            F.count_distinct("call.stop_sequence").alias("stops_matched"),
-            F.avg("call.delay_minutes").alias("mean_delay_minutes"),
-            F.stddev_pop("call.delay_minutes").alias("delay_spread_minutes"),
+            F.count_distinct("stop_sequence").alias("stops_matched"),
+            F.avg("delay_minutes").alias("mean_delay_minutes"),
+            F.stddev_pop("delay_minutes").alias("delay_spread_minutes"),
             order_correlation.alias("order_correlation"),
         )
         .join(totals, list(TRACE))
@@ -181,7 +200,15 @@ def _candidates(sightings: DataFrame, open_calls: DataFrame, rules: Rules) -> Da
 
 
 def _assign(candidates: DataFrame) -> DataFrame:
-    """Each trace bids for its cheapest run, and each run goes to its cheapest bidder."""
-    bid = F.min(F.struct("cost", *_MATCH, *TRACE, *_EVIDENCE)).alias("bid")
-    bids = candidates.groupBy(*TRACE).agg(bid).select("bid.*")
-    return bids.groupBy("matched_trip_id", "service_date").agg(bid).select("bid.*")
+    """Each trace bids for its cheapest free run, and each run goes to its cheapest bidder.
+
+    Those that are outbid bid again, until none has a free run left that fits.
+    """
+    run, bid = ["matched_trip_id", "service_date"], F.struct("cost", *_MATCH, *TRACE, *_EVIDENCE)
+    awarded = []
+    while not awarded or not candidates.isEmpty():
+        bids = candidates.groupBy(*TRACE).agg(F.min(bid).alias("bid")).select("bid.*")
+        awarded.append(stage(bids.groupBy(*run).agg(F.min(bid).alias("bid")).select("bid.*")))
+        outbid = join_groups(candidates, awarded[-1], TRACE, "left_anti")
+        candidates = stage(join_groups(outbid, awarded[-1], run, "left_anti"))
+    return reduce(DataFrame.unionByName, awarded)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatch.operators import (
-    fleet,
     map_matching,
     movement,
     paths,
@@ -11,9 +10,8 @@ from kerbwatch.operators import (
     sketches,
     trip_matching,
 )
-from kerbwatch.operators.arrivals import first_arrivals, score_arrivals
-from kerbwatch.operators.pings import latest_fetch, tracked
-from kerbwatch.plans import jobs
+from kerbwatch.operators.pings import latest_fetch
+from kerbwatch.plans import dashboard, jobs
 from kerbwatch.plans.views import Views
 from kerbwatch.sources.inputs import DataFolder
 from kerbwatch.sources.warehouse import Warehouse
@@ -24,10 +22,7 @@ def system_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The on-time rate is taken over all arrivals, not averaged over hours.
     """
-    views = Views.of_folder(spark, data_dir).prepared()
-    return fleet.headline_figures(
-        views.tracked, views.flagged_pings, views.scored_arrivals, views.as_of
-    )
+    return dashboard.system_kpis(Views.of_folder(spark, data_dir))
 
 
 def fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +30,7 @@ def fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A vehicle is active if it reported in the log's last five minutes.
     """
-    views = Views.of_folder(spark, data_dir)
-    return fleet.fleet_status(
-        views.tracked, views.network("stop_times"), views.network("routes"), views.as_of
-    )
+    return dashboard.fleet_status(Views.of_folder(spark, data_dir))
 
 
 def approx_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,17 +94,19 @@ def map_matched_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_trip_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For vehicles with an unknown or wrong trip id, the planned run that fits their trace.
+    """For vehicles with an empty, unknown or wrong trip id, the planned run that fits their trace.
 
     There is a row per doubtful trace, with the evidence for its match, or nulls if no run fits.
     """
-    folder = DataFolder(spark, data_dir)
-    names = ("pings", "stops", "trips", "stop_times", "calendar_dates")
-    return trip_matching.match_doubtful_traces(**{name: folder.read(name) for name in names})
+    return _matching(spark, data_dir).traces
 
 
 def recovered_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrivals of mislabelled vehicles, scored against the trip that they really ran."""
-    read = DataFolder(spark, data_dir).read
-    relabelled = trip_matching.relabel_pings(read("pings"), unknown_trip_matching(spark, data_dir))
-    return score_arrivals(first_arrivals(tracked(relabelled)), read("stop_times"))
+    return _matching(spark, data_dir).arrivals
+
+
+def _matching(spark: SparkSession, data_dir: str) -> trip_matching.Matching:
+    folder = DataFolder(spark, data_dir)
+    names = ("pings", "stops", "trips", "stop_times", "calendar_dates")
+    return trip_matching.match_doubtful_traces(**{name: folder.read(name) for name in names})

@@ -12,10 +12,10 @@ from hypothesis.strategies import integers, lists, tuples
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import seconds_between
-from kerbwatch.operators import map_matching, trip_matching
+from kerbwatch.operators import driving_order, trip_matching
 from kerbwatch.reports import delays, vehicles
 from kerbwatch.sources.inputs import DataFolder
-from tests.support.compare import values
+from tests.support.compare import by_key, values
 from tests.support.rows import (
     MORNING,
     after,
@@ -70,7 +70,7 @@ def test_the_forward_chain_is_the_heaviest_of_all(entries):
         return sum(entry[1] for entry in chain) if goes_forward else -1
 
     places, weights = [entry[0] for entry in entries], [entry[1] for entry in entries]
-    chosen = [entries[index] for index in map_matching.heaviest_forward_chain(places, weights)]
+    chosen = [entries[index] for index in driving_order.heaviest_forward_chain(places, weights)]
     chains = (chain for size in range(len(entries) + 1) for chain in combinations(entries, size))
     assert weight(chosen) == max(map(weight, chains))
 
@@ -89,6 +89,26 @@ def test_stops_are_passed_at_the_true_time_in_both_directions(any_spark, data):
     assert {row.service_date for row in passed} == {MORNING.date()}
 
 
+def test_a_drive_that_is_stored_many_times_passes_every_stop(any_spark, data):
+    pings = (drive(2) + drive(12, vehicle_id="W", trip_id="??")) * 500
+    folder = data(pings=pings, **line_tables(T=0, B=10))
+    for report in (vehicles.map_matched_arrivals, vehicles.recovered_arrivals):
+        rows = values(report(any_spark, folder), "stop_sequence", "delay_minutes")
+        assert rows == [(n, pytest.approx(2, abs=0.51)) for n in range(12)]
+
+
+def test_a_trace_of_many_thousand_fixes_stays_one_and_passes_every_stop(any_spark, data):
+    marks = [step / 2 for step in range(12_001)]
+    pings = [ping(after(along / SPEED_M_PER_MINUTE), out_and_back(along)) for along in marks]
+    tables = line_tables(T=0)
+    for row in tables["stop_times"]:
+        row["stop_sequence"] *= 7000
+    passed = vehicles.map_matched_arrivals(any_spark, data(pings=pings, **tables))
+    assert values(passed, "trace_start", "stop_sequence", "delay_minutes") == [
+        (MORNING, 7000 * n, pytest.approx(-0.05, abs=0.001)) for n in range(12)
+    ]
+
+
 def test_nothing_is_estimated_beyond_the_ends_of_a_trace(spark, data):
     folder = data(pings=drive(0)[12:17], **line_tables(T=0))
     assert values(vehicles.map_matched_arrivals(spark, folder), "stop_sequence") == [7, 8, 9]
@@ -133,11 +153,27 @@ def test_a_night_run_through_the_clock_change_is_neither_early_nor_doubtful(spar
     assert vehicles.unknown_trip_matching(spark, folder).isEmpty()
 
 
-def test_recovered_arrivals_are_scored_against_the_matched_trip(spark, data):
-    folder = data(pings=drive(12, trip_id="??", route_id=""), **line_tables(A=0, B=10))
-    recovered = vehicles.recovered_arrivals(spark, folder).collect()
-    assert Counter((row.trip_id, row.route_id) for row in recovered) == {("B", "R"): 12}
-    assert all(1 <= row.delay_minutes <= 3 for row in recovered)
+@pytest.mark.parametrize(
+    ("departure", "delay", "reported_trip"),
+    [(10, 2, "??"), (950, 2, "??"), (10, 8, "??"), (10, 2, "")],
+    ids=["other numbering", "across midnight", "late among twin stops", "empty trip id"],
+)
+def test_recovered_arrivals_take_stop_and_date_from_the_matched_run(
+    spark, data, departure, delay, reported_trip
+):
+    pings = drive(departure + delay, trip_id=reported_trip, route_id="")
+    renumbered = [row | {"current_stop_sequence": 10 + n} for n, row in enumerate(pings)]
+    folder = data(pings=renumbered, **line_tables(B=departure))
+    recovered = vehicles.recovered_arrivals(spark, folder)
+    assert values(recovered, *recovered.columns[:4], "stop_id", "delay_minutes") == [
+        ("B", "R", n, MORNING.date(), f"S{n}", pytest.approx(delay, abs=0.51)) for n in range(12)
+    ]
+
+
+def test_a_trace_that_is_outbid_gets_the_next_run_that_fits(spark, data):
+    pings = [row for n in (1, 3, 5) for row in drive(10 + n, vehicle_id=f"V{n}", trip_id="?")]
+    matches = vehicles.unknown_trip_matching(spark, data(pings=pings, **line_tables(A=0, B=10)))
+    assert by_key(matches, "vehicle_id", "matched_trip_id") == {"V1": "B", "V3": "A", "V5": None}
 
 
 def test_hidden_trip_ids_are_recovered(spark, medium_sample):
@@ -149,7 +185,7 @@ def test_hidden_trip_ids_are_recovered(spark, medium_sample):
 
     matches = trip_matching.match_doubtful_traces(
         read("pings").withColumn("trip_id", label), *network
-    )
+    ).traces
 
     traces = matches.where("reported_trip_id LIKE '?%' AND fix_count >= 10").collect()
     matched = [row for row in traces if row.matched_trip_id]
