@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.llm.arrays import raw_bytes
+from kerbwatch.llm.arrays import raw_bytes, structs
 from kerbwatch.llm.frames import on_texts, per_worker, whole_text, with_fields
 from kerbwatch.llm.token_cache import ID_BYTES, TokenCache
 from kerbwatch.llm.transducer import MergeTransducer, Utf8Stream
@@ -26,6 +26,7 @@ from kerbwatch.llm.transducer import MergeTransducer, Utf8Stream
 # signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_ENCODED = "ids binary, n_tokens long"
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 _IDS_PER_CHUNK = 4096
 
@@ -53,9 +54,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no ids. The names of special tokens are ordinary text.
     """
     encoder = per_worker(docs.sparkSession, lambda: _encoder(vocabulary))
-    ids = on_texts(lambda texts: encoder().encode(texts), "binary", whole_text())
-    n_tokens = (F.octet_length(ids) / ID_BYTES).cast("long")
-    return with_fields(docs, F.struct(ids.alias("ids"), n_tokens.alias("n_tokens")))
+    fields = on_texts(lambda texts: _encoded(encoder().encode(texts)), _ENCODED, whole_text())
+    return with_fields(docs, fields)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -65,12 +65,24 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     characters. Bytes after the last whole id are ignored.
     """
     decoder = per_worker(encoded.sparkSession, lambda: _decoder(vocabulary))
+    decoded = on_texts(lambda ids: decoder()(ids), "string", F.coalesce("ids", F.lit(b"")))
+    return encoded.withColumn("decoded", decoded)
 
-    def decode_all(rows: pa.Array) -> pa.Array:
-        return pa.array(map(decoder(), rows.to_pylist()), pa.string())
 
-    ids = F.coalesce("ids", F.lit(b""))
-    return encoded.withColumn("decoded", on_texts(decode_all, "string", ids))
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+    coders = per_worker(docs.sparkSession, lambda: (_encoder(vocabulary), _decoder(vocabulary)))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoder, decoder = coders()
+        ids = encoder.encode(texts)
+        return _encoded(ids, decoded=decoder(ids))
+
+    return with_fields(docs, on_texts(there_and_back, f"{_ENCODED}, decoded string", whole_text()))
+
+
+def _encoded(ids: pa.Array, **more: pa.Array) -> pa.Array:
+    return structs(ids=ids, n_tokens=np.diff(raw_bytes(ids)[1]) // ID_BYTES, **more)
 
 
 def _encoder(vocabulary: Vocabulary) -> TokenCache:
@@ -82,7 +94,7 @@ def _encoder(vocabulary: Vocabulary) -> TokenCache:
     return TokenCache(lambda words: list(map(encode_word, words)))
 
 
-def _decoder(vocabulary: Vocabulary) -> Callable[[bytes], str]:
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     by_id = {rank: token for token, rank in vocabulary.ranks.items()}
     unknown = max(by_id) + 1
     tokens = pa.array([by_id.get(i, _REPLACEMENT) for i in range(unknown + 1)], pa.large_binary())
@@ -94,4 +106,4 @@ def _decoder(vocabulary: Vocabulary) -> Callable[[bytes], str]:
         parts = [stream.feed(raw_bytes(tokens.take(chunk))[0].tobytes()) for chunk in chunks]
         return "".join(parts) + stream.close()
 
-    return decode_row
+    return lambda rows: pa.array(map(decode_row, rows.to_pylist()), pa.string())

@@ -15,6 +15,9 @@ from kerbwatch.llm.arrays import slices_by_weight
 # Working arrays take some tens of times the bytes of their texts.
 BATCH_BYTES = 2 << 20
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 15 << 18
+
 BROADCAST_LIMIT_SETTING = "spark.kerbwatch.llm.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 160 << 20
 
@@ -31,13 +34,32 @@ def text_slices(*columns: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]
     return slices_by_weight(sum(pc.binary_length(texts).to_numpy() for texts in columns), limit)
 
 
+def prefer_small_transfers(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    By default it sends ten thousand rows, which both sides then hold several times over.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def on_texts(compute: Callable[..., pa.Array], returns: str, *texts: Column) -> Column:
     """A column that ``compute`` makes from Arrow arrays of texts, a bounded batch at a time."""
 
-    def batchwise(*columns: pa.Array) -> pa.Array:
-        parts = (compute(*(column[rows] for column in columns)) for rows in text_slices(*columns))
-        return pa.concat_arrays(list(parts))
+    def batchwise(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in text_slices(*columns):
+                yield compute(*(column[rows] for column in columns))
+        release_memory()
 
+    prefer_small_transfers(SparkSession.active())
     return F.arrow_udf(batchwise, returns)(*texts)
 
 

@@ -108,8 +108,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     vocabulary = bpe.Vocabulary.read(_tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
-    encoded = bpe.encode(read(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
