@@ -26,7 +26,7 @@ from kerbwatch.scale.sizes import group_limit
 DEFAULT_CAPACITY = 2048
 
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
-_SLOTS = "length long, _from long, _until long, _first_sequence long, offset long"
+_SLOTS = "length long, _from long, _until long, _each long, _first_sequence long, offset long"
 _BUCKETS_PER_TASK = 8
 
 
@@ -88,7 +88,11 @@ def pack(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
         _numbered_by_length(rows, histogram)
         .join(broadcast_if_few(slots), "length")
         .where("_from <= _number AND _number < _until")
-        .selectExpr("_piece.*", "_first_sequence + _number - _from AS sequence_id", "offset")
+        .selectExpr(
+            "_piece.*",
+            "_first_sequence + (_number - _from) DIV _each AS sequence_id",
+            "offset + (_number - _from) % _each * length AS offset",
+        )
     )
 
 
@@ -131,14 +135,15 @@ def _numbered_by_length(rows: DataFrame, histogram: dict[int, int]) -> DataFrame
 
 
 def _slots(plan: Counter[Pattern]) -> pa.Table:
-    """For each place in each pattern, the numbers of the pieces that take it."""
+    """For each length in each pattern, the numbers of the pieces that take its places."""
     slots, taken, sequences = [], Counter(), 0
     for pattern, uses in sorted(plan.items()):
         offset = 0
-        for length in pattern:
-            slots.append((length, taken[length], taken[length] + uses, sequences, offset))
-            taken[length] += uses
-            offset += length
+        for length, each in Counter(pattern).items():
+            first = taken[length]
+            taken[length] += each * uses
+            slots.append((length, first, taken[length], each, sequences, offset))
+            offset += each * length
         sequences += uses
     names = [column.split()[0] for column in _SLOTS.split(", ")]
     return pa.table(list(np.array(slots, np.int64).reshape(-1, len(names)).T), names)
