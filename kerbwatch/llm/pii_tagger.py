@@ -173,7 +173,8 @@ def _features(shape: str, cue: str) -> list[str]:
         return [*features, "address" if "." in shape.rpartition("@")[2] else "handle"]
     if digits and letters:
         runs = min(len(re.findall("d+", shape)), 3)
-        return [*features, f"mixed {size} {shape.isalnum()}", f"digit runs {runs} {size >= 4}"]
+        features += f"mixed {size} {shape.isalnum()}", f"digit runs {runs} {size >= 4}"
+        return [*features, f"capitals only {'x' not in shape} {size >= 4}"]
     if digits:
         features += "number", f"digits {min(digits, 20)}"
         return [*features, f"shape {shape[:24]}", f"brief {brief[:9]}"]
