@@ -1,6 +1,7 @@
 """Small NumPy and Arrow routines that the operators share."""
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -102,8 +103,19 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.R
         yield pa.concat_batches(held)
 
 
+def streamed_groups(
+    batches: Iterable[pa.RecordBatch], *keys: str
+) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Each group's key and its rows, a slice at a time, from batches sorted by numeric ``keys``."""
+
+    def slices() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds = run_bounds(*(batch[key].to_numpy() for key in keys))
+            yield from map(batch.slice, bounds[:-1], np.diff(bounds))
+
+    return groupby(slices(), lambda rows: tuple(rows[key][0].as_py() for key in keys))
+
+
 def each_group(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
-    """One batch for each group of rows, from batches that are sorted by numeric ``keys``."""
-    for batch in whole_groups(batches, *keys):
-        bounds = run_bounds(*(batch[key].to_numpy() for key in keys))
-        yield from map(batch.slice, bounds[:-1], np.diff(bounds))
+    """One batch for each of the :func:`streamed_groups`, which have to be of bounded size."""
+    return (pa.concat_batches(list(slices)) for _, slices in streamed_groups(batches, *keys))

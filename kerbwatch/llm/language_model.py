@@ -28,9 +28,18 @@ from kerbwatch.llm.arrays import (
     mix,
     raw_bytes,
     run_bounds,
+    streamed_groups,
 )
 from kerbwatch.llm.bloom import LogFrequencyCode
-from kerbwatch.llm.frames import broadcast_limit, in_sorted_groups, text_slices, whole_text
+from kerbwatch.llm.frames import (
+    BATCH_BYTES,
+    broadcast_limit,
+    in_sorted_groups,
+    prefer_small_transfers,
+    release_memory,
+    text_slices,
+    whole_text,
+)
 from kerbwatch.llm.words import Words, extended
 from kerbwatch.scale.scratch import stage
 
@@ -100,17 +109,17 @@ def train(
     Tokens are the words between ASCII white space with A to Z lowered, and then one end token. A
     null text is empty, and repeated rows count each time. Without any row, every token is certain.
     """
+    prefer_small_transfers(docs.sparkSession)
     texts = docs.select(whole_text().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(_MIN_SHARDS, size * max(order - 1, 1) // _TEXT_BYTES_PER_SHARD)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["text"], limit=_COUNTING_BYTES):
-                yield from _partial_counts(batch["text"][rows], order, n_shards)
+        for rows in _bounded(batches, _COUNTING_BYTES):
+            yield from _partial_counts(rows["text"], order, n_shards)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_shard(group, code) for group in each_group(batches, "shard"))
+        return (_shard(*key, partial, code) for key, partial in streamed_groups(batches, "shard"))
 
     partial = texts.mapInArrow(count, "shard long, is_word boolean, keys binary, counts binary")
     shards = stage(in_sorted_groups(partial, ["shard"]).mapInArrow(build, _SHARD))
@@ -131,12 +140,20 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
         ``base_score``, the log10 probability by exact add-one counts of single tokens; and
         ``score``, the log10 probability by the n-gram model.
     """
+    prefer_small_transfers(docs.sparkSession)
     texts = docs.select("doc_id", whole_text().alias("text"))
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_SCORES}"
     fits = model.n_bytes <= broadcast_limit(docs.sparkSession)
     return (_score_in_place if fits else _score_by_exchange)(texts, model, schema)
 
 
+def _bounded(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    release_memory()
+    for batch in batches:
+        yield from (batch[rows] for rows in text_slices(batch["text"], limit=limit))
+    release_memory()
+
+
 def _hashed_ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """For each order, the n-gram that ends at each token, and the number of tokens per text.
 
@@ -193,17 +210,25 @@ def _partial_counts(texts: pa.Array, order: int, n_shards: int) -> Iterator[pa.R
         )
 
 
-def _shard(partial: pa.RecordBatch, code: LogFrequencyCode) -> pa.RecordBatch:
-    def totals(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        keys, codes = np.unique(raw_bytes(rows["keys"])[0].view(np.uint64), return_inverse=True)
-        counts = raw_bytes(rows["counts"])[0].view(np.uint32)
+def _shard(
+    number: int, partial: Iterator[pa.RecordBatch], code: LogFrequencyCode
+) -> pa.RecordBatch:
+    """Add up a shard's partial counts as they come, since a common word has one in every batch."""
+
+    def added(keys: np.ndarray, counts: np.ndarray, rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        keys = np.append(keys, raw_bytes(rows["keys"])[0].view(np.uint64))
+        counts = np.append(counts, raw_bytes(rows["counts"])[0].view(np.uint32))
+        keys, codes = np.unique(keys, return_inverse=True)
         return keys, np.bincount(codes, counts).astype(np.int64)
 
-    words, counts = totals(partial.filter(partial["is_word"]))
+    ngrams = words, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for rows in partial:
+        ngrams = added(*ngrams, rows)
+        words, counts = added(words, counts, rows.filter(rows["is_word"]))
     return pa.record_batch(
         {
-            "shard": partial["shard"][:1],
-            "filter": [code.write(*totals(partial)).tobytes()],
+            "shard": [number],
+            "filter": [code.write(*ngrams).tobytes()],
             "words": [words.tobytes()],
             "counts": [counts.tobytes()],
             "tokens": [int(counts.sum())],
@@ -216,12 +241,13 @@ def _section(shards: pa.Table, first: int, stop: int) -> dict[str, np.ndarray]:
     columns = {name: shards[name].combine_chunks() for name in shards.column_names}
     order = np.argsort(columns["shard"].to_numpy())
     data, bounds = raw_bytes(columns["filter"].take(order))
+    counts = np.append(raw_bytes(columns["counts"].take(order))[0].view(np.int64), 0)
     return {
         "first": np.array(first),
         "filter": data,
         "bounds": bounds[np.searchsorted(columns["shard"].take(order), np.arange(first, stop + 1))],
         "words": raw_bytes(columns["words"].take(order))[0].view(np.uint64),
-        "counts": np.append(raw_bytes(columns["counts"].take(order))[0].view(np.int64), 0),
+        "counts": counts.astype(np.min_scalar_type(counts.max())),
     }
 
 
@@ -249,15 +275,15 @@ def _score_in_place(texts: DataFrame, model: LanguageModel, schema: str) -> Data
     for first, stop in pairwise(edges):
         shards = model.shards.where(F.col("shard").between(first, stop - 1)).toArrow()
         sections.append(texts.sparkSession.sparkContext.broadcast(_section(shards, first, stop)))
+    release_memory()
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["text"]):
-                grams = _Grams(batch["text"][rows], estimator.order)
-                cuts = np.searchsorted(_shard_of(grams.keys, n_shards), edges[1:-1])
-                parts = zip(sections, np.split(grams.keys, cuts))
-                counts = [_look_up(section.value, keys, n_shards, code) for section, keys in parts]
-                yield _scored(batch[rows], grams, np.concatenate(counts), estimator)
+        for rows in _bounded(batches, BATCH_BYTES):
+            grams = _Grams(rows["text"], estimator.order)
+            cuts = np.searchsorted(_shard_of(grams.keys, n_shards), edges[1:-1])
+            parts = zip(sections, np.split(grams.keys, cuts))
+            counts = [_look_up(section.value, keys, n_shards, code) for section, keys in parts]
+            yield _scored(rows, grams, np.concatenate(counts), estimator)
 
     return texts.mapInArrow(score_batches, schema)
 
@@ -267,10 +293,9 @@ def _score_by_exchange(texts: DataFrame, model: LanguageModel, schema: str) -> D
     message = "batch long, shard long, payload binary"
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["text"], limit=_COUNTING_BYTES):
-                some = batch[rows].to_struct_array()
-                yield pa.record_batch({"rows": pa.ListArray.from_arrays([0, len(some)], some)})
+        for rows in _bounded(batches, _COUNTING_BYTES):
+            as_one = pa.ListArray.from_arrays([0, len(rows)], rows.to_struct_array())
+            yield pa.record_batch({"rows": as_one})
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -282,14 +307,12 @@ def _score_by_exchange(texts: DataFrame, model: LanguageModel, schema: str) -> D
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each shard comes ahead of the requests to it, which are answered as they stream by."""
-        section = None
-        for batch in batches:
-            bounds = run_bounds(batch["shard"].to_numpy())
-            for rows in map(batch.slice, bounds[:-1], np.diff(bounds)):
-                shard, asked = rows["shard"][0].as_py(), rows.filter(rows["batch"].is_valid())
-                if section is None or section["first"] != shard:
-                    stored = pa.table(rows.filter(rows["batch"].is_null()))
-                    section = _section(stored, shard, shard + 1)
+        for (shard,), slices in streamed_groups(batches, "shard"):
+            section = None
+            for rows in slices:
+                stored = pa.table(rows.filter(rows["batch"].is_null()))
+                section = section or _section(stored, shard, shard + 1)
+                asked = rows.filter(rows["batch"].is_valid())
                 keys, key_bounds = raw_bytes(asked["payload"])
                 counts = _look_up(section, keys.view(np.uint64), n_shards, code).ravel()
                 columns = [asked["batch"], asked["shard"], binaries(counts, key_bounds // 4)]
