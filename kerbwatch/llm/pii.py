@@ -28,7 +28,8 @@ _MARKED = re.compile(r"\[\[(\w+)\|(.+?)\]\]")
 def starter_examples(spark: SparkSession) -> DataFrame:
     """The hand-labelled sentences that come with the library, as a table of :data:`EXAMPLES`."""
     lines = (files("kerbwatch.llm") / "pii_examples.txt").read_text(encoding="utf-8").splitlines()
-    return spark.createDataFrame([_unmark(line) for line in lines if line[:1] not in "#"], EXAMPLES)
+    examples = [_unmark(line) for line in lines if line and not line.startswith("#")]
+    return spark.createDataFrame(pa.Table.from_pylist(examples), EXAMPLES)
 
 
 def fit(examples: DataFrame, max_examples: int = 5000) -> PiiTagger:
@@ -110,10 +111,10 @@ def _masked(text: str, spans: list[tuple]) -> str:
     return "".join(parts) + text[done:]
 
 
-def _unmark(line: str) -> tuple[str, list[Span]]:
+def _unmark(line: str) -> dict:
     """The text and spans of a line in which each span is written ``[[kind|text]]``."""
     spans = []
     while mark := _MARKED.search(line):
-        spans.append((mark[1], mark.start(), mark.start() + len(mark[2])))
+        spans.append({"kind": mark[1], "start": mark.start(), "end": mark.start() + len(mark[2])})
         line = line[: mark.start()] + mark[2] + line[mark.end() :]
-    return line, spans
+    return {"text": line, "spans": spans}
