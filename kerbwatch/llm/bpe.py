@@ -51,7 +51,8 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``ids`` and ``n_tokens`` for each whole ``text``.
 
-    A null or empty text has no ids. The names of special tokens are ordinary text.
+    A null or empty text has no ids. The names of special tokens are ordinary text. What counts as
+    a letter follows the Unicode version of the ``regex`` package.
     """
     encoder = per_worker(docs.sparkSession, lambda: _encoder(vocabulary))
     fields = on_texts(lambda texts: _encoded(encoder().encode(texts)), _ENCODED, whole_text())
