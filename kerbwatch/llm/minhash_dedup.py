@@ -9,8 +9,8 @@
 4. Pairs above the match threshold are confirmed on their full sets, and join components.
 
 Steps 3 and 4 repeat. At first each component proposes only one link, which connects a large group
-in linear time. Then every pair of different components that shares a list is examined. No pair is
-left out unless its two texts are already known to be connected.
+in linear time. Then every pair from different components is examined, in the first list that it
+shares. No pair is left out unless its two texts are already known to be connected.
 """
 
 from collections.abc import Iterator
@@ -35,11 +35,14 @@ from kerbwatch.scale.scratch import stage
 from kerbwatch.scale.sizes import group_limit
 
 _BLOCK = 512
-_PAIRS_AT_ONCE = 50_000
+_PAIRS_AT_ONCE = 20_000
+# Similar texts share many lists, so one list in so many is enough for finding first links.
+_SCOUTED_LISTS = 3
 # With fewer blocks than this outside its largest component, a list is cheap to examine in full.
 _FEW_BLOCKS = 4
 _ROW = ["doc_id", "text_key"]
 _CELL = ["list", "low_block", "high_block"]
+_MEMBER = ["block", "component", "node", "n_shingles"]
 _PROPOSAL = "node long, other long, a long, b long, collisions long, has_more boolean"
 
 
@@ -67,11 +70,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     A repeated row stays once, with or without words. Columns are unchanged.
     """
-    rows = _grouped_rows(docs, similarity).withColumn("alone", F.when(F.isnull("component"), F.struct(*_ROW)))
-    copies = stage(rows.groupBy("component", "alone", *_ROW).count())
-    winners = copies.groupBy("component", "alone").agg(F.min(_by_id_nulls_last()).alias("winner"))
+    group = ["component", "alone"]
+    alone = F.when(F.isnull("component"), F.struct(*_ROW))
+    rows = _grouped_rows(docs, similarity).withColumn("alone", alone)
+    copies = stage(rows.groupBy(*group, *_ROW).count())
+    winners = copies.groupBy(*group).agg(F.min(_by_id_nulls_last()).alias("winner"))
     contested = stage(
-        join_groups(copies, winners, ["component", "alone"])
+        join_groups(copies, winners, group)
         .withColumn("wins", F.col("winner") == _by_id_nulls_last())
         .where("NOT wins OR count > 1")
         .select(*_ROW, "wins")
@@ -97,18 +102,18 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select("doc_id", _text_key(), whole_text().alias("text"))
     summary = on_texts(similarity.summarise, SUMMARY, F.col("text"))
     rows = stage(with_fields(texts, summary).drop("text"))
+    alike = (F.first(name).alias(name) for name in ("signature", "sketch"))
     nodes = stage(
         rows.where("n_shingles > 0")
         .groupBy("set_key", "n_shingles")
-        .agg(F.min(_by_id_nulls_last()).alias("first"), *(F.first(c).alias(c) for c in ("signature", "sketch")))
+        .agg(F.min(_by_id_nulls_last()).alias("first"), *alike)
         .select("*", "first.*", F.monotonically_increasing_id().alias("node"))
         .drop("first")
     )
-    suspects = stage(
-        nodes.select("node", "n_shingles", "sketch", *_ROW).join(_prefixes(nodes, similarity), "node")
-    )
-    wanted = broadcast_if_few(suspects.select("node", *_ROW))
-    suspect_texts = stage(join_groups(texts, wanted, _ROW).select("node", "text").dropDuplicates(["node"]))
+    sketches = nodes.select("node", "n_shingles", "sketch", *_ROW)
+    suspects = stage(sketches.join(_prefixes(nodes, similarity), "node"))
+    wanted = join_groups(texts, broadcast_if_few(suspects.select("node", *_ROW)), _ROW)
+    suspect_texts = stage(wanted.select("node", "text").dropDuplicates(["node"]))
     members = _connect(suspects.drop(*_ROW), suspect_texts, similarity)
     named = name_components(nodes.selectExpr("node", "set_key", "doc_id AS first_id"), members)
     groups = named.select("set_key", "component", "component_id")
@@ -122,7 +127,7 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     shared = postings.groupBy("list").count().where("count > 1")
     skipped = similarity.min_collisions - 1
     return (
-        postings.join(broadcast_if_few(stage(shared)), "list")
+        join_groups(postings, shared, ["list"])
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("count", "list")))["list"].alias("lists"))
         .where(F.size("lists") > skipped)
@@ -136,21 +141,24 @@ def _connect(suspects: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     members = suspects.withColumn("component", F.col("node"))
     quota, is_first, progressed = 0, True, True
     while True:
-        postings = members.withColumn("list", F.explode("lists")).drop("lists")
+        postings = members.withColumn("list", F.explode("lists"))
         lists = stage(_undecided_lists(postings, block))
         widest = lists.agg(F.max("minor_blocks")).first()[0]
         if widest is None:
             return members
-        if quota or not (is_first or progressed and widest > _FEW_BLOCKS):
-            quota = 8 * quota or 2
-        cells = _cells(postings.join(broadcast_if_few(lists), "list"), exhaustive=quota > 0)
+        if is_first or not quota and progressed and widest > _FEW_BLOCKS:
+            scouted = F.col("list") % _SCOUTED_LISTS == 0
+            cells = _single_blocks(postings.where(scouted).join(lists, "list"))
+        else:
+            quota = 16 * quota or 8
+            cells = _pairs_of_blocks(postings.join(lists, "list"))
         checked = stage(_confirmed(_proposals(cells, similarity, quota), texts, similarity))
         links = checked.where("is_link")
         is_first, progressed = False, not links.isEmpty()
         if progressed:
             members = stage(merge_components(members, links))
-        doubts = checked.groupBy("a", "b").agg(F.expr("any(has_more) AND NOT any(is_link) AS open"))
-        if quota and doubts.where("open").isEmpty():
+        is_open = F.expr("any(has_more) AND NOT any(is_link) AS is_open")
+        if quota and checked.groupBy("a", "b").agg(is_open).where("is_open").isEmpty():
             return members
 
 
@@ -171,23 +179,22 @@ def _undecided_lists(postings: DataFrame, block: int) -> DataFrame:
     )
 
 
-def _cells(postings: DataFrame, exhaustive: bool) -> DataFrame:
-    """Deal each list into blocks, and send each member to the pairs of blocks that it takes part in.
+def _single_blocks(postings: DataFrame) -> DataFrame:
+    """Cells that each hold one block of a list."""
+    own = F.expr("pmod(xxhash64(node, list), minor_blocks + major_blocks - 1)")
+    placed = postings.withColumns(dict.fromkeys(["block", "low_block", "high_block"], own))
+    return placed.select(*_CELL, *_MEMBER, "sketch")
 
-    The largest component has blocks of its own, which need not meet each other.
-    """
-    scatter = "xxhash64(node, list)"
-    if exhaustive:
-        is_major = "component = major"
-        own = f"if({is_major}, minor_blocks + pmod({scatter}, major_blocks), pmod({scatter}, minor_blocks))"
-        met = f"explode(sequence(0, minor_blocks + if({is_major}, 0, major_blocks) - 1))"
-    else:
-        own, met = f"pmod({scatter}, minor_blocks + major_blocks - 1)", "block"
+
+def _pairs_of_blocks(postings: DataFrame) -> DataFrame:
+    """Cells in which all blocks of a list meet, except those of its largest component."""
+    own = """if(component = major, minor_blocks + pmod(xxhash64(node, list), major_blocks),
+                pmod(xxhash64(node, list), minor_blocks)) AS block"""
+    met = "explode(sequence(0, minor_blocks + if(component = major, 0, major_blocks) - 1)) AS met"
     return (
-        postings.withColumn("block", F.expr(own))
-        .withColumn("met", F.expr(met))
-        .withColumns({"low_block": F.least("block", "met"), "high_block": F.greatest("block", "met")})
-        .select(*_CELL, "block", "component", "node", "n_shingles", "sketch")
+        postings.selectExpr("*", own, met)
+        .selectExpr("*", "least(block, met) AS low_block", "greatest(block, met) AS high_block")
+        .selectExpr(*_CELL, *_MEMBER, "sketch", "filter(lists, other -> other < list) AS earlier")
     )
 
 
@@ -202,19 +209,19 @@ def _proposals(cells: DataFrame, similarity: Similarity, quota: int) -> DataFram
         for batch in whole_groups(batches, *_CELL):
             yield from _merge_lists(batch, similarity, quota)
 
-    pairs = in_sorted_groups(cells, _CELL, "block", "component", "node").mapInArrow(merge, _PROPOSAL)
+    pairs = in_sorted_groups(cells, _CELL, *_MEMBER).mapInArrow(merge, _PROPOSAL)
     if quota:
-        return pairs.groupBy("node", "other", "a", "b").agg(F.max("has_more").alias("has_more"))
-    best = F.min(F.struct("b", -F.col("collisions"), "node", "other", "has_more")).alias("best")
-    return pairs.groupBy("a").agg(best).select("a", "best.b", "best.node", "best.other", "best.has_more")
+        return pairs
+    best = F.min(F.struct("b", -F.col("collisions"), "node", "other", "has_more"))
+    return pairs.groupBy("a").agg(best.alias("best")).select("a", "best.*")
 
 
-def _merge_lists(cells: pa.RecordBatch, similarity: Similarity, quota: int) -> Iterator[pa.RecordBatch]:
+def _merge_lists(
+    cells: pa.RecordBatch, similarity: Similarity, quota: int
+) -> Iterator[pa.RecordBatch]:
     """Compare each member with those before it in its cell, skipping its own component or block."""
     cell = [cells[key].to_numpy() for key in _CELL]
-    block, component, node, size = (
-        cells[name].to_numpy() for name in ("block", "component", "node", "n_shingles")
-    )
+    block, component, node, size = (cells[name].to_numpy() for name in _MEMBER)
     sketches = raw_bytes(cells["sketch"])[0].reshape(len(node), -1)
 
     def start_of_run(*keys: np.ndarray) -> np.ndarray:
@@ -230,6 +237,8 @@ def _merge_lists(cells: pa.RecordBatch, similarity: Similarity, quota: int) -> I
         hits = similarity.screen(sketches[ours] ^ sketches[theirs], size[ours], size[theirs])
         a, b = component[ours], component[theirs]
         found = np.flatnonzero((hits > 0) & (a != b))
+        if quota:
+            found = np.delete(found, _met_before(cells["earlier"], ours[found], theirs[found]))
         found = found[np.lexsort([-hits[found], b[found], a[found]])]
         rivals = np.diff(run_bounds(a[found], b[found]) if quota else run_bounds(a[found]))
         group, rank = expand(rivals)
@@ -239,6 +248,14 @@ def _merge_lists(cells: pa.RecordBatch, similarity: Similarity, quota: int) -> I
         yield pa.record_batch({**best, "has_more": rivals[group[is_best]] > quota})
 
 
+def _met_before(earlier: pa.Array, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """The numbers of the pairs whose members have one of their ``earlier`` lists in common."""
+    both = earlier.take(np.column_stack([ours, theirs]).ravel())
+    pairs, lists = expand(both.value_lengths().to_numpy())[0] // 2, both.flatten().to_numpy()
+    lists = lists[np.lexsort([lists, pairs])]
+    return pairs[1:][(pairs[1:] == pairs[:-1]) & (lists[1:] == lists[:-1])]
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     both = join_groups(pairs, texts, ["node"])
     both = join_groups(both, texts.toDF("other", "other_text"), ["other"])
