@@ -34,12 +34,11 @@ from kerbwatch.scale.joins import join_groups
 from kerbwatch.scale.scratch import stage
 from kerbwatch.scale.sizes import group_limit
 
-_BLOCK = 512
+# Large blocks are copied to few cells. Finding first links needs no copies, and less work counts.
+_BLOCK, _SCOUTED_BLOCK = 4096, 512
 _PAIRS_AT_ONCE = 20_000
 # Similar texts share many lists, so one list in so many is enough for finding first links.
 _SCOUTED_LISTS = 3
-# With fewer blocks than this outside its largest component, a list is cheap to examine in full.
-_FEW_BLOCKS = 4
 _ROW = ["doc_id", "text_key"]
 _CELL = ["list", "low_block", "high_block"]
 _MEMBER = ["block", "component", "node", "n_shingles"]
@@ -136,65 +135,87 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _connect(suspects: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each suspect its ``component``."""
+    """The ``component`` of each suspect ``node``."""
     block = min(_BLOCK, group_limit(suspects.sparkSession))
-    members = suspects.withColumn("component", F.col("node"))
+    members = suspects.selectExpr("node", "node AS component", "lists")
     quota, is_first, progressed = 0, True, True
     while True:
-        postings = members.withColumn("list", F.explode("lists"))
-        lists = stage(_undecided_lists(postings, block))
-        widest = lists.agg(F.max("minor_blocks")).first()[0]
-        if widest is None:
+        postings = members.select("node", "component", F.explode("lists").alias("list"))
+        lists = stage(_undecided_lists(postings))
+        most_others = lists.agg(F.max("n_others")).first()[0]
+        if most_others is None:
             return members
-        if is_first or not quota and progressed and widest > _FEW_BLOCKS:
-            scouted = F.col("list") % _SCOUTED_LISTS == 0
-            cells = _single_blocks(postings.where(scouted).join(lists, "list"))
+        if is_first or not quota and progressed and most_others > block:
+            scouted = postings.join(lists.where(F.col("list") % _SCOUTED_LISTS == 0), "list")
+            cells = _cells(_single_blocks(scouted, min(block, _SCOUTED_BLOCK)), suspects)
         else:
             quota = 16 * quota or 8
-            cells = _pairs_of_blocks(postings.join(lists, "list"))
+            cells = _cells(_pairs_of_blocks(postings.join(lists, "list"), block), suspects)
         checked = stage(_confirmed(_proposals(cells, similarity, quota), texts, similarity))
-        links = checked.where("is_link")
-        is_first, progressed = False, not links.isEmpty()
+        links, doubtful = checked.where("is_link"), _still_in_doubt(checked)
+        is_first, progressed, is_last = False, not links.isEmpty(), quota and doubtful.isEmpty()
+        if quota and not is_last:
+            marked = join_groups(members, doubtful, ["component"], "left")
+            members = marked.selectExpr("node", "component", "if(in_doubt, lists, NULL) AS lists")
         if progressed:
             members = stage(merge_components(members, links))
-        is_open = F.expr("any(has_more) AND NOT any(is_link) AS is_open")
-        if quota and checked.groupBy("a", "b").agg(is_open).where("is_open").isEmpty():
+        if is_last:
             return members
 
 
-def _undecided_lists(postings: DataFrame, block: int) -> DataFrame:
-    """The lists that hold several components: the largest, and the blocks for it and the rest."""
+def _still_in_doubt(checked: DataFrame) -> DataFrame:
+    """The components between which every proposed pair failed, while others were held back."""
+    return (
+        checked.groupBy("a", "b")
+        .agg(F.expr("any(has_more) AND NOT any(is_link) AS in_doubt"))
+        .where("in_doubt")
+        .select(F.explode(F.array("a", "b")).alias("component"), "in_doubt")
+        .distinct()
+    )
+
+
+def _undecided_lists(postings: DataFrame) -> DataFrame:
+    """The lists that hold several components: the ``major`` one, its members and the others."""
     return (
         postings.groupBy("list", "component")
         .count()
         .groupBy("list")
-        .agg(F.sum("count").alias("total"), F.max(F.struct("count", "component")).alias("major"))
-        .where("total > major.count")
-        .selectExpr(
-            "list",
-            "major.component AS major",
-            f"ceil(major.count / {block}) AS major_blocks",
-            f"ceil((total - major.count) / {block}) AS minor_blocks",
-        )
+        .agg(F.sum("count").alias("total"), F.max(F.struct("count", "component")).alias("largest"))
+        .selectExpr("list", "largest.component AS major", "largest.count AS n_major", "total")
+        .withColumn("n_others", F.expr("total - n_major"))
+        .where("n_others > 0")
     )
 
 
-def _single_blocks(postings: DataFrame) -> DataFrame:
-    """Cells that each hold one block of a list."""
-    own = F.expr("pmod(xxhash64(node, list), minor_blocks + major_blocks - 1)")
-    placed = postings.withColumns(dict.fromkeys(["block", "low_block", "high_block"], own))
-    return placed.select(*_CELL, *_MEMBER, "sketch")
+def _block_among(members: Column, block: int) -> Column:
+    return F.pmod(F.xxhash64("node", "list"), F.ceil(members / block))
 
 
-def _pairs_of_blocks(postings: DataFrame) -> DataFrame:
-    """Cells in which all blocks of a list meet, except those of its largest component."""
-    own = """if(component = major, minor_blocks + pmod(xxhash64(node, list), major_blocks),
-                pmod(xxhash64(node, list), minor_blocks)) AS block"""
-    met = "explode(sequence(0, minor_blocks + if(component = major, 0, major_blocks) - 1)) AS met"
-    return (
-        postings.selectExpr("*", own, met)
-        .selectExpr("*", "least(block, met) AS low_block", "greatest(block, met) AS high_block")
-        .selectExpr(*_CELL, *_MEMBER, "sketch", "filter(lists, other -> other < list) AS earlier")
+def _single_blocks(postings: DataFrame, block: int) -> DataFrame:
+    """Each posting's ``block`` of its list, which is ``met`` only by itself."""
+    own = _block_among(F.col("total"), block)
+    return postings.withColumns({"block": own, "met": own})
+
+
+def _pairs_of_blocks(postings: DataFrame, block: int) -> DataFrame:
+    """Each posting's ``block``, and all that are ``met``. The major component's need not meet."""
+    is_major, major, others = F.expr("component = major"), F.col("n_major"), F.col("n_others")
+    first_major = F.ceil(others / block)
+    own = F.when(is_major, first_major + _block_among(major, block))
+    n_met = first_major + F.when(is_major, 0).otherwise(F.ceil(major / block))
+    placed = postings.withColumn("block", own.otherwise(_block_among(others, block)))
+    return placed.withColumn("met", F.explode(F.sequence(F.lit(0), n_met - 1)))
+
+
+def _cells(meetings: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The members of each pair of blocks. Their sketches join them last, to be shuffled once."""
+    return meetings.join(suspects, "node").selectExpr(
+        "list",
+        "least(block, met) AS low_block",
+        "greatest(block, met) AS high_block",
+        *_MEMBER,
+        "sketch",
+        "filter(lists, other -> other < list) AS earlier",
     )
 
 
@@ -209,6 +230,7 @@ def _proposals(cells: DataFrame, similarity: Similarity, quota: int) -> DataFram
         for batch in whole_groups(batches, *_CELL):
             yield from _merge_lists(batch, similarity, quota)
 
+    cells = cells if quota else cells.drop("earlier")
     pairs = in_sorted_groups(cells, _CELL, *_MEMBER).mapInArrow(merge, _PROPOSAL)
     if quota:
         return pairs
@@ -257,7 +279,8 @@ def _met_before(earlier: pa.Array, ours: np.ndarray, theirs: np.ndarray) -> np.n
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    both = join_groups(pairs, texts, ["node"])
+    # A shuffle here also keeps merging and confirming in separate tasks, each with one worker.
+    both = join_groups(pairs, texts.hint("merge"), ["node"])
     both = join_groups(both, texts.toDF("other", "other_text"), ["other"])
     is_link = on_texts(similarity.confirm, "boolean", F.col("text"), F.col("other_text"))
     return both.select("a", "b", "has_more", is_link.alias("is_link"))

@@ -60,6 +60,17 @@ def test_long_texts_are_compared_whole(spark):
     assert [row.component_id for row in in_id_order(found)] == [0, 1, 0]
 
 
+def test_one_link_between_two_groups_is_found_among_hundreds_that_just_fail(spark):
+    def variant(start: int, own: str) -> str:
+        return " ".join([*(f"w{n}" for n in range(start, start + 18_000)), *own.split()])
+
+    # The two plain variants share exactly 80 %, and one word more is too much for any other pair.
+    extras = ["", *(f"x{n}" for n in range(20))]
+    texts = [variant(start, own and f"{own}.{start}") for start in (0, 2000) for own in extras]
+    found = minhash_dedup.near_duplicates(documents(spark, texts), Similarity(width=1))
+    assert {row.component_id for row in found.collect()} == {0}
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second, third = prose(1), prose(2), prose(3)
     rows = [(1, first), (1, first), (1, second), (2, f"{first} too"), (None, second), (None, third)]
