@@ -9,7 +9,7 @@ from kerbwatch.llm.arrays import binaries, raw_bytes
 
 ID_BYTES = 4
 
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 350_000
 _LONGEST_CACHED_WORD = 64
 
 
@@ -37,9 +37,9 @@ class TokenCache:
         found = list(map(self._known.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]
         new_words = [words[place] for place in missing]
-        if len(self._known) > _CACHED_WORDS:
-            # The words that came up again are the likeliest to do so once more.
-            self._known = {word: ids for word, ids in zip(words, found) if ids is not None}
+        # The newest words go first, because the frequent ones tend to have come up early.
+        while len(self._known) > _CACHED_WORDS:
+            self._known.popitem()
         for place, word, ids in zip(missing, new_words, self._encode_words(new_words), strict=True):
             found[place] = ids
             if len(word) <= _LONGEST_CACHED_WORD:
