@@ -1,7 +1,7 @@
 """The three result tables, their tests, and runs of the jobs that publish them."""
 
 from datetime import timedelta
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from kerbwatch.operators import quality
 from kerbwatch.plans import dashboard, jobs
 from kerbwatch.plans.views import MartViews, folder_network
-from kerbwatch.scale.concurrent import side_by_side
-from kerbwatch.scale.scratch import stage
+from kerbwatch.scale.scratch import stage_if_large
 from kerbwatch.sources.inputs import DataFolder
 from kerbwatch.sources.warehouse import Warehouse
 
@@ -59,8 +58,9 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     views = MartViews.of_folder(spark, data_dir)
     tables = views.marts()
-    staged = side_by_side(spark, *(partial(stage, table) for table in tables.values()))
-    return quality.run_checks(dict(zip(tables, staged, strict=True)) | views.tested_views())
+    # Its test for uniqueness reads this table a second time.
+    tables["corridor_performance"] = stage_if_large(tables["corridor_performance"])
+    return quality.run_checks(tables | views.tested_views())
 
 
 def marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
