@@ -3,12 +3,11 @@
 from collections.abc import Mapping
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.llm.frames import whole_text
-from kerbwatch.scale.scratch import scratch_scope, stage
+from kerbwatch.scale.scratch import stage
 
 
 def sample_labels(labels: DataFrame, max_rows: int) -> DataFrame:
@@ -25,23 +24,19 @@ def sample_labels(labels: DataFrame, max_rows: int) -> DataFrame:
     )
 
 
-def sample_texts(
-    docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
-) -> tuple[pa.Array, np.ndarray]:
-    """Whole labelled texts within both bounds, and their labels, in a repeatable order."""
-    with scratch_scope(docs.sparkSession):
-        examples = stage(
-            docs.select("doc_id", whole_text().alias("text"))
-            .join(F.broadcast(sample_labels(labels, max_rows)), "doc_id")
-            .select("text", "label", F.xxhash64("text", "label").alias("turn"))
-            .where(F.octet_length("text") <= max_bytes)
-        )
-        sizes = examples.select("turn", F.octet_length("text")).distinct().orderBy("turn")
-        turns, n_bytes = np.array(sizes.take(max_rows), np.int64).reshape(-1, 2).T
-        last_turn = turns[np.cumsum(n_bytes) <= max_bytes].max(initial=-(2**63))
-        sample = examples.where(F.col("turn") <= int(last_turn)).distinct().toArrow()
-    sample = sample.sort_by("turn")
-    return sample["text"].combine_chunks(), sample["label"].to_numpy()
+def sample_texts(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """Whole labelled texts within both bounds, in one partition and in a repeatable order."""
+    examples = stage(
+        docs.select("doc_id", whole_text().alias("text"))
+        .join(F.broadcast(sample_labels(labels, max_rows)), "doc_id")
+        .select("text", "label", F.xxhash64("text", "label").alias("turn"))
+        .where(F.octet_length("text") <= max_bytes)
+    )
+    sizes = examples.select("turn", F.octet_length("text")).distinct().orderBy("turn")
+    turns, n_bytes = np.array(sizes.take(max_rows), np.int64).reshape(-1, 2).T
+    last_turn = turns[np.cumsum(n_bytes) <= max_bytes].max(initial=-(2**63))
+    sample = examples.where(F.col("turn") <= int(last_turn)).distinct()
+    return sample.repartition(1).sortWithinPartitions("turn")
 
 
 class Adam:

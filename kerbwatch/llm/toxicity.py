@@ -8,6 +8,8 @@ scoring needs no shuffle.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +23,7 @@ from kerbwatch.llm.gru import AttentiveGru
 from kerbwatch.llm.learning import Adam, sample_texts
 from kerbwatch.llm.shingles import shingle_sets
 from kerbwatch.llm.words import Words, distinct
+from kerbwatch.scale.scratch import scratch_scope
 
 DEFAULT_THRESHOLD = 0.3
 
@@ -48,9 +51,24 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
     """Learn from the documents that ``labels`` (``doc_id``, ``label``) marks as 0 or 1.
 
     Unless both labels occur on texts with words, the model gives every such text one score.
+    The bounded sample is fitted in a task, so that only the weights come back.
     """
-    texts, toxic = sample_texts(docs, labels, training.max_documents, training.max_bytes)
-    return ToxicityModel(texts, toxic, training)
+
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            sample = pa.concat_batches(parts)
+            fitted = ToxicityModel(sample["text"], sample["label"].to_numpy(), training)
+            state = vars(fitted) | {"network": fitted.network.weights}
+            yield pa.record_batch({"state": [pickle.dumps(state)]})
+
+    model = ToxicityModel(pa.array([], pa.string()), np.empty(0, np.int64))
+    with scratch_scope(docs.sparkSession):
+        examples = sample_texts(docs, labels, training.max_documents, training.max_bytes)
+        for row in examples.mapInArrow(fit_sample, "state binary").collect():
+            learned = pickle.loads(row.state)
+            model.network.weights = learned.pop("network")
+            vars(model).update(learned)
+    return model
 
 
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

@@ -82,7 +82,7 @@ def test_without_both_labels_all_texts_score_alike(spark, known):
 def test_the_training_sample_keeps_both_of_its_bounds(spark):
     docs = documents(spark, [f"{n:010}" for n in range(50)] * 2, [*range(50)] * 2)
     for max_rows, max_bytes, expected in [(7, 1000, 7), (40, 125, 12), (40, 9, 0)]:
-        texts, _ = sample_texts(docs, labels(spark, [1] * 50).limit(50), max_rows, max_bytes)
+        texts = sample_texts(docs, labels(spark, [1] * 50).limit(50), max_rows, max_bytes).collect()
         assert len(texts) == len(set(texts)) == expected
 
 
