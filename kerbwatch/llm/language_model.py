@@ -32,7 +32,6 @@ from kerbwatch.llm.arrays import (
 )
 from kerbwatch.llm.bloom import LogFrequencyCode
 from kerbwatch.llm.frames import (
-    BATCH_BYTES,
     broadcast_limit,
     in_sorted_groups,
     prefer_small_transfers,
@@ -47,6 +46,8 @@ _END = mix(np.array([1]))[0]
 _MIN_SHARDS = 512
 _TEXT_BYTES_PER_SHARD = 8 << 20
 _COUNTING_BYTES = 6 << 20
+# A worker that holds the whole model has little room left for working arrays.
+_SCORING_BYTES = 1 << 20
 _BYTES_PER_BROADCAST = 8 << 20
 
 _SHARD = "shard long, filter binary, words binary, counts binary, tokens long"
@@ -278,7 +279,7 @@ def _score_in_place(texts: DataFrame, model: LanguageModel, schema: str) -> Data
     release_memory()
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _bounded(batches, BATCH_BYTES):
+        for rows in _bounded(batches, _SCORING_BYTES):
             grams = _Grams(rows["text"], estimator.order)
             cuts = np.searchsorted(_shard_of(grams.keys, n_shards), edges[1:-1])
             parts = zip(sections, np.split(grams.keys, cuts))
