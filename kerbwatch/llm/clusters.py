@@ -10,10 +10,11 @@ import math
 import numpy as np
 import pyarrow as pa
 
-from kerbwatch.llm.arrays import expand
+from kerbwatch.llm.arrays import expand, row_lists
 
 _SAMPLES_PER_CENTROID = 8
 _SCORES_AT_ONCE = 1 << 22
+_TRIAL_PAIRS = 4096
 
 
 def as_matrix(embeddings: pa.Array, width: int) -> np.ndarray:
@@ -60,6 +61,21 @@ class Clusters:
             found.append(np.take_along_axis(numbers, _best(scores, count)[0], axis=1))
         return np.concatenate(found)
 
+    def meeting_share(self, sample: pa.Array, cosine: float, count: int) -> float:
+        """The share of pairs at ``cosine`` that meet, if each vector joins ``count`` clusters.
+
+        A trial pair is a vector of the sample and a copy that is turned in a random direction.
+        """
+        random = np.random.default_rng(0)
+        chosen = sample.take(random.integers(len(sample), size=_TRIAL_PAIRS))
+        vectors = unit_rows(as_matrix(chosen, self.width))
+        aside = random.normal(size=vectors.shape)
+        aside = unit_rows(aside - vectors * (aside * vectors).sum(axis=1, keepdims=True))
+        copies = cosine * vectors + math.sqrt(max(1 - cosine**2, 0)) * aside
+        homes = (self.nearest(row_lists(side), count) for side in (vectors, copies))
+        both = np.sort(np.hstack(list(homes)), axis=1)
+        return float((both[:, 1:] == both[:, :-1]).any(axis=1).mean())
+
     def _halves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         centred = vectors - self.centre
         return centred[:, ::2].copy(), centred[:, 1::2].copy()

@@ -1,18 +1,22 @@
 """Group near-duplicate embeddings, by range search in a robust-pruned graph.
 
 1. Equal vectors become one node with a weight.
-2. Each node joins several nearby clusters. A cluster that is too large for one task is cut into
-   slices, and every two slices form a shard, so no two of its members are kept apart.
+2. Each node joins several nearby clusters: the more clusters there are, the more of them. A cluster
+   that is too large for one task is cut into slices, and every two slices form a shard, so no two
+   of its members are kept apart.
 3. A graph is built in each shard, and each node's lists of neighbours are united.
 4. In each shard, every member is searched for from the medoid, along the united edges. What is
    found is verified in double precision. Tasks return counts and a spanning forest, never pairs.
-5. Recall is audited by brute force for a sample. If it is too low, the search is repeated with
-   more overlap and a wider beam.
+5. Recall is audited by brute force for a share of the table, which is larger where links are rare.
+   If it is too low, over all or among the vectors with few links, the search is repeated with more
+   overlap and a wider beam.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +36,13 @@ _log = logging.getLogger(__name__)
 _SHARD = ["width", "cluster", "low_slice", "high_slice"]
 # Single precision finds candidates with this much to spare, and double precision decides.
 _ROUNDING = 1e-4
+_LEAST_OVERLAP = 6
+# Of the links that may be missed, the share allowed for pairs that have no cluster in common.
+_MISSED_BY_CLUSTERS = 0.2
+_AUDIT_EVERY = 50
+_AUDIT_QUERIES = 4096
 _AUDIT_BLOCK = 1024
+_HAS_FEW_LINKS = "links <= 3"
 _IS_USABLE = """
     forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))
     AND exists(embedding, x -> x != 0)
@@ -44,17 +54,20 @@ class GraphIndex:
     """How the index is built, searched and audited.
 
     Attributes:
-        overlap: The number of clusters that each vector joins.
+        overlap: The number of clusters that each vector joins in the first search. By default it
+            is six or more: as many as it takes for pairs right at the threshold to meet.
         shard_rows: The mean size of a cluster. One of more than twice that is sliced.
         degree: The most neighbours of a vector in one shard.
         alpha: How sparingly edges are pruned.
         beam: How many of the best vectors a greedy search visits.
         sample_rows: The most vectors that clusters are fitted on. All vectors are indexed.
-        audit_rows: The most vectors whose links are also counted by brute force.
-        min_recall: The mean share of an audited vector's links that must be found.
+        audit_rows: The audit grows until it holds this many vectors with one to three links, or
+            else the whole table.
+        min_recall: The mean share of an audited vector's links that must be found. The vectors
+            with one to three links must also reach it by themselves.
     """
 
-    overlap: int = 6
+    overlap: int | None = None
     shard_rows: int = 768
     degree: int = 16
     alpha: float = 1.2
@@ -76,10 +89,12 @@ def near_duplicates(
     Returns:
         ``vec_id``; ``n_links``, the other vectors linked directly; ``component_id``, the smallest
         id that links lead to; ``kept``, whether that is the row's own; and ``audited_recall``, the
-        same in all rows, or null if no audited vector has a link to a different one.
+        same in all rows: the lower of the recall over all and that of the vectors with few links.
+        It is null only if comparing all pairs has shown no link between different vectors.
     """
     key = f"if({_IS_USABLE}, (xxhash64(embedding) AS a, xxhash64(1, embedding) AS b), NULL) AS key"
     rows = embeddings.selectExpr("vec_id", "embedding", key)
+    is_audited = F.expr(f"try_cast(string(vec_id) AS long) % {_AUDIT_EVERY} <=> 0")
     nodes = stage(
         rows.where("key IS NOT NULL")
         .groupBy("key")
@@ -87,12 +102,11 @@ def near_duplicates(
             F.min("vec_id").alias("first_id"),
             F.count("*").alias("weight"),
             F.first("embedding").alias("embedding"),
+            F.bool_or(is_audited).alias("always_audited"),
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    sample = nodes.orderBy("key").limit(max(index.sample_rows, index.audit_rows))
-    sample = sample.select("node", "embedding").toArrow()
-    findings, recall = _audited_search(nodes, sample, threshold, index)
+    findings, recall = _audited_search(nodes, threshold, index)
 
     roots = find_roots(findings.selectExpr("node AS a", "leader AS b")).toDF("node", "component")
     counts = findings.groupBy("node").agg(F.sum("linked_rows").alias("linked_rows"))
@@ -107,20 +121,17 @@ def near_duplicates(
 
 
 def _audited_search(
-    nodes: DataFrame, sample: pa.Table, threshold: float, index: GraphIndex
+    nodes: DataFrame, threshold: float, index: GraphIndex
 ) -> tuple[DataFrame, float | None]:
     """The findings of the first search that passes the audit, and its recall."""
-    fitted_on = sample["embedding"][: index.sample_rows].combine_chunks()
-    wanted = nodes.count() * index.overlap // index.shard_rows + 1
-    clusters = Clusters(fitted_on if len(fitted_on) else pa.array([[1.0]]), wanted)
-    truth = _links_by_brute_force(nodes, sample[: index.audit_rows], threshold)
+    sample = nodes.orderBy("key").limit(index.sample_rows).select("embedding").toArrow()
+    vectors = sample["embedding"].combine_chunks() if len(sample) else pa.array([[1.0]])
+    clusters, index = _fit_clusters(vectors, nodes.count(), threshold, index)
+    truth = _audit(nodes, threshold, index)
     while True:
         findings = stage(_search(_graphs(nodes, clusters, index), threshold, index))
-        if not truth:
-            return findings, None
-        audited = findings.where(F.col("node").isin(*truth)).groupBy("node").sum("linked_nodes")
-        recall = sum(found / truth[node] for node, found in audited.collect()) / len(truth)
-        if recall >= index.min_recall:
+        recall = _recall(findings, truth)
+        if recall is None or recall >= index.min_recall:
             return findings, recall
         _log.warning("Recall is only %.3f with %s.", recall, index)
         if index.overlap >= len(clusters) and index.beam >= 2 * index.shard_rows:
@@ -128,6 +139,22 @@ def _audited_search(
         index = replace(index, overlap=2 * index.overlap, beam=2 * index.beam)
 
 
+def _fit_clusters(
+    sample: pa.Array, node_count: int, threshold: float, index: GraphIndex
+) -> tuple[Clusters, GraphIndex]:
+    """Clusters for ``node_count`` vectors like the sample, and the index with its overlap set."""
+    needed = 1 - _MISSED_BY_CLUSTERS * max(1 - index.min_recall, 0)
+    # Pairs meet more often around the vectors that clusters were fitted on, so others are tried.
+    held_out = len(sample) // 8
+    trial, fitted_on = sample[: max(held_out, 1)], sample[held_out:]
+    overlap = index.overlap or _LEAST_OVERLAP
+    while True:
+        clusters = Clusters(fitted_on, node_count * overlap // index.shard_rows + 1)
+        if index.overlap or clusters.meeting_share(trial, threshold, overlap) >= needed:
+            return clusters, replace(index, overlap=overlap)
+        overlap = math.ceil(1.25 * overlap)
+
+
 def _graphs(nodes: DataFrame, clusters: Clusters, index: GraphIndex) -> DataFrame:
     """One row per node and shard, with its ``neighbours`` there and in its other clusters."""
     shared = per_worker(nodes.sparkSession, lambda: clusters)
@@ -230,9 +257,45 @@ def _cosines(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return rows @ columns.T / np.sqrt(np.outer((rows**2).sum(axis=1), (columns**2).sum(axis=1)))
 
 
-def _links_by_brute_force(nodes: DataFrame, audited: pa.Table, threshold: float) -> dict[int, int]:
+def _recall(findings: DataFrame, truth: DataFrame) -> float | None:
+    """The mean share of links found, over all audited nodes or, if lower, those with few links."""
+    found = findings.groupBy("node").agg(F.sum("linked_nodes").alias("found"))
+    shares = truth.join(found, "node", "left").selectExpr(
+        "links", "ifnull(found, 0) / links AS share"
+    )
+    lower = f"least(avg(share), avg(share) FILTER (WHERE {_HAS_FEW_LINKS}))"
+    return shares.selectExpr(lower).first()[0]
+
+
+def _audit(nodes: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
+    """The true ``links`` of each audited ``node`` that has any. Empty only if no node has any.
+
+    It starts with the vectors whose id is divisible by 50. Others are drawn by their hash for as
+    long as it holds too few vectors with few links, which are the easiest to miss.
+    """
+    draw = F.expr(f"if(always_audited, 0, (pmod(key.b, {1 << 40}) + 1) / {1 << 40})")
+    parts, covered, share = [], -1.0, 0.0
+    while True:
+        added = nodes.where((draw > covered) & (draw <= share)).select("node", "embedding")
+        blocks = added.count() // _AUDIT_QUERIES + 1
+        for block in range(blocks):
+            queries = added.where(f"pmod(xxhash64(node), {blocks}) = {block}").toArrow()
+            parts.append(stage(_links_by_brute_force(nodes, queries, threshold)))
+        truth = reduce(DataFrame.union, parts)
+        held = truth.where(_HAS_FEW_LINKS).count()
+        if held >= index.audit_rows or share >= 1:
+            return truth
+        growth = 1.25 * index.audit_rows / max(held, 1)
+        covered, share = share, growth * max(share, 1 / _AUDIT_EVERY)
+
+
+def _links_by_brute_force(nodes: DataFrame, audited: pa.Table, threshold: float) -> DataFrame:
     """For the audited nodes that have links, how many, from comparing them with all nodes."""
-    shared = per_worker(nodes.sparkSession, lambda: dict(_by_width(audited)))
+
+    def by_width() -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        return {width: (own, exact, unit_rows(exact)) for width, (own, exact) in _by_width(audited)}
+
+    shared = per_worker(nodes.sparkSession, by_width)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -240,12 +303,14 @@ def _links_by_brute_force(nodes: DataFrame, audited: pa.Table, threshold: float)
                 block = pa.table(batch.slice(start, _AUDIT_BLOCK))
                 for width, (others, vectors) in _by_width(block):
                     if width in shared():
-                        own, queries = shared()[width]
-                        links = (_cosines(queries, vectors) >= threshold) & (own[:, None] != others)
-                        yield pa.record_batch({"node": own, "links": links.sum(axis=1)})
+                        own, queries, units = shared()[width]
+                        near = (units @ unit_rows(vectors).T).max(axis=1) >= threshold - _ROUNDING
+                        links = _cosines(queries[near], vectors) >= threshold
+                        links &= own[near, None] != others
+                        yield pa.record_batch({"node": own[near], "links": links.sum(axis=1)})
 
     counts = nodes.select("node", "embedding").mapInArrow(count, "node long, links long")
-    return dict(counts.where("links > 0").groupBy("node").sum("links").collect())
+    return counts.where("links > 0").groupBy("node").agg(F.sum("links").alias("links"))
 
 
 def _by_width(nodes: pa.Table) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatch.llm import proximity_graph
+from kerbwatch.llm import embedding_dedup, proximity_graph
+from kerbwatch.llm.arrays import row_lists
 from kerbwatch.llm.clusters import unit_rows
 from kerbwatch.llm.embedding_dedup import GraphIndex, near_duplicates
 from tests.llm.brute_force import smallest_reachable
@@ -69,6 +70,60 @@ def test_a_failed_audit_widens_the_search(spark, caplog):
     assert sum(row.n_links for row in found) >= 0.95 * 600
 
 
+def test_an_audit_without_linked_vectors_is_enlarged(spark):
+    dice = np.random.default_rng(5)
+    originals = unit_rows(dice.normal(size=(1501, 64)))
+    vectors = np.vstack([originals, turned(originals[1:9], 0.901, dice)])
+    index = GraphIndex(overlap=1, shard_rows=100, audit_rows=20)
+
+    rows = in_id_order(near_duplicates(table(spark, vectors.tolist()), index=index))
+
+    assert rows[0].audited_recall == 1
+    assert [row.n_links for row in rows] == all_links(vectors).sum(axis=1).tolist()
+
+
+def test_well_found_clumps_do_not_hide_lost_pairs(spark):
+    dice = np.random.default_rng(6)
+    originals = unit_rows(dice.normal(size=(80, 64)))
+    clumps = turned(originals[20:].repeat(15, axis=0), 0.99999, dice)
+    vectors = np.vstack([originals[:20], turned(originals[:20], 0.901, dice), clumps])
+    index = GraphIndex(overlap=1, shard_rows=100)
+
+    rows = in_id_order(near_duplicates(table(spark, vectors.tolist()), index=index))
+
+    assert sum(row.n_links for row in rows[:40]) >= 0.95 * 40
+
+
+def test_the_audit_takes_every_fiftieth_id_a_block_at_a_time(spark, monkeypatch):
+    dice = np.random.default_rng(7)
+    originals = unit_rows(dice.normal(size=(500, 32)))
+    vectors = np.vstack([originals, turned(originals, 0.95, dice)]).tolist()
+    blocks, compare = [], embedding_dedup._links_by_brute_force
+
+    def recorded(nodes, audited, threshold):
+        blocks.append(audited["embedding"].to_pylist())
+        return compare(nodes, audited, threshold)
+
+    monkeypatch.setattr(embedding_dedup, "_links_by_brute_force", recorded)
+    monkeypatch.setattr(embedding_dedup, "_AUDIT_QUERIES", 8)
+    near_duplicates(table(spark, vectors), index=GraphIndex(audit_rows=5))
+
+    assert len(blocks) == 3 and sorted(sum(blocks, [])) == sorted(vectors[::50])
+
+
+def test_pairs_at_the_threshold_still_meet_among_the_clusters_of_a_million_vectors():
+    dice = np.random.default_rng(8)
+    sample = row_lists(dice.normal(size=(4096, 64)))
+    originals = unit_rows(dice.normal(size=(2000, 64)))
+
+    clusters, index = embedding_dedup._fit_clusters(sample, 1_000_000, 0.9, GraphIndex())
+
+    sides = originals, turned(originals, 0.901, dice)
+    ours, theirs = (clusters.nearest(row_lists(side), index.overlap) for side in sides)
+    assert (ours[:, :, None] == theirs[:, None]).any(axis=(1, 2)).mean() >= 0.98
+    assert 1_000_000 * index.overlap / len(clusters) <= index.shard_rows
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     usable = [[1.0, 2.0], [1e300, 2e300], [1e-300, 2e-300], [1.0, 2.0, 0.0], [5.0], [-5.0]]
