@@ -42,6 +42,12 @@ class LogFrequencyCode:
         self, data: np.ndarray, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray
     ) -> np.ndarray:
         """The estimated count of each key, whose filter is ``data[start:end]``."""
+        return self.estimates()[self.read_levels(data, keys, starts, ends)]
+
+    def read_levels(
+        self, data: np.ndarray, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """Like :meth:`read`, but gives positions in :meth:`estimates`."""
         least = self._least_counts()
         first_bit, n_bits = 8 * starts, (8 * (ends - starts)).astype(np.uint64)
         levels, present = np.zeros(len(keys), np.int64), np.flatnonzero(n_bits)
@@ -56,7 +62,12 @@ class LogFrequencyCode:
             if not len(present):
                 break
             levels[present] = level
-        return np.concatenate([[0], (least[:-1] + least[1:] - 1) / 2])[levels]
+        return levels
+
+    def estimates(self) -> np.ndarray:
+        """The count that each level stands for, from level 0 on."""
+        least = self._least_counts()
+        return np.concatenate([[0], (least[:-1] + least[1:] - 1) / 2])
 
     def _least_counts(self) -> np.ndarray:
         """The smallest count of each level from 1 on."""

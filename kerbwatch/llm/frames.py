@@ -103,12 +103,14 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if size <= broadcast_limit(keys.sparkSession) else keys
 
 
-def in_sorted_groups(rows: DataFrame, keys: list[str], *order: str) -> DataFrame:
+def in_sorted_groups(
+    rows: DataFrame, keys: list[str], *order: str, min_tasks: int = 1
+) -> DataFrame:
     """Deal groups out to all tasks, each group's rows together and in ``order``.
 
     The number of tasks is fixed, because adaptive execution would judge the work by its bytes.
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(configured, spark.sparkContext.defaultParallelism)
+    tasks = max(configured, spark.sparkContext.defaultParallelism, min_tasks)
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys, *order)

@@ -4,15 +4,16 @@ Every n-gram of the training texts is counted, under a 64-bit hash. The model is
 each with the filter for one range of hashes and the exact counts of the words in that range. There
 are more shards for more text, so that none outgrows a task.
 
-A model within the broadcast limit is sent to the workers, and scoring needs no shuffle. Beyond it,
-each batch of texts sends its distinct n-grams to their shards instead. The scores are the same.
+A small model is sent to the workers, and scoring needs no shuffle. With a larger one, each batch of
+texts sends its distinct n-grams to their shards instead, so that a worker holds one shard or one
+batch at a time. The scores are the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from kerbwatch.llm.arrays import (
 )
 from kerbwatch.llm.bloom import LogFrequencyCode
 from kerbwatch.llm.frames import (
+    BATCH_BYTES,
     broadcast_limit,
     in_sorted_groups,
     prefer_small_transfers,
@@ -40,15 +42,18 @@ from kerbwatch.llm.frames import (
     whole_text,
 )
 from kerbwatch.llm.words import Words, extended
-from kerbwatch.scale.scratch import stage
+from kerbwatch.scale.scratch import LARGE_ROWS, stage
+from kerbwatch.session import preferring
 
 _END = mix(np.array([1]))[0]
 _MIN_SHARDS = 512
 _TEXT_BYTES_PER_SHARD = 8 << 20
 _COUNTING_BYTES = 6 << 20
-# A worker that holds the whole model has little room left for working arrays.
-_SCORING_BYTES = 1 << 20
-_BYTES_PER_BROADCAST = 8 << 20
+_TEXT_BYTES_PER_TASK = 32 << 20
+# Every Python worker unpacks a copy of a broadcast model, outside the executor's heap.
+_MAX_COPIED_BYTES = 16 << 20
+# Requests outweigh their texts, so only one of this many shares of them is on disk at a time.
+_WAVES = 2
 
 _SHARD = "shard long, filter binary, words binary, counts binary, tokens long"
 _SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -123,7 +128,8 @@ def train(
         return (_shard(*key, partial, code) for key, partial in streamed_groups(batches, "shard"))
 
     partial = texts.mapInArrow(count, "shard long, is_word boolean, keys binary, counts binary")
-    shards = stage(in_sorted_groups(partial, ["shard"]).mapInArrow(build, _SHARD))
+    by_shard = in_sorted_groups(partial, ["shard"], min_tasks=size // _TEXT_BYTES_PER_TASK)
+    shards = _settled(by_shard.mapInArrow(build, _SHARD))
     tokens, words, n_bytes = shards.selectExpr(
         "ifnull(sum(tokens), 0)",
         "ifnull(sum(length(words) DIV 8), 0)",
@@ -144,10 +150,17 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     prefer_small_transfers(docs.sparkSession)
     texts = docs.select("doc_id", whole_text().alias("text"))
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_SCORES}"
-    fits = model.n_bytes <= broadcast_limit(docs.sparkSession)
+    fits = model.n_bytes <= min(broadcast_limit(docs.sparkSession), _MAX_COPIED_BYTES)
     return (_score_in_place if fits else _score_by_exchange)(texts, model, schema)
 
 
+def _settled(frame: DataFrame) -> DataFrame:
+    """Stage a frame, and have Spark drop the shuffle behind it at once."""
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with preferring(frame.sparkSession, cleanup, "true"):
+        return stage(frame, LARGE_ROWS)
+
+
 def _bounded(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     release_memory()
     for batch in batches:
@@ -252,59 +265,66 @@ def _section(shards: pa.Table, first: int, stop: int) -> dict[str, np.ndarray]:
     }
 
 
+def _answer_type(model: LanguageModel) -> np.dtype:
+    """The narrowest record for a key's exact count, if it is a word, and its level."""
+    most = {"exact": model.estimator.train_tokens, "level": len(model.code.estimates())}
+    return np.dtype([(name, np.min_scalar_type(value)) for name, value in most.items()])
+
+
 def _look_up(
     section: dict[str, np.ndarray], keys: np.ndarray, n_shards: int, code: LogFrequencyCode
-) -> np.ndarray:
-    """For each key, its exact count if it is a word, and its count according to the filter."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each key, its exact count if it is a word, and its level in the filter."""
     shards, bounds = _shard_of(keys, n_shards) - section["first"], section["bounds"]
-    estimated = code.read(section["filter"], keys, bounds[shards], bounds[shards + 1])
-    return np.column_stack([section["counts"][find(section["words"], keys)], estimated])
+    levels = code.read_levels(section["filter"], keys, bounds[shards], bounds[shards + 1])
+    return section["counts"][find(section["words"], keys)], levels
 
 
 def _scored(
-    texts: pa.RecordBatch, grams: _Grams, counts: np.ndarray, estimator: Estimator
+    texts: pa.RecordBatch,
+    grams: _Grams,
+    exact: np.ndarray,
+    estimated: np.ndarray,
+    estimator: Estimator,
 ) -> pa.RecordBatch:
     names = ["doc_id", *(column.split()[0] for column in _SCORES.split(", "))]
-    return pa.record_batch([texts["doc_id"], *estimator.scores(grams, *counts.T)], names)
+    scores = estimator.scores(grams, exact.astype(np.float64), estimated)
+    return pa.record_batch([texts["doc_id"], *scores], names)
 
 
 def _score_in_place(texts: DataFrame, model: LanguageModel, schema: str) -> DataFrame:
     n_shards, code, estimator = model.n_shards, model.code, model.estimator
-    # Small broadcasts are never held twice over while they are fetched or unpacked.
-    edges = np.linspace(0, n_shards, model.n_bytes // _BYTES_PER_BROADCAST + 2).astype(int).tolist()
-    sections = []
-    for first, stop in pairwise(edges):
-        shards = model.shards.where(F.col("shard").between(first, stop - 1)).toArrow()
-        sections.append(texts.sparkSession.sparkContext.broadcast(_section(shards, first, stop)))
+    whole = texts.sparkSession.sparkContext.broadcast(_section(model.shards.toArrow(), 0, n_shards))
     release_memory()
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _bounded(batches, _SCORING_BYTES):
+        for rows in _bounded(batches, BATCH_BYTES):
             grams = _Grams(rows["text"], estimator.order)
-            cuts = np.searchsorted(_shard_of(grams.keys, n_shards), edges[1:-1])
-            parts = zip(sections, np.split(grams.keys, cuts))
-            counts = [_look_up(section.value, keys, n_shards, code) for section, keys in parts]
-            yield _scored(rows, grams, np.concatenate(counts), estimator)
+            exact, levels = _look_up(whole.value, grams.keys, n_shards, code)
+            yield _scored(rows, grams, exact, code.estimates()[levels], estimator)
 
     return texts.mapInArrow(score_batches, schema)
 
 
 def _score_by_exchange(texts: DataFrame, model: LanguageModel, schema: str) -> DataFrame:
     n_shards, code, estimator = model.n_shards, model.code, model.estimator
-    message = "batch long, shard long, payload binary"
+    message, record = "batch long, shard long, payload binary", _answer_type(model)
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _bounded(batches, _COUNTING_BYTES):
+        for rows in _bounded(batches, BATCH_BYTES):
             as_one = pa.ListArray.from_arrays([0, len(rows)], rows.to_struct_array())
-            yield pa.record_batch({"rows": as_one})
+            yield pa.record_batch({"rows": as_one, "size": [rows.nbytes]})
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, rows in zip(batch["batch"].to_pylist(), batch["rows"]):
-                keys = _Grams(rows.values.field("text"), estimator.order).keys
+                ngrams, _ = _hashed_ngrams(rows.values.field("text"), estimator.order)
+                keys = np.sort(np.concatenate(ngrams))
+                keys = keys[run_bounds(keys)[:-1]]
                 shards, bounds = _by_shard(keys, n_shards)
                 columns = [np.full(len(shards), number), shards, binaries(keys, bounds)]
                 yield pa.record_batch(columns, ["batch", "shard", "payload"])
+        release_memory()
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each shard comes ahead of the requests to it, which are answered as they stream by."""
@@ -315,19 +335,32 @@ def _score_by_exchange(texts: DataFrame, model: LanguageModel, schema: str) -> D
                 section = section or _section(stored, shard, shard + 1)
                 asked = rows.filter(rows["batch"].is_valid())
                 keys, key_bounds = raw_bytes(asked["payload"])
-                counts = _look_up(section, keys.view(np.uint64), n_shards, code).ravel()
-                columns = [asked["batch"], asked["shard"], binaries(counts, key_bounds // 4)]
+                found = _look_up(section, keys.view(np.uint64), n_shards, code)
+                payloads = binaries(np.rec.fromarrays(found, record), key_bounds // 8)
+                columns = [asked["batch"], asked["shard"], payloads]
                 yield pa.record_batch(columns, ["batch", "shard", "payload"])
+        release_memory()
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in each_group(batches, "batch"):
             rows = pa.RecordBatch.from_struct_array(group["rows"][0].values)
-            counts = raw_bytes(group["payload"][1:])[0].view(np.float64).reshape(-1, 2)
-            yield _scored(rows, _Grams(rows["text"], estimator.order), counts, estimator)
-
-    bundled = texts.mapInArrow(bundle, f"rows array<{texts.schema.simpleString()}>")
-    bundles = stage(bundled.withColumn("batch", F.monotonically_increasing_id()))
-    requests = bundles.mapInArrow(ask, message).unionByName(model.shards, allowMissingColumns=True)
-    answers = in_sorted_groups(requests, ["shard"], "batch").mapInArrow(answer, message)
+            found = raw_bytes(group["payload"][1:])[0].view(record)
+            counts = found["exact"], code.estimates()[found["level"]]
+            yield _scored(rows, _Grams(rows["text"], estimator.order), *counts, estimator)
+        release_memory()
+
+    bundled = texts.mapInArrow(bundle, f"rows array<{texts.schema.simpleString()}>, size long")
+    bundles = stage(bundled.withColumn("batch", F.monotonically_increasing_id()), LARGE_ROWS)
+    size = bundles.agg(F.sum("size")).first()[0] or 0
+    tasks = (size + model.n_bytes) // _TEXT_BYTES_PER_TASK
+
+    def answers_of(wave: int) -> DataFrame:
+        asking = bundles.where(F.pmod(F.xxhash64("batch"), _WAVES) == wave).mapInArrow(ask, message)
+        requests = asking.unionByName(model.shards, allowMissingColumns=True)
+        by_shard = in_sorted_groups(requests, ["shard"], "batch", min_tasks=tasks)
+        return _settled(by_shard.mapInArrow(answer, message))
+
+    answers = reduce(DataFrame.union, map(answers_of, range(_WAVES)))
     together = bundles.unionByName(answers, allowMissingColumns=True)
-    return in_sorted_groups(together, ["batch"], "shard").mapInArrow(finish, schema)
+    by_batch = in_sorted_groups(together, ["batch"], "shard", min_tasks=tasks)
+    return by_batch.mapInArrow(finish, schema)

@@ -11,9 +11,9 @@ from kerbwatch.models.regression import Fitted, Grouping, Regression
 from kerbwatch.operators.arrivals import ACTUAL, SCHEDULED
 from kerbwatch.operators.runs import RUN, SEEN_WITHIN, VISIT, planned_visits, visits
 from kerbwatch.rules import DEFAULT_RULES, Rules
-from kerbwatch.scale.joins import join_groups
+from kerbwatch.scale.colocation import Colocation, colocate
+from kerbwatch.scale.joins import as_lookup, join_groups
 from kerbwatch.scale.scratch import stage, stage_if_large
-from kerbwatch.scale.sequences import in_order
 
 STOPS_AHEAD = 5
 
@@ -37,11 +37,21 @@ DESIGN = Regression(
         "is_first_stop": "int(is_first_stop)",
     },
 )
+TRAINING_COLUMNS = (
+    "stop_id",
+    "target_stop_id",
+    "local_hour",
+    "scheduled_minutes",
+    "last_gain",
+    "is_first_stop",
+    "gain",
+)
 
 
 def forecast_examples(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each visit with what was known at its time, and the delay ``STOPS_AHEAD`` visits later."""
-    ordered = in_order(stage_if_large(_situations(scored)), RUN, ["stop_sequence"])
+    by_trip = colocate(scored, "trip_id")
+    ordered = by_trip.in_order(_situations(scored, by_trip), RUN, ["stop_sequence"])
     pairs = ordered.previous(STOPS_AHEAD, asked="known").rows.where("asked IS NOT NULL")
     return _examples(pairs, rules)
 
@@ -50,11 +60,26 @@ def served_examples(
     scored: DataFrame, stop_times: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The past :func:`open_questions` whose target was then observed, with the outcome."""
-    seen = stage(_situations(scored))
-    asked = seen.join(_horizons(stop_times), ["trip_id", "stop_sequence"]).selectExpr(
-        *RUN, "target AS stop_sequence", "known AS asked"
+    by_trip = colocate(scored, "trip_id", stop_times)
+    seen, horizons = _situations(scored, by_trip), _horizons(stop_times, by_trip)
+    # Each visit is listed at its own stop as an outcome, and at its target as a question.
+    listed = by_trip.join(seen, horizons, ["trip_id", "stop_sequence"], "left").selectExpr(
+        *RUN, "known", "stack(2, stop_sequence, false, target, true) AS (stop_sequence, asks)"
+    )
+    answered = (
+        by_trip.in_order(listed.where("stop_sequence IS NOT NULL"), VISIT, ["asks"])
+        .running_max("outcome", F.expr("IF(asks, NULL, known.now)"))
+        .rows.where("asks AND outcome IS NOT NULL")
+        .selectExpr(
+            *VISIT,
+            "known AS asked",
+            "outcome.stop_id",
+            f"outcome.time AS {ACTUAL}",
+            f"outcome.due AS {SCHEDULED}",
+            "outcome.delay AS delay_minutes",
+        )
     )
-    return _examples(asked.join(seen, list(VISIT)), rules)
+    return _examples(answered, rules)
 
 
 def open_questions(
@@ -64,15 +89,21 @@ def open_questions(
 
     The target is ``STOPS_AHEAD`` timed stops on in the timetable, or else the last one.
     """
+    is_recent = F.col(ACTUAL) >= instant(as_of) - SEEN_WITHIN
+    live = as_lookup(scored.where(is_recent).select("trip_id").distinct())
+    scored, stop_times = (
+        stage_if_large(rows.join(live, "trip_id", "left_semi")) for rows in (scored, stop_times)
+    )
+    by_trip = colocate(scored, "trip_id", stop_times)
     under_way = (
-        _situations(scored)
-        .where(F.col(ACTUAL) >= instant(as_of) - SEEN_WITHIN)
+        _situations(scored, by_trip)
+        .where(is_recent)
         .groupBy(*RUN)
         .agg(F.max("known").alias("asked"))
         .withColumn("stop_sequence", F.col("asked.now.stop_sequence"))
     )
     call = ["trip_id", "stop_sequence"]
-    aimed = join_groups(stage(under_way), _horizons(stop_times), call)
+    aimed = join_groups(stage(under_way), _horizons(stop_times, by_trip), call)
     calls = aimed.withColumn("stop_sequence", F.col("target")).join(stop_times, call)
     targets = planned_visits(calls, "asked", rules=rules)
     return targets.select("*", "asked.*").select(*_question(rules), SCHEDULED)
@@ -98,26 +129,27 @@ def predict_arrivals(fitted: Fitted, questions: DataFrame) -> DataFrame:
     )
 
 
-def _situations(scored: DataFrame) -> DataFrame:
+def _situations(scored: DataFrame, by_trip: Colocation) -> DataFrame:
     """Each visit with what was ``known`` then: itself, ``now``, and the one reported ``before``.
 
     That is the one before in time. An earlier stop that was reported later was not known yet.
     """
     fields = f"{ACTUAL} AS time, stop_sequence, stop_id, {SCHEDULED} AS due, delay_minutes AS delay"
+    visited = visits(scored, by_trip.dealt_in_order)
     return (
-        in_order(stage_if_large(visits(scored)), RUN, [ACTUAL, "stop_sequence"])
+        by_trip.in_order(visited, RUN, [ACTUAL, "stop_sequence"])
         .with_column("now", F.expr(f"struct({fields})"))
         .previous(before="now")
         .rows.select(*scored.columns, F.struct("now", "before").alias("known"))
     )
 
 
-def _horizons(stop_times: DataFrame) -> DataFrame:
+def _horizons(stop_times: DataFrame, by_trip: Colocation) -> DataFrame:
     """For each timed stop of a trip but the last, the stop sequence of its ``target``."""
     timed = stop_times.where(clock_seconds("arrival_time").isNotNull())
     calls = timed.selectExpr("trip_id", "stop_sequence", "-bigint(stop_sequence) AS backwards")
     return (
-        in_order(stage_if_large(calls.distinct()), ["trip_id"], ["backwards"])
+        by_trip.in_order(by_trip.dealt(calls).distinct(), ["trip_id"], ["backwards"])
         .previous(STOPS_AHEAD, ahead="stop_sequence")
         .running_max("last", F.col("stop_sequence"))
         .rows.where("stop_sequence < last")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.scale.concurrent import side_by_side
 from kerbwatch.scale.joins import join_groups
-from kerbwatch.scale.scratch import stage
+from kerbwatch.scale.scratch import COMPACT, stage, stage_if_large
 
 Fitted = Callable[[str], DataFrame]
 """Gives the tables of a fitted model by name, as the ``read`` of a stored table set does."""
@@ -111,10 +111,12 @@ class Regression:
         return rows
 
     def _weights(self, known: DataFrame) -> dict[str, float]:
-        vectors = known.select(
-            F.col(self.label).cast("double").alias("label"),
-            array_to_vector(F.array(*map(F.expr, self.features.values()))).alias("features"),
-        )
+        label = F.col(self.label).cast("double").alias("label")
+        terms = (F.expr(sql).alias(name) for name, sql in self.features.items())
+        # MLlib evaluates its input three times, and would repeat the joins behind it.
+        numbers = stage_if_large(known.select(label, *terms), COMPACT)
+        features = array_to_vector(F.array(*self.features)).alias("features")
+        vectors = numbers.select("label", features)
         # Leaving an example out moves its average a little against its own label. Scaling the
         # features would let the fit blow that up into a signal.
         estimator = LogisticRegression if self.is_logistic else LinearRegression

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import clock_seconds, local_date, minutes_between, scheduled_instant
 from kerbwatch.functions.columns import computed_once
 from kerbwatch.rules import DEFAULT_RULES, Rules
+from kerbwatch.scale.colocation import Colocation, colocate
 from kerbwatch.scale.joins import as_lookup, join_groups
 from kerbwatch.scale.percentiles import summarise
 from kerbwatch.scale.scratch import stage
@@ -21,6 +22,9 @@ SCHEDULED = "scheduled_arrival_timestamp"
 STOP_SERVICE = ("route_id", "stop_id", "service_date")
 ARRIVAL_ORDER = (ACTUAL, "trip_id", "stop_sequence")
 
+# The rows of a trip may be in any task.
+SCATTERED = Colocation("trip_id")
+
 
 def first_arrivals(tracked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """When each trip was first reported at each stop on each local date, and how often."""
@@ -62,27 +66,46 @@ def with_scheduled_time(calls: DataFrame, date: str, rules: Rules = DEFAULT_RULE
 
 
 def _pair_with_calls(
-    arrivals: DataFrame, stop_times: DataFrame, timetable_date: str, how: str, rules: Rules
+    arrivals: DataFrame,
+    stop_times: DataFrame,
+    timetable_date: str,
+    how: str,
+    rules: Rules,
+    by_trip: Colocation = SCATTERED,
 ) -> DataFrame:
     calls = stop_times.withColumn("is_scheduled", F.lit(True))
-    paired = arrivals.join(calls, ["trip_id", "stop_sequence"], how)
+    paired = by_trip.join(arrivals, calls, ["trip_id", "stop_sequence"], how)
     delay = minutes_between(SCHEDULED, ACTUAL)
     return with_scheduled_time(paired, timetable_date, rules).withColumn("delay_minutes", delay)
 
 
 def against_timetable(
-    arrivals: DataFrame, stop_times: DataFrame, rules: Rules = DEFAULT_RULES
+    arrivals: DataFrame,
+    stop_times: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    by_trip: Colocation = SCATTERED,
 ) -> DataFrame:
     """Each arrival with every timetable row for its trip and stop, and the delay against it."""
-    paired = _pair_with_calls(arrivals, stop_times, "service_date", "inner", rules)
+    paired = _pair_with_calls(arrivals, stop_times, "service_date", "inner", rules, by_trip)
     return paired.select(*ARRIVAL, ACTUAL, SCHEDULED, "stop_id", "delay_minutes")
 
 
 def score_arrivals(
-    arrivals: DataFrame, stop_times: DataFrame, rules: Rules = DEFAULT_RULES
+    arrivals: DataFrame,
+    stop_times: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    by_trip: Colocation = SCATTERED,
 ) -> DataFrame:
     """The rows of :func:`against_timetable` whose delay is believable."""
-    return against_timetable(arrivals, stop_times, rules).where(is_plausible(rules))
+    return against_timetable(arrivals, stop_times, rules, by_trip).where(is_plausible(rules))
+
+
+def score_first_arrivals(
+    tracked: DataFrame, stop_times: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Find the :func:`first_arrivals` and score them, in one shuffle of the pings."""
+    by_trip = colocate(tracked, "trip_id", stop_times)
+    return score_arrivals(first_arrivals(by_trip.dealt(tracked), rules), stop_times, rules, by_trip)
 
 
 def rejected_arrivals(
@@ -187,10 +210,25 @@ def daily_thresholds(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 def with_thresholds(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the ``threshold_minutes`` of each arrival's stop and day; null for an unknown stop."""
     stop_day = ["stop_id", "service_date"]
+    by_stop = colocate(scored, "stop_id")
+    if by_stop.tasks:
+        return _with_thresholds_in_place(by_stop.dealt(scored), rules)
     thresholds = daily_thresholds(scored, rules).select(*stop_day, "threshold_minutes")
     return join_groups(scored, as_lookup(thresholds), stop_day, "left")
 
 
+def _with_thresholds_in_place(scored: DataFrame, rules: Rules) -> DataFrame:
+    """The :func:`daily_thresholds` as windows, which share one shuffle if no stop is crowded."""
+    of_stop, of_day = Window.partitionBy("stop_id"), Window.partitionBy("stop_id", "service_date")
+    threshold = F.when(F.isnotnull("stop_id"), outlier_threshold(rules))
+    return (
+        scored.withColumn("quartiles", F.percentile("delay_minutes", [0.25, 0.75]).over(of_stop))
+        .withColumn("stop_delay_iqr", F.expr("quartiles[1] - quartiles[0]"))
+        .withColumn("p75_delay_minutes", F.percentile("delay_minutes", 0.75).over(of_day))
+        .select(*scored.columns, threshold.alias("threshold_minutes"))
+    )
+
+
 def anomalous_delays(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The arrivals whose delay is extreme for their stop and day."""
     return (

@@ -7,7 +7,7 @@ stop is interpolated between the positions on either side of it.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import seconds_between
@@ -16,10 +16,10 @@ from kerbwatch.operators.driving_order import in_driving_order
 from kerbwatch.operators.paths import TripPaths
 from kerbwatch.operators.traces import TRACE, placed_calls, trace_fixes, with_nearest_schedule
 from kerbwatch.rules import DEFAULT_RULES, Rules
+from kerbwatch.scale.colocation import Colocation, colocate
 from kerbwatch.scale.concurrent import side_by_side
 from kerbwatch.scale.joins import join_groups
-from kerbwatch.scale.scratch import stage, stage_if_large
-from kerbwatch.scale.sequences import in_order
+from kerbwatch.scale.scratch import stage
 
 # A vehicle has reached a stop when it is this close, which allows for receiver noise.
 _AT_STOP_M = 15.0
@@ -48,15 +48,20 @@ def matched_arrivals(
     """
     traffic = pings.select("trip_id").union(stop_times.select("trip_id"))
     candidates = partial(TripPaths(trips, shape_points, traffic).passes, radius_m=radius_m)
-    calls = stage_if_large(placed_calls(stop_times, stops))
-    calls = in_order(calls, ["trip_id"], ["stop_sequence"]).numbered("call_number").rows
-    calls = calls.withColumnsRenamed({"stop_lat": "lat", "stop_lon": "lon"})
+    on_trips = pings.where("trip_id != ''")
+    by_trip = colocate(on_trips, "trip_id", stop_times)
+    fixes = trace_fixes(on_trips, arrange=by_trip.dealt_in_order).drop("stop_sequence")
+    calls = (
+        by_trip.in_order(placed_calls(stop_times, stops, by_trip), ["trip_id"], ["stop_sequence"])
+        .numbered("call_number")
+        .rows.withColumnsRenamed({"stop_lat": "lat", "stop_lon": "lon"})
+    )
     moves, stops_along = side_by_side(
         pings.sparkSession,
-        lambda: _moves(candidates(trace_fixes(pings.where("trip_id != ''")))),
-        lambda: _stops_along(candidates(calls)),
+        lambda: _moves(candidates(fixes), by_trip),
+        lambda: _stops_along(candidates(calls), by_trip),
     )
-    passes = _passes(moves, stops_along)
+    passes = _passes(moves, stops_along, by_trip)
     return with_nearest_schedule(passes, "passed_at", rules).select(
         *TRACE,
         "service_date",
@@ -71,34 +76,54 @@ def matched_arrivals(
     )
 
 
-def _placed(candidates: DataFrame, keys: list[str], step: str, *carried: str) -> DataFrame:
+def _placed(
+    candidates: DataFrame, by_trip: Colocation, keys: list[str], step: str, *carried: str
+) -> DataFrame:
     """One ``along_m`` per point and shape, although a shape may pass a spot more than once."""
     fit = (1 / (1 + F.col("offset_m") / _HALF_FIT_M)).alias("fit")
     weighed = candidates.select(*keys, step, "along_m", fit, *carried)
-    return stage(in_driving_order(weighed, keys, step, "along_m"))
+    return in_driving_order(by_trip.dealt(weighed), keys, step, "along_m")
 
 
-def _stops_along(candidates: DataFrame) -> DataFrame:
+def _stops_along(candidates: DataFrame, by_trip: Colocation) -> DataFrame:
     """The calls of each trip whose places on its shape follow one another."""
     call = "stop_sequence", "stop_id", "arrival_seconds"
-    placed = _placed(candidates, _PATH, "call_number", *call)
-    ordered = in_order(placed, _PATH, ["call_number"]).running_max("reach_m", F.col("along_m"))
-    return ordered.rows.where("along_m = reach_m").drop("reach_m", "fit")
+    placed = _placed(candidates, by_trip, _PATH, "call_number", *call)
+    return (
+        by_trip.in_order(placed, _PATH, ["call_number"])
+        .running_max("reach_m", F.col("along_m"))
+        .rows.where("along_m = reach_m")
+        .drop("reach_m", "fit")
+    )
 
 
-def _moves(candidates: DataFrame) -> DataFrame:
-    """Each trace's advances from ``from_m`` to ``to_m``, on the listed shape that it fits best."""
-    placed = _placed(candidates, [*TRACE, "shape_id"], "fix_number", "fetch_time")
+def _on_best_shape(placed: DataFrame, by_trip: Colocation) -> DataFrame:
+    """Each trace's fixes on the listed shape that it fits best."""
+    best = F.expr("min_by(shape_id, struct(-fit, shape_id))")
+    if by_trip.tasks:
+        on_shape, of_trace = Window.partitionBy(*TRACE, "shape_id"), Window.partitionBy(*TRACE)
+        return (
+            placed.withColumn("fit", F.round(F.sum("fit").over(on_shape), 6))
+            .withColumn("best", best.over(of_trace))
+            .where("shape_id = best")
+            .drop("fit", "best")
+        )
+    placed = stage(placed)
     best_shapes = (
         placed.groupBy(*TRACE, "shape_id")
         .agg(F.round(F.sum("fit"), 6).alias("fit"))
         .groupBy(*TRACE)
-        .agg(F.expr("min_by(shape_id, struct(-fit, shape_id)) AS shape_id"))
+        .agg(best.alias("shape_id"))
     )
-    on_best = stage_if_large(join_groups(placed.drop("fit"), best_shapes, [*TRACE, "shape_id"]))
+    return join_groups(placed.drop("fit"), best_shapes, [*TRACE, "shape_id"])
+
+
+def _moves(candidates: DataFrame, by_trip: Colocation) -> DataFrame:
+    """Each trace's advances from ``from_m`` to ``to_m``, on the listed shape that it fits best."""
+    placed = _placed(candidates, by_trip, [*TRACE, "shape_id"], "fix_number", "fetch_time")
     # A trace's first fix has none before it, and counts only for the stop that it stands at.
     return (
-        in_order(on_best, TRACE, ["fix_number"])
+        by_trip.in_order(_on_best_shape(placed, by_trip), TRACE, ["fix_number"])
         .running_max("to_m", F.col("along_m"))
         .previous(from_m="to_m", left_at="fetch_time")
         .rows.withColumn("from_m", F.coalesce("from_m", F.col("to_m") - 3 * _AT_STOP_M))
@@ -107,7 +132,7 @@ def _moves(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _passes(moves: DataFrame, stops_along: DataFrame) -> DataFrame:
+def _passes(moves: DataFrame, stops_along: DataFrame, by_trip: Colocation) -> DataFrame:
     """Each stop that a trace reaches, with the time interpolated between the fixes around it."""
 
     def section(metres: Column) -> Column:
@@ -115,9 +140,10 @@ def _passes(moves: DataFrame, stops_along: DataFrame) -> DataFrame:
 
     start, end, reached = F.col("from_m"), F.col("to_m"), F.col("along_m") - _AT_STOP_M
     moves = moves.withColumn("section", F.explode(F.sequence(section(start), section(end))))
+    stops_along = stops_along.withColumn("section", section(reached))
     share = F.try_divide(reached - start, end - start)
     return (
-        join_groups(moves, stops_along.withColumn("section", section(reached)), [*_PATH, "section"])
+        by_trip.join(moves, stops_along, [*_PATH, "section"])
         .where((start < reached) & (reached <= end))
         .withColumn("passed_at", F.col("left_at") + F.expr("fetch_time - left_at") * share)
         .withColumn("bracket_seconds", seconds_between("left_at", "fetch_time"))

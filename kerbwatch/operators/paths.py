@@ -137,7 +137,7 @@ class TripPaths:
 
         share = F.pmod(F.xxhash64(*positions.columns), "shares")
         batches = (
-            join_groups(positions, self._stretches, ["trip_id"])
+            positions.join(self._stretches, "trip_id")
             .withColumns({"share": share, "reach": F.expr(reach_degrees)})
             .selectExpr("*", f"explode(filter(boxes, b -> {_TO_NEAREST} <= reach).stretch) stretch")
             .drop("boxes", "reach")

@@ -20,7 +20,7 @@ from kerbwatch.operators.arrivals import (
 from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.scale.percentiles import summarise
 from kerbwatch.scale.scratch import stage, stage_if_large
-from kerbwatch.scale.sequences import Sequences, in_order
+from kerbwatch.scale.sequences import Arrange, Sequences, in_order
 
 RUN = ("trip_id", "route_id", "service_date")
 VISIT = (*RUN, "stop_sequence")
@@ -29,19 +29,19 @@ VISIT = (*RUN, "stop_sequence")
 SEEN_WITHIN = timedelta(minutes=10)
 
 
-def along_runs(scored: DataFrame) -> Sequences:
+def along_runs(scored: DataFrame, arrange: Arrange = in_order) -> Sequences:
     """Each run's visits in stop order.
 
     Where the timetable lists a stop sequence twice, the earliest time and smallest stop count.
     """
     ranked = scored.withColumn("has_no_stop", F.isnull("stop_id"))
     order = ["stop_sequence", SCHEDULED, "has_no_stop", "stop_id"]
-    return in_order(ranked, RUN, order, copies_matter=False).first_of_each("stop_sequence")
+    return arrange(ranked, RUN, order, copies_matter=False).first_of_each("stop_sequence")
 
 
-def visits(scored: DataFrame) -> DataFrame:
+def visits(scored: DataFrame, arrange: Arrange = in_order) -> DataFrame:
     """Scored arrivals, one per run and stop sequence."""
-    return along_runs(scored).rows.select(*scored.columns)
+    return along_runs(scored, arrange).rows.select(*scored.columns)
 
 
 def timeline(scored: DataFrame) -> DataFrame:

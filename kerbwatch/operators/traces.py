@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from kerbwatch.functions.clock import elapsed_instant, local_date, minutes_between
 from kerbwatch.functions.columns import nulls_last
 from kerbwatch.functions.geo import has_position, is_on_earth
-from kerbwatch.operators.arrivals import SCHEDULED
+from kerbwatch.operators.arrivals import SCATTERED, SCHEDULED
 from kerbwatch.operators.pings import located
 from kerbwatch.operators.timetable import timed_calls
 from kerbwatch.rules import DEFAULT_RULES, Rules
-from kerbwatch.scale.sequences import in_order
+from kerbwatch.scale.colocation import Colocation
+from kerbwatch.scale.sequences import Arrange, in_order
 
 TRACE = ("vehicle_id", "trip_id", "trace_start")
 
@@ -20,7 +21,9 @@ TRACE = ("vehicle_id", "trip_id", "trace_start")
 _MAX_SILENCE_WITHOUT_TRIP = timedelta(minutes=10)
 
 
-def trace_fixes(pings: DataFrame, max_silence: timedelta = timedelta(hours=1)) -> DataFrame:
+def trace_fixes(
+    pings: DataFrame, max_silence: timedelta = timedelta(hours=1), arrange: Arrange = in_order
+) -> DataFrame:
     """The fresh positions of every trace: ``fetch_time``, ``lat``, ``lon``, ``stop_sequence``.
 
     A trace ends only at a silence, and its fixes have consecutive ``fix_number`` values. A position
@@ -38,7 +41,7 @@ def trace_fixes(pings: DataFrame, max_silence: timedelta = timedelta(hours=1)) -
     begins = F.isnull("last_time") | (F.col("fetch_time") > F.col("last_time") + silence)
     is_fresh = begins | F.expr("fetch_time > last_time AND (lat != last_lat OR lon != last_lon)")
     return (
-        in_order(fixes, journey, fix, copies_matter=False)
+        arrange(fixes, journey, fix, copies_matter=False)
         .previous(last_time="fetch_time", last_lat="lat", last_lon="lon")
         .running_sum("fix_number", is_fresh.cast("int"))
         .running_max("trace_start", F.when(begins, F.col("fetch_time")))
@@ -47,13 +50,14 @@ def trace_fixes(pings: DataFrame, max_silence: timedelta = timedelta(hours=1)) -
     )
 
 
-def placed_calls(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
+def placed_calls(
+    stop_times: DataFrame, stops: DataFrame, by_trip: Colocation = SCATTERED
+) -> DataFrame:
     """One call per trip and stop sequence, with its time, if any, and its stop's position."""
     placed = stops.where(has_position("stop_lat", "stop_lon") & is_on_earth("stop_lat", "stop_lon"))
     call = F.struct(*nulls_last("arrival_seconds"), "stop_id", "stop_lat", "stop_lon")
     return (
-        timed_calls(stop_times)
-        .join(placed, "stop_id")
+        by_trip.dealt(timed_calls(stop_times).join(placed, "stop_id"))
         .groupBy("trip_id", "stop_sequence")
         .agg(F.min(call).alias("call"))
         .select("trip_id", "stop_sequence", "call.*")

@@ -22,9 +22,10 @@ from kerbwatch.operators.service_delivery import runs_between
 from kerbwatch.operators.stop_zones import stops_within
 from kerbwatch.operators.traces import TRACE, placed_calls, trace_fixes, with_nearest_schedule
 from kerbwatch.rules import DEFAULT_RULES, Rules
+from kerbwatch.scale.colocation import colocate
 from kerbwatch.scale.concurrent import side_by_side
 from kerbwatch.scale.joins import as_lookup, join_groups
-from kerbwatch.scale.scratch import stage
+from kerbwatch.scale.scratch import COMPACT, stage
 
 # A vehicle on its reported trip is no farther than this from the stop it last reached.
 _FROM_REPORTED_STOP_M = 1000.0
@@ -35,6 +36,7 @@ _MIN_STOPS = 3
 _MIN_COVERAGE = 0.6
 _MIN_ORDER_CORRELATION = 0.8
 
+_NO_TRIP = "trip_id <=> ''"
 _SLOT = timedelta(hours=1)
 _SIGHTING = (*TRACE, "fix_number", "fetch_time", "stop_id", "distance_m")
 _MATCH = ("matched_trip_id", "matched_route_id", "service_date")
@@ -66,12 +68,9 @@ def match_doubtful_traces(
     rules: Rules = DEFAULT_RULES,
 ) -> Matching:
     """Match doubtful traces to the planned runs that no other vehicle accounts for, one to one."""
-    fixes, calls = side_by_side(
-        pings.sparkSession,
-        lambda: stage(trace_fixes(pings)),
-        lambda: stage(placed_calls(stop_times, stops)),
-    )
-    traces = stage(_judge_traces(fixes, calls, rules))
+    calls = stage(placed_calls(stop_times, stops, colocate(stop_times, "trip_id")), COMPACT)
+    fixes = stage(_checked_fixes(pings, calls, rules), COMPACT)
+    traces = stage(_judge_traces(fixes, calls))
     doubtful = traces.where("problem IS NOT NULL").drop("service_date")
 
     first, last = traces.agg(F.min("trace_start"), F.max("trace_end")).first()
@@ -80,14 +79,18 @@ def match_doubtful_traces(
     open_runs = runs_between(trips, calls, calendar_dates, *period, rules).join(
         traces.where("problem IS NULL"), ["trip_id", "service_date"], "left_anti"
     )
-    suspects = join_groups(fixes, doubtful.select(*TRACE), TRACE, "left_semi")
+    # Traces without a trip are all doubtful. The others are few, and cheap to look up.
+    mislabelled = as_lookup(doubtful.where("problem != 'no_trip'").select(*TRACE))
+    suspects = join_groups(fixes, mislabelled, TRACE, "left_semi").union(fixes.where(_NO_TRIP))
     sightings, open_calls = side_by_side(
         pings.sparkSession,
-        lambda: stage(stops_within(suspects, stops, _SIGHTING_M).select(*_SIGHTING)),
+        lambda: stage(stops_within(suspects, stops, _SIGHTING_M).select(*_SIGHTING), COMPACT),
         lambda: calls.join(as_lookup(open_runs.select(*RUN)), "trip_id"),
     )
-    possible = stage(_possible_calls(sightings, open_calls, rules))
-    matches = _assign(stage(_candidates(sightings, _explained(possible, usual_delay="0"))))
+    possible = stage(_possible_calls(sightings, open_calls, rules), COMPACT)
+    by_vehicle = colocate(possible, "vehicle_id")
+    explained = _explained(by_vehicle.dealt(possible), usual_delay="0")
+    matches = _assign(stage(_candidates(sightings, explained)))
     listed = doubtful.join(matches, list(TRACE), "left").select(
         "vehicle_id",
         F.col("trip_id").alias("reported_trip_id"),
@@ -115,11 +118,23 @@ def _closest_approaches(explained: DataFrame) -> DataFrame:
     )
 
 
-def _judge_traces(fixes: DataFrame, calls: DataFrame, rules: Rules) -> DataFrame:
-    """Per trace, its extent, its ``problem`` if any, and the date of the run that it reports."""
-    reported = fixes.join(calls, ["trip_id", "stop_sequence"], "left")
+def _checked_fixes(pings: DataFrame, calls: DataFrame, rules: Rules) -> DataFrame:
+    """All fixes, with whether each ``agrees`` with the call that it reports, and on which date."""
+    labelled = pings.where(f"NOT {_NO_TRIP}")
+    by_trip = colocate(labelled, "trip_id", calls)
+    fixes = trace_fixes(labelled, arrange=by_trip.dealt_in_order)
+    reported = by_trip.join(fixes, calls.drop("stop_id"), ["trip_id", "stop_sequence"], "left")
     is_there = great_circle_m("lat", "lon", "stop_lat", "stop_lon") <= _FROM_REPORTED_STOP_M
     agrees = is_there & (is_plausible(rules) | F.isnull("arrival_seconds"))
+    return (
+        with_nearest_schedule(reported, "fetch_time", rules)
+        .select(*fixes.columns, agrees.alias("agrees"), "service_date")
+        .unionByName(trace_fixes(pings.where(_NO_TRIP)), allowMissingColumns=True)
+    )
+
+
+def _judge_traces(fixes: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per trace, its extent, its ``problem`` if any, and the date of the run that it reports."""
     timetabled = calls.select("trip_id", F.lit(True).alias("is_timetabled")).distinct()
     problem = F.expr("""
         CASE WHEN trip_id = '' THEN 'no_trip'
@@ -127,13 +142,12 @@ def _judge_traces(fixes: DataFrame, calls: DataFrame, rules: Rules) -> DataFrame
              WHEN 2 * agreeing < sequenced THEN 'wrong_trip' END
     """)
     return (
-        with_nearest_schedule(reported, "fetch_time", rules)
-        .groupBy(*TRACE)
+        fixes.groupBy(*TRACE)
         .agg(
             F.max("fetch_time").alias("trace_end"),
             F.count("*").alias("fix_count"),
             F.count("stop_sequence").alias("sequenced"),
-            F.count_if(agrees).alias("agreeing"),
+            F.count_if("agrees").alias("agreeing"),
             F.min("service_date").alias("service_date"),
         )
         .join(timetabled, "trip_id", "left")

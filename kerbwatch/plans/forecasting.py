@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame
 from kerbwatch.models import bottleneck_risk, delay_forecast
 from kerbwatch.models.regression import Fitted
 from kerbwatch.plans.views import Views
-from kerbwatch.scale.scratch import scratch_scope, stage
+from kerbwatch.scale.scratch import COMPACT, scratch_scope, stage
 from kerbwatch.sources.warehouse import Warehouse
 
 
 def delay_examples(views: Views) -> DataFrame:
     """The staged examples for the delay forecast."""
-    return stage(delay_forecast.forecast_examples(views.scored_arrivals, views.rules))
+    return stage(delay_forecast.forecast_examples(views.scored_arrivals, views.rules), COMPACT)
 
 
 def train_delay_forecast(warehouse: Warehouse, examples: DataFrame) -> Fitted:
@@ -24,11 +24,12 @@ def train_delay_forecast(warehouse: Warehouse, examples: DataFrame) -> Fitted:
 
 def train_live_delay_forecast(warehouse: Warehouse, views: Views) -> None:
     """Fit the stored delay model on the very horizon that :func:`live_delay_forecast` serves."""
+    # The arrivals outlast the training, so that a forecast from the same views can use them.
+    scored, stop_times = views.scored_arrivals, views.network("stop_times")
     with scratch_scope(warehouse.spark):
-        examples = delay_forecast.served_examples(
-            views.copy().scored_arrivals, views.network("stop_times"), views.rules
-        )
-        train_delay_forecast(warehouse, stage(examples))
+        examples = delay_forecast.served_examples(scored, stop_times, views.rules)
+        needed = examples.select(*delay_forecast.TRAINING_COLUMNS)
+        train_delay_forecast(warehouse, stage(needed, COMPACT))
 
 
 def train_bottleneck_risk(warehouse: Warehouse, views: Views) -> Fitted:
@@ -42,7 +43,8 @@ def train_bottleneck_risk(warehouse: Warehouse, views: Views) -> Fitted:
 
 def train_models(warehouse: Warehouse, views: Views) -> None:
     """Fit and store both models on everything that ``views`` holds."""
-    train_live_delay_forecast(warehouse, views)
+    with scratch_scope(warehouse.spark):
+        train_live_delay_forecast(warehouse, views.copy())
     train_bottleneck_risk(warehouse, views)
 
 

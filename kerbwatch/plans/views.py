@@ -13,7 +13,7 @@ from kerbwatch.operators import arrivals, congestion, health, pings, punctuality
 from kerbwatch.operators.shapes import shape_lines
 from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.scale.concurrent import side_by_side
-from kerbwatch.scale.scratch import stage, stage_if_large
+from kerbwatch.scale.scratch import COMPACT, stage, stage_if_large
 from kerbwatch.sources.inputs import DataFolder
 
 Network = Callable[[str], DataFrame]
@@ -92,7 +92,7 @@ class Views:
     @cached_property
     def scored_arrivals(self) -> DataFrame:
         stop_times = self.network("stop_times")
-        return stage(arrivals.score_arrivals(self.first_arrivals, stop_times, self.rules))
+        return stage(arrivals.score_first_arrivals(self.tracked, stop_times, self.rules), COMPACT)
 
     def prepared(self) -> Self:
         """Build both staged views at the same time, for results that need the two."""
@@ -119,15 +119,15 @@ class MartViews(Views):
     @cached_property
     def flagged_pings(self) -> DataFrame:
         """Just the columns that results need. The log is read and joined to its trips only once."""
-        needed = ("shape_id", "ping_timestamp", "vehicle_id", "vehicle_speed_mps")
-        narrow = stage_if_large(self.directed_pings.select(*congestion.SEGMENT, *needed))
-        return congestion.flag_pings(narrow, self._baselines_of(narrow), self.rules)
+        return self._flagged("shape_id", "vehicle_id")
 
     def congestion_analysis(self) -> DataFrame:
         return congestion.analysis_view(self.scored_pings, self.network("routes"))
 
     def otp_hourly(self) -> DataFrame:
-        return self._hourly_table(self.prepared().flagged_pings)
+        spark = self.log.sparkSession
+        flagged, _ = side_by_side(spark, self._flagged, lambda: self.scored_arrivals)
+        return self._hourly_table(flagged)
 
     def corridor_performance(self) -> DataFrame:
         return self._corridor_table(self.flagged_pings)
@@ -152,6 +152,11 @@ class MartViews(Views):
         named = congestion.with_route_names(self.flagged_pings, self.network("routes"))
         return {"congestion_analysis": named}
 
+    def _flagged(self, *carried: str) -> DataFrame:
+        needed = (*congestion.SEGMENT, "ping_timestamp", "vehicle_speed_mps", *carried)
+        narrow = stage_if_large(self.directed_pings.select(*needed), COMPACT)
+        return congestion.flag_pings(narrow, self._baselines_of(narrow), self.rules)
+
     def _baselines_of(self, directed: DataFrame) -> DataFrame:
         baselines = congestion.segment_baselines(directed)
         return stage(congestion.for_repeated_routes(baselines, self.network("routes")))

@@ -6,7 +6,7 @@ the planner the true size before it decides on a broadcast.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
@@ -17,6 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbwatch.filesystem import TemporaryFolder
 from kerbwatch.scale.sizes import is_small
 
+# For the bulkiest results, where disk matters more than the time to compress.
+COMPACT = {"compression": "zstd"}
+# For rows of megabytes, of which Parquet would otherwise write and read hundreds at a time.
+LARGE_ROWS = COMPACT | {
+    "parquet.block.size": str(2 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
+
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -37,21 +46,22 @@ def _session_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, shared_folder(spark))
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, layout: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``frame`` now and return a frame that reads the written result.
 
     The files last until the enclosing :func:`scratch_scope` ends, or else until Spark exits.
+    ``layout`` holds options for the Parquet writer, such as :data:`COMPACT`.
     """
     spark = frame.sparkSession
     path = f"{(_scope.get() or _session_folder(spark)).path}/{uuid4().hex}"
     # Building dictionaries would double the cost of writing these short-lived files.
-    frame.write.option("parquet.enable.dictionary", False).parquet(path)
+    frame.write.option("parquet.enable.dictionary", False).options(**(layout or {})).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def stage_if_large(frame: DataFrame) -> DataFrame:
+def stage_if_large(frame: DataFrame, layout: Mapping[str, str] | None = None) -> DataFrame:
     """Stage a frame that is read several times, unless computing it again costs less."""
-    return frame if is_small(frame) else stage(frame)
+    return frame if is_small(frame) else stage(frame, layout)
 
 
 @contextmanager

@@ -25,6 +25,8 @@ _SLICES_PER_CORE = 4
 
 Aggregate = Callable[[Column], Column]
 Combine = Callable[[Column, Column], Column]
+Arrange = Callable[..., "Sequences"]
+""":func:`in_order`, or a function that takes its place."""
 
 
 def in_order(

@@ -1,6 +1,9 @@
 """Spark session settings. They affect speed only: results are the same in any session."""
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +32,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+_users: Counter[tuple[SparkSession, str]] = Counter()
+_users_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,3 +49,23 @@ def build_session(
         if name not in chosen:
             spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def preferring(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Apply a setting that the session leaves open, for as long as any thread is in the block."""
+    key = spark, name
+    with _users_lock:
+        applies = key in _users or spark.conf.get(name, None) is None
+        if applies:
+            spark.conf.set(name, value)
+            _users[key] += 1
+    try:
+        yield
+    finally:
+        if applies:
+            with _users_lock:
+                _users[key] -= 1
+                if not _users[key]:
+                    del _users[key]
+                    spark.conf.unset(name)

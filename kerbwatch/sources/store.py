@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from uuid import uuid4
@@ -23,12 +24,17 @@ from kerbwatch.scale.concurrent import side_by_side
 from kerbwatch.scale.joins import join_groups
 from kerbwatch.scale.scratch import stage
 from kerbwatch.scale.sizes import is_small
+from kerbwatch.session import preferring
 
 logger = logging.getLogger(__name__)
 
 _ROWS = "rows"
 # Keeps the listing for the newest commit short after years of a commit every minute.
 _COMMITS_PER_FOLDER = 1000
+# With a file open per partition, a task buffers row groups instead of sorting all its rows. Spark
+# sorts only what is left once a task has met this many partitions.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "32"
+_ROW_GROUP_BYTES = 8 << 20
 
 Progress = tuple[str, int]
 """A writer's name and how far it has come, such as a stream and its batch number."""
@@ -185,7 +191,8 @@ class PartitionedTable(Store):
     ) -> None:
         """Empty ``partitions`` and add ``rows`` in one step, unless ``progress`` was applied.
 
-        ``is_ordered`` says that the rows come roughly in partition order, which saves a shuffle.
+        ``is_ordered`` says that the rows come roughly in partition order, which saves a shuffle
+        and a sort.
         """
         if self.has_applied(progress):
             return
@@ -193,8 +200,12 @@ class PartitionedTable(Store):
         laid_out = rows.withColumn("part", self._partitioning)
         if not is_ordered or is_small(rows):
             # Rebalancing gives files of even size and spreads a large partition over many tasks.
-            laid_out = laid_out.hint("rebalance", "part")
-        laid_out.write.partitionBy("part").parquet(f"{self.path}/data/{write}")
+            writer, settings = laid_out.hint("rebalance", "part").write, nullcontext()
+        else:
+            writer = laid_out.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            settings = preferring(rows.sparkSession, *_OPEN_FILES)
+        with settings:
+            writer.partitionBy("part").parquet(f"{self.path}/data/{write}")
         parts = {name: kept for name, kept in self.commit.parts.items() if name not in partitions}
         written = self._written(write)
         self._own.record(Location(self.spark, f"{self.path}/data/{write}"), written)

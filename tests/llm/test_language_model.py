@@ -2,12 +2,15 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from kerbwatch.llm import language_model
 from kerbwatch.llm.bloom import LogFrequencyCode
+from kerbwatch.scale.scratch import LARGE_ROWS, stage
 from tests.llm.brute_force import words
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, prose, with_columns
 
@@ -66,6 +69,20 @@ def test_the_default_filter_is_close_and_the_same_without_a_broadcast(spark, cra
     assert scores(cramped_spark) == found
 
 
+def test_workers_get_no_copy_of_a_model_of_tens_of_megabytes(spark, monkeypatch):
+    model, docs = language_model.train(documents(spark, TRAINING)), documents(spark, SCORED)
+    expected = in_id_order(language_model.score(docs, model))
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda _: pytest.fail("copied"))
+    assert in_id_order(language_model.score(docs, replace(model, n_bytes=50 << 20))) == expected
+
+
+def test_rows_of_megabytes_are_staged_a_few_at_a_time(spark):
+    noise = "array_join(transform(sequence(1, 30000), n -> sha2(concat(id, ' ', n), 256)), '')"
+    (file,) = stage(spark.range(0, 12, 1, 1).selectExpr(f"{noise} text"), LARGE_ROWS).inputFiles()
+    stored = pq.read_metadata(file.removeprefix("file://"))
+    assert max(stored.row_group(n).num_rows for n in range(stored.num_row_groups)) <= 3
+
+
 def test_the_filter_never_underestimates_a_level_and_seldom_invents_a_key():
     dice, code = np.random.default_rng(1), LogFrequencyCode()
     keys, counts = dice.integers(2**63, size=40_000).astype(np.uint64), dice.zipf(1.6, 20_000)
