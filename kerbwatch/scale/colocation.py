@@ -8,13 +8,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.scale.crowding import crowded_groups
 from kerbwatch.scale.scratch import stage_if_large
 from kerbwatch.scale.sequences import Sequences, in_order
-from kerbwatch.scale.sizes import group_limit, is_small
+from kerbwatch.scale.sizes import DEFAULT_GROUP_LIMIT, group_limit, is_small
 
 # Joining in place compares a row with each row that its key has in the other table.
 _MAX_COMPARED_ROWS = 1000
@@ -75,8 +75,12 @@ def colocate(rows: DataFrame, key: str, table: DataFrame | None = None) -> Coloc
         if (most or 0) > _MAX_COMPARED_ROWS:
             return Colocation(key)
         size += total or 0
-    # A task holds several sorts at once, so it gets fewer rows than adaptive execution would give.
-    spark = rows.sparkSession
+    return Colocation(key, _task_count(rows.sparkSession, size))
+
+
+def _task_count(spark: SparkSession, rows: int) -> int:
+    """More tasks for more rows. Each holds several sorts at once, and would otherwise spill."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    needed = min(math.ceil(size / group_limit(spark)), configured)
-    return Colocation(key, max(needed, spark.sparkContext.defaultParallelism))
+    most = max(configured, math.ceil(rows / DEFAULT_GROUP_LIMIT))
+    needed = min(math.ceil(rows / group_limit(spark)), most)
+    return max(needed, spark.sparkContext.defaultParallelism)
