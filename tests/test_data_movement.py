@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from kerbwatch.models import delay_forecast
 from kerbwatch.plans.views import Views
+from kerbwatch.reports import vehicles
 from kerbwatch.scale.colocation import colocate
 from kerbwatch.scale.sizes import DEFAULT_GROUP_LIMIT, GROUP_LIMIT_SETTING
 from tests.support.compare import assert_same_rows
@@ -45,3 +46,23 @@ def test_served_examples_take_one_shuffle_of_each_table(views):
     )
     assert shuffles(found) == ["trip_id"] * 2
     assert_same_rows(found.toArrow(), expected.toArrow())
+
+
+@pytest.fixture
+def written_shuffles(monkeypatch) -> list[str]:
+    """The keys of the shuffles behind everything that is written."""
+    keys, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        keys.extend(shuffles(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return keys
+
+
+def test_fixes_meet_their_calls_without_another_shuffle(large, small_sample, written_shuffles):
+    assert vehicles.unknown_trip_matching(large, small_sample).count() > 0
+    assert "trip_id" in written_shuffles
+    # The timetable's own grouping is the only shuffle by call.
+    assert written_shuffles.count("trip_id, stop_sequence") == 1
