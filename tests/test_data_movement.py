@@ -66,3 +66,11 @@ def test_fixes_meet_their_calls_without_another_shuffle(large, small_sample, wri
     assert "trip_id" in written_shuffles
     # The timetable's own grouping is the only shuffle by call.
     assert written_shuffles.count("trip_id, stop_sequence") == 1
+
+
+def test_arrivals_are_recovered_from_fixes_that_stay_with_their_trip(
+    large, spark, small_sample, written_shuffles
+):
+    found = vehicles.recovered_arrivals(large, small_sample)
+    assert written_shuffles.count("trip_id, stop_sequence") == 1
+    assert_same_rows(found.toArrow(), vehicles.recovered_arrivals(spark, small_sample).toArrow())
