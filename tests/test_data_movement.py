@@ -74,3 +74,9 @@ def test_arrivals_are_recovered_from_fixes_that_stay_with_their_trip(
     found = vehicles.recovered_arrivals(large, small_sample)
     assert written_shuffles.count("trip_id, stop_sequence") == 1
     assert_same_rows(found.toArrow(), vehicles.recovered_arrivals(spark, small_sample).toArrow())
+
+
+def test_forecast_examples_take_one_shuffle(views):
+    found, expected = (delay_forecast.forecast_examples(view.scored_arrivals) for view in views)
+    assert shuffles(found) == ["trip_id"]
+    assert_same_rows(found.toArrow(), expected.toArrow())
