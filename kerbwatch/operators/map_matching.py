@@ -82,7 +82,8 @@ def _placed(
     """One ``along_m`` per point and shape, although a shape may pass a spot more than once."""
     fit = (1 / (1 + F.col("offset_m") / _HALF_FIT_M)).alias("fit")
     weighed = candidates.select(*keys, step, "along_m", fit, *carried)
-    return in_driving_order(by_trip.dealt(weighed), keys, step, "along_m")
+    # Spark forgets a partitioning at a Python step, and each later step would shuffle for itself.
+    return by_trip.dealt(in_driving_order(by_trip.dealt(weighed), keys, step, "along_m"))
 
 
 def _stops_along(candidates: DataFrame, by_trip: Colocation) -> DataFrame:

@@ -80,3 +80,9 @@ def test_forecast_examples_take_one_shuffle(views):
     found, expected = (delay_forecast.forecast_examples(view.scored_arrivals) for view in views)
     assert shuffles(found) == ["trip_id"]
     assert_same_rows(found.toArrow(), expected.toArrow())
+
+
+def test_placed_fixes_stay_with_their_trip(large, spark, small_sample):
+    found, expected = (vehicles.map_matched_arrivals(s, small_sample) for s in (large, spark))
+    assert {keys for keys in shuffles(found) if "trip_id" in keys} == {"trip_id"}
+    assert_same_rows(found.toArrow(), expected.toArrow())
