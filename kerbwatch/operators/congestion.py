@@ -13,7 +13,7 @@ from kerbwatch.scale.joins import join_groups
 from kerbwatch.scale.percentiles import summarise
 from kerbwatch.scale.scratch import stage, stage_if_large
 from kerbwatch.scale.sequences import in_order
-from kerbwatch.scale.sizes import is_small
+from kerbwatch.scale.sizes import fits_broadcast, is_small
 
 SEGMENT = ("route_id", "direction_id", "current_stop_sequence")
 CORRIDOR = ("route_id", "route_short_name", "route_long_name", "shape_id", "direction_id")
@@ -100,7 +100,7 @@ def flag_pings(
     Where the baselines are too large to broadcast, this shuffles just the crawling pings, once.
     """
     columns = [*directed.columns, "is_congestion_bottleneck"]
-    if is_small(baselines):
+    if is_small(directed) or fits_broadcast(baselines):
         return score_pings(directed, baselines, rules).select(*columns)
     crawling = score_pings(directed.where(is_crawling(rules)), baselines, rules)
     flowing = directed.where(~is_crawling(rules)).withColumn(columns[-1], F.lit(False))

@@ -15,9 +15,18 @@ def group_limit(spark: SparkSession) -> int:
 
 def is_small(frame: DataFrame) -> bool:
     """Whether all the files behind ``frame`` together are work for one task. This runs no job."""
+    return _stored_bytes(frame) <= group_limit(frame.sparkSession) * _STORED_BYTES_PER_ROW
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the files behind ``frame`` are within the session's threshold for a broadcast."""
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return _stored_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+
+
+def _stored_bytes(frame: DataFrame) -> int:
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    stored = sum(sources.apply(i).computeStats().sizeInBytes() for i in range(sources.size()))
-    return stored <= group_limit(frame.sparkSession) * _STORED_BYTES_PER_ROW
+    return sum(sources.apply(i).computeStats().sizeInBytes() for i in range(sources.size()))
 
 
 def on_all_cores(frame: DataFrame, *keys: str) -> DataFrame:

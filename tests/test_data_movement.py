@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from kerbwatch.models import delay_forecast
+from kerbwatch.operators import congestion
 from kerbwatch.plans.views import Views
 from kerbwatch.reports import vehicles
 from kerbwatch.scale.colocation import colocate
@@ -86,3 +87,9 @@ def test_placed_fixes_stay_with_their_trip(large, spark, small_sample):
     found, expected = (vehicles.map_matched_arrivals(s, small_sample) for s in (large, spark))
     assert {keys for keys in shuffles(found) if "trip_id" in keys} == {"trip_id"}
     assert_same_rows(found.toArrow(), expected.toArrow())
+
+
+def test_flowing_pings_are_not_shuffled_to_baselines_that_miss_a_broadcast(views):
+    found, expected = (congestion.flag_pings(view.directed_pings, view.baselines) for view in views)
+    assert not any("current_stop_sequence" in keys for keys in shuffles(found))
+    assert_same_rows(found.toArrow(), expected.toArrow())
