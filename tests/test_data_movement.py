@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from kerbwatch.models import delay_forecast
-from kerbwatch.operators import congestion
+from kerbwatch.operators import arrivals, congestion
 from kerbwatch.plans.views import Views
 from kerbwatch.reports import vehicles
 from kerbwatch.scale.colocation import colocate
@@ -93,3 +93,9 @@ def test_flowing_pings_are_not_shuffled_to_baselines_that_miss_a_broadcast(views
     found, expected = (congestion.flag_pings(view.directed_pings, view.baselines) for view in views)
     assert not any("current_stop_sequence" in keys for keys in shuffles(found))
     assert_same_rows(found.toArrow(), expected.toArrow())
+
+
+def test_daily_thresholds_take_one_shuffle_of_the_arrivals(views):
+    found, expected = (arrivals.with_thresholds(view.scored_arrivals) for view in views)
+    assert shuffles(found) == ["stop_id"]
+    assert_same_rows(found.toArrow(), expected.toArrow())
