@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
-from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from uuid import uuid4
@@ -35,6 +34,8 @@ _COMMITS_PER_FOLDER = 1000
 # sorts only what is left once a task has met this many partitions.
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "32"
 _ROW_GROUP_BYTES = 8 << 20
+# Rows take over ten times their stored size in that sort, so a task reads less than is usual.
+_READ_PER_TASK = "spark.sql.files.maxPartitionBytes", "32m"
 
 Progress = tuple[str, int]
 """A writer's name and how far it has come, such as a stream and its batch number."""
@@ -197,18 +198,17 @@ class PartitionedTable(Store):
         if self.has_applied(progress):
             return
         write = uuid4().hex
-        laid_out = rows.withColumn("part", self._partitioning)
+        laid_out, path = rows.withColumn("part", self._partitioning), f"{self.path}/data/{write}"
         if not is_ordered or is_small(rows):
             # Rebalancing gives files of even size and spreads a large partition over many tasks.
-            writer, settings = laid_out.hint("rebalance", "part").write, nullcontext()
+            laid_out.hint("rebalance", "part").write.partitionBy("part").parquet(path)
         else:
-            writer = laid_out.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-            settings = preferring(rows.sparkSession, *_OPEN_FILES)
-        with settings:
-            writer.partitionBy("part").parquet(f"{self.path}/data/{write}")
+            spark, writer = rows.sparkSession, laid_out.write.partitionBy("part")
+            with preferring(spark, *_OPEN_FILES), preferring(spark, *_READ_PER_TASK):
+                writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
         parts = {name: kept for name, kept in self.commit.parts.items() if name not in partitions}
         written = self._written(write)
-        self._own.record(Location(self.spark, f"{self.path}/data/{write}"), written)
+        self._own.record(Location(self.spark, path), written)
         for folder in written:
             name = folder.removeprefix("part=")
             parts[name] = [*parts.get(name, []), f"{write}/{folder}"]

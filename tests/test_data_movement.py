@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from kerbwatch.models import delay_forecast
 from kerbwatch.operators import arrivals, congestion
 from kerbwatch.plans.views import Views
-from kerbwatch.reports import vehicles
+from kerbwatch.reports import ingestion, vehicles
 from kerbwatch.scale.colocation import colocate
 from kerbwatch.scale.sizes import DEFAULT_GROUP_LIMIT, GROUP_LIMIT_SETTING
 from tests.support.compare import assert_same_rows
@@ -99,3 +99,25 @@ def test_daily_thresholds_take_one_shuffle_of_the_arrivals(views):
     found, expected = (arrivals.with_thresholds(view.scored_arrivals) for view in views)
     assert shuffles(found) == ["stop_id"]
     assert_same_rows(found.toArrow(), expected.toArrow())
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        ingestion.archive_backfill,
+    ],
+)
+def test_a_large_log_is_stored_by_small_tasks_with_open_files(
+    large, small_sample, monkeypatch, report
+):
+    names = "spark.sql.maxConcurrentOutputFileWriters", "spark.sql.files.maxPartitionBytes"
+    writes, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        writes.append((shuffles(writer._df), *map(large.conf.get, names)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    assert report(large, small_sample).count() > 0
+    assert writes[0] == ([], "32", "32m")
+    assert [large.conf.get(name, None) for name in names] == [None, None]
