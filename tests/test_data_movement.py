@@ -107,6 +107,7 @@ def test_daily_thresholds_take_one_shuffle_of_the_arrivals(views):
         ingestion.archive_backfill,
         ingestion.ping_log_upkeep,
         ingestion.realtime_ingest,
+        ingestion.retention_purge,
     ],
 )
 def test_a_large_log_is_stored_by_small_tasks_with_open_files(
