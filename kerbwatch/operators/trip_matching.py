@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import (
@@ -26,6 +26,7 @@ from kerbwatch.scale.colocation import colocate
 from kerbwatch.scale.concurrent import side_by_side
 from kerbwatch.scale.joins import as_lookup, join_groups
 from kerbwatch.scale.scratch import COMPACT, stage
+from kerbwatch.scale.tiles import TILE, in_tiles, joining_in_place
 
 # A vehicle on its reported trip is no farther than this from the stop it last reached.
 _FROM_REPORTED_STOP_M = 1000.0
@@ -82,15 +83,16 @@ def match_doubtful_traces(
     # Traces without a trip are all doubtful. The others are few, and cheap to look up.
     mislabelled = as_lookup(doubtful.where("problem != 'no_trip'").select(*TRACE))
     suspects = join_groups(fixes, mislabelled, TRACE, "left_semi").union(fixes.where(_NO_TRIP))
-    sightings, open_calls = side_by_side(
+    sightings, due = side_by_side(
         pings.sparkSession,
         lambda: stage(stops_within(suspects, stops, _SIGHTING_M).select(*_SIGHTING), COMPACT),
-        lambda: calls.join(as_lookup(open_runs.select(*RUN)), "trip_id"),
+        lambda: stage(_due_calls(calls, open_runs, rules), COMPACT),
     )
-    possible = stage(_possible_calls(sightings, open_calls, rules), COMPACT)
-    by_vehicle = colocate(possible, "vehicle_id")
-    explained = _explained(by_vehicle.dealt(possible), usual_delay="0")
-    matches = _assign(stage(_candidates(sightings, explained)))
+    sightings = sightings.withColumn("slot", slot_number("fetch_time", _SLOT))
+    possible = _possible_calls(sightings, due, rules)
+    with joining_in_place(pings.sparkSession):
+        candidates = stage(_candidates(possible), COMPACT)
+    matches = _assign(candidates)
     listed = doubtful.join(matches, list(TRACE), "left").select(
         "vehicle_id",
         F.col("trip_id").alias("reported_trip_id"),
@@ -101,8 +103,10 @@ def match_doubtful_traces(
         *_MATCH,
         *_EVIDENCE,
     )
-    of_matches = join_groups(possible, matches, [*TRACE, *_MATCH])
-    return Matching(listed, _closest_approaches(_explained(of_matches, "mean_delay_minutes")))
+    matched = join_groups(sightings, matches, TRACE)
+    of_matches = join_groups(matched, _in_slots(due, rules), [*_MATCH, "stop_id", "slot"])
+    possible = _plausible(of_matches, rules, "mean_delay_minutes")
+    return Matching(listed, _closest_approaches(_explained(possible, "mean_delay_minutes")))
 
 
 def _closest_approaches(explained: DataFrame) -> DataFrame:
@@ -155,24 +159,48 @@ def _judge_traces(fixes: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-def _possible_calls(sightings: DataFrame, open_calls: DataFrame, rules: Rules) -> DataFrame:
-    """Each sighting with the calls at its own stop and around its own time."""
-    slots = (slot_number(F.col(SCHEDULED) + delay, _SLOT) for delay in rules.plausible_delays)
-    due = (
-        open_calls.withColumnsRenamed({"trip_id": _MATCH[0], "route_id": _MATCH[1]})
+def _due_calls(calls: DataFrame, runs: DataFrame, rules: Rules) -> DataFrame:
+    """The calls of the runs. Those of one route that set out in one slot form a ``block``."""
+    block = F.xxhash64("route_id", slot_number("starts_at", _SLOT)).alias("block")
+    return (
+        calls.join(as_lookup(runs.select(*RUN, block)), "trip_id")
+        .withColumnsRenamed({"trip_id": _MATCH[0], "route_id": _MATCH[1]})
         .withColumn(SCHEDULED, elapsed_instant("service_date", "arrival_seconds", rules.zone))
-        .withColumn("slot", F.explode(F.sequence(*slots)))
+        .select("block", *_MATCH, "stop_id", "stop_sequence", SCHEDULED)
     )
+
+
+def _in_slots(due: DataFrame, rules: Rules) -> DataFrame:
+    """Each call once for every ``slot`` in which a vehicle could plausibly make it."""
+    slots = (slot_number(F.col(SCHEDULED) + delay, _SLOT) for delay in rules.plausible_delays)
+    return due.withColumn("slot", F.explode(F.sequence(*slots)))
+
+
+def _possible_calls(sightings: DataFrame, due: DataFrame, rules: Rules) -> DataFrame:
+    """Each sighting with the calls at its own stop and around its own time.
+
+    On a busy route these grow with its vehicles times its runs, so they are neither stored nor
+    shuffled. Those of one trace and run lie in one tile, with the trace's count of ``sightings``.
+    """
+    spot = ["stop_id", "slot"]
+    totals = sightings.groupBy(*TRACE).agg(F.count_distinct("fetch_time").alias("sightings"))
+    served = _in_slots(due, rules).groupBy(*spot, "block").agg(F.count("*").alias("pairs"))
+    in_blocks = stage(sightings.join(served, spot).join(totals, list(TRACE)), COMPACT)
+    seen, called = in_tiles(in_blocks, TRACE, due, _MATCH)
+    pairs = seen.join(_in_slots(called, rules).hint("merge"), [*TILE, *spot])
+    return _plausible(pairs, rules, *TILE, "sightings")
+
+
+def _plausible(pairs: DataFrame, rules: Rules, *carried: str) -> DataFrame:
+    """The pairs of a sighting and a call whose ``delay_minutes`` is believable."""
     return (
-        sightings.withColumn("slot", slot_number("fetch_time", _SLOT))
-        .join(due, ["stop_id", "slot"])
-        .withColumn("delay_minutes", minutes_between(SCHEDULED, "fetch_time"))
+        pairs.withColumn("delay_minutes", minutes_between(SCHEDULED, "fetch_time"))
         .where(is_plausible(rules))
-        .select(*_SIGHTING, *_MATCH, "stop_sequence", SCHEDULED, "delay_minutes")
+        .select(*_SIGHTING, *_MATCH, "stop_sequence", SCHEDULED, "delay_minutes", *carried)
     )
 
 
-def _explained(possible: DataFrame, usual_delay: str) -> DataFrame:
+def _explained(possible: DataFrame, usual_delay: str, *more_keys: str) -> DataFrame:
     """Per trace and run, the calls that the trace saw in driving order.
 
     The order tells a stop from its twin across the street. Distance, and nearness to the usual
@@ -180,12 +208,21 @@ def _explained(possible: DataFrame, usual_delay: str) -> DataFrame:
     """
     fit = F.expr(f"1 / (1 + distance_m / 1000 + abs(delay_minutes - {usual_delay}) / 1000)")
     weighed = possible.withColumn("fit", fit)
-    return in_driving_order(weighed, [*TRACE, *_MATCH], "fix_number", "stop_sequence")
+    return in_driving_order(weighed, [*TRACE, *_MATCH, *more_keys], "fix_number", "stop_sequence")
 
 
-def _candidates(sightings: DataFrame, explained: DataFrame) -> DataFrame:
+def _promising(possible: DataFrame) -> DataFrame:
+    """Leave out the runs that would explain too little of a trace even if all were in order."""
+    pair = Window.partitionBy(*TRACE, *_MATCH, *TILE)
+    enough_stops = F.size(F.collect_set("stop_sequence").over(pair)) >= _MIN_STOPS
+    enough_sightings = F.count("*").over(pair) / F.col("sightings") >= _MIN_COVERAGE
+    judged = possible.withColumn("may_fit", enough_stops & enough_sightings)
+    return judged.where("may_fit").drop("may_fit")
+
+
+def _candidates(possible: DataFrame) -> DataFrame:
     """The runs that fit each trace, with the evidence and a ``cost``."""
-    totals = sightings.groupBy(*TRACE).agg(F.count_distinct("fetch_time").alias("sightings"))
+    explained = _explained(_promising(possible), "0", *TILE, "sightings")
     elapsed = seconds_between("trace_start", "fetch_time")
     order_correlation = F.try_divide(
         F.covar_pop("stop_sequence", elapsed),
@@ -197,15 +234,15 @@ def _candidates(sightings: DataFrame, explained: DataFrame) -> DataFrame:
               + 2 * delay_spread_minutes + 50 * (1 - coverage), 6)
     """)
     return (
-        explained.groupBy(*TRACE, *_MATCH)
+        explained.groupBy(*TRACE, *_MATCH, "sightings")
         .agg(
             F.count("*").alias("explained"),
-            F.count_distinct("stop_sequence").alias("stops_matched"),
+            # A distinct count would shuffle a row for every stop of every pair.
+            F.size(F.collect_set("stop_sequence")).cast("long").alias("stops_matched"),
             F.avg("delay_minutes").alias("mean_delay_minutes"),
             F.stddev_pop("delay_minutes").alias("delay_spread_minutes"),
             order_correlation.alias("order_correlation"),
         )
-        .join(totals, list(TRACE))
         .withColumn("coverage", F.expr("explained / sightings"))
         .where((F.col("stops_matched") >= _MIN_STOPS) & (F.col("coverage") >= _MIN_COVERAGE))
         .where(F.col("order_correlation") >= _MIN_ORDER_CORRELATION)

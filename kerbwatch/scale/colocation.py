@@ -75,10 +75,10 @@ def colocate(rows: DataFrame, key: str, table: DataFrame | None = None) -> Coloc
         if (most or 0) > _MAX_COMPARED_ROWS:
             return Colocation(key)
         size += total or 0
-    return Colocation(key, _task_count(rows.sparkSession, size))
+    return Colocation(key, task_count(rows.sparkSession, size))
 
 
-def _task_count(spark: SparkSession, rows: int) -> int:
+def task_count(spark: SparkSession, rows: int) -> int:
     """More tasks for more rows. Each holds several sorts at once, and would otherwise spill."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     most = max(configured, math.ceil(rows / DEFAULT_GROUP_LIMIT))

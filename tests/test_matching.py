@@ -6,14 +6,17 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from itertools import combinations, pairwise
 
+import pyarrow.dataset as ds
 import pytest
 from hypothesis import given
 from hypothesis.strategies import integers, lists, tuples
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import seconds_between
 from kerbwatch.operators import driving_order, trip_matching
 from kerbwatch.reports import delays, vehicles
+from kerbwatch.scale.sizes import GROUP_LIMIT_SETTING
 from kerbwatch.sources.inputs import DataFolder
 from tests.support.compare import by_key, values
 from tests.support.rows import (
@@ -176,6 +179,35 @@ def test_a_trace_that_is_outbid_gets_the_next_run_that_fits(spark, data):
     assert by_key(matches, "vehicle_id", "matched_trip_id") == {"V1": "B", "V3": "A", "V5": None}
 
 
+@pytest.fixture
+def busy_line(data) -> str:
+    """Twenty runs, three minutes apart, each driven by a vehicle with an unknown trip id."""
+    pings = [row for n in range(20) for row in drive(3 * n, vehicle_id=f"V{n}", trip_id="?")]
+    return data(pings=pings, **line_tables(**{f"T{n}": 3 * n for n in range(20)}))
+
+
+@pytest.fixture
+def stored_rows(monkeypatch) -> list[int]:
+    """The number of rows of everything that is written."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        counts.append(ds.dataset(path).count_rows())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return counts
+
+
+def test_a_busy_line_is_matched_in_tiles_without_storing_its_pairs(spark, busy_line, stored_rows):
+    session = spark.newSession()
+    session.conf.set(GROUP_LIMIT_SETTING, "2000")
+    matches = vehicles.unknown_trip_matching(session, busy_line)
+    assert by_key(matches, "vehicle_id", "matched_trip_id") == {f"V{n}": f"T{n}" for n in range(20)}
+    # A fix is within reach of a stop and its twin.
+    assert max(stored_rows) <= 2 * 20 * len(drive(0))
+
+
 def test_hidden_trip_ids_are_recovered(spark, medium_sample):
     read = DataFolder(spark, medium_sample).read
     timetabled = read("stop_times").select("trip_id").intersect(read("trips").select("trip_id"))
