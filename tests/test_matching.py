@@ -208,6 +208,13 @@ def test_a_busy_line_is_matched_in_tiles_without_storing_its_pairs(spark, busy_l
     assert max(stored_rows) <= 2 * 20 * len(drive(0))
 
 
+def test_a_busy_line_gets_its_arrivals_without_storing_its_pairs(spark, busy_line, stored_rows):
+    recovered = vehicles.recovered_arrivals(spark, busy_line)
+    expected = sorted((f"T{run}", n) for run in range(20) for n in range(12))
+    assert values(recovered, "trip_id", "stop_sequence") == expected
+    assert max(stored_rows) <= 2 * 20 * len(drive(0))
+
+
 def test_hidden_trip_ids_are_recovered(spark, medium_sample):
     read = DataFolder(spark, medium_sample).read
     timetabled = read("stop_times").select("trip_id").intersect(read("trips").select("trip_id"))
