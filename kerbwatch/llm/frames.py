@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.llm.arrays import slices_by_weight
+from kerbwatch.session import preferring
 
 # Working arrays take some tens of times the bytes of their texts.
 BATCH_BYTES = 2 << 20
@@ -43,6 +45,20 @@ def prefer_small_transfers(spark: SparkSession) -> None:
         spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
 
 
+@contextmanager
+def reading_in_small_steps(spark: SparkSession) -> Iterator[None]:
+    """In the block, scans of Parquet texts keep small buffers, unless the session says otherwise.
+
+    By default they decode thousands of texts into one array. And a vectored read leaves each of
+    its threads with a buffer outside the heap, as large as a whole row group's texts.
+    """
+    with (
+        preferring(spark, "spark.sql.parquet.columnarReaderBatchSize", "64"),
+        preferring(spark, "parquet.hadoop.vectored.io.enabled", "false"),
+    ):
+        yield
+
+
 def release_memory() -> None:
     """Return freed memory to the system. A worker outlives its task, and would keep its peak."""
     pa.default_memory_pool().release_unused()

@@ -37,6 +37,7 @@ from kerbwatch.llm.frames import (
     broadcast_limit,
     in_sorted_groups,
     prefer_small_transfers,
+    reading_in_small_steps,
     release_memory,
     text_slices,
     whole_text,
@@ -117,7 +118,8 @@ def train(
     """
     prefer_small_transfers(docs.sparkSession)
     texts = docs.select(whole_text().alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    with reading_in_small_steps(docs.sparkSession):
+        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(_MIN_SHARDS, size * max(order - 1, 1) // _TEXT_BYTES_PER_SHARD)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +159,8 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _settled(frame: DataFrame) -> DataFrame:
     """Stage a frame, and have Spark drop the shuffle behind it at once."""
     cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    with preferring(frame.sparkSession, cleanup, "true"):
+    spark = frame.sparkSession
+    with preferring(spark, cleanup, "true"), reading_in_small_steps(spark):
         return stage(frame, LARGE_ROWS)
 
 
@@ -350,7 +353,8 @@ def _score_by_exchange(texts: DataFrame, model: LanguageModel, schema: str) -> D
         release_memory()
 
     bundled = texts.mapInArrow(bundle, f"rows array<{texts.schema.simpleString()}>, size long")
-    bundles = stage(bundled.withColumn("batch", F.monotonically_increasing_id()), LARGE_ROWS)
+    with reading_in_small_steps(texts.sparkSession):
+        bundles = stage(bundled.withColumn("batch", F.monotonically_increasing_id()), LARGE_ROWS)
     size = bundles.agg(F.sum("size")).first()[0] or 0
     tasks = (size + model.n_bytes) // _TEXT_BYTES_PER_TASK
 

@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -76,6 +77,20 @@ def test_workers_get_no_copy_of_a_model_of_tens_of_megabytes(spark, monkeypatch)
     assert in_id_order(language_model.score(docs, replace(model, n_bytes=50 << 20))) == expected
 
 
+def test_reading_a_large_row_group_leaves_no_copy_outside_the_heap(cramped_spark, tmp_path):
+    def direct_bytes() -> int:
+        pool = getattr(cramped_spark._jvm.org.apache.spark.metrics, "DirectPoolMemory$")
+        return getattr(pool, "MODULE$").getMetricValue(None)
+
+    ids, path = range(1000), str(tmp_path / "padded.parquet")
+    padded = pa.table({"doc_id": ids, "text": [f"word {n}".ljust(96_000) for n in ids]})
+    pq.write_table(padded, path, compression="none", use_dictionary=False, write_batch_size=8)
+    docs, before = cramped_spark.read.parquet(path), direct_bytes()
+    scored = language_model.score(docs, language_model.train(docs))
+    assert [row.n_known for row in scored.collect()] == [3] * len(ids)
+    assert direct_bytes() - before < padded.nbytes * 0.75
+
+
 def test_rows_of_megabytes_are_staged_a_few_at_a_time(spark):
     noise = "array_join(transform(sequence(1, 30000), n -> sha2(concat(id, ' ', n), 256)), '')"
     (file,) = stage(spark.range(0, 12, 1, 1).selectExpr(f"{noise} text"), LARGE_ROWS).inputFiles()
