@@ -1,5 +1,6 @@
 """Work out which timetabled trip a vehicle really ran when its trip id is unknown or wrong."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -26,6 +27,7 @@ from kerbwatch.scale.colocation import colocate
 from kerbwatch.scale.concurrent import side_by_side
 from kerbwatch.scale.joins import as_lookup, join_groups
 from kerbwatch.scale.scratch import COMPACT, stage
+from kerbwatch.scale.sizes import is_small
 from kerbwatch.scale.tiles import TILE, in_tiles, joining_in_place
 
 # A vehicle on its reported trip is no farther than this from the stop it last reached.
@@ -104,7 +106,7 @@ def match_doubtful_traces(
         *_EVIDENCE,
     )
     matched = join_groups(sightings, matches, TRACE)
-    of_matches = join_groups(matched, _in_slots(due, rules), [*_MATCH, "stop_id", "slot"])
+    of_matches = join_groups(matched, due, [*_MATCH, "stop_id"])
     possible = _plausible(of_matches, rules, "mean_delay_minutes")
     return Matching(listed, _closest_approaches(_explained(possible, "mean_delay_minutes")))
 
@@ -253,13 +255,29 @@ def _candidates(possible: DataFrame) -> DataFrame:
 def _assign(candidates: DataFrame) -> DataFrame:
     """Each trace bids for its cheapest free run, and each run goes to its cheapest bidder.
 
-    Those that are outbid bid again, until none has a free run left that fits.
+    Those that are outbid bid again, until none has a free run left that fits. A busier route has
+    both more candidates and more turns of bidding. So a turn skips the settled candidates as it
+    reads, and the rest are written anew only when at most half are left.
     """
     run, bid = ["matched_trip_id", "service_date"], F.struct("cost", *_MATCH, *TRACE, *_EVIDENCE)
-    awarded = []
-    while not awarded or not candidates.isEmpty():
-        bids = candidates.groupBy(*TRACE).agg(F.min(bid).alias("bid")).select("bid.*")
-        awarded.append(stage(bids.groupBy(*run).agg(F.min(bid).alias("bid")).select("bid.*")))
-        outbid = join_groups(candidates, awarded[-1], TRACE, "left_anti")
-        candidates = stage(join_groups(outbid, awarded[-1], run, "left_anti"))
+
+    def cheapest(offers: DataFrame, keys: Sequence[str]) -> DataFrame:
+        best = offers.groupBy(*keys).agg(F.min(bid).alias("bid"), F.sum("offers").alias("offers"))
+        return best.select("bid.*", "offers")
+
+    awarded, skipped = [], []
+    free, n_stored = candidates, candidates.count()
+    while not awarded or not free.isEmpty():
+        won = stage(cheapest(cheapest(free.withColumn("offers", F.lit(1)), TRACE), run))
+        awarded.append(won.drop("offers"))
+        skipped.append(won)
+        settled = reduce(DataFrame.unionByName, skipped)
+        are_few = is_small(settled)
+        lookup = F.broadcast(settled) if are_few else settled
+        outbid = join_groups(candidates, lookup, TRACE, "left_anti")
+        free = join_groups(outbid, lookup, run, "left_anti")
+        n_lost = won.agg(F.sum(F.col("offers") - 1)).first()[0] or 0
+        if not are_few or 2 * n_lost <= n_stored:
+            free = candidates = stage(free, COMPACT)
+            skipped, n_stored = [], candidates.count()
     return reduce(DataFrame.unionByName, awarded)

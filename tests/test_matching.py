@@ -231,3 +231,27 @@ def test_hidden_trip_ids_are_recovered(spark, medium_sample):
     right = [row for row in matched if row.reported_trip_id == f"?{row.matched_trip_id}"]
     assert len(matched) > 0.85 * len(traces) > 50
     assert len(right) > 0.95 * len(matched)
+
+
+def test_long_bidding_does_not_store_the_candidates_at_every_turn(spark, monkeypatch):
+    size, stored, stage = 9, [], trip_matching.stage
+
+    def recording(frame, *layout):
+        stored.append(stage(frame, *layout))
+        return stored[-1]
+
+    # All traces rank the runs alike, so each turn settles only one of them.
+    candidates = spark.range(0, size * size, 1, 1).selectExpr(
+        f"string(id DIV {size}) AS vehicle_id",
+        "'' AS trip_id",
+        "TIMESTAMP_NTZ '2024-11-04 16:00:00' AS trace_start",
+        f"string(id % {size}) AS matched_trip_id",
+        "'line' AS matched_route_id",
+        "DATE '2024-11-04' AS service_date",
+        *(f"1 AS {name}" for name in trip_matching._EVIDENCE),
+        "double(id) AS cost",
+    )
+    monkeypatch.setattr(trip_matching, "stage", recording)
+    matches = trip_matching._assign(stage(candidates)).select("vehicle_id", "matched_trip_id")
+    assert sorted(matches.collect()) == [(str(n), str(n)) for n in range(size)]
+    assert sum(frame.count() for frame in stored) <= size * size + size
