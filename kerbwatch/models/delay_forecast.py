@@ -48,9 +48,11 @@ TRAINING_COLUMNS = (
 )
 
 
-def forecast_examples(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def forecast_examples(
+    scored: DataFrame, rules: Rules = DEFAULT_RULES, by_trip: Colocation | None = None
+) -> DataFrame:
     """Each visit with what was known at its time, and the delay ``STOPS_AHEAD`` visits later."""
-    by_trip = colocate(scored, "trip_id")
+    by_trip = by_trip or colocate(scored, "trip_id")
     ordered = by_trip.in_order(_situations(scored, by_trip), RUN, ["stop_sequence"])
     pairs = ordered.previous(STOPS_AHEAD, asked="known").rows.where("asked IS NOT NULL")
     return _examples(pairs, rules)

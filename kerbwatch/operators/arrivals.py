@@ -101,10 +101,13 @@ def score_arrivals(
 
 
 def score_first_arrivals(
-    tracked: DataFrame, stop_times: DataFrame, rules: Rules = DEFAULT_RULES
+    tracked: DataFrame,
+    stop_times: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    by_trip: Colocation | None = None,
 ) -> DataFrame:
     """Find the :func:`first_arrivals` and score them, in one shuffle of the pings."""
-    by_trip = colocate(tracked, "trip_id", stop_times)
+    by_trip = by_trip or colocate(tracked, "trip_id", stop_times)
     return score_arrivals(first_arrivals(by_trip.dealt(tracked), rules), stop_times, rules, by_trip)
 
 

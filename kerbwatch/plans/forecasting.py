@@ -4,14 +4,25 @@ from pyspark.sql import DataFrame
 
 from kerbwatch.models import bottleneck_risk, delay_forecast
 from kerbwatch.models.regression import Fitted
+from kerbwatch.operators.arrivals import score_first_arrivals
 from kerbwatch.plans.views import Views
+from kerbwatch.scale.colocation import colocate
 from kerbwatch.scale.scratch import COMPACT, scratch_scope, stage
 from kerbwatch.sources.warehouse import Warehouse
 
 
 def delay_examples(views: Views) -> DataFrame:
-    """The staged examples for the delay forecast."""
-    return stage(delay_forecast.forecast_examples(views.scored_arrivals, views.rules), COMPACT)
+    """The staged examples for the delay forecast.
+
+    Where pings are dealt by trip, the task that scores a trip's arrivals also makes its examples,
+    so the arrivals are neither stored nor shuffled.
+    """
+    stop_times, rules = views.network("stop_times"), views.rules
+    by_trip = colocate(views.tracked, "trip_id", stop_times)
+    if not by_trip.tasks:
+        return stage(delay_forecast.forecast_examples(views.scored_arrivals, rules), COMPACT)
+    scored = score_first_arrivals(views.tracked, stop_times, rules, by_trip)
+    return stage(delay_forecast.forecast_examples(scored, rules, by_trip.continued()), COMPACT)
 
 
 def train_delay_forecast(warehouse: Warehouse, examples: DataFrame) -> Fitted:

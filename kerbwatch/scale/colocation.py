@@ -6,7 +6,8 @@ itself instead, by its own finer keys. The results are the same.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +27,15 @@ class Colocation:
 
     key: str
     tasks: int | None = None
+    is_dealt: bool = False
 
     def dealt(self, rows: DataFrame) -> DataFrame:
         """The rows after the one shuffle."""
-        return rows.repartition(self.tasks, self.key) if self.tasks else rows
+        return rows.repartition(self.tasks, self.key) if self.tasks and not self.is_dealt else rows
+
+    def continued(self) -> Self:
+        """The same steps for rows that earlier ones have left in their tasks."""
+        return replace(self, is_dealt=True)
 
     def dealt_in_order(
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], copies_matter: bool = True

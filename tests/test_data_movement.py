@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from kerbwatch.models import delay_forecast
 from kerbwatch.operators import arrivals, congestion
+from kerbwatch.plans import forecasting
 from kerbwatch.plans.views import Views
 from kerbwatch.reports import ingestion, vehicles
 from kerbwatch.scale.colocation import colocate
@@ -83,6 +84,13 @@ def test_forecast_examples_take_one_shuffle(views):
     assert_same_rows(found.toArrow(), expected.toArrow())
 
 
+def test_examples_are_made_in_the_task_that_scores_their_arrivals(views, written_shuffles):
+    found = forecasting.delay_examples(views[0].copy())
+    # One shuffle is of the pings, and one of the timetable.
+    assert written_shuffles == ["trip_id", "_their_trip_id"]
+    assert_same_rows(found.toArrow(), forecasting.delay_examples(views[1]).toArrow())
+
+
 def test_placed_fixes_stay_with_their_trip(large, spark, small_sample):
     found, expected = (vehicles.map_matched_arrivals(s, small_sample) for s in (large, spark))
     assert {keys for keys in shuffles(found) if "trip_id" in keys} == {"trip_id"}
