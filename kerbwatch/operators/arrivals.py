@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from kerbwatch.functions.clock import clock_seconds, local_date, minutes_between, scheduled_instant
 from kerbwatch.functions.columns import computed_once
 from kerbwatch.rules import DEFAULT_RULES, Rules
-from kerbwatch.scale.colocation import Colocation, colocate
+from kerbwatch.scale.colocation import Colocation, colocate, task_count
+from kerbwatch.scale.crowding import crowded_groups
 from kerbwatch.scale.joins import as_lookup, join_groups
 from kerbwatch.scale.percentiles import summarise
 from kerbwatch.scale.scratch import stage
 from kerbwatch.scale.sequences import in_order
+from kerbwatch.scale.sizes import is_small
 
 ARRIVAL = ("trip_id", "route_id", "stop_sequence", "service_date")
 ACTUAL = "actual_arrival_timestamp"
@@ -211,11 +213,24 @@ def daily_thresholds(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 
 def with_thresholds(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add the ``threshold_minutes`` of each arrival's stop and day; null for an unknown stop."""
-    stop_day = ["stop_id", "service_date"]
-    by_stop = colocate(scored, "stop_id")
-    if by_stop.tasks:
+    """Add the ``threshold_minutes`` of each arrival's stop and day; null for an unknown stop.
+
+    Only the arrivals at crowded stops need several shuffles. All others share one.
+    """
+    if is_small(scored):
+        return _with_thresholds_joined(scored, rules)
+    crowded = crowded_groups(scored, ["stop_id"])
+    by_stop = Colocation("stop_id", task_count(scored.sparkSession, scored.count()))
+    if crowded is None:
         return _with_thresholds_in_place(by_stop.dealt(scored), rules)
+    quiet = by_stop.dealt(join_groups(scored, crowded, ["stop_id"], "left_anti"))
+    busy = join_groups(scored, crowded, ["stop_id"], "left_semi")
+    return _with_thresholds_in_place(quiet, rules).unionByName(_with_thresholds_joined(busy, rules))
+
+
+def _with_thresholds_joined(scored: DataFrame, rules: Rules) -> DataFrame:
+    """The :func:`daily_thresholds` as a table to look up, which keeps no stop in one task."""
+    stop_day = ["stop_id", "service_date"]
     thresholds = daily_thresholds(scored, rules).select(*stop_day, "threshold_minutes")
     return join_groups(scored, as_lookup(thresholds), stop_day, "left")
 

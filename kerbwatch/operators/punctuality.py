@@ -16,7 +16,7 @@ from kerbwatch.operators.arrivals import (
 )
 from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.scale.percentiles import summarise
-from kerbwatch.scale.scratch import stage_if_large
+from kerbwatch.scale.scratch import COMPACT, stage_if_large
 
 _MEDIAN_DELAY = ("delay_minutes", 0.5)
 
@@ -38,6 +38,12 @@ def _with_hour(scored: DataFrame) -> DataFrame:
     return scored.withColumn("performance_hour", start_of("hour", ACTUAL))
 
 
+def to_the_hour(scored: DataFrame) -> DataFrame:
+    """Every scored arrival, with no more detail than :func:`hourly_performance` reads."""
+    hour = start_of("hour", ACTUAL).alias(ACTUAL)
+    return scored.select("route_id", "service_date", hour, "stop_id", "delay_minutes")
+
+
 def hourly_performance(
     scored: DataFrame, congestion: DataFrame, routes: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -47,7 +53,7 @@ def hourly_performance(
         *keys, "delay_minutes", exceeds_threshold().alias("is_anomalous")
     )
     counts = *arrival_counts(rules), F.count_if("is_anomalous").alias("anomalous_delay_count")
-    hours = summarise(stage_if_large(judged), keys, *counts, median_delay=_MEDIAN_DELAY)
+    hours = summarise(stage_if_large(judged, COMPACT), keys, *counts, median_delay=_MEDIAN_DELAY)
     # One name per route, so that a route listed twice cannot double an hour.
     names = routes.groupBy("route_id").agg(F.min("route_short_name").alias("route_short_name"))
     rates = congestion.withColumnRenamed("congestion_hour", "performance_hour")

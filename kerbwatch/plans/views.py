@@ -126,8 +126,7 @@ class MartViews(Views):
 
     def otp_hourly(self) -> DataFrame:
         spark = self.log.sparkSession
-        flagged, _ = side_by_side(spark, self._flagged, lambda: self.scored_arrivals)
-        return self._hourly_table(flagged)
+        return self._hourly_table(*side_by_side(spark, self._flagged, self._hourly_arrivals))
 
     def corridor_performance(self) -> DataFrame:
         return self._corridor_table(self.flagged_pings)
@@ -139,7 +138,9 @@ class MartViews(Views):
         """All three result tables by name, from pings that are scored only once."""
         spark, shared = self.log.sparkSession, self.prepared().flagged_pings
         hourly, corridors = side_by_side(
-            spark, lambda: self._hourly_table(shared), lambda: self._corridor_table(shared)
+            spark,
+            lambda: self._hourly_table(shared, self.scored_arrivals),
+            lambda: self._corridor_table(shared),
         )
         return {
             "otp_hourly": hourly,
@@ -161,10 +162,14 @@ class MartViews(Views):
         baselines = congestion.segment_baselines(directed)
         return stage(congestion.for_repeated_routes(baselines, self.network("routes")))
 
-    def _hourly_table(self, flagged: DataFrame) -> DataFrame:
+    def _hourly_arrivals(self) -> DataFrame:
+        scored = arrivals.score_first_arrivals(self.tracked, self.network("stop_times"), self.rules)
+        return stage(punctuality.to_the_hour(scored), COMPACT)
+
+    def _hourly_table(self, flagged: DataFrame, scored: DataFrame) -> DataFrame:
         rates = congestion.hourly_congestion(flagged)
         routes = self.network("routes")
-        return punctuality.hourly_performance(self.scored_arrivals, rates, routes, self.rules)
+        return punctuality.hourly_performance(scored, rates, routes, self.rules)
 
     def _corridor_table(self, flagged: DataFrame) -> DataFrame:
         routes, shapes = self.network("routes"), self.network("shapes")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from kerbwatch.models import delay_forecast
 from kerbwatch.operators import arrivals, congestion
 from kerbwatch.plans import forecasting
-from kerbwatch.plans.views import Views
+from kerbwatch.plans.views import MartViews, Views
 from kerbwatch.reports import ingestion, vehicles
 from kerbwatch.scale.colocation import colocate
 from kerbwatch.scale.sizes import DEFAULT_GROUP_LIMIT, GROUP_LIMIT_SETTING
@@ -109,6 +109,34 @@ def test_daily_thresholds_take_one_shuffle_of_the_arrivals(views):
     assert_same_rows(found.toArrow(), expected.toArrow())
 
 
+def test_a_crowded_stop_leaves_the_other_stops_their_one_shuffle(large, spark):
+    def scored(session: SparkSession) -> DataFrame:
+        return session.range(6000).selectExpr(
+            "CASE WHEN id < 1200 THEN 'hub' WHEN id >= 2400 THEN string(id % 50) END AS stop_id",
+            "date_add(DATE '2024-11-02', int(id % 3)) AS service_date",
+            "id * id % 97 / 4 AS delay_minutes",
+        )
+
+    found, expected = (arrivals.with_thresholds(scored(session)) for session in (large, spark))
+    assert "Window" in found._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(found.toArrow(), expected.toArrow())
+
+
+def test_the_hourly_table_stores_no_more_of_an_arrival_than_it_reads(
+    large, spark, small_sample, monkeypatch
+):
+    expected = MartViews.of_folder(spark, small_sample).marts()["otp_hourly"].toArrow()
+    stored, write = set(), DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        stored.update(writer._df.columns)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    assert_same_rows(MartViews.of_folder(large, small_sample).otp_hourly().toArrow(), expected)
+    assert "delay_minutes" in stored and stored.isdisjoint(["trip_id", arrivals.SCHEDULED])
+
+
 @pytest.mark.parametrize(
     "report",
     [
