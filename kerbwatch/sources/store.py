@@ -30,9 +30,11 @@ logger = logging.getLogger(__name__)
 _ROWS = "rows"
 # Keeps the listing for the newest commit short after years of a commit every minute.
 _COMMITS_PER_FOLDER = 1000
-# With a file open per partition, a task buffers row groups instead of sorting all its rows. Spark
-# sorts only what is left once a task has met this many partitions.
-_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "32"
+# With a file open per partition, a task buffers row groups instead of sorting its rows. Spark
+# sorts all that is left once a task has as many files open as this setting allows.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 128
+_BUFFERED_BYTES = 256 << 20
 _ROW_GROUP_BYTES = 8 << 20
 # Rows take over ten times their stored size in that sort, so a task reads less than is usual.
 _READ_PER_TASK = "spark.sql.files.maxPartitionBytes", "32m"
@@ -193,7 +195,7 @@ class PartitionedTable(Store):
         """Empty ``partitions`` and add ``rows`` in one step, unless ``progress`` was applied.
 
         ``is_ordered`` says that the rows come roughly in partition order, which saves a shuffle
-        and a sort.
+        and a sort. Large rows are then read twice, so they should be a scan or a staged frame.
         """
         if self.has_applied(progress):
             return
@@ -203,9 +205,7 @@ class PartitionedTable(Store):
             # Rebalancing gives files of even size and spreads a large partition over many tasks.
             laid_out.hint("rebalance", "part").write.partitionBy("part").parquet(path)
         else:
-            spark, writer = rows.sparkSession, laid_out.write.partitionBy("part")
-            with preferring(spark, *_OPEN_FILES), preferring(spark, *_READ_PER_TASK):
-                writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+            _write_unsorted(laid_out, path, min(len(self.partitions_of(rows)) + 1, _MAX_OPEN_FILES))
         parts = {name: kept for name, kept in self.commit.parts.items() if name not in partitions}
         written = self._written(write)
         self._own.record(Location(self.spark, path), written)
@@ -262,3 +262,11 @@ class PartitionedTable(Store):
             return new.unionByName(join_groups(stored, new.select(*keys), keys, "left_anti"))
 
         self.merge(rows, newer_wins, progress)
+
+
+def _write_unsorted(rows: DataFrame, path: str, open_files: int) -> None:
+    """Write a folder per ``part``. A task's open files share a buffer of a fixed size."""
+    spark, writer = rows.sparkSession, rows.write.partitionBy("part")
+    row_group = min(_BUFFERED_BYTES // open_files, _ROW_GROUP_BYTES)
+    with preferring(spark, _OPEN_FILES, str(open_files)), preferring(spark, *_READ_PER_TASK):
+        writer.option("parquet.block.size", row_group).parquet(path)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from kerbwatch.models import delay_forecast
 from kerbwatch.operators import arrivals, congestion
@@ -12,6 +13,7 @@ from kerbwatch.plans.views import MartViews, Views
 from kerbwatch.reports import ingestion, vehicles
 from kerbwatch.scale.colocation import colocate
 from kerbwatch.scale.sizes import DEFAULT_GROUP_LIMIT, GROUP_LIMIT_SETTING
+from kerbwatch.sources.store import PartitionedTable
 from tests.support.compare import assert_same_rows
 
 
@@ -158,5 +160,32 @@ def test_a_large_log_is_stored_by_small_tasks_with_open_files(
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     assert report(large, small_sample).count() > 0
-    assert writes[0] == ([], "32", "32m")
+    assert writes[0] == ([], "62", "32m")
     assert [large.conf.get(name, None) for name in names] == [None, None]
+
+
+@pytest.fixture
+def stored_in_parts(large, tmp_path, monkeypatch):
+    """Stores rows that cycle through some parts. Gives the write's shuffles and its open files."""
+    writes, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        open_files = int(large.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        writes.append((shuffles(writer._df), open_files))
+        write(writer, path)
+
+    def store(parts: int, is_ordered: bool) -> tuple[list[str], int]:
+        rows = large.range(0, 5000, 1, 2)
+        table = PartitionedTable(large, str(tmp_path), (F.col("id") % parts).cast("string"))
+        table.replace((), rows, is_ordered=is_ordered)
+        assert len(table.partitions) == parts
+        assert_same_rows(table.read().toArrow(), rows.toArrow())
+        return writes[-1]
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return store
+
+
+def test_a_task_that_meets_every_hour_of_three_days_need_not_sort(stored_in_parts):
+    shuffled, open_files = stored_in_parts(72, is_ordered=True)
+    assert not shuffled and open_files > 72
