@@ -194,16 +194,19 @@ class PartitionedTable(Store):
     ) -> None:
         """Empty ``partitions`` and add ``rows`` in one step, unless ``progress`` was applied.
 
-        ``is_ordered`` says that the rows come roughly in partition order, which saves a shuffle
-        and a sort. Large rows are then read twice, so they should be a scan or a staged frame.
+        ``is_ordered`` says that the rows come roughly in partition order, which saves a shuffle.
+        Large rows are then read twice, so they should be a scan or a staged frame.
         """
         if self.has_applied(progress):
             return
         write = uuid4().hex
         laid_out, path = rows.withColumn("part", self._partitioning), f"{self.path}/data/{write}"
-        if not is_ordered or is_small(rows):
-            # Rebalancing gives files of even size and spreads a large partition over many tasks.
-            laid_out.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        # Rebalancing gives files of even size and spreads a large partition over many tasks.
+        rebalanced = laid_out.hint("rebalance", "part")
+        if is_small(rows):
+            rebalanced.write.partitionBy("part").parquet(path)
+        elif not is_ordered:
+            _write_unsorted(rebalanced, path, _BUFFERED_BYTES // _ROW_GROUP_BYTES)
         else:
             _write_unsorted(laid_out, path, min(len(self.partitions_of(rows)) + 1, _MAX_OPEN_FILES))
         parts = {name: kept for name, kept in self.commit.parts.items() if name not in partitions}

@@ -189,3 +189,8 @@ def stored_in_parts(large, tmp_path, monkeypatch):
 def test_a_task_that_meets_every_hour_of_three_days_need_not_sort(stored_in_parts):
     shuffled, open_files = stored_in_parts(72, is_ordered=True)
     assert not shuffled and open_files > 72
+
+
+def test_a_large_append_is_not_sorted_after_its_shuffle(stored_in_parts):
+    shuffled, open_files = stored_in_parts(5, is_ordered=False)
+    assert shuffled == ["part"] and open_files > 5
