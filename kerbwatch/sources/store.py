@@ -205,10 +205,10 @@ class PartitionedTable(Store):
         rebalanced = laid_out.hint("rebalance", "part")
         if is_small(rows):
             rebalanced.write.partitionBy("part").parquet(path)
-        elif not is_ordered:
-            _write_unsorted(rebalanced, path, _BUFFERED_BYTES // _ROW_GROUP_BYTES)
+        elif is_ordered and (n_parts := len(self.partitions_of(rows))) < _MAX_OPEN_FILES:
+            _write_unsorted(laid_out, path, n_parts + 1)
         else:
-            _write_unsorted(laid_out, path, min(len(self.partitions_of(rows)) + 1, _MAX_OPEN_FILES))
+            _write_unsorted(rebalanced, path, _BUFFERED_BYTES // _ROW_GROUP_BYTES)
         parts = {name: kept for name, kept in self.commit.parts.items() if name not in partitions}
         written = self._written(write)
         self._own.record(Location(self.spark, path), written)

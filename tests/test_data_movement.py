@@ -194,3 +194,8 @@ def test_a_task_that_meets_every_hour_of_three_days_need_not_sort(stored_in_part
 def test_a_large_append_is_not_sorted_after_its_shuffle(stored_in_parts):
     shuffled, open_files = stored_in_parts(5, is_ordered=False)
     assert shuffled == ["part"] and open_files > 5
+
+
+def test_a_log_of_more_hours_than_can_be_open_is_dealt_by_hour(stored_in_parts):
+    shuffled, open_files = stored_in_parts(6 * 24, is_ordered=True)
+    assert shuffled == ["part"] and open_files > 1
