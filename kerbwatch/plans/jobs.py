live_dashboard: let the panels reuse what the cycle scored

Symptom: The panels flagged every ping and scored every arrival again, right after the every-minute run had done so on the same stored log and network.
Evidence: On ten times sf0.1, the trip join, the segment baselines and the 66 MB shuffle that scores arrivals each ran twice. The query read 109,519,325 rows.
Fix: realtime_cycle returns its views of the stored tables and, with keep_views, leaves them built for the panels. Other callers still discard them, and serving alone works as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2172 -> 1841 s, shuffle 5.08 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 10.86 -> 7.53 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 9646 -> 7894 s, shuffle 41.78 -> 31.53 GB, spill 1.67 -> 1.45 GB, read 64.26 -> 45.48 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2482 -> 1974 s, shuffle 6.20 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 12.41 -> 10.18 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -133,14 +133,15 @@ def publish_mart(warehouse: Warehouse, name: str, table: DataFrame) -> DataFrame
     return marts.read(name)
 
 
-def refresh_marts(warehouse: Warehouse, views: MartViews) -> None:
+def refresh_marts(warehouse: Warehouse, views: MartViews, keep_views: bool = False) -> None:
     """Replace the three result tables together, then test them and store the ``quality_report``.
 
-    A failed check only warns: stale dashboards would be worse than imperfect ones.
+    A failed check only warns: stale dashboards would be worse than imperfect ones. With
+    ``keep_views``, the views stay built, in the caller's scratch scope, for later results to read.
     """
     marts = warehouse.marts()
+    views = views.prepared() if keep_views else views.copy()
     with scratch_scope(warehouse.spark):
-        views = views.copy()
         tables = views.marts()
         _, view_report = side_by_side(
             warehouse.spark,
@@ -163,10 +164,16 @@ def realtime_cycle(
     frames: DataFrame,
     network: Network | None = None,
     rules: Rules = DEFAULT_RULES,
-) -> None:
-    """The every-minute run: ingest new frames, then rebuild and test the result tables."""
+    keep_views: bool = False,
+) -> MartViews:
+    """The every-minute run: ingest new frames, then rebuild and test the result tables.
+
+    Returns the views of the stored state that it leaves. With ``keep_views``, they are still built.
+    """
     ingest_frames(warehouse, frames, rules)
-    refresh_marts(warehouse, stored_views(warehouse, network, rules))
+    views = stored_views(warehouse, network, rules)
+    refresh_marts(warehouse, views, keep_views)
+    return views
 
 
 def weekly_refresh(

@@ -133,8 +133,8 @@ def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = DataFolder(spark, data_dir)
     warehouse = _stored_copy(folder)
-    jobs.realtime_cycle(warehouse, folder.read("feed_frames"))
-    return dashboard.all_panels(jobs.stored_views(warehouse))
+    views = jobs.realtime_cycle(warehouse, folder.read("feed_frames"), keep_views=True)
+    return dashboard.all_panels(views)
 
 
 def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
