@@ -15,7 +15,7 @@ from kerbwatch.sources.warehouse import Warehouse
 _MARTS = ("otp_hourly", "corridor_performance", "ingestion_health")
 # The column that tells how fresh a table is.
 _TIMES = {
-    "pings": "fetch_time",
+    "ping_log": "fetch_time",
     "otp_hourly": "performance_hour",
     "ingestion_health": "latest_ping_in_minute",
 }
@@ -58,24 +58,22 @@ def audit(warehouse: Warehouse, views: MartViews) -> DataFrame:
     tested = {name: marts.read(name) for name in _MARTS}
     tested["congestion_analysis"] = views.congestion_analysis()
     sizes = (
-        warehouse.table_sizes()
+        warehouse.table_sizes(**_TIMES)
         .replace("ping_log", "pings", "table_name")
         .where(F.col("table_name").isin("pings", *LAYOUTS, *_MARTS))
     )
-    times = (
-        tested.get(name, views.log).agg(F.lit(name).alias("table_name"), F.max(time).alias("time"))
-        for name, time in _TIMES.items()
-    )
+    # The log is listed even if it has never been started.
+    log = warehouse.spark.sql("SELECT 'pings' AS table_name")
     checks = quality.run_checks(tested).withColumnsRenamed(
         {"model": "table_name", "rows_checked": "row_count"}
     )
     return (
-        _stacked([sizes, *times, checks])
+        _stacked([sizes, log, checks])
         .groupBy("table_name")
         .agg(
             F.zeroifnull(F.max("row_count")).alias("row_count"),
             F.max("bytes").alias("stored_bytes"),
-            F.max("time").alias("newest_time"),
+            F.max("newest_time").alias("newest_time"),
             F.count("passed").alias("checks_run"),
             F.count_if(~F.col("passed")).alias("failed_checks"),
             F.zeroifnull(F.sum("failures")).alias("failures"),

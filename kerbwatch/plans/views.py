@@ -112,6 +112,8 @@ class WholeLogViews(Views):
 class MartViews(Views):
     """The three result tables. They allow for a loaded network that lists a route twice."""
 
+    _staged_baselines: DataFrame | None = None
+
     @cached_property
     def baselines(self) -> DataFrame:
         return self._baselines_of(self.directed_pings)
@@ -159,8 +161,11 @@ class MartViews(Views):
         return congestion.flag_pings(narrow, self._baselines_of(narrow), self.rules)
 
     def _baselines_of(self, directed: DataFrame) -> DataFrame:
-        baselines = congestion.segment_baselines(directed)
-        return stage(congestion.for_repeated_routes(baselines, self.network("routes")))
+        """The baselines, made once from whichever copy of the directed pings needs them first."""
+        if self._staged_baselines is None:
+            baselines, routes = congestion.segment_baselines(directed), self.network("routes")
+            self._staged_baselines = stage(congestion.for_repeated_routes(baselines, routes))
+        return self._staged_baselines
 
     def _hourly_arrivals(self) -> DataFrame:
         scored = arrivals.score_first_arrivals(self.tracked, self.network("stop_times"), self.rules)

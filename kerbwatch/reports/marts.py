@@ -143,8 +143,9 @@ def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     The audit only reads, so it shows a stale or damaged table as it is.
     """
     warehouse = _stored_copy(DataFolder(spark, data_dir))
-    jobs.refresh_marts(warehouse, jobs.stored_views(warehouse))
-    return dashboard.audit(warehouse, jobs.stored_views(warehouse))
+    views = jobs.stored_views(warehouse)
+    jobs.refresh_marts(warehouse, views, keep_views=True)
+    return dashboard.audit(warehouse, views)
 
 
 def _stored_copy(folder: DataFolder) -> Warehouse:

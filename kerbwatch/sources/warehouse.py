@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.filesystem import Location, OwnFolders
+from kerbwatch.functions.clock import instant
 from kerbwatch.scale.scratch import shared_folder
 from kerbwatch.sources.ping_log import PingLog
 from kerbwatch.sources.store import PartitionedTable, Store, TableSet
@@ -76,22 +77,31 @@ class Warehouse:
         if self._own:
             self._own.remove_released()
 
-    def table_sizes(self) -> DataFrame:
-        """The rows, files and bytes of each stored table."""
+    def table_sizes(self, **time_columns: str) -> DataFrame:
+        """The rows, files and bytes of each stored table.
+
+        If ``time_columns`` names one for some tables, the same pass finds their ``newest_time``.
+        """
         sizes = (
             read()
             .groupBy("_metadata.file_path", "_metadata.file_size")
-            .count()
+            .agg(
+                F.count("*").alias("count"),
+                F.max(time_columns.get(name, instant(None))).alias("newest_time"),
+            )
             .agg(
                 F.lit(name).alias("table_name"),
                 F.zeroifnull(F.sum("count")).alias("row_count"),
                 F.count("*").alias("files"),
                 F.zeroifnull(F.sum("file_size")).alias("bytes"),
+                F.max("newest_time").alias("newest_time"),
             )
             for name, read in self.readers().items()
         )
         columns = "table_name string, row_count bigint, files bigint, bytes bigint"
-        return reduce(DataFrame.unionByName, sizes, self.spark.createDataFrame([], columns))
+        no_tables = self.spark.createDataFrame([], f"{columns}, newest_time timestamp_ntz")
+        tables = reduce(DataFrame.unionByName, sizes, no_tables)
+        return tables if time_columns else tables.drop("newest_time")
 
     def unused_folders(self) -> list[str]:
         """Folders that no table or model reads any more."""

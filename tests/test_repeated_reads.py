@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from kerbwatch.operators.arrivals import SCHEDULED
+from kerbwatch.plans import dashboard, jobs
 from kerbwatch.reports import marts
 from kerbwatch.reports.sql import statement
 from kerbwatch.scale.sizes import GROUP_LIMIT_SETTING
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.rows import input_table
 
 
 class Action(NamedTuple):
@@ -61,3 +63,23 @@ def test_the_panels_reuse_what_the_cycle_made_of_null_and_repeated_rows(
     panels = marts.live_dashboard(large, awkward_data).toArrow()
     assert_same_rows(panels, run_sql(awkward_data, statement("live_dashboard")))
     assert times_written(actions, "stddev_speed") == times_written(actions, SCHEDULED) == 1
+
+
+def test_the_audit_reuses_the_baselines_and_counts_null_and_repeated_rows(
+    large, awkward_data, actions
+):
+    audit = {row.table_name: row for row in marts.warehouse_audit(large, awkward_data).collect()}
+    (log,) = run_sql(awkward_data, "SELECT count(*), max(fetch_time) FROM pings").to_pylist()
+    view = run_sql(awkward_data, statement("congestion_analysis"))
+    assert [audit["pings"].row_count, audit["pings"].newest_time] == list(log.values())
+    assert audit["congestion_analysis"].row_count == view.num_rows
+    assert times_written(actions, "stddev_speed") == 1
+    # One scan is for the log's size and freshness, and one for the view.
+    assert sum("/ping_log/" in line for line in actions[-1].plan.splitlines()) == 2
+
+
+def test_the_audit_lists_a_log_that_was_never_started(spark, warehouse):
+    jobs.weekly_refresh(warehouse, input_table(spark, "schedule_lines", []))
+    rows = dashboard.audit(warehouse, jobs.stored_views(warehouse)).collect()
+    assert len(rows) == 10 and ("pings", 0, None, None, 0, 0, 0) in rows
+    assert warehouse.table_sizes().columns == ["table_name", "row_count", "files", "bytes"]
