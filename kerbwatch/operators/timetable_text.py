@@ -85,6 +85,10 @@ LAYOUTS = {
 }
 NETWORK_FILES = {f"{table}.txt": table for table in LAYOUTS}
 
+# The columns that say where a parsed line goes: each file's are accepted or have one of 3 reasons.
+LINE_KIND = ("file_name", "reason")
+LINE_KIND_COUNT = len(NETWORK_FILES) * 4
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One row per data line of the five network files: its slots, or the ``reason`` to reject it.

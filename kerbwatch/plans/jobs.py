@@ -11,7 +11,8 @@ from kerbwatch.operators import feed, pings, quality, sketches, timetable_text
 from kerbwatch.plans.views import MartViews, Network
 from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.scale.concurrent import side_by_side
-from kerbwatch.scale.scratch import scratch_scope, stage
+from kerbwatch.scale.scratch import scratch_scope, stage, stage_in_parts
+from kerbwatch.session import preferring
 from kerbwatch.sources.partitioning import by_day
 from kerbwatch.sources.store import PartitionedTable
 from kerbwatch.sources.warehouse import Warehouse
@@ -22,11 +23,16 @@ logger = logging.getLogger(__name__)
 def load_network(warehouse: Warehouse, lines: DataFrame) -> None:
     """Quarantine the lines that cannot be read, then replace the five network tables together."""
     with scratch_scope(warehouse.spark):
-        warehouse.network().publish(**timetable_text.network_tables(_screen(warehouse, lines)))
+        tables = timetable_text.network_tables(_screen(warehouse, lines))
+        # A task that assembles shapes sorts all that it reads, so it reads less than is usual.
+        with preferring(warehouse.spark, "spark.sql.files.maxPartitionBytes", "32m"):
+            warehouse.network().publish(**tables)
 
 
 def _screen(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    parsed = stage(timetable_text.parse_lines(lines))
+    parsed = stage_in_parts(
+        timetable_text.parse_lines(lines), timetable_text.LINE_KIND, timetable_text.LINE_KIND_COUNT
+    )
     warehouse.quarantine().publish(rejected_lines=timetable_text.rejected_lines(parsed))
     return parsed
 

@@ -6,7 +6,7 @@ the planner the true size before it decides on a broadcast.
 """
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatch.filesystem import TemporaryFolder
 from kerbwatch.scale.sizes import is_small
+from kerbwatch.session import preferring
 
 # For the bulkiest results, where disk matters more than the time to compress.
 COMPACT = {"compression": "zstd"}
@@ -25,6 +26,8 @@ LARGE_ROWS = COMPACT | {
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
 }
+# What Parquet buffers for a single open file.
+_ROW_GROUP_BYTES = 128 << 20
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -59,6 +62,19 @@ def stage(frame: DataFrame, layout: Mapping[str, str] | None = None) -> DataFram
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def stage_in_parts(frame: DataFrame, columns: Sequence[str], most_parts: int) -> DataFrame:
+    """Like :func:`stage`, in a folder per value of ``columns``, so a filter skips the other rows.
+
+    A task keeps a file open per part instead of sorting, and those share the buffer of one.
+    """
+    spark = frame.sparkSession
+    path = f"{(_scope.get() or _session_folder(spark)).path}/{uuid4().hex}"
+    writer = frame.write.partitionBy(*columns).option("parquet.enable.dictionary", False)
+    with preferring(spark, "spark.sql.maxConcurrentOutputFileWriters", str(most_parts + 1)):
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES // most_parts).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
+
+
 def stage_if_large(frame: DataFrame, layout: Mapping[str, str] | None = None) -> DataFrame:
     """Stage a frame that is read several times, unless computing it again costs less."""
     return frame if is_small(frame) else stage(frame, layout)

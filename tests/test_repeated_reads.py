@@ -1,5 +1,6 @@
 """A run reads its tables as seldom as it can, computes nothing twice, and gives the same rows."""
 
+import re
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -11,8 +12,8 @@ from kerbwatch.plans import dashboard, jobs
 from kerbwatch.reports import marts
 from kerbwatch.reports.sql import statement
 from kerbwatch.scale.sizes import GROUP_LIMIT_SETTING
-from tests.support.compare import assert_same_rows, run_sql
-from tests.support.rows import input_table
+from tests.support.compare import assert_same_rows, run_sql, values
+from tests.support.rows import input_table, text_file
 
 
 class Action(NamedTuple):
@@ -83,3 +84,16 @@ def test_the_audit_lists_a_log_that_was_never_started(spark, warehouse):
     rows = dashboard.audit(warehouse, jobs.stored_views(warehouse)).collect()
     assert len(rows) == 10 and ("pings", 0, None, None, 0, 0, 0) in rows
     assert warehouse.table_sizes().columns == ["table_name", "row_count", "files", "bytes"]
+
+
+def test_each_network_table_reads_only_its_own_parsed_lines(spark, warehouse, actions):
+    # The last three lines are deliberately corrupted, made up for the test.
+    lines = text_file("routes.txt", "route_id,route_type", "A,", "A,", None, ",3", "B,bus", "C")
+    jobs.load_network(warehouse, input_table(spark, "schedule_lines", lines))
+    _, rejects, *tables = (action.plan for action in actions if "field_count" not in action.columns)
+    assert "PartitionFilters: [isnotnull(reason" in rejects
+    assert [bool(re.search(r"PartitionFilters: \[[^]]*file_name", p)) for p in tables] == [True] * 5
+    assert values(warehouse.network().read("routes"), "route_id", "route_type") == [("A", None)] * 2
+    assert warehouse.network().read("stops").isEmpty()
+    reasons = values(warehouse.quarantine().read("rejected_lines"), "reason")
+    assert reasons == ["bad_fields", "bad_number", "missing_value"]
