@@ -9,7 +9,7 @@ from kerbwatch.functions.clock import clock_seconds, local_date, minutes_between
 from kerbwatch.functions.columns import computed_once
 from kerbwatch.rules import DEFAULT_RULES, Rules
 from kerbwatch.scale.colocation import Colocation, colocate, task_count
-from kerbwatch.scale.crowding import crowded_groups
+from kerbwatch.scale.crowding import crowded_groups, size_and_crowding
 from kerbwatch.scale.joins import as_lookup, join_groups
 from kerbwatch.scale.percentiles import summarise
 from kerbwatch.scale.scratch import stage
@@ -219,8 +219,9 @@ def with_thresholds(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     """
     if is_small(scored):
         return _with_thresholds_joined(scored, rules)
-    crowded = crowded_groups(scored, ["stop_id"])
-    by_stop = Colocation("stop_id", task_count(scored.sparkSession, scored.count()))
+    size, is_crowded = size_and_crowding(scored, "stop_id")
+    crowded = crowded_groups(scored, ["stop_id"]) if is_crowded else None
+    by_stop = Colocation("stop_id", task_count(scored.sparkSession, size))
     if crowded is None:
         return _with_thresholds_in_place(by_stop.dealt(scored), rules)
     quiet = by_stop.dealt(join_groups(scored, crowded, ["stop_id"], "left_anti"))

@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbwatch.scale.crowding import crowded_groups
+from kerbwatch.scale.crowding import size_and_crowding
 from kerbwatch.scale.scratch import stage_if_large
 from kerbwatch.scale.sequences import Sequences, in_order
 from kerbwatch.scale.sizes import DEFAULT_GROUP_LIMIT, group_limit, is_small
@@ -73,9 +73,11 @@ def colocate(rows: DataFrame, key: str, table: DataFrame | None = None) -> Coloc
 
     Both are read for this, so they should be scans or staged frames. Small rows are not worth it.
     """
-    if is_small(rows) or crowded_groups(rows, [key]) is not None:
+    if is_small(rows):
+        return Colocation(key)
+    size, is_crowded = size_and_crowding(rows, key)
+    if is_crowded:
         return Colocation(key)
-    size = rows.count()
     if table is not None:
         total, most = table.groupBy(key).count().agg(F.sum("count"), F.max("count")).first()
         if (most or 0) > _MAX_COMPARED_ROWS:

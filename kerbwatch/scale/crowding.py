@@ -38,3 +38,19 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     if first_few.num_rows <= _BROADCAST_KEYS:
         return F.broadcast(spark.createDataFrame(first_few, crowded.schema))
     return stage(crowded)
+
+
+def size_and_crowding(rows: DataFrame, key: str) -> tuple[int, bool]:
+    """The exact number of ``rows`` and whether they have :func:`crowded_groups`, in one pass."""
+    limit = group_limit(rows.sparkSession)
+    share = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
+    is_sampled = F.col("_is_sampled")
+    # The rows outside the sample are counted as one group, so hardly any are shuffled.
+    total, most = (
+        rows.select(key, (F.rand(seed=0) < share).alias("_is_sampled"))
+        .groupBy(is_sampled, F.when(is_sampled, F.col(key)))
+        .count()
+        .agg(F.sum("count"), F.max(F.when(is_sampled, F.col("count"))))
+        .first()
+    )
+    return total or 0, (most or 0) / share > limit

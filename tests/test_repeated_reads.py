@@ -7,10 +7,12 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from kerbwatch.operators.arrivals import SCHEDULED
+from kerbwatch.operators.arrivals import SCHEDULED, with_thresholds
 from kerbwatch.plans import dashboard, jobs
 from kerbwatch.reports import marts
 from kerbwatch.reports.sql import statement
+from kerbwatch.scale.colocation import colocate
+from kerbwatch.scale.crowding import size_and_crowding
 from kerbwatch.scale.sizes import GROUP_LIMIT_SETTING
 from tests.support.compare import assert_same_rows, run_sql, values
 from tests.support.rows import input_table, text_file
@@ -97,3 +99,19 @@ def test_each_network_table_reads_only_its_own_parsed_lines(spark, warehouse, ac
     assert warehouse.network().read("stops").isEmpty()
     reasons = values(warehouse.quarantine().read("rejected_lines"), "reason")
     assert reasons == ["bad_fields", "bad_number", "missing_value"]
+
+
+def test_a_shared_shuffle_is_planned_in_one_pass(large, actions):
+    scored = large.range(5000).selectExpr(
+        "string(id % 50) AS stop_id", "DATE '2024-11-04' AS service_date", "id / 7 AS delay_minutes"
+    )
+    assert colocate(scored, "stop_id").tasks and len(actions) == 1
+    with_thresholds(scored)
+    assert len(actions) == 2
+
+
+def test_that_pass_counts_every_row_and_finds_a_crowd_of_null_keys(spark):
+    rows = spark.range(3_000_000).selectExpr("IF(id % 3 = 0, NULL, id % 1000) AS key")
+    assert size_and_crowding(rows, "key") == (3_000_000, True)
+    assert size_and_crowding(rows.dropna(), "key") == (2_000_000, False)
+    assert size_and_crowding(rows.where("key < 0"), "key") == (0, False)
